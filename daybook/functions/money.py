@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from daybook.schemas import COIN_DECIMALS
+
 PRICE_DIGITS = 18
+UNITS_PER_DOLLAR = 10**COIN_DECIMALS
 
 # A double has at most 309 digits before the point; they are worked out in groups of 18.
 _GROUP_DIGITS = 18
@@ -15,6 +18,11 @@ def to_money(value: Column, decimals: int) -> Column:
     return value.try_cast(f"decimal({PRICE_DIGITS},{decimals})")
 
 
+def coin_units(price: Column) -> Column:
+    """A coin price as a whole number of its smallest unit."""
+    return (price * UNITS_PER_DOLLAR).cast("bigint")
+
+
 def relative_change(price: Column, earlier: Column) -> Column:
     """`price / earlier - 1`, subtracting first so that a small change keeps all its digits."""
     return (price - earlier).cast("double") / earlier.cast("double")

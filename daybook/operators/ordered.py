@@ -35,7 +35,7 @@ class Fold:
 
 
 def sum_before(value: Column) -> Fold:
-    """The sum over all earlier rows; zero for the first row."""
+    """The sum of a whole-number column over all earlier rows; zero for the first row."""
     return Fold(
         value,
         lambda v, window: F.coalesce(F.sum(v).over(_earlier(window)), F.lit(0)),

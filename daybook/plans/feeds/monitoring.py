@@ -19,7 +19,7 @@ FIXED_FIELD_SOURCES = ["gold", "fx", "quote"]
 def call_reliability(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per feed, source and day, how many requests were lost, retried and delivered.
 
-    `transport_errors` and `http_errors` count the failed responses to those requests.
+    `transport_errors` and `http_errors` add up the failed responses of each request.
     """
     call = [*RUN, "source"]
     failure = F.col("failure")
@@ -34,8 +34,7 @@ def call_reliability(requests: DataFrame, payloads: DataFrame) -> DataFrame:
             F.count_if(failure == "http").alias("http_errors"),
         )
     )
-    outcomes = ["retried", "delivered", "transport_errors", "http_errors"]
-    asked = F.col("count")
+    outcomes = ["unanswered", "retried", "delivered", "transport_errors", "http_errors"]
     return (
         requests.groupBy(*call)
         .count()
@@ -44,12 +43,8 @@ def call_reliability(requests: DataFrame, payloads: DataFrame) -> DataFrame:
         .fillna(0, outcomes)
         .groupBy("feed_id", "source", day_of(F.col("run_ts")).alias("run_date"))
         .agg(
-            F.sum(asked).alias("n_requests"),
-            F.sum(asked * F.col("unanswered")).alias("unanswered"),
-            F.sum(asked * F.col("retried")).alias("retried"),
-            F.sum(asked * F.col("delivered")).alias("delivered"),
-            F.sum("transport_errors").alias("transport_errors"),
-            F.sum("http_errors").alias("http_errors"),
+            F.sum("count").alias("n_requests"),
+            *[F.sum(F.col("count") * F.col(name)).alias(name) for name in outcomes],
         )
     )
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook import schemas
 from daybook.functions.clock import day_label, day_of, month_label
-from daybook.functions.money import to_money
+from daybook.functions.money import UNITS_PER_DOLLAR, coin_units, to_money
 from daybook.plans.market.series import valid_prices
+from daybook.schemas import COIN_DECIMALS
 from daybook.sources.table import Table
 
 _QUANTILES = {"p05_usd": 0.05, "p50_usd": 0.5, "p95_usd": 0.95}
@@ -22,8 +22,7 @@ def monthly_price_quantiles(crypto: DataFrame) -> DataFrame:
     The sketch holds prices as whole numbers of their smallest unit, so each estimate is a price
     that was really stored.
     """
-    unit = 10**schemas.COIN_DECIMALS
-    units = (F.col("price_usd") * unit).cast("bigint")
+    units = coin_units(F.col("price_usd"))
     months = (
         valid_prices(crypto)
         .groupBy("symbol", month_label(F.col("created_at")).alias("month"))
@@ -31,7 +30,7 @@ def monthly_price_quantiles(crypto: DataFrame) -> DataFrame:
     )
     for name, rank in _QUANTILES.items():
         estimate = F.kll_sketch_get_quantile_bigint("kll", F.lit(rank)).cast("decimal(18,0)")
-        months = months.withColumn(name, to_money(estimate / unit, schemas.COIN_DECIMALS))
+        months = months.withColumn(name, to_money(estimate / UNITS_PER_DOLLAR, COIN_DECIMALS))
     return months.drop("kll")
 
 

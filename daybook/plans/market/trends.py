@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import day_of, duration, hour_start
-from daybook.functions.money import ratio_digits, relative_change
+from daybook.functions.money import UNITS_PER_DOLLAR, coin_units, ratio_digits, relative_change
 from daybook.operators.asof import as_of_join
 from daybook.operators.keyed import first_by, last_by
 from daybook.operators.ordered import along, max_before, sum_before
@@ -62,7 +62,7 @@ def trailing_average(crypto: DataFrame, period: timedelta = _ONE_DAY) -> DataFra
     """Give every price the count and mean of its coin's prices in the `period` up to its time.
 
     Each price enters a running total at its time and leaves it a period later; a third event
-    reads the total once everything at that instant is in. The sums are exact decimals, so
+    reads the total once everything at that instant is in. The sums are whole numbers, so
     nothing is left over when a price leaves.
     """
     created_at = F.col("created_at")
@@ -74,22 +74,24 @@ def trailing_average(crypto: DataFrame, period: timedelta = _ONE_DAY) -> DataFra
         event(created_at, 1), event(created_at + duration(period), -1), event(created_at, 0)
     )
     events = valid_prices(crypto).select("id", "symbol", "price_usd", F.inline(timeline))
-    step = F.col("step")
+    step, units = F.col("step"), coin_units(F.col("price_usd"))
+    # Summing three 20-bit pieces of each price keeps the totals exact without overflowing a bigint.
+    pieces = {shift: F.shiftright(units, shift).bitwiseAND(2**20 - 1) for shift in (0, 20, 40)}
     totals = along(
         events,
         ["symbol"],
         ["at", step == 0, "id"],
         n_prices=sum_before(step),
-        total=sum_before(step * F.col("price_usd")),
+        **{f"sum{shift}": sum_before(step * piece) for shift, piece in pieces.items()},
     )
-    mean = F.col("total").cast("double") / F.col("n_prices")
+    total = sum(F.col(f"sum{shift}") * 2.0**shift for shift in pieces) / UNITS_PER_DOLLAR
     return totals.where(step == 0).select(
         "id",
         "symbol",
         F.col("at").alias("created_at"),
         "price_usd",
         "n_prices",
-        mean.alias("mean_usd"),
+        (total / F.col("n_prices")).alias("mean_usd"),
     )
 
 
