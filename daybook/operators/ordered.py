@@ -8,7 +8,7 @@ plain window: the sample only decides where the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -49,6 +49,11 @@ def rows_before() -> Fold:
     return sum_before(F.lit(1))
 
 
+def rows_before_slice() -> Fold:
+    """The number of rows before the row's own slice, all of which lies in one partition."""
+    return replace(rows_before(), combine=lambda _, others: F.coalesce(others, F.lit(0)))
+
+
 def max_before(value: Column) -> Fold:
     """The greatest value among the earlier rows."""
     return Fold(
@@ -88,9 +93,11 @@ def along(
     cuts = _find_cuts(rows, keys, order)
     if cuts is None:
         window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: f.over(f.value, window) for name, f in folds.items()})
+        return rows.withColumns(
+            {name: f.combine(f.over(f.value, window), F.lit(None)) for name, f in folds.items()}
+        )
 
-    sliced = _assign_slices(rows.withColumns(_coordinates(keys, order)), cuts)
+    sliced = _assign_slices(rows.withColumns(_coordinates(keys, order)), keys, cuts)
     window = Window.partitionBy("_slice", *keys).orderBy(*order)
     # There is one carry per slice, and the number of slices does not grow with the data.
     carries = F.broadcast(_carries(sliced, folds))
@@ -139,9 +146,8 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
 
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
     cuts = (
-        rows.withColumns(_coordinates(keys, order))
-        .select("_series", "_place")
-        .sample(stride / slice_rows, seed=0)
+        rows.sample(stride / slice_rows, seed=0)
+        .withColumns(_coordinates(keys, order))
         .groupBy("_series")
         .agg(F.sort_array(F.collect_list("_place")).alias("places"))
         .where(F.size("places") >= 2 * stride)
@@ -154,9 +160,13 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return _Cuts(spark.createDataFrame(fixed, cuts.schema), most)
 
 
-def _assign_slices(rows: DataFrame, cuts: _Cuts) -> DataFrame:
+def _assign_slices(rows: DataFrame, keys: Sequence[str], cuts: _Cuts) -> DataFrame:
     """Number each row's slice by a binary search among the cuts of its series."""
-    rows = rows.join(F.broadcast(cuts.table), "_series", "left").withColumn("_slice", F.lit(0))
+    if keys:
+        rows = rows.join(F.broadcast(cuts.table), "_series", "left")
+    else:
+        rows = rows.withColumn("_cuts", cuts.table.select("_cuts").scalar())
+    rows = rows.withColumn("_slice", F.lit(0))
     for power in reversed(range(cuts.most_per_series.bit_length())):
         further = F.col("_slice") + 2**power
         reached = F.get("_cuts", further - 1) <= F.col("_place")

@@ -3,7 +3,7 @@
 from datetime import time
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from daybook.functions.clock import MICROS_PER_HOUR, micros_past
 from daybook.plans.attendance.measures import PLAUSIBLE_STAY_HOURS, lasts_at_most, stay_micros
 from daybook.session import materialize, run_together
 
+_AXES = ["arrival_hour", "stay_hours"]
 _SEEDS = [1, 2, 3]
 
 
@@ -33,22 +34,28 @@ def cluster_people(records: DataFrame, clusters: int = 4) -> DataFrame:
     # Seeding draws from rows by their place, so a fixed layout makes the fit repeatable.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = people.repartition(partitions, "person_id").sortWithinPartitions("person_id")
-    features = array_to_vector(F.array("arrival_hour", "stay_hours"))
-    points = materialize(laid_out).withColumn("features", features)
-    if points.isEmpty():
-        return people.withColumn("cluster", F.lit(0))
-
-    fits = run_together(spark, *[partial(_fit, points, clusters, seed) for seed in _SEEDS])
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    cluster = F.get(numbers, "prediction").alias("cluster")
-    return best.transform(points).select(*people.columns, cluster)
+    points = materialize(laid_out)
+    distances = F.array(
+        *[
+            F.hypot(F.col("arrival_hour") - arrival, F.col("stay_hours") - stay)
+            for arrival, stay in sorted(_find_centres(points.select(*_AXES), clusters))
+        ]
+    ).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances))
+    return points.withColumn("cluster", (nearest - 1).cast("int"))
 
 
 def _exact_mean_hours(micros: Column) -> Column:
     return F.avg(micros.cast("decimal(20,0)")).cast("double") / MICROS_PER_HOUR
 
 
-def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    return KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=1e-9).fit(points)
+def _find_centres(points: DataFrame, clusters: int) -> list[tuple[float, ...]]:
+    distinct = points.distinct().take(clusters + 1)
+    if len(distinct) <= clusters:
+        return [tuple(point) for point in distinct]
+
+    vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
+    tries = [KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=1e-9) for seed in _SEEDS]
+    fits = run_together(points.sparkSession, *[partial(means.fit, vectors) for means in tries])
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return [tuple(centre.tolist()) for centre in best.clusterCenters()]

@@ -24,7 +24,7 @@ from daybook.plans.feeds.validation import (
     rate_field,
     text_field,
 )
-from daybook.session import materialize
+from daybook.session import built_once, materialize
 
 PRICE_SOURCES = ["gold", "crypto"]
 RUN_INPUTS = f"""
@@ -49,13 +49,14 @@ def flatten_quotes(inputs: DataFrame) -> DataFrame:
     return flat.drop("quotes").withColumnRenamed("source", "kind")
 
 
-def storage_rules() -> list[Rule]:
+@built_once
+def storage_rules() -> tuple[Rule, ...]:
     """What a flattened quote must meet to fit its history table."""
     overflows = F.col("price_usd").isNotNull() & F.col("stored_usd").isNull()
-    return [
+    return (
         max_length("symbol", schemas.MAX_SYMBOL_LENGTH, "symbol_too_long"),
         Rule("price_overflow", "price_usd", overflows),
-    ]
+    )
 
 
 def parse_gold_quotes(judged: DataFrame) -> DataFrame:
@@ -113,6 +114,7 @@ def _every_response(judged: DataFrame, source: str) -> DataFrame:
     return distinct_payloads(usable.select("payload_id", *RUN, "source", _quotes().alias("quotes")))
 
 
+@built_once
 def _quotes() -> Column:
     gold = F.array(_quote(F.lit("gold"), gold_price_field(), schemas.GOLD_DECIMALS))
     coins = F.transform(

@@ -9,7 +9,7 @@ from daybook import schemas
 from daybook.functions.json_values import is_json_number, json_field, json_string
 from daybook.operators.keyed import first_by
 from daybook.operators.strict_json import with_json
-from daybook.session import materialize, run_together
+from daybook.session import built_once, materialize, run_together
 from daybook.sources.table import Partitioning, Table
 
 RUN = ["feed_id", "run_ts"]
@@ -17,6 +17,7 @@ CURRENCY = "THB"
 BY_RUN_DAY = Partitioning("run_ts")
 
 
+@built_once
 def delivery_failure() -> Column:
     """`transport` if a call got no answer, `http` if it got an error status, else null."""
     unanswered = F.col("error").isNotNull() | F.col("status").isNull()
@@ -59,24 +60,9 @@ def judge_payloads(
     The verdict is the first that applies of `transport`, `http`, `not_json`, `unknown_source`,
     `bad_shape` and `ok`. A rate response has the right shape only if it quotes `currency`.
     """
-    shapes = {
-        "gold": is_json_number(gold_price_field()),
-        "crypto": F.forall(
-            F.map_values(coin_price_fields()),
-            lambda usd: is_json_number(usd) | F.is_variant_null(usd),
-        ),
-        "fx": is_json_number(rate_field(currency)),
-        "catalog": F.col("body").rlike(r"\A\s*\["),
-        "quote": json_string(text_field()).isNotNull(),
-    }
     if sources is not None:
         payloads = payloads.where(F.col("source").isin(*sources))
-    verdict = F.when(F.col("failure").isNotNull(), F.col("failure"))
-    for source in sources or shapes:
-        by_shape = F.when(shapes[source], "ok").otherwise("bad_shape")
-        verdict = verdict.when(F.col("source") == source, by_shape)
-    checked = check_responses(payloads)
-    return checked.withColumn("verdict", verdict.otherwise("unknown_source")).drop("failure")
+    return check_responses(payloads).withColumn("verdict", _verdict(currency)).drop("failure")
 
 
 def stage_payloads(
@@ -133,3 +119,21 @@ def route_payloads(payloads: DataFrame, folder: str, *, strict: bool = False) ->
         lambda: quarantine_payloads(judged, folder),
     )
     return judged
+
+
+@built_once
+def _verdict(currency: str) -> Column:
+    has_shape = {
+        "gold": is_json_number(gold_price_field()),
+        "crypto": F.forall(
+            F.map_values(coin_price_fields()),
+            lambda usd: is_json_number(usd) | F.is_variant_null(usd),
+        ),
+        "fx": is_json_number(rate_field(currency)),
+        "catalog": F.col("body").rlike(r"\A\s*\["),
+        "quote": json_string(text_field()).isNotNull(),
+    }
+    verdict = F.when(F.col("failure").isNotNull(), F.col("failure"))
+    for source, fits in has_shape.items():
+        verdict = verdict.when(F.col("source") == source, F.when(fits, "ok").otherwise("bad_shape"))
+    return verdict.otherwise("unknown_source")

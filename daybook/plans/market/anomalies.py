@@ -14,7 +14,7 @@ from daybook.plans.market.series import hourly_closes
 from daybook.session import materialize
 
 _ASSET = ["kind", "symbol"]
-_FEED_HOUR = ["feed_id", *_ASSET, "hour"]
+_ASSET_HOUR = ["hour", *_ASSET]
 
 _NEARBY_HOURS = 3
 # No asset's usual spread is taken to be smaller than this, as a share of its price.
@@ -36,8 +36,9 @@ def score_prices(prices: DataFrame) -> DataFrame:
     `missing`, `not_positive`, `misplaced_decimal`, `spike` or `frozen`.
     """
     closes = materialize(_with_repeats(hourly_closes(prices, ["feed_id", *_ASSET])))
-    closes = materialize(join_back(closes, _market_levels(closes), [*_ASSET, "hour"]))
-    context = join_back(closes, _asset_profiles(closes), _ASSET)
+    levels = materialize(_market_levels(closes))
+    profiles = _asset_profiles(closes.join(levels, _ASSET_HOUR))
+    repeated = closes.where(F.col("repeats") > 0)
 
     price = F.col("price_usd")
     offset = F.log(price) - F.col("level")
@@ -58,7 +59,8 @@ def score_prices(prices: DataFrame) -> DataFrame:
     return (
         prices.where(F.col("symbol").isNotNull() & F.col("created_at").isNotNull())
         .withColumn("hour", hour_number(F.col("created_at")))
-        .join(context, _FEED_HOUR, "left")
+        .join(join_back(levels, profiles, _ASSET), _ASSET_HOUR, "left")
+        .join(repeated, [*_ASSET_HOUR, "feed_id"], "left")
         .select(
             *prices.columns,
             F.exp("level").alias("expected_usd"),
@@ -86,10 +88,10 @@ def _market_levels(closes: DataFrame) -> DataFrame:
     """Per asset and hour, the log price `level`: the median over feeds, then over nearby hours."""
     nearby = Window.partitionBy(*_ASSET).orderBy("hour").rangeBetween(-_NEARBY_HOURS, _NEARBY_HOURS)
     return (
-        closes.groupBy(*_ASSET, "hour")
+        closes.groupBy(*_ASSET_HOUR)
         .agg(F.percentile_approx(F.log("close_usd"), 0.5).alias("quoted"))
         .withColumn("around", F.sort_array(F.collect_list("quoted").over(nearby)))
-        .select(*_ASSET, "hour", F.get("around", (F.size("around") / 2).cast("int")).alias("level"))
+        .select(*_ASSET_HOUR, F.get("around", (F.size("around") / 2).cast("int")).alias("level"))
     )
 
 

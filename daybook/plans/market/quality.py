@@ -10,7 +10,7 @@ from daybook.functions.money import differs_by_more_than
 from daybook.operators.keyed import join_back
 from daybook.operators.median import with_median
 from daybook.operators.ordered import along, following, has_long_series, previous, rows_before
-from daybook.plans.market.series import FEED_COIN, TIME_ORDER, hourly_closes, valid_prices
+from daybook.plans.market.series import FEED_COIN, TIME_ORDER, closing_price, valid_prices
 from daybook.session import materialize, run_together
 
 _COIN_HOUR = ["symbol", "hour"]
@@ -93,19 +93,35 @@ def feed_premiums(crypto: DataFrame, sweeps: int = 5) -> DataFrame:
     This is Tukey's median polish: log prices are split into a level per coin and hour and an
     offset per feed by taking medians in turn, which bad ticks cannot pull away.
     """
-    closes = hourly_closes(crypto, FEED_COIN)
-    closes = materialize(closes.select("feed_id", *_COIN_HOUR, F.log("close_usd").alias("value")))
-    shared = closes.groupBy(*_COIN_HOUR).count().where(F.col("count") > 1).drop("count")
+    observed = materialize(_shared_observations(crypto))
     crowded_hours, crowded_feeds = run_together(
         crypto.sparkSession,
-        lambda: has_long_series(closes, _COIN_HOUR),
-        lambda: has_long_series(closes, ["feed_id"]),
+        lambda: has_long_series(observed, ["coin_hour"]),
+        lambda: has_long_series(observed, ["feed_id"]),
     )
     value, level, offset = F.col("value"), F.col("level"), F.col("offset")
-    fitted = join_back(closes, shared, _COIN_HOUR).withColumn("offset", F.lit(0.0))
+    fitted = observed.withColumn("offset", F.lit(0.0))
     for _ in range(sweeps):
-        fitted = with_median(fitted, _COIN_HOUR, value - offset, "level", skewed=crowded_hours)
+        fitted = with_median(fitted, ["coin_hour"], value - offset, "level", skewed=crowded_hours)
         fitted = with_median(fitted, ["feed_id"], value - level, "offset", skewed=crowded_feeds)
     return fitted.groupBy("feed_id").agg(
         F.count("*").alias("n_observations"), F.exp(F.max(offset)).alias("price_factor")
     )
+
+
+def _shared_observations(crypto: DataFrame) -> DataFrame:
+    """Each feed's log close in the coin-hours that another feed has seen too.
+
+    A coin-hour is known by the id of one of its rows, which sorts faster than a symbol and a time.
+    """
+    closes = materialize(
+        valid_prices(crypto)
+        .groupBy(hour_number(F.col("created_at")).alias("hour"), *FEED_COIN)
+        .agg(F.log(closing_price()).alias("value"), F.min("id").alias("id"))
+    )
+    shared = (
+        closes.groupBy(*_COIN_HOUR)
+        .agg(F.min("id").alias("coin_hour"), F.count("*").alias("n_feeds"))
+        .where(F.col("n_feeds") > 1)
+    )
+    return join_back(closes, shared, _COIN_HOUR).select("feed_id", "coin_hour", "value")

@@ -30,7 +30,7 @@ def closing_price() -> Column:
 def hourly_closes(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`close_usd` per key and numbered clock `hour`."""
     hour = hour_number(F.col("created_at")).alias("hour")
-    return valid_prices(prices).groupBy(*keys, hour).agg(closing_price().alias("close_usd"))
+    return valid_prices(prices).groupBy(hour, *keys).agg(closing_price().alias("close_usd"))
 
 
 def daily_closes(prices: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.clock import day_of, duration, hour_start
 from daybook.functions.money import UNITS_PER_DOLLAR, coin_units, ratio_digits, relative_change
 from daybook.operators.asof import as_of_join
-from daybook.operators.keyed import first_by, last_by
+from daybook.operators.keyed import first_by, join_back
 from daybook.operators.ordered import along, max_before, sum_before
 from daybook.operators.smoothing import with_exponential_average
 from daybook.plans.market.series import (
@@ -20,7 +20,6 @@ from daybook.plans.market.series import (
     hourly_returns,
     valid_prices,
 )
-from daybook.session import materialize
 
 _ONE_DAY = timedelta(hours=24)
 
@@ -45,16 +44,18 @@ def price_board(prices: DataFrame, look_back: timedelta = _ONE_DAY) -> DataFrame
     """Each feed's latest price of each asset, and its `change` from `look_back` before that."""
     asset = ["feed_id", "kind", "symbol"]
     prices = valid_prices(prices)
-    latest = materialize(last_by(prices, asset, TIME_ORDER))
-    asked = latest.withColumn("as_of", F.col("created_at") - duration(look_back))
-    known = prices.withColumnRenamed("created_at", "as_of")
-    earlier = F.col("earlier.price_usd")
-    return as_of_join(asked, known, asset, "as_of", "earlier", tiebreak=["id"]).select(
-        *asset,
-        "price_usd",
-        "created_at",
-        earlier.alias("earlier_usd"),
-        relative_change(F.col("price_usd"), earlier).alias("change"),
+    newest = prices.groupBy(*asset).agg(F.max("created_at").alias("newest"))
+    is_old_enough = F.col("created_at") <= F.col("newest") - duration(look_back)
+    earlier = F.max_by("price_usd", F.when(is_old_enough, F.struct(*TIME_ORDER)))
+    return (
+        join_back(prices, newest, asset)
+        .groupBy(*asset)
+        .agg(
+            closing_price().alias("price_usd"),
+            F.max("created_at").alias("created_at"),
+            earlier.alias("earlier_usd"),
+        )
+        .withColumn("change", relative_change(F.col("price_usd"), F.col("earlier_usd")))
     )
 
 

@@ -9,6 +9,7 @@ from daybook.plans.feeds.quotes import PRICE_SOURCES
 from daybook.plans.feeds.validation import is_usable, stage_payloads
 from daybook.plans.prices.ingest import accept_payloads, store_accepted_prices
 from daybook.plans.prices.store import PriceStore
+from daybook.sources.inputs import spread
 from daybook.sources.table import Table
 
 
@@ -23,7 +24,7 @@ def load_landed_days(landing: Table, store: PriceStore, before: date = date.max)
         label = f"load-{day}"
         if day >= before or label in finished:
             continue
-        judged = stage_payloads(landing.read([day]), PRICE_SOURCES)
+        judged = stage_payloads(spread(landing.read([day])), PRICE_SOURCES)
         accept_payloads(store, judged, label)
         store_accepted_prices(store)
         store.ledger.append(_ledger_entries(day, judged, store.inputs.written(label)), label)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.functions.clock import day_of
-from daybook.operators.numbering import assign_ids, newest_first, with_rank
+from daybook.operators.numbering import newest_first, with_rank
+from daybook.operators.ordered import along, rows_before, rows_before_slice
 
 EXPORT_SCHEMA = f"position bigint, {schemas.CRYPTO_PRICE}"
-_MAX_ROWS_PER_FILE = 5_000_000
+_BIGINT_DIGITS = 19
 
 
 def all_prices(gold: DataFrame, crypto: DataFrame) -> DataFrame:
@@ -36,16 +37,15 @@ def export_coin_history(crypto: DataFrame, folder: str) -> None:
 
     Read in the order of their names, the files hold the rows in order.
     """
-    cores = crypto.sparkSession.sparkContext.defaultParallelism
-    rows_per_file = min(crypto.count() // cores + 1, _MAX_ROWS_PER_FILE)
-    position = F.col("position")
-    first_position = position - (position - 1) % rows_per_file
+    numbered = along(
+        crypto, [], newest_first("created_at", "id"), before=rows_before(), part=rows_before_slice()
+    )
+    # Each slice of consecutive rows becomes one file, in a folder named for the rows before it.
+    part = F.lpad(F.col("part").cast("string"), _BIGINT_DIGITS, "0").alias("rows_before")
     (
-        assign_ids(crypto, newest_first("created_at", "id"), "position")
-        .withColumn("starting_at", F.lpad(first_position.cast("string"), 19, "0"))
-        .repartition("starting_at")
-        .sortWithinPartitions("starting_at", "position")
-        .write.partitionBy("starting_at")
+        numbered.select((F.col("before") + 1).alias("position"), *crypto.columns, part)
+        .sortWithinPartitions("rows_before", "position")
+        .write.partitionBy("rows_before")
         .parquet(folder)
     )
 

@@ -94,11 +94,10 @@ def daily_report_refresh(
     histories = _histories(spark, data_dir)
     is_earlier = F.col("created_at") < timestamp(published_at)
     earlier = [prices.where(is_earlier) for prices in histories]
-    later = [prices.where(~is_earlier) for prices in histories]
 
     folder = _new_store(spark).reports
     folder.publish(*earlier, reports.pages_of(*earlier), "first")
-    folder.publish(*histories, reports.pages_of(*later), "refresh")
+    folder.refresh(*histories, published_at, "refresh")
 
     pages = folder.read()
     for label in ("first", "refresh"):

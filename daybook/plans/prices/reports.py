@@ -1,12 +1,13 @@
 """The daily price report: one HTML page and one cover message per feed and day."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions import html
-from daybook.functions.clock import day_label, day_of
+from daybook.functions.clock import day_label, day_of, midnight, timestamp
 from daybook.session import materialize
 from daybook.sources.documents import read_documents, write_documents
 from daybook.sources.table import Table
@@ -60,6 +61,15 @@ class ReportFolder:
         write_documents(report_lines(gold, crypto, pages), self.pages_folder, PAGE, path, order)
         self.covers.upsert(pages.withColumns({**envelope, "attachment": path}), label)
 
+    def refresh(
+        self, gold: DataFrame, crypto: DataFrame, since: datetime, label: str | None = None
+    ) -> None:
+        """Publish again only the pages that have a price created at `since` or later."""
+        created_at, start = F.col("created_at"), timestamp(since)
+        recent = [prices.where(created_at >= midnight(start)) for prices in (gold, crypto)]
+        touched = pages_of(*[prices.where(created_at >= start) for prices in recent])
+        self.publish(*recent, touched, label)
+
     def read(self) -> DataFrame:
         """Every stored page with its `html`, and the row counts and newest time that it shows."""
         gold, coins = (F.substring_index("text", COIN_HEADING, side) for side in (1, -1))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.keyed import join_back
+from daybook.operators.ordered import along, last_before, sum_before
 from daybook.operators.ranges import count_contained
-from daybook.session import materialize
+from daybook.session import materialize, run_together
 from daybook.sources.inputs import run_query
 
 BORN_BETWEEN = """
@@ -45,12 +46,15 @@ def answer_searches(searches: DataFrame, pets: DataFrame) -> DataFrame:
     previous_day = F.lag("day").over(Window.partitionBy("pet_type").orderBy("day"))
     steps = births.select(previous_day.alias("low"), F.col("day").alias("high")).dropna()
 
-    totals = materialize(_running_totals(births, ranges))
-    n_pets = F.col("last.pets_through") - F.col("first.pets_before")
-    pairs = F.col("last.pairs_through") - F.col("first.pairs_before")
+    totals, inner_steps = run_together(
+        pets.sparkSession,
+        lambda: _running_totals(births, ranges),
+        lambda: count_contained(steps, ranges),
+    )
+    n_pets = F.col("last.pets_before") + F.col("last.pets") - F.col("first.pets_before")
+    pairs = F.col("last.pairs_before") + F.col("last.pairs") - F.col("first.pairs_before")
     answers = (
-        count_contained(steps, ranges)
-        .join(totals.alias("first"), F.col("low") == F.col("first.day"))
+        inner_steps.join(totals.alias("first"), F.col("low") == F.col("first.day"))
         .join(totals.alias("last"), F.col("high") == F.col("last.day"))
         .where(n_pets > 0)
         .select(
@@ -84,25 +88,23 @@ def _as_compared(text: Column) -> Column:
 
 
 def _running_totals(births: DataFrame, ranges: DataFrame) -> DataFrame:
-    """For each day with a birth or a search bound, the totals and the nearest births around it.
-
-    There is one row per calendar day at most, so one window can take them all.
-    """
+    """For each day with a birth or a search bound, the totals and the nearest births around it."""
     bounds = ranges.select(F.explode(F.array("low", "high")).alias("day"))
-    days = (
+    days = materialize(
         births.unionByName(bounds, allowMissingColumns=True)
         .groupBy("day")
         .agg(F.zeroifnull(F.sum("count")).alias("pets"), F.count("count").alias("pairs"))
     )
-    forward, backward = Window.orderBy("day"), Window.orderBy(F.desc("day"))
     birth = F.when(F.col("pets") > 0, F.col("day"))
-    return days.withColumns(
-        {
-            "pets_through": F.sum("pets").over(forward),
-            "pets_before": F.sum("pets").over(forward) - F.col("pets"),
-            "pairs_through": F.sum("pairs").over(forward),
-            "pairs_before": F.sum("pairs").over(forward) - F.col("pairs"),
-            "last_birth": F.max(birth).over(forward),
-            "next_birth": F.min(birth).over(backward),
-        }
+    looking_back = along(
+        days,
+        [],
+        ["day"],
+        pets_before=sum_before(F.col("pets")),
+        pairs_before=sum_before(F.col("pairs")),
+        last_birth=last_before(birth),
+    )
+    both_ways = along(materialize(looking_back), [], [-F.col("day")], next_birth=last_before(birth))
+    return both_ways.withColumns(
+        {name: F.coalesce(birth, name) for name in ("last_birth", "next_birth")}
     )

@@ -90,8 +90,9 @@ def call_requests(
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
+            each = pool.map if calls_per_task > 1 else map
             for batch in batches:
-                answers = list(pool.map(answer, batch.to_pylist()))
+                answers = list(each(answer, batch.to_pylist()))
                 yield from pa.Table.from_pylist(answers, arrow_schema).to_batches()
 
     return requests.repartition(tasks, "request_id").mapInArrow(answer_all, schema)

@@ -19,7 +19,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from daybook.operators.keyed import last_by, update_by_key
 from daybook.operators.numbering import assign_ids
@@ -27,6 +27,7 @@ from daybook.session import materialize
 from daybook.sources.files import Folder
 
 _COMMITS = "_commits"
+_UPSERTS_BEFORE_COMPACTION = 100
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 _Mode = Literal["append", "upsert", "replace"]
@@ -97,9 +98,9 @@ class Table:
         return [commit.label for commit in self._commits()]
 
     def labels_missing_from(self, *others: "Table") -> list[str]:
-        """The labels of this table's writes that some table derived from it has yet to follow."""
+        """The labels of this table's appends that some table derived from it has yet to follow."""
         followed = set.intersection(*(set(other.labels()) for other in others))
-        return [label for label in self.labels() if label not in followed]
+        return [c.label for c in self._commits() if c.mode == "append" and c.label not in followed]
 
     def highest_id(self) -> int:
         """The highest serial id that was ever stored; 0 if there is none."""
@@ -123,15 +124,14 @@ class Table:
 
     def read(self, periods: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows, optionally only from the partitions that start on the given dates."""
-        commits = self._commits()
-        start = max((c.number for c in commits if c.mode == "replace"), default=0)
-        live = [commit for commit in commits if commit.number >= start]
+        live = self._live_commits()
         periods = None if periods is None else list(periods)
         rows = self._scan([c for c in live if c.mode != "upsert"], periods)
         if upserts := [c for c in live if c.mode == "upsert"]:
             changed = self._scan(upserts, periods)
             latest = last_by(changed, self.key, ["batch"]) if len(upserts) > 1 else changed
-            rows = rows.join(changed, self.key, "left_anti").unionByName(latest)
+            current = latest.where(F.col("_withdrawn").isNull())
+            rows = rows.join(changed, self.key, "left_anti").unionByName(current)
         return rows.select(*self.schema.names)
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
@@ -163,19 +163,33 @@ class Table:
     def insert(
         self, rows: DataFrame, order: Sequence[str | Column], label: str | None = None
     ) -> str:
-        """Append rows under the next serial ids, given out in `order`."""
+        """Append rows under the next serial ids, given out in `order`.
+
+        In a partitioned table the order should begin with the partitioning column.
+        """
         if label in self.labels():
             return label
-        return self.append(self.with_new_ids(rows, order), label)
+        return self._write(self.with_new_ids(rows, order), "append", label, regroup=False)
 
     def with_new_ids(self, rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
         """Give rows the ids that follow the highest stored one, for use in the next write."""
         return assign_ids(rows, order, self.serial, after=self.highest_id())
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> str:
-        """Store one whole row per non-null key, taking the place of any row with that key."""
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, instead_of: DataFrame | None = None
+    ) -> str:
+        """Store one whole row per non-null key, taking the place of any row with that key.
+
+        The stored rows in `instead_of` are withdrawn in the same write, whatever their keys.
+        """
         if not self.key:
             raise ValueError(f"{self.path} has no key")
+        if sum(c.mode == "upsert" for c in self._live_commits()) >= _UPSERTS_BEFORE_COMPACTION:
+            self.compact()
+        if instead_of is not None:
+            rows = materialize(rows)
+            gone = instead_of.join(rows, self.key, "left_anti").withColumn("_withdrawn", F.lit(True))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
         return self._write(rows, "upsert", label)
 
     def merge(self, rows: DataFrame, order: Sequence[str | Column], label: str | None = None) -> str:
@@ -200,6 +214,11 @@ class Table:
     def _commits(self) -> list[_Commit]:
         return sorted(map(_Commit.from_marker, self._markers.names()))
 
+    def _live_commits(self) -> list[_Commit]:
+        commits = self._commits()
+        start = max((c.number for c in commits if c.mode == "replace"), default=0)
+        return [commit for commit in commits if commit.number >= start]
+
     def _scan(self, commits: list[_Commit], periods: list[date | None] | None) -> DataFrame:
         folders = [f"batch={commit.number}" for commit in commits]
         if periods is None:
@@ -211,14 +230,14 @@ class Table:
         return self._scan_paths(self._folder.matches(pattern) if folders and periods else [])
 
     def _scan_paths(self, paths: list[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch", IntegerType())])
+        schema = StructType(list(self.schema)).add("_withdrawn", "boolean").add("batch", "integer")
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).where(F.lit(False))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _write(self, rows: DataFrame, mode: _Mode, label: str | None) -> str:
+    def _write(self, rows: DataFrame, mode: _Mode, label: str | None, regroup: bool = True) -> str:
         label = label or uuid.uuid4().hex
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"a label may hold only letters, digits and '_.-', not {label!r}")
@@ -229,10 +248,13 @@ class Table:
         begun = [name for name in self._folder.names() if name.startswith("batch=")]
         number = 1 + max((int(name.removeprefix("batch=")) for name in begun), default=0)
         target = f"{self.path}/batch={number}"
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        rows = rows.select(*columns, *({"_withdrawn"} & set(rows.columns)))
         if self.partitioning:
             rows = rows.withColumn("period", self.partitioning.period())
-            rows.hint("rebalance", "period").write.partitionBy("period").parquet(target)
+            # Rebalancing gathers a period's rows into few files, and splits a large period.
+            rows = rows.hint("rebalance", "period") if regroup else rows
+            rows.write.partitionBy("period").parquet(target)
         else:
             rows.write.parquet(target)
 
@@ -244,9 +266,9 @@ class Table:
         return label
 
 
-def publish(rows: DataFrame, path: str, partitioning: Partitioning | None = None) -> DataFrame:
+def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the content of the table at `path`, and return them as read back."""
-    table = Table(rows.sparkSession, path, rows.schema, partitioning=partitioning)
+    table = Table(rows.sparkSession, path, rows.schema)
     return table.written(table.replace(rows))
 
 

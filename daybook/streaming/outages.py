@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.clock import duration
+from daybook.operators.keyed import join_back
 from daybook.plans.feeds.validation import BY_RUN_DAY, delivery_failure
+from daybook.session import materialize
 from daybook.sources.table import Table
 from daybook.streaming.runner import start_stream
 
@@ -21,7 +23,7 @@ _OUTAGES = """
 
 def outage_table(spark: SparkSession, folder: str) -> Table:
     """The outages known so far, one row each."""
-    return Table(spark, f"{folder}/outages", _OUTAGES)
+    return Table(spark, f"{folder}/outages", _OUTAGES, key=[*_LINE, "first_run"])
 
 
 def stream_outages(
@@ -33,7 +35,7 @@ def stream_outages(
 ) -> StreamingQuery:
     """Keep the outages of each feed and source: failed runs that are at most `gap` apart.
 
-    A late failure may extend an outage or join two into one, which then take no rows of their own.
+    A late failure may extend an outage or join two into one, whose row then replaces theirs.
     """
     spark = payloads.sparkSession
     outages = outage_table(spark, folder)
@@ -43,8 +45,9 @@ def stream_outages(
 
     def process(batch: DataFrame, label: str) -> None:
         failures.append_missing(batch.distinct(), label)
-        pieces = outages.read().unionByName(_newly_failed_runs(failures, label))
-        outages.replace(_join_up(pieces, gap), label)
+        arrived = materialize(_newly_failed_runs(failures, label))
+        nearby = _within_reach(outages.read(), arrived, gap)
+        outages.upsert(_join_up(nearby.unionByName(arrived), gap), label, instead_of=nearby)
 
     failed = payloads.where(delivery_failure().isNotNull()).select(*failures.schema.names)
     return start_stream(failed, f"{folder}/checkpoints/outages", process, every)
@@ -64,6 +67,16 @@ def _newly_failed_runs(failures: Table, label: str) -> DataFrame:
     )
 
 
+def _within_reach(outages: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The known outages that newly failed runs could become part of."""
+    spans = arrived.groupBy(*_LINE).agg(
+        (F.min("first_run") - duration(gap)).alias("earliest"),
+        (F.max("last_run") + duration(gap)).alias("latest"),
+    )
+    touches = (F.col("last_run") >= F.col("earliest")) & (F.col("first_run") <= F.col("latest"))
+    return join_back(outages, spans, _LINE).where(touches).select(*outages.columns)
+
+
 def _join_up(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Merge outages that touch. A feed and source has at most two pieces per scheduled run."""
     reach = (F.col("last_run") - F.col("first_run") + duration(gap)).cast("decimal(18,6)")

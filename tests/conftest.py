@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with daylight saving, in which 02:30 on 2025-03-09 does not exist.
             "spark.sql.session.timeZone": "America/New_York",
             # Low enough for the test tables to have series that get cut.
