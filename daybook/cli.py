@@ -87,7 +87,7 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _hourly_prices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate responses, store and convert their prices, and publish daily reports."""
-    return run_hourly_prices(spark, args.payloads, args.store)
+    return run_hourly_prices(spark, args.payloads, args.store, args.since)
 
 
 def _load_days(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -162,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("--transport", default="daybook.sources.http:http_get", metavar="MODULE:NAME")
     poll.add_argument("--catch-up", action="store_true", help="also call for missed hours")
 
-    command("hourly-prices", _hourly_prices, "payloads", "store")
+    hourly = command("hourly-prices", _hourly_prices, "payloads", "store")
+    hourly.add_argument("--since", type=datetime.fromisoformat, help="skip what landed earlier")
+
     load_days = command("load-days", _load_days, "landing", "store")
     load_days.add_argument("--before", type=date.fromisoformat, default=today)
 
@@ -181,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "inbox", "store")
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--every", help="such as '1 minute'; without it, take what is there and end")
+    stream.add_argument("--every", help="such as '1 minute'; otherwise catch up and end")
 
     sql = command("sql", _sql, "data")
     sql.add_argument("text")

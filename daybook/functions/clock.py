@@ -111,9 +111,7 @@ def mean_hours(total_micros: Column, count: Column) -> Column:
 
     The division is done in whole numbers, so a tie is never mistaken for a near miss.
     """
-    total = total_micros.cast("decimal(36,0)")
-    hundredth = F.nullif(count, F.lit(0)).cast("decimal(20,0)") * (MICROS_PER_HOUR // 100)
-    rest = F.pmod(total, hundredth)
-    below = F.call_function("div", total - rest, hundredth)
-    goes_up = (rest * 2 > hundredth) | ((rest * 2 == hundredth) & (below % 2 != 0))
-    return (below + goes_up.cast("int")) / 100
+    half_step = F.nullif(count, F.lit(0)).cast("decimal(19,0)") * (MICROS_PER_HOUR // 200)
+    # Any remainder moves the count of half steps off a tie, in the direction of its sign.
+    halves = F.call_function("div", total_micros, half_step) + F.sign(total_micros % half_step) / 2
+    return F.rint(halves / 2).cast("bigint") / 100

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # The characters that HTML text must escape; the ampersand has to be replaced first.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
-_ROW_START = "<tr><td>"
 
+ROW_START = "<tr><td>"
 TABLE_END = "</tbody>\n</table>"
 
 
@@ -29,10 +29,10 @@ def table_row(columns: Sequence[str]) -> Column:
     """A table row with one escaped cell per column. Nulls are empty; decimals are in full."""
     # Unlike a plain cast, try_cast never prints a decimal with an exponent.
     cells = [F.coalesce(escape(F.col(name).try_cast("string")), F.lit("")) for name in columns]
-    return F.concat(F.lit(_ROW_START), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
+    return F.concat(F.lit(ROW_START), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
 
 
-def count_table_rows(html: Column) -> Column:
-    """How many rows made by `table_row` a piece of HTML holds."""
-    removed = F.octet_length(html) - F.octet_length(F.replace(html, F.lit(_ROW_START)))
-    return (removed / len(_ROW_START)).cast("bigint")
+def count_markup(html: Column, markup: str) -> Column:
+    """How often some ASCII markup occurs. Escaped text can never be mistaken for it."""
+    removed = F.octet_length(html) - F.octet_length(F.replace(html, F.lit(markup)))
+    return (removed / len(markup)).cast("bigint")

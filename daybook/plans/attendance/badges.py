@@ -87,12 +87,13 @@ def pair_events(events: DataFrame, longest: timedelta = timedelta(hours=16)) ->
 
 
 def _merge_days(records: Table, days: DataFrame) -> str:
-    known = records.read_periods_of(days).alias("old")
-    merged = days.alias("new").join(known, PERSON_DAY, "left")
-    widened = merged.select(
+    known = records.read_periods_of(days)
+    matched = known.alias("old").join(days.alias("new"), PERSON_DAY)
+    widened = matched.select(
         "id",
         *PERSON_DAY,
         F.least("old.arrival_time", "new.arrival_time").alias("arrival_time"),
         F.greatest("old.departure_time", "new.departure_time").alias("departure_time"),
     )
-    return records.merge(widened, ["work_date", "person_id"])
+    unknown = days.join(known.select(*PERSON_DAY).distinct(), PERSON_DAY, "left_anti")
+    return records.merge(widened, unknown, ["work_date", "person_id"])

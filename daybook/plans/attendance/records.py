@@ -27,7 +27,7 @@ def open_records(
 
 def backfill_arrivals(records: Table, interns: DataFrame, first: date, last: date) -> str:
     """Open a record for every scheduled day from `first` to `last` that has none."""
-    recorded = records.read(months_between(first, last))
+    recorded = records.read(months_between(first, last)).select(*PERSON_DAY).distinct()
     missing = workday_calendar(interns, first, last).join(recorded, PERSON_DAY, "left_anti")
     return open_records(records, missing)
 

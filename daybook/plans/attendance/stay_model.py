@@ -17,7 +17,7 @@ from daybook.session import materialize
 _SHORTEST_ESTIMATE_HOURS = 0.25
 _STANDARD_STAY_SECONDS = 9 * 3600
 # What a stay depends on, in the order of fitting. Each effect is shrunk towards zero as if so
-# many more stays had shown none.
+# many more stays had shown none. There are six shifts and seven weekdays, but any number of people.
 _EFFECTS = {"shift": 5, "weekday": 20, "person_id": 1}
 
 
@@ -51,6 +51,8 @@ def estimate_stays(records: DataFrame, first_test_date: date) -> DataFrame:
         unexplained = F.sum(F.col("seconds") - F.col("stays") * estimate)
         size = F.floor(unexplained / (F.sum("stays") + shrinkage)).alias(f"{factor}_effect")
         effects = materialize(cells.groupBy(factor).agg(size))
+        if factor != "person_id":
+            effects = F.broadcast(effects)
         cells, wanted = cells.join(effects, factor), wanted.join(effects, factor, "left")
         estimate += F.zeroifnull(f"{factor}_effect")
 

@@ -29,9 +29,9 @@ def snapshot_sizes(judged: DataFrame) -> DataFrame:
 
 def parse_coin_catalog(snapshots: DataFrame) -> DataFrame:
     """One row per listed element: its `position`, its known string fields and its JSON text."""
-    element = F.col("element")
+    elements, element = json_elements(F.col("json")), F.col("element")
     return (
-        snapshots.select("*", F.posexplode(json_elements(F.col("json"))).alias("position", "element"))
+        snapshots.select("*", F.posexplode(elements).alias("position", "element"))
         .withColumns(
             {
                 "coin_id": json_string(json_field(element, "$.id")),

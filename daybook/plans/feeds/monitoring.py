@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from daybook.functions.clock import day_of
 from daybook.functions.json_values import json_members, json_type
+from daybook.operators.keyed import join_back
+from daybook.operators.median import with_median
 from daybook.plans.feeds.validation import (
     RUN,
     check_responses,
     delivery_failure,
     distinct_payloads,
+    is_usable,
 )
+from daybook.session import materialize
 
 # The sources whose top-level keys are field names rather than data.
 FIXED_FIELD_SOURCES = ["gold", "fx", "quote"]
+ALERT_SUBJECT = "Feed %d: %s call of %s %s (%s)"
 
 
 def call_reliability(requests: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -64,3 +69,64 @@ def field_census(payloads: DataFrame) -> DataFrame:
             F.max("run_ts").alias("last_run"),
         )
     )
+
+
+def call_alerts(judged: DataFrame) -> DataFrame:
+    """One message for each call that did not go well at once; nothing is sent.
+
+    The `outcome` is `recovered` if a later response was usable and `failed` if none was. `reason`
+    is the verdict on the last bad response.
+    """
+    bad_id = F.when(~is_usable(), F.col("payload_id"))
+    calls = judged.groupBy(*RUN, "source").agg(
+        F.min_by(is_usable(), "payload_id").alias("went_well"),
+        F.when(F.bool_or(is_usable()), "recovered").otherwise("failed").alias("outcome"),
+        F.count_distinct(bad_id).alias("bad_responses"),
+        F.max_by("verdict", bad_id).alias("reason"),
+    )
+    run_ts = F.col("run_ts").cast("string")
+    subject = F.format_string(ALERT_SUBJECT, "feed_id", "source", run_ts, "outcome", "reason")
+    return calls.where(~F.col("went_well")).drop("went_well").withColumn("subject", subject)
+
+
+def omitted_coins(
+    requests: DataFrame, coin_inputs: DataFrame, parameter: str = "coins"
+) -> DataFrame:
+    """Coins that a feed asked for and an otherwise good response left out.
+
+    Providers drop unknown coins without an error, so nothing else notices. `parameter` is the
+    request parameter that lists the coins, separated by commas.
+    """
+    lists = F.filter("params", lambda entry: entry["name"] == parameter)["value"]
+    wanted = F.array_remove(F.split(F.array_join(lists, ","), ","), "")
+    asked = requests.where(F.col("source") == "crypto").select(*RUN, wanted.alias("wanted"))
+    answered = coin_inputs.select(*RUN, F.col("quotes.symbol").alias("quoted"))
+    missed_run = F.when(~F.array_contains("quoted", F.col("symbol")), F.col("run_ts"))
+    return (
+        asked.distinct()
+        .join(answered, RUN)
+        .withColumn("symbol", F.explode("wanted"))
+        .select(*RUN, "symbol", missed_run.alias("missed_run"))
+        .distinct()
+        .groupBy("feed_id", "symbol")
+        .agg(
+            F.count("*").alias("runs_asked"),
+            F.count("missed_run").alias("runs_omitted"),
+            F.min("missed_run").alias("first_omitted"),
+            F.max("missed_run").alias("last_omitted"),
+        )
+        .where(F.col("runs_omitted") > 0)
+    )
+
+
+def rate_outliers(fx_inputs: DataFrame, tolerance: float = 0.05, min_feeds: int = 3) -> DataFrame:
+    """Baht rates that are far from the median of all feeds for the same run time.
+
+    Conversion takes any rate at face value, zero included; these are the runs to distrust.
+    """
+    rates = materialize(fx_inputs.select(*RUN, "rate"))
+    sizes = rates.groupBy("run_ts").agg(F.count("*").alias("n_feeds"))
+    rate, median = F.col("rate"), F.col("median_rate")
+    compared = with_median(rates, ["run_ts"], rate, "median_rate")
+    far = compared.where(F.abs(rate - median) > tolerance * F.abs(median))
+    return join_back(far, sizes.where(F.col("n_feeds") >= min_feeds), ["run_ts"])

@@ -133,6 +133,22 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.field_census(scan_payloads(spark, data_dir))
 
 
+def failed_call_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert message for every call that failed for good or needed another try."""
+    return monitoring.call_alerts(judge_payloads(scan_payloads(spark, data_dir)))
+
+
+def omitted_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coins that a feed asked for and its provider silently left out."""
+    coin_inputs = quotes.run_inputs(_judged(spark, data_dir, "crypto"))
+    return monitoring.omitted_coins(scan_table(spark, data_dir, "feed_requests"), coin_inputs)
+
+
+def fx_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose baht rate is more than 5% from what the other feeds got at the same time."""
+    return monitoring.rate_outliers(quotes.run_inputs(_judged(spark, data_dir, "fx")))
+
+
 def _judged(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
     return judge_payloads(scan_payloads(spark, data_dir), sources)
 

@@ -254,3 +254,34 @@ SELECT source, key AS field,
 FROM {_members("parsed WHERE source IN ('gold', 'fx', 'quote')", "doc")}
 GROUP BY ALL
 """
+
+CALL_ALERTS_SQL = f"""
+WITH {PARSED_PAYLOADS}
+SELECT feed_id, run_ts, source, if(bool_or(verdict = 'ok'), 'recovered', 'failed') AS outcome,
+       count(*) FILTER (verdict <> 'ok') AS bad_responses,
+       last(verdict ORDER BY payload_id) FILTER (verdict <> 'ok') AS reason,
+       printf('Feed %d: %s call of %s %s (%s)', feed_id, source, run_ts::VARCHAR, outcome, reason)
+           AS subject
+FROM judged GROUP BY feed_id, run_ts, source HAVING first(verdict ORDER BY payload_id) <> 'ok'
+"""
+
+OMITTED_COINS_SQL = f"""
+WITH {PARSED_PAYLOADS}, asked AS (
+    SELECT DISTINCT feed_id, run_ts, unnest(string_split(entry.value, ',')) AS symbol
+    FROM (SELECT *, unnest(params) AS entry FROM feed_requests WHERE source = 'crypto')
+    SEMI JOIN counting USING (feed_id, run_ts, source)
+    WHERE entry.name = 'coins'
+)
+SELECT feed_id, symbol, count(*) AS runs_asked, count(*) FILTER (kind IS NULL) AS runs_omitted,
+       min(run_ts) FILTER (kind IS NULL) AS first_omitted,
+       max(run_ts) FILTER (kind IS NULL) AS last_omitted
+FROM asked LEFT JOIN (SELECT * FROM quotes WHERE kind = 'crypto') USING (feed_id, run_ts, symbol)
+WHERE symbol <> '' GROUP BY ALL HAVING runs_omitted > 0
+"""
+
+RATE_OUTLIERS_SQL = f"""
+WITH {PARSED_PAYLOADS}
+SELECT *, median(rate) OVER same_time AS median_rate, count(*) OVER same_time AS n_feeds
+FROM baht_rates WINDOW same_time AS (PARTITION BY run_ts)
+QUALIFY n_feeds >= 3 AND abs(rate - median_rate) > 0.05 * abs(median_rate)
+"""

@@ -96,7 +96,7 @@ def _market_levels(closes: DataFrame) -> DataFrame:
 
 
 def _asset_profiles(closes: DataFrame) -> DataFrame:
-    """What is normal for each asset: its `spread` around the level, and how often it stands still."""
+    """Each asset's usual `spread` around the level, and how often its price stands still."""
     count = F.count("*")
     seen = F.percentile_approx(F.abs(F.log("close_usd") - F.col("level")), 0.8)
     spread = (seen * count + _PRIOR_SPREAD * _PRIOR_CLOSES) / (count + _PRIOR_CLOSES)

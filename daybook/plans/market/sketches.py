@@ -55,7 +55,7 @@ def summarize_days(crypto: DataFrame) -> DataFrame:
 
 
 def combine_days(summaries: DataFrame) -> DataFrame:
-    """Estimated distinct coins and series per day, per month and for `all`, from daily summaries."""
+    """Estimated distinct coins and series per day, per month and for `all` of the days."""
     day = F.col("day")
     periods = F.array(day_label(day), month_label(day), F.lit("all"))
     return (

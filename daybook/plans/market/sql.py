@@ -23,7 +23,8 @@ def _hourly(keys: str) -> str:
 
 def _polish_sweep(number: int) -> str:
     return f"""sweep{number} AS (
-        SELECT feed_id, symbol, hour, value, median(value - level) OVER (PARTITION BY feed_id) AS bias
+        SELECT feed_id, symbol, hour, value,
+               median(value - level) OVER (PARTITION BY feed_id) AS bias
         FROM (
             SELECT *, median(value - bias) OVER (PARTITION BY symbol, hour) AS level
             FROM sweep{number - 1})
@@ -96,10 +97,10 @@ WITH {COIN_TICKS}, days AS (
     FROM days a JOIN days b ON a.symbol = b.symbol AND a.price_date = b.price_date + 1
     WHERE a.close_usd <> b.close_usd
 )
-SELECT price_date, direction, (row_number() OVER (
-           PARTITION BY price_date, direction ORDER BY abs(change) DESC, symbol))::INTEGER AS position,
+SELECT price_date, direction, (row_number() OVER board)::INTEGER AS position,
        symbol, close_usd, change
-FROM moves QUALIFY position <= 5
+FROM moves WINDOW board AS (PARTITION BY price_date, direction ORDER BY abs(change) DESC, symbol)
+QUALIFY position <= 5
 """
 
 HOURLY_GRID_SQL = f"""
@@ -142,7 +143,8 @@ WITH {ALL_PRICES}, covered AS (
 )
 SELECT feed_id, kind, hour + INTERVAL 1 HOUR AS gap_start, next_hour - INTERVAL 1 HOUR AS gap_end,
        date_diff('hour', hour, next_hour) - 1 AS missed_hours
-FROM (SELECT *, lead(hour) OVER (PARTITION BY feed_id, kind ORDER BY hour) AS next_hour FROM covered)
+FROM (
+    SELECT *, lead(hour) OVER (PARTITION BY feed_id, kind ORDER BY hour) AS next_hour FROM covered)
 WHERE missed_hours > 0
 """
 

@@ -1,10 +1,12 @@
 """The hourly price job: validate, store, convert and report."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
-from daybook.functions.clock import day_of
+from daybook.functions.clock import day_of, timestamp
 from daybook.plans.feeds.conversion import CONVERSION_SOURCES
 from daybook.plans.feeds.validation import RUN, stage_payloads
 from daybook.plans.prices.ingest import (
@@ -20,19 +22,24 @@ from daybook.sources.inputs import spread
 from daybook.sources.table import read_rows
 
 
-def run_hourly_prices(spark: SparkSession, payloads_path: str, store_folder: str) -> DataFrame:
+def run_hourly_prices(
+    spark: SparkSession, payloads_path: str, store_folder: str, since: datetime | None = None
+) -> DataFrame:
     """Take the responses at `payloads_path` through to the price store and its reports.
 
     Prices are stored for every run that has any. Only a run with gold, coins and a rate is
     converted, and only then is its day's report published again. The job may be stopped, repeated
-    or given responses it has seen; nothing is stored twice.
+    or given responses it has seen; nothing is stored twice. `since` spares it the responses that
+    landed before that time.
 
     Returns one row per run: how many prices it has stored, its gold price in baht, and the number
     of rows in its day's report. The last two are null unless the run is converted.
     """
     store = PriceStore(spark, store_folder)
-    payloads = spread(read_rows(spark, payloads_path, schemas.PAYLOADS))
-    judged = stage_payloads(payloads, CONVERSION_SOURCES)
+    payloads = read_rows(spark, payloads_path, schemas.PAYLOADS)
+    if since:
+        payloads = payloads.where(F.col("received_at") >= timestamp(since))
+    judged = stage_payloads(spread(payloads), CONVERSION_SOURCES)
     accept_payloads(store, judged)
     run_together(spark, lambda: store_accepted_prices(store), lambda: convert_completed_runs(store))
     _report_converted_days(store)
@@ -43,7 +50,7 @@ def _report_converted_days(store: PriceStore) -> None:
     for label in store.baht.labels_missing_from(store.reports.covers):
         days = store.baht.periods(label)
         converted = store.baht.written(label).withColumnRenamed("run_ts", "created_at")
-        pages = pages_of(converted).select(*PAGE)
+        pages = pages_of(converted)
         store.reports.publish(store.gold.read(days), store.crypto.read(days), pages, label)
 
 

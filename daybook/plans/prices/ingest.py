@@ -28,7 +28,7 @@ def accept_payloads(store: PriceStore, judged: DataFrame, label: str | None = No
 
 
 def store_accepted_prices(store: PriceStore) -> None:
-    """Append the prices of accepted responses to the history, and set aside those that don't fit."""
+    """Append the prices of accepted responses to the history; set aside those that don't fit."""
     for label in store.inputs.labels_missing_from(store.gold, store.crypto, store.rejected_prices):
         inputs = store.inputs.written(label)
         gold = storable_prices(inputs.where(F.col("source") == "gold"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.clock import timestamp
 from daybook.plans.feeds.polling import landing_table
-from daybook.plans.feeds.quotes import PRICE_SOURCES
-from daybook.plans.feeds.validation import stage_payloads
+from daybook.plans.feeds.quotes import PRICE_SOURCES, run_inputs
+from daybook.plans.feeds.validation import judge_payloads, stage_payloads
 from daybook.plans.prices import ingest, listings, repair, reports
 from daybook.plans.prices.hourly import run_hourly_prices
 from daybook.plans.prices.incremental import load_landed_days
@@ -59,6 +59,12 @@ def crypto_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(old_id, "feed_id", "symbol", "price_usd", "created_at", "action")
 
 
+def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, kind and day, how many quotes the history holds, holds differently or lacks."""
+    inputs = run_inputs(judge_payloads(scan_payloads(spark, data_dir), PRICE_SOURCES))
+    return repair.reconcile_history(inputs, listings.all_prices(*_histories(spark, data_dir)))
+
+
 def retry_duplicate_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the coin history without the prices that retried inserts stored again."""
     cleaned = repair.drop_retry_duplicates(scan_table(spark, data_dir, "crypto_price"))
@@ -99,7 +105,7 @@ def daily_report_refresh(
     folder.publish(*earlier, reports.pages_of(*earlier), "first")
     folder.refresh(*histories, published_at, "refresh")
 
-    pages = folder.read()
+    pages = folder.row_counts()
     for label in ("first", "refresh"):
         written = folder.covers.written(label).select(*reports.PAGE, F.lit(True).alias(label))
         pages = pages.join(written, reports.PAGE, "left")

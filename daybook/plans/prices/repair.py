@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.clock import hour_number, hour_start
+from daybook.functions.clock import day_of, hour_number, hour_start
 from daybook.plans.feeds.quotes import run_inputs
 from daybook.plans.feeds.validation import quarantine_payloads, stage_payloads
 from daybook.plans.prices.ingest import storable_prices, unstorable_quotes
@@ -45,22 +45,50 @@ def drop_retry_duplicates(crypto: DataFrame) -> DataFrame:
     return kept.select("first.id", "feed_id", "symbol", "price_usd", "first.created_at", "removed")
 
 
-def _merge_prices(history: Table, prices: DataFrame) -> str:
-    slot = ["feed_id", "symbol", "hour"]
-    hour = hour_number(F.col("created_at"))
-    new = prices.withColumn("hour", hour).alias("new")
-    old = history.read_periods_of(prices).withColumn("hour", hour).alias("old")
+def reconcile_history(inputs: DataFrame, history: DataFrame) -> DataFrame:
+    """Per feed, kind and day, how the history compares with what the providers sent.
 
-    # A run that started off the hour stands for no hour; it only finds its own earlier insert.
-    on_the_hour = F.col("new.created_at") == hour_start(F.col("new.hour"))
-    same_time = F.col("new.created_at") == F.col("old.created_at")
-    own_insert = same_time & F.col("new.price_usd").eqNullSafe(F.col("old.price_usd"))
-    same_slot = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in slot]
-    merged = new.join(old, [*same_slot, on_the_hour | own_insert], "left").select(
-        "old.id",
-        "new.feed_id",
-        "new.symbol",
-        "new.price_usd",
-        F.coalesce("old.created_at", "new.created_at").alias("created_at"),
+    A quote is `matched` if its price is stored for its hour, `different` if only other prices are,
+    and `missing` if none is. This shows where a merge is needed, and changes nothing.
+    """
+    slot = ["feed_id", "kind", "symbol", "hour"]
+    hour = hour_number(F.col("created_at"))
+    quoted = storable_prices(inputs).withColumn("quoted", F.lit(True))
+    stored = history.drop("id").withColumn("quoted", F.lit(False))
+    prices = (
+        quoted.unionByName(stored)
+        .withColumn("hour", hour)
+        .groupBy(*slot, "price_usd")
+        .agg(F.count_if("quoted").alias("quotes"), F.bool_or(~F.col("quoted")).alias("is_stored"))
+    )
+    hours = prices.groupBy(*slot).agg(
+        F.sum("quotes").alias("quotes"),
+        F.sum(F.when(F.col("is_stored"), F.col("quotes")).otherwise(0)).alias("matched"),
+        F.bool_or("is_stored").alias("is_covered"),
     )
-    return history.merge(merged, ["created_at", "feed_id", "symbol"])
+    unmatched, is_covered = F.col("quotes") - F.col("matched"), F.col("is_covered")
+    return (
+        hours.where(F.col("quotes") > 0)
+        .groupBy("feed_id", "kind", day_of(hour_start(F.col("hour"))).alias("run_date"))
+        .agg(
+            F.sum("quotes").alias("n_quotes"),
+            F.sum("matched").alias("matched"),
+            F.sum(F.when(is_covered, unmatched).otherwise(0)).alias("different"),
+            F.sum(F.when(is_covered, 0).otherwise(unmatched)).alias("missing"),
+        )
+    )
+
+
+def _merge_prices(history: Table, prices: DataFrame) -> str:
+    slot = ["feed_id", "symbol", "run_ts"]
+    stored = history.read_periods_of(prices)
+    hours = stored.withColumn("run_ts", hour_start(hour_number(F.col("created_at"))))
+    quotes = prices.select("feed_id", "symbol", "price_usd", F.col("created_at").alias("run_ts"))
+
+    corrected = hours.drop("price_usd").join(quotes, slot).drop("run_ts")
+    unmatched = quotes.join(hours.select(*slot).distinct(), slot, "left_anti")
+    row = ["feed_id", "symbol", "price_usd", "created_at"]
+    # A run that started off the hour matches no hour, so its earlier insert is looked for as such.
+    missing = unmatched.withColumnRenamed("run_ts", "created_at").select(*row)
+    missing = missing.subtract(stored.select(*row).distinct())
+    return history.merge(corrected, missing, ["created_at", "feed_id", "symbol"])

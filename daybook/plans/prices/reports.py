@@ -73,17 +73,27 @@ class ReportFolder:
     def read(self) -> DataFrame:
         """Every stored page with its `html`, and the row counts and newest time that it shows."""
         gold, coins = (F.substring_index("text", COIN_HEADING, side) for side in (1, -1))
-        feed_id = F.regexp_extract("path", r"feed_id=(-?\d+)/[^/]*$", 1)
-        day = F.regexp_extract("path", FILE_NAME % "([^/]*)" + "$", 1)
         return read_documents(self.spark, self.pages_folder).select(
-            feed_id.cast("bigint").alias("feed_id"),
-            day.cast("date").alias("report_date"),
-            html.count_table_rows(gold).alias("gold_rows"),
-            html.count_table_rows(coins).alias("crypto_rows"),
+            *_page_at(F.col("path")),
+            html.count_markup(gold, html.ROW_START).alias("gold_rows"),
+            html.count_markup(coins, html.ROW_START).alias("crypto_rows"),
             F.greatest(_first_time(gold), _first_time(coins)).alias("newest_at"),
             F.col("text").alias("html"),
         )
 
+    def row_counts(self) -> DataFrame:
+        """How many gold and coin rows each stored page lists, without loading any page whole."""
+        cells = html.count_markup(F.col("text"), "</td>")
+        return (
+            read_documents(self.spark, self.pages_folder, split_at=html.ROW_START)
+            .groupBy("path")
+            .agg(
+                F.count_if(cells == len(GOLD_COLUMNS)).alias("gold_rows"),
+                F.count_if(cells == len(COIN_COLUMNS)).alias("crypto_rows"),
+            )
+            .select(*_page_at(F.col("path")), "gold_rows", "crypto_rows")
+        )
+
 
 def report_envelope(day: Column) -> dict[str, Column]:
     """The `file_name`, `subject` and `cover` message of a day's report."""
@@ -137,5 +147,11 @@ def _table_lines(prices: DataFrame, section: int, columns: list[str]) -> DataFra
     return _dated(prices).select(*PAGE, F.lit(section).alias("section"), "created_at", "id", line)
 
 
+def _page_at(path: Column) -> list[Column]:
+    feed_id = F.regexp_extract(path, r"feed_id=(-?\d+)/[^/]*$", 1)
+    day = F.regexp_extract(path, FILE_NAME % "([^/]*)" + "$", 1)
+    return [feed_id.cast("bigint").alias("feed_id"), day.cast("date").alias("report_date")]
+
+
 def _first_time(table: Column) -> Column:
     return F.regexp_extract(table, "<td>([^<]*)</td></tr>", 1).try_cast("timestamp_ntz")

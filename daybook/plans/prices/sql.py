@@ -63,12 +63,29 @@ SELECT id AS old_id, coalesce(h.feed_id, q.feed_id) AS feed_id,
        coalesce(h.symbol, q.symbol) AS symbol,
        if(kind IS NULL, h.price_usd, stored_usd)::DECIMAL(18, 8) AS price_usd,
        coalesce(created_at, run_ts) AS created_at,
-       CASE WHEN id IS NULL THEN 'inserted' WHEN kind IS NULL THEN 'kept' ELSE 'updated' END AS action
+       CASE WHEN id IS NULL THEN 'inserted' WHEN kind IS NULL THEN 'kept'
+            ELSE 'updated' END AS action
 FROM crypto_price h
 FULL JOIN (SELECT * FROM storable WHERE kind = 'crypto') q
   ON h.feed_id = q.feed_id AND h.symbol = q.symbol AND date_trunc('hour', created_at) = run_ts
 """
 
+RECONCILED_QUOTES_SQL = f"""
+WITH {PARSED_PAYLOADS}, {ALL_PRICES}, compared AS (
+    SELECT feed_id, kind, symbol, run_ts, count(id) AS stored,
+           count(id) FILTER (h.price_usd IS NOT DISTINCT FROM stored_usd) AS equal
+    FROM (SELECT *, date_trunc('hour', run_ts) AS hour FROM storable)
+    LEFT JOIN (SELECT *, date_trunc('hour', created_at) AS hour FROM all_prices) h
+        USING (feed_id, kind, symbol, hour)
+    GROUP BY ALL
+)
+SELECT feed_id, kind, run_ts::DATE AS run_date, count(*) AS n_quotes,
+       count(*) FILTER (equal > 0) AS matched,
+       count(*) FILTER (stored > 0 AND equal = 0) AS different,
+       count(*) FILTER (stored = 0) AS missing
+FROM compared GROUP BY ALL
+"""
+
 CLEANED_COIN_HISTORY_SQL = """
 SELECT *, count(*) OVER same - 1 AS removed FROM crypto_price WHERE created_at IS NOT NULL
 WINDOW same AS (PARTITION BY feed_id, symbol, price_usd, date_trunc('hour', created_at))
@@ -93,6 +110,7 @@ SELECT feed_id, created_at::DATE AS report_date,
        CASE WHEN max(created_at) < TIMESTAMP '2025-03-02 12:00:00' THEN 'kept'
             WHEN min(created_at) >= TIMESTAMP '2025-03-02 12:00:00' THEN 'new'
             ELSE 'replaced' END AS state,
-       count(*) FILTER (kind = 'gold') AS gold_rows, count(*) FILTER (kind = 'crypto') AS crypto_rows
+       count(*) FILTER (kind = 'gold') AS gold_rows,
+       count(*) FILTER (kind = 'crypto') AS crypto_rows
 FROM all_prices WHERE created_at IS NOT NULL GROUP BY feed_id, report_date
 """

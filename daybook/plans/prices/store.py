@@ -85,7 +85,7 @@ def default_timestamp(rows: DataFrame, column: str, now: datetime | None = None)
 
 
 def append_gold_prices(store: PriceStore, prices: DataFrame, label: str | None = None) -> str:
-    """Store rows of `feed_id`, `price_usd` and optionally `created_at`; later rows get later ids."""
+    """Store rows of `feed_id`, `price_usd` and optionally `created_at`, under ids in time order."""
     prices = default_timestamp(prices, "created_at").select("feed_id", "price_usd", "created_at")
     return store.gold.insert(prices, ["created_at", "feed_id"], label)
 

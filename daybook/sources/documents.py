@@ -51,9 +51,15 @@ def write_documents(
     return counts.agg(F.sum("written")).first()[0] or 0
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document below `folder`, with its full `path` and its `text`."""
-    documents = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+def read_documents(spark: SparkSession, folder: str, split_at: str | None = None) -> DataFrame:
+    """One row per document below `folder`, with its full `path` and its `text`.
+
+    With `split_at` there is one row per piece between such separators instead, which works for
+    documents of any size.
+    """
+    documents = spark.read.text(
+        folder, wholetext=split_at is None, lineSep=split_at, recursiveFileLookup=True
+    )
     return documents.select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
     )

@@ -1,5 +1,7 @@
 """Folder listings and markers on any file system that Spark is set up for. Nothing is removed."""
 
+import posixpath
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Folder:
     """A folder that may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_of = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_of(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -23,13 +26,19 @@ class Folder:
         """The names of the files and folders directly inside, sorted."""
         if not self._system.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return sorted(map(posixpath.basename, self._paths(self._system.listStatus(self._path))))
 
     def matches(self, pattern: str) -> list[str]:
         """The full paths below this folder that match a glob pattern."""
         found = self._system.globStatus(self._path_of(self._path, pattern))
-        return [entry.getPath().toString() for entry in found or []]
+        return [] if found is None else self._paths(found)
 
     def add_marker(self, name: str) -> None:
         """Create an empty file; fail if it exists."""
         self._system.create(self._path_of(self._path, name), False).close()
+
+    def _paths(self, entries) -> list[str]:
+        """Fetch a listing from the JVM as one text rather than entry by entry."""
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        text = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return text.split("\n") if text else []

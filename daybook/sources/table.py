@@ -139,7 +139,7 @@ class Table:
         return self.read(self.periods_of(rows) if self._commits() else [])
 
     def read_with_effect_of(self, label: str) -> DataFrame:
-        """The current rows with `action`: whether one write `inserted`, `updated` or `kept` each."""
+        """The current rows with `action`: `inserted`, `updated` or `kept` by one write."""
         before = self._commits()[: self.labels().index(label)]
         highest_before = (before[-1].highest_id or 0) if before else 0
         action = F.when(F.col(self.serial) > highest_before, "inserted").otherwise("updated")
@@ -188,16 +188,14 @@ class Table:
             self.compact()
         if instead_of is not None:
             rows = materialize(rows)
-            gone = instead_of.join(rows, self.key, "left_anti").withColumn("_withdrawn", F.lit(True))
+            gone = instead_of.join(rows, self.key, "left_anti")
+            gone = gone.withColumn("_withdrawn", F.lit(True))
             rows = rows.unionByName(gone, allowMissingColumns=True)
         return self._write(rows, "upsert", label)
 
-    def merge(self, rows: DataFrame, order: Sequence[str | Column], label: str | None = None) -> str:
-        """In one write, upsert the rows that have a serial id and insert those where it is null."""
-        rows = materialize(rows)
-        is_new = F.col(self.serial).isNull()
-        inserted = self.with_new_ids(rows.where(is_new).drop(self.serial), order)
-        return self.upsert(rows.where(~is_new).unionByName(inserted), label)
+    def merge(self, changed: DataFrame, new: DataFrame, order: Sequence[str | Column]) -> str:
+        """In one write, upsert the `changed` rows and insert the `new` ones under serial ids."""
+        return self.upsert(changed.unionByName(self.with_new_ids(materialize(new), order)))
 
     def update(self, changes: DataFrame, label: str | None = None) -> str:
         """Overwrite the columns in `changes` on the rows with their keys; ignore unknown keys."""

@@ -143,17 +143,24 @@ def _catalog(random):
     return " " + json.dumps([element() for _ in range(random.choice([0, 3, 12, 20]))])
 
 
+def _body(random, source):
+    if random.random() < 0.15:
+        return random.choice(BROKEN_BODIES)
+    return _catalog(random) if source == "catalog" else random.choice(BODIES[source])
+
+
 def _feed_tables(random):
     requests, payloads = [], []
-    for feed, runs in [(1, 45), (-2, 10), (2**40, 6)]:
+    for feed, runs in [(1, 45), (-2, 10), (3, 12), (2**40, 12)]:
         for run in range(runs):
             run_ts = SPRING_NIGHT + timedelta(minutes=run * (90 if feed == -2 else 60))
             for source in [*BODIES, "catalog"]:
-                request = (feed, source, run_ts, "https://prices.invalid/x", None, [])
+                coins = {"name": "coins", "value": random.choice(["a,A,,a", "b", None])}
+                params = random.choice([None, [], [coins], [coins, None, coins]])
+                request = (feed, source, run_ts, "https://prices.invalid/x", params, [])
                 requests += [request] * random.choice([0, 1, 1, 1, 1, 2])
                 for _ in range(random.choice([0, 2, 3, 4])):
-                    good = _catalog(random) if source == "catalog" else random.choice(BODIES[source])
-                    body = good if random.random() < 0.85 else random.choice(BROKEN_BODIES)
+                    body = _body(random, source)
                     status = random.choice([200] * 20 + [None, 399, 400, 599, 600])
                     landed = run_ts + timedelta(hours=random.choice([0, 0, 0, 20]))
                     error = random.choice([None] * 25 + ["", "timed out"])
@@ -179,7 +186,7 @@ _PRICE_HOURS = [*range(90), *range(115, 120), *range(214, 222)]
 
 def _gold_prices(random):
     rows = [
-        (feed, _spoiled(random, Decimal(random.randint(2300, 2310))), _or_null(random, moment, 0.01))
+        (feed, _spoiled(random, Decimal(random.randint(2300, 2310))), _or_null(random, moment))
         for feed in (1, -2, 9)
         for _, moment in _moments(random, _PRICE_HOURS[:: 1 if feed == 1 else 3])
     ]

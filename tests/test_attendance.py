@@ -44,7 +44,8 @@ def test_month_summary(spark, month, expected):
 
 def test_the_last_running_summary_of_a_month_is_that_of_the_whole_month(spark, awkward_dir):
     rows = scan_table(spark, awkward_dir, "intern_attendance")
-    running = {(row[0], f"{row[1]:%Y-%m}"): row[2:] for row in tuples(summaries.month_to_date(rows))}
+    by_date = tuples(summaries.month_to_date(rows))
+    running = {(row[0], f"{row[1]:%Y-%m}"): row[2:] for row in by_date}
     reports = summaries.monthly_reports(rows, scan_table(spark, awkward_dir, "interns"))
     assert running == {row[:2]: row[2:5] for row in tuples(reports) if row[2]}
 
@@ -131,8 +132,8 @@ def test_records_survive_the_database_however_the_read_is_split(spark, connectio
     with in_process_database(spark) as throwaway:
         database = Database(spark, throwaway.url, connections=connections)
         for rows in (RECORDS, [*extremes, (8, 1, None, None, None)]):
-            shuffled = frame(spark, schemas.INTERN_ATTENDANCE, rows).select(*sorted(extract.COLUMNS))
-            extract.copy_to_database(shuffled, database)
+            batch = frame(spark, schemas.INTERN_ATTENDANCE, rows)
+            extract.copy_to_database(batch.select(*sorted(batch.columns)), database)
         january = extract.extract_month(database, "2025-01")
         assert tuples(january) == sorted(RECORDS[:6] + extremes)
         assert january.select(F.spark_partition_id()).distinct().count() >= min(connections, 2)

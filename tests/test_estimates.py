@@ -26,7 +26,7 @@ HOURS = "date_diff('microsecond', arrival_time, departure_time) / 3.6e9"
 IS_PLAUSIBLE = f"({HOURS} > 0 AND {HOURS} <= 16)"
 
 
-def assert_quantiles_within_one_percent(estimates, groups, ranks):
+def assert_close_in_rank(estimates, groups, ranks):
     assert [row[:3] for row in estimates] == [(*key, len(values)) for *key, values in groups]
     for row, (*_, values) in zip(estimates, groups, strict=True):
         assert list(row[3:]) == sorted(row[3:])
@@ -40,7 +40,7 @@ def test_price_quantiles(spark, data_dir):
         SELECT symbol, strftime(created_at, '%Y-%m'), list(price_usd ORDER BY price_usd)
         FROM ticks GROUP BY ALL"""
     estimates = tuples(market.approx_price_quantiles(spark, data_dir))
-    assert_quantiles_within_one_percent(estimates, tuples(run_sql(data_dir, exact)), [0.05, 0.5, 0.95])
+    assert_close_in_rank(estimates, tuples(run_sql(data_dir, exact)), [0.05, 0.5, 0.95])
 
 
 def test_arrival_percentiles(spark, data_dir):
@@ -49,7 +49,7 @@ def test_arrival_percentiles(spark, data_dir):
             floor(date_diff('microsecond', TIME '09:00:00', arrival_time::TIME) / 1e6)))
         FROM (FROM {ATTENDED}) LEFT JOIN interns USING (person_id) GROUP BY ALL"""
     estimates = tuples(attendance.approx_arrival_percentiles(spark, data_dir))
-    assert_quantiles_within_one_percent(estimates, tuples(run_sql(data_dir, exact)), [0.5, 0.9])
+    assert_close_in_rank(estimates, tuples(run_sql(data_dir, exact)), [0.5, 0.9])
 
 
 def test_distinct_counts(spark, data_dir):
@@ -162,7 +162,8 @@ def test_patterns_are_tight_and_repeatable(spark, sample_dir):
 def test_few_distinct_patterns_each_get_a_cluster(spark, tmp_path, seconds):
     arrivals = [datetime(2025, 1, 6, 9) + timedelta(seconds=offset) for offset in seconds]
     rows = [(n, n, None, start, start + timedelta(hours=8)) for n, start in enumerate(arrivals)]
-    people = attendance.attendance_pattern_clusters(spark, write_tables(tmp_path, intern_attendance=rows))
+    data_dir = write_tables(tmp_path, intern_attendance=rows)
+    people = attendance.attendance_pattern_clusters(spark, data_dir)
     expected = [(n, sorted(set(seconds)).index(offset)) for n, offset in enumerate(seconds)]
     assert tuples(people, "person_id", "cluster") == expected
 

@@ -74,7 +74,8 @@ def test_catalog_rows_give_back_every_element(spark, data_dir):
         value = element.get(name) if isinstance(element, dict) else None
         return value if isinstance(value, str) else None
 
-    sql = f"WITH {PARSED_PAYLOADS} SELECT feed_id, run_ts, body FROM counting WHERE source = 'catalog'"
+    sql = f"""WITH {PARSED_PAYLOADS}
+        SELECT feed_id, run_ts, body FROM counting WHERE source = 'catalog'"""
     expected = [
         (feed, run_ts, position, *(text(element, n) for n in ("id", "symbol", "name")), element)
         for feed, run_ts, body in tuples(run_sql(data_dir, sql))
@@ -91,13 +92,15 @@ def request(request_id, source, script, run="2025-03-03 10:00"):
 
 
 def scripted_transport(log):
+    answers = {"ok": Response(200, "[]"), "busy": Response(429, "{}"), "cut": Response(200, "[")}
+
     def transport(call):
         with open(log, "a") as calls:
             calls.write(json.dumps([call.params, call.headers, call.timeout]) + "\n")
         step = call.url.rpartition("/")[2].split(",")[call.request["attempt"] - 1]
         if step == "hang":
             raise TimeoutError("timed out")
-        return {"ok": Response(200, "[]"), "busy": Response(429, "{}"), "cut": Response(200, "[")}[step]
+        return answers[step]
 
     return transport
 
@@ -131,7 +134,8 @@ def test_polling_calls_only_for_the_current_hour_unless_catching_up(spark, tmp_p
     landing = polling.landing_table(spark, str(tmp_path / "landing"))
     transport, now = scripted_transport(tmp_path / "calls"), at("2025-03-03 11:05")
 
-    assert tuples(polling.poll_feeds(requests, landing, transport, now=now), "request_id") == [(11,)]
+    polled = polling.poll_feeds(requests, landing, transport, now=now)
+    assert tuples(polled, "request_id") == [(11,)]
     polling.poll_feeds(requests, landing, transport, now=now, catch_up=True)
     assert tuples(landing.read(), "payload_id", "request_id") == [(1, 11), (2, 10)]
 
@@ -139,7 +143,8 @@ def test_polling_calls_only_for_the_current_hour_unless_catching_up(spark, tmp_p
 def test_polling_hosts_that_do_not_exist_lands_failures(spark, awkward_dir):
     outcomes = queries.live_feed_polling(spark, awkward_dir)
     expected = """
-        SELECT request_id, if(source = 'quote', 1, 3), false, 'host does not exist' FROM feed_requests
+        SELECT request_id, if(source = 'quote', 1, 3), false, 'host does not exist'
+        FROM feed_requests
     """
     actual = tuples(outcomes, "request_id", "tries", "succeeded", "error")
     assert actual == tuples(run_sql(awkward_dir, expected))

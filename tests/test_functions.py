@@ -85,7 +85,8 @@ def test_price_label_prints_the_exact_value_of_any_double(spark):
     values += [thousandths / 1000 for thousandths in range(3000)]
     values += [2.0**power * side for power in range(40, 1024, 7) for side in (1, 1 - 2**-53)]
     values += [random.uniform(-1, 1) * 10 ** random.randint(-5, 40) for _ in range(1000)]
-    labels = evaluate(spark, "x double", [(v,) for v in [*values, None]], money.price_label(F.col("x")))
+    rows = [(value,) for value in [*values, None]]
+    labels = evaluate(spark, "x double", rows, money.price_label(F.col("x")))
     assert labels == [*(f"${value:.2f}" for value in values), None]
 
 

@@ -96,7 +96,8 @@ def test_as_of_join_finds_the_latest_fact_at_or_before_each_row(spark):
     joined = as_of_join(left, right, ["key"], "time", "fact", tiebreak=["id"])
 
     def latest(row):
-        known = [f for f in facts if f[1] == row[1] and None not in (f[2], row[2]) and f[2] <= row[2]]
+        dated = [fact for fact in facts if fact[1] == row[1] and None not in (fact[2], row[2])]
+        known = [fact for fact in dated if fact[2] <= row[2]]
         return max(known, key=lambda fact: (fact[2], fact[0]))[0] if known else None
 
     result = joined.select("id", F.col("fact.id").alias("fact_id"))
@@ -125,7 +126,7 @@ def test_components_follow_long_chains_and_stars(spark):
 def test_tiles_give_every_pair_once(spark, series_per_block):
     random = Random(2)
     series = {
-        name: {period: random.random() for period in random.sample(range(30), random.randint(8, 30))}
+        name: {hour: random.random() for hour in random.sample(range(30), random.randint(8, 30))}
         for name in ["", "a", "B", "c", "d", "e", "ｚ", "𝔷"]
     }
     series["flat"] = dict.fromkeys(range(30), 0.1) | {99: 5.0}
@@ -147,7 +148,7 @@ def test_tiles_give_every_pair_once(spark, series_per_block):
 def test_exponential_average_equals_the_recurrence_across_blocks(spark, weight):
     random = Random(3)
     values = [10 ** random.uniform(-8, 10) for _ in range(9000)]
-    rows = frame(spark, "key int, hour int, value double", [(1, *pair) for pair in enumerate(values)])
+    rows = frame(spark, "hour int, value double", enumerate(values)).withColumn("key", F.lit(1))
     expected = values[:1]
     for value in values[1:]:
         expected.append(weight * value + (1 - weight) * expected[-1])

@@ -59,7 +59,10 @@ def test_hourly_job_resumes_after_a_stop(spark, store, tmp_path, stop_at):
         run_hourly_prices(spark, landed, store.folder)
     outcomes = run_hourly_prices(spark, landed, store.folder)
 
-    assert tuples(outcomes) == [(1, at(TEN), 1, 1, 91429.3125, 2), (1, at(NEXT_DAY), 0, 1, None, None)]
+    assert tuples(outcomes) == [
+        (1, at(TEN), 1, 1, 91429.3125, 2),
+        (1, at(NEXT_DAY), 0, 1, None, None),
+    ]
     assert_responses_stored_once(store)
     converted = tuples(store.baht.read(), "symbol", "price_thb")
     assert converted == [("a<b", 3381017.25), ("eleven-char", 34.5), ("gold", 91429.3125)]

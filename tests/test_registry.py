@@ -19,7 +19,8 @@ PETS = [(1, "Biscuit", "Dog", date(2018, 3, 14), "Ola"), (2, "Pepper", "Hamster"
 
 
 def test_registry_job_creates_the_table_and_appends_on_every_run(spark, tmp_path):
-    lines, folder = write_rows(tmp_path / "in.parquet", "pet_intake", LINES), str(tmp_path / "store")
+    lines = write_rows(tmp_path / "in.parquet", "pet_intake", LINES)
+    folder = str(tmp_path / "store")
     for _ in range(2):
         results = intake.run_pet_registry(spark, LAST, FIRST, lines, folder)
     assert tuples(results.all_pets, "pet_id") == [(number,) for number in range(1, 7)]
@@ -29,10 +30,12 @@ def test_registry_job_creates_the_table_and_appends_on_every_run(spark, tmp_path
 
 
 def test_a_labelled_load_is_not_repeated_after_a_stop(spark, tmp_path):
-    lines, folder = write_rows(tmp_path / "in.parquet", "pet_intake", LINES), str(tmp_path / "store")
+    lines = write_rows(tmp_path / "in.parquet", "pet_intake", LINES)
+    folder = str(tmp_path / "store")
     with stop_before_finishing("pets_in_range"):
         intake.run_pet_registry(spark, FIRST, LAST, lines, folder, "monday")
-    assert intake.run_pet_registry(spark, FIRST, LAST, lines, folder, "monday").all_pets.count() == 3
+    results = intake.run_pet_registry(spark, FIRST, LAST, lines, folder, "monday")
+    assert results.all_pets.count() == 3
 
 
 def test_a_second_merge_inserts_nothing(spark, tmp_path):

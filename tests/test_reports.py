@@ -56,7 +56,8 @@ def assert_page_lists(report, gold, coins):
     assert page.headings == [title, "Gold Prices", "Cryptocurrency Prices"]
     headers = [table[0] for table in page.tables]
     assert headers == [["price_usd", "created_at"], ["symbol", "price_usd", "created_at"]]
-    assert [[[*row[:-1], at(row[-1])] for row in table[1:]] for table in page.tables] == [gold, coins]
+    listed = [[[*row[:-1], at(row[-1])] for row in table[1:]] for table in page.tables]
+    assert listed == [gold, coins]
     assert (report["gold_rows"], report["crypto_rows"]) == (len(gold), len(coins))
 
 

@@ -41,7 +41,8 @@ def test_a_retry_counts_but_a_copy_or_a_rerun_does_not(spark, tmp_path, land):
 
     retry, rerun = payload(3, "gold", '{"price": 1}'), payload(4, "crypto", '{"b": {"usd": 6}}')
     long_overdue = payload(5, "gold", '{"price": 2}', run="2024-01-01 00:00")
-    prices.stream_prices(land("payloads", coins, retry, rerun, long_overdue), store).awaitTermination()
+    land("payloads", coins, retry, rerun, long_overdue)
+    prices.stream_prices(stream, store).awaitTermination()
     assert tuples(store.gold.read(), "id", "price_usd") == [(1, 2), (2, 1)]
     assert tuples(store.crypto.read(), "id", "symbol") == [(1, "a")]
 
