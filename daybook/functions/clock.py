@@ -68,6 +68,11 @@ def epoch_micros(ts: Column) -> Column:
     return micros_between(timestamp(_EPOCH), ts)
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of `epoch_micros`."""
+    return timestamp(_EPOCH) + duration(timedelta(microseconds=1)) * micros
+
+
 def micros_past(ts: Column, clock: time) -> Column:
     """Microseconds by which the clock time of `ts` is after `clock`; negative if before."""
     return micros_between(at_time_of_day(ts, clock), ts)

@@ -19,11 +19,12 @@ MAX_TRIES = 3
 RETRY_DELAY = timedelta(minutes=5)
 SINGLE_TRY_SOURCES = ["quote"]
 
+BY_LANDING_DAY = Partitioning("received_at")
+
 
 def landing_table(spark: SparkSession, path: str) -> Table:
     """The table of raw responses, partitioned by the day on which they landed."""
-    by_day = Partitioning("received_at")
-    return Table(spark, path, LANDED_PAYLOADS, serial="payload_id", partitioning=by_day)
+    return Table(spark, path, LANDED_PAYLOADS, serial="payload_id", partitioning=BY_LANDING_DAY)
 
 
 def fetch_payloads(

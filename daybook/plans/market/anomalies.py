@@ -13,17 +13,18 @@ from daybook.operators.keyed import join_back
 from daybook.plans.market.series import hourly_closes
 from daybook.session import materialize
 
-_ASSET = ["kind", "symbol"]
-_ASSET_HOUR = ["hour", *_ASSET]
+_ASSET_HOUR = ["asset", "hour"]
 
 _NEARBY_HOURS = 3
 # No asset's usual spread is taken to be smaller than this, as a share of its price.
 _MIN_SPREAD = 0.001
+# Faults must not widen what counts as usual, so greater distances are learned as this one.
+_MAX_USUAL_DISTANCE = 0.05
 # An asset with little history leans on this spread, which weighs as much as so many closes.
 _PRIOR_SPREAD = 0.01
 _PRIOR_CLOSES = 5
 # A price this many usual spreads away is as likely faulty as not.
-_EVEN_ODDS_DEVIATION = 6.0
+_EVEN_ODDS_DEVIATION = 10.0
 # The share of closes that are frozen by a fault, before anything is known about them.
 _FREEZE_RATE = 0.01
 
@@ -35,7 +36,8 @@ def score_prices(prices: DataFrame) -> DataFrame:
     in units of the asset's usual spread. From a score of one half on, `fault` names the cause:
     `missing`, `not_positive`, `misplaced_decimal`, `spike` or `frozen`.
     """
-    closes = materialize(_with_repeats(hourly_closes(prices, ["feed_id", *_ASSET])))
+    keyed = prices.withColumn("asset", F.xxhash64("kind", "symbol"))
+    closes = materialize(_with_repeats(hourly_closes(keyed, ["feed_id", "asset"])))
     levels = materialize(_market_levels(closes))
     profiles = _asset_profiles(closes.join(levels, _ASSET_HOUR))
     repeated = closes.where(F.col("repeats") > 0)
@@ -57,10 +59,10 @@ def score_prices(prices: DataFrame) -> DataFrame:
         .otherwise("spike")
     )
     return (
-        prices.where(F.col("symbol").isNotNull() & F.col("created_at").isNotNull())
+        keyed.where(F.col("symbol").isNotNull() & F.col("created_at").isNotNull())
         .withColumn("hour", hour_number(F.col("created_at")))
-        .join(join_back(levels, profiles, _ASSET), _ASSET_HOUR, "left")
-        .join(repeated, [*_ASSET_HOUR, "feed_id"], "left")
+        .join(join_back(levels, profiles, ["asset"]), _ASSET_HOUR, "left")
+        .join(repeated, ["feed_id", *_ASSET_HOUR], "left")
         .select(
             *prices.columns,
             F.exp("level").alias("expected_usd"),
@@ -77,7 +79,7 @@ def _probability(odds: Column) -> Column:
 
 def _with_repeats(closes: DataFrame) -> DataFrame:
     """Add `repeats`: how many of the feed's closes just before this one had the same price."""
-    series = Window.partitionBy("feed_id", *_ASSET).orderBy("hour")
+    series = Window.partitionBy("feed_id", "asset").orderBy("hour")
     moved = ~F.col("close_usd").eqNullSafe(F.lag("close_usd").over(series))
     marked = closes.withColumns({"index": F.row_number().over(series), "moved": moved})
     last_move = F.max(F.when(F.col("moved"), F.col("index"))).over(series)
@@ -86,7 +88,7 @@ def _with_repeats(closes: DataFrame) -> DataFrame:
 
 def _market_levels(closes: DataFrame) -> DataFrame:
     """Per asset and hour, the log price `level`: the median over feeds, then over nearby hours."""
-    nearby = Window.partitionBy(*_ASSET).orderBy("hour").rangeBetween(-_NEARBY_HOURS, _NEARBY_HOURS)
+    nearby = Window.partitionBy("asset").orderBy("hour").rangeBetween(-_NEARBY_HOURS, _NEARBY_HOURS)
     return (
         closes.groupBy(*_ASSET_HOUR)
         .agg(F.percentile_approx(F.log("close_usd"), 0.5).alias("quoted"))
@@ -96,11 +98,11 @@ def _market_levels(closes: DataFrame) -> DataFrame:
 
 
 def _asset_profiles(closes: DataFrame) -> DataFrame:
-    """Each asset's usual `spread` around the level, and how often its price stands still."""
+    """Each asset's mean distance from the level as `spread`, and how often it stands still."""
     count = F.count("*")
-    seen = F.percentile_approx(F.abs(F.log("close_usd") - F.col("level")), 0.8)
-    spread = (seen * count + _PRIOR_SPREAD * _PRIOR_CLOSES) / (count + _PRIOR_CLOSES)
-    return closes.groupBy(*_ASSET).agg(
+    distance = F.least(F.abs(F.log("close_usd") - F.col("level")), F.lit(_MAX_USUAL_DISTANCE))
+    spread = (F.sum(distance) + _PRIOR_SPREAD * _PRIOR_CLOSES) / (count + _PRIOR_CLOSES)
+    return closes.groupBy("asset").agg(
         F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"),
         ((F.count_if(F.col("repeats") > 0) + 1) / (count + 1)).alias("chance_repeat"),
     )

@@ -1,6 +1,7 @@
 """Loading landed responses one day at a time, with a ledger of what became of them."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from daybook.plans.feeds.quotes import PRICE_SOURCES
 from daybook.plans.feeds.validation import is_usable, stage_payloads
 from daybook.plans.prices.ingest import accept_payloads, store_accepted_prices
 from daybook.plans.prices.store import PriceStore
+from daybook.session import run_together
 from daybook.sources.inputs import spread
 from daybook.sources.table import Table
 
@@ -20,17 +22,33 @@ def load_landed_days(landing: Table, store: PriceStore, before: date = date.max)
     finished day is never read again: use `before` to hold back one that is still filling.
     """
     finished = set(store.ledger.labels())
-    for day in landing.periods():
-        label = f"load-{day}"
-        if day >= before or label in finished:
-            continue
-        judged = stage_payloads(spread(landing.read([day])), PRICE_SOURCES)
-        accept_payloads(store, judged, label)
-        store_accepted_prices(store)
-        store.ledger.append(_ledger_entries(day, judged, store.inputs.written(label)), label)
+    days = [day for day in landing.periods() if day < before and _label(day) not in finished]
+    # While one day's prices are being stored, the next day's responses are already being judged.
+    unfinished = []
+    for day in days:
+        judged, *_ = run_together(store.spark, partial(_begin, landing, store, day), *unfinished)
+        unfinished = [partial(_finish, store, day, judged)]
+    for finish in unfinished:
+        finish()
     return store.ledger.read()
 
 
+def _label(day: date) -> str:
+    return f"load-{day}"
+
+
+def _begin(landing: Table, store: PriceStore, day: date) -> DataFrame:
+    judged = stage_payloads(spread(landing.read([day])), PRICE_SOURCES)
+    accept_payloads(store, judged, _label(day))
+    return judged
+
+
+def _finish(store: PriceStore, day: date, judged: DataFrame) -> None:
+    store_accepted_prices(store)
+    accepted = store.inputs.written(_label(day))
+    store.ledger.append(_ledger_entries(day, judged, accepted), _label(day))
+
+
 def _ledger_entries(day: date, judged: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per source, the payloads received, rejected, accepted, and skipped as already known."""
     received = judged.select("payload_id", "source", (~is_usable()).alias("is_rejected")).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import timestamp
-from daybook.plans.feeds.polling import landing_table
+from daybook.plans.feeds.polling import BY_LANDING_DAY
 from daybook.plans.feeds.quotes import PRICE_SOURCES, run_inputs
 from daybook.plans.feeds.validation import judge_payloads, stage_payloads
 from daybook.plans.prices import ingest, listings, repair, reports
@@ -44,8 +44,9 @@ def crypto_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load price responses in one load per day of landing, and return the load ledger."""
     payloads = scan_table(spark, data_dir, "payloads").where(F.col("source").isin(PRICE_SOURCES))
-    landing = landing_table(spark, scratch_folder(spark, "landing"))
-    landing.append(payloads.withColumn("request_id", F.lit(None)))
+    folder = scratch_folder(spark, "landing")
+    landing = Table(spark, folder, payloads.schema, partitioning=BY_LANDING_DAY)
+    landing.append(payloads)
     return load_landed_days(landing, _new_store(spark))
 
 

@@ -36,9 +36,9 @@ def drop_retry_duplicates(crypto: DataFrame) -> DataFrame:
     """
     created_at = F.col("created_at")
     kept = crypto.groupBy(
+        "price_usd",
         "feed_id",
         "symbol",
-        "price_usd",
         hour_number(created_at),
         F.when(created_at.isNull(), F.col("id")),
     ).agg(F.min(F.struct("created_at", "id")).alias("first"), (F.count("*") - 1).alias("removed"))
@@ -82,13 +82,15 @@ def reconcile_history(inputs: DataFrame, history: DataFrame) -> DataFrame:
 def _merge_prices(history: Table, prices: DataFrame) -> str:
     slot = ["feed_id", "symbol", "run_ts"]
     stored = history.read_periods_of(prices)
-    hours = stored.withColumn("run_ts", hour_start(hour_number(F.col("created_at"))))
+    whole_hour = hour_start(hour_number(F.col("created_at")))
+    hours = stored.withColumn("run_ts", whole_hour)
     quotes = prices.select("feed_id", "symbol", "price_usd", F.col("created_at").alias("run_ts"))
 
     corrected = hours.drop("price_usd").join(quotes, slot).drop("run_ts")
     unmatched = quotes.join(hours.select(*slot).distinct(), slot, "left_anti")
     row = ["feed_id", "symbol", "price_usd", "created_at"]
+    new = unmatched.withColumnRenamed("run_ts", "created_at").select(*row)
     # A run that started off the hour matches no hour, so its earlier insert is looked for as such.
-    missing = unmatched.withColumnRenamed("run_ts", "created_at").select(*row)
-    missing = missing.subtract(stored.select(*row).distinct())
+    on_the_hour = F.col("created_at") == whole_hour
+    missing = new.where(on_the_hour).union(new.where(~on_the_hour).exceptAll(stored.select(*row)))
     return history.merge(corrected, missing, ["created_at", "feed_id", "symbol"])

@@ -1,6 +1,6 @@
 """The recurring jobs as Structured Streaming queries.
 
-No stream drops a late row, and neither batch sizes nor restarts change a result. Most keep what
-they must remember in their own partitioned tables, so a micro-batch reads only the days that it
-touches and nothing grows in executor memory.
+Late rows count unless a limit is asked for, and neither batch sizes nor restarts change a result.
+Most streams keep what they must remember in their own partitioned tables, so a micro-batch reads
+only the days that it touches and nothing grows in executor memory.
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.functions.clock import epoch_micros, from_epoch_micros
 from daybook.functions.money import differs_by_more_than, relative_change
 from daybook.operators.keyed import last_by
 from daybook.operators.ordered import along, previous
@@ -36,24 +37,30 @@ def stream_window_stats(
     *,
     length: str = "6 hours",
     slide: str = "1 hour",
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep each coin's count, low, high and mean price per sliding window, over all feeds.
 
-    A price counts however late it comes, so windows stay in Spark's state store. Each micro-batch
-    writes only the windows that it changed.
+    Each micro-batch writes only the windows that it changed. By default a price counts however
+    late it comes, so all windows stay in Spark's state store. With `lateness`, such as `7 days`,
+    older windows are final: their state is released and prices for them are ignored.
     """
     table = window_table(crypto.sparkSession, folder)
+    # Watermarks need an instant, so the wall-clock time is read as one in UTC.
+    instant = F.timestamp_micros(epoch_micros(F.col("created_at")))
+    prices = valid_prices(crypto).withColumn("instant", instant)
+    if lateness:
+        prices = prices.withWatermark("instant", lateness)
     total = F.sum(F.col("price_usd").cast("decimal(28,8)"))
     windows = (
-        valid_prices(crypto)
-        .groupBy("symbol", F.window("created_at", length, slide))
+        prices.groupBy("symbol", F.window("instant", length, slide))
         .agg(
             F.count("*").alias("n_prices"),
             F.min("price_usd").alias("low_usd"),
             F.max("price_usd").alias("high_usd"),
             (total.cast("double") / F.count("*")).alias("mean_usd"),
         )
-        .withColumn("window_start", F.col("window.start"))
+        .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
     )
     return start_stream(windows, f"{folder}/checkpoints/windows", table.upsert, every)
 

@@ -124,16 +124,18 @@ def test_merging_events_twice_changes_nothing_and_quarantines_once(spark, store)
 
 
 @pytest.mark.parametrize("connections", [1, 5])
-def test_records_survive_the_database_however_the_read_is_split(spark, connections):
+def test_records_survive_the_database_however_the_read_is_split(spark, connections, capsys):
     extremes = [
         (2**63 - 1, 2**53 + 1, date(2025, 1, 31), at("2025-03-09 02:30:00.000001"), None),
         (-(2**63), 1, date(2025, 1, 1), at("1500-01-01 00:00"), at("9999-12-31 23:59:59.999999")),
     ]
     with in_process_database(spark) as throwaway:
         database = Database(spark, throwaway.url, connections=connections)
-        for rows in (RECORDS, [*extremes, (8, 1, None, None, None)]):
+        for rows in (RECORDS, [*RECORDS, *extremes, (8, 1, None, None, None)]):
             batch = frame(spark, schemas.INTERN_ATTENDANCE, rows)
             extract.copy_to_database(batch.select(*sorted(batch.columns)), database)
         january = extract.extract_month(database, "2025-01")
         assert tuples(january) == sorted(RECORDS[:6] + extremes)
         assert january.select(F.spark_partition_id()).distinct().count() >= min(connections, 2)
+        january.explain("formatted")
+        assert "*GreaterThanOrEqual(work_date,2025-01-01)" in capsys.readouterr().out

@@ -104,6 +104,14 @@ def test_windows_count_late_rows_once(spark, tmp_path, land):
     assert (windows[0][1], windows[5][1]) == (at("2025-03-08 21:00"), at("2025-03-09 02:00"))
 
 
+def test_windows_beyond_a_lateness_limit_are_final(spark, tmp_path, land):
+    folder = str(tmp_path / "store")
+    for rows in ([coin(1, 10), coin(2, 99, "2025-06-01 00:00")], [coin(3, 20)]):
+        stream = land("crypto_price", *rows)
+        market.stream_window_stats(stream, folder, lateness="7 days").awaitTermination()
+    assert tuples(market.window_table(spark, folder).read(), "n_prices") == [(1,)] * 12
+
+
 @pytest.mark.parametrize("stop_at", ["jump_alerts", "last_prices"])
 def test_alerts_remember_the_previous_price_across_a_stop(spark, tmp_path, land, stop_at):
     folder = str(tmp_path / "store")
