@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import epoch_micros
-from daybook.operators.ordered import along, rows_before, sum_before
+from daybook.operators.ordered import along, has_long_series, rows_before, sum_before
 from daybook.session import materialize
 
 
@@ -34,8 +34,13 @@ def with_rank(
 ) -> DataFrame:
     """Add 1 plus the number of rows of the same key that sort earlier, so ties share a rank.
 
-    Ties are counted before they are ranked, which keeps a huge tie out of any one task.
+    If a key is too large for one task, ties are counted first and the counts are ranked, which
+    keeps even a huge tie out of any one task.
     """
+    if not has_long_series(rows, keys):
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn(name, F.rank().over(window).cast("bigint"))
+
     placed = rows.withColumn("_tie", F.struct(*keys, F.struct(*order).alias("place")))
     ties = materialize(placed.groupBy("_tie").count())
     ranked = along(

@@ -1,7 +1,7 @@
 """Window computations over series of any length.
 
-A plain window sends all rows of a key to one task. `along` first samples the input to find the
-series that are too long for that and cuts them into slices of consecutive rows. Every slice is a
+A plain window sends all rows of a key to one task. `along` first looks for series that are too
+long for that, and cuts those into slices of consecutive rows at sampled places. Every slice is a
 window of its own, and what it needs from the others (a running total, the row before its first)
 comes from a one-row summary per slice. The rows are shuffled once, and the result is that of the
 plain window: the sample only decides where the cuts fall.
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.daybook.minSliceRows"
 
-_DEFAULT_MIN_SLICE_ROWS = 20_000
-_SLICES_PER_PARTITION = 4
+_DEFAULT_MIN_SLICE_ROWS = 10_000
+_SLICES_PER_PARTITION = 8
+# A series is cut only if it fills this many slices, which is at least half a shuffle partition.
+_LONG_SERIES_SLICES = 4
 _SAMPLES_PER_SLICE = 16
 
 
@@ -112,7 +114,7 @@ def along(
 
 def has_long_series(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key holds too many rows to leave them to a single task."""
-    return _find_cuts(rows, keys, [F.lit(0)]) is not None
+    return _slice_size(rows, keys) is not None
 
 
 @dataclass(frozen=True)
@@ -134,14 +136,24 @@ def _coordinates(keys: Sequence[str], order: Sequence[str | Column]) -> dict[str
     }
 
 
+def _slice_size(rows: DataFrame, keys: Sequence[str]) -> float | None:
+    """How many rows a slice should have, or None if no series is long enough to be cut.
+
+    Rows are counted in a fixed number of buckets of keys. No series is longer than its bucket.
+    """
+    settings = rows.sparkSession.conf
+    slices = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), slices)) if keys else rows.groupBy()
+    sizes = [bucket["count"] for bucket in buckets.count().collect()]
+    slice_rows = max(sum(sizes) / slices, smallest)
+    return slice_rows if max(sizes, default=0) >= _LONG_SERIES_SLICES * slice_rows else None
+
+
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> _Cuts | None:
     """Choose cuts from a sample whose size depends on the number of shuffle partitions alone."""
-    spark = rows.sparkSession
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    total = rows.count()
-    slice_rows = max(total / slices, smallest)
-    if total < 2 * slice_rows:
+    slice_rows = _slice_size(rows, keys)
+    if slice_rows is None:
         return None
 
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
@@ -150,7 +162,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
         .withColumns(_coordinates(keys, order))
         .groupBy("_series")
         .agg(F.sort_array(F.collect_list("_place")).alias("places"))
-        .where(F.size("places") >= 2 * stride)
+        .where(F.size("places") >= _LONG_SERIES_SLICES * stride)
         .select("_series", F.filter("places", lambda _, i: (i + 1) % stride == 0).alias("_cuts"))
     )
     fixed = cuts.toArrow()

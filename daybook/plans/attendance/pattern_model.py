@@ -13,6 +13,7 @@ from daybook.plans.attendance.measures import PLAUSIBLE_STAY_HOURS, lasts_at_mos
 from daybook.session import materialize, run_together
 
 _AXES = ["arrival_hour", "stay_hours"]
+_PEOPLE_PER_TASK = 50_000
 _SEEDS = [1, 2, 3]
 
 
@@ -22,8 +23,7 @@ def cluster_people(records: DataFrame, clusters: int = 4) -> DataFrame:
     The best of several fits is kept, as one alone can get stuck. Clusters are numbered from the
     earliest arrivals to the latest.
     """
-    spark = records.sparkSession
-    people = (
+    people = materialize(
         records.where(lasts_at_most(PLAUSIBLE_STAY_HOURS))
         .groupBy("person_id")
         .agg(
@@ -31,31 +31,30 @@ def cluster_people(records: DataFrame, clusters: int = 4) -> DataFrame:
             _exact_mean_hours(stay_micros()).alias("stay_hours"),
         )
     )
-    # Seeding draws from rows by their place, so a fixed layout makes the fit repeatable.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = people.repartition(partitions, "person_id").sortWithinPartitions("person_id")
-    points = materialize(laid_out)
     distances = F.array(
         *[
             F.hypot(F.col("arrival_hour") - arrival, F.col("stay_hours") - stay)
-            for arrival, stay in sorted(_find_centres(points.select(*_AXES), clusters))
+            for arrival, stay in sorted(_find_centres(people, clusters))
         ]
     ).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances))
-    return points.withColumn("cluster", (nearest - 1).cast("int"))
+    return people.withColumn("cluster", (nearest - 1).cast("int"))
 
 
 def _exact_mean_hours(micros: Column) -> Column:
     return F.avg(micros.cast("decimal(20,0)")).cast("double") / MICROS_PER_HOUR
 
 
-def _find_centres(points: DataFrame, clusters: int) -> list[tuple[float, ...]]:
-    distinct = points.distinct().take(clusters + 1)
+def _find_centres(people: DataFrame, clusters: int) -> list[tuple[float, ...]]:
+    distinct = people.select(*_AXES).distinct().take(clusters + 1)
     if len(distinct) <= clusters:
         return [tuple(point) for point in distinct]
 
-    vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
+    # Seeding draws rows by their place, so a layout fixed by the data makes the fit repeatable.
+    partitions = people.count() // _PEOPLE_PER_TASK + 1
+    laid_out = people.repartition(partitions, "person_id").sortWithinPartitions("person_id")
+    vectors = materialize(laid_out).select(array_to_vector(F.array(*_AXES)).alias("features"))
     tries = [KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=1e-9) for seed in _SEEDS]
-    fits = run_together(points.sparkSession, *[partial(means.fit, vectors) for means in tries])
+    fits = run_together(people.sparkSession, *[partial(means.fit, vectors) for means in tries])
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return [tuple(centre.tolist()) for centre in best.clusterCenters()]

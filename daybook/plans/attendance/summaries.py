@@ -102,5 +102,5 @@ def site_rollup(records: DataFrame, interns: DataFrame) -> DataFrame:
 
 def attendance_report(report_date: Column) -> Column:
     """The HTML fragment for a row that has the three measures."""
-    hours = F.coalesce(F.col("avg_hours").cast("string"), F.lit("n/a"))
+    hours = F.coalesce(F.call_function("format_number", "avg_hours", F.lit("0.0#")), F.lit("n/a"))
     return F.format_string(REPORT, day_label(report_date), "total_days", hours, "on_time_arrivals")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.clock import hour_number
 from daybook.operators.keyed import join_back
-from daybook.plans.market.series import hourly_closes
+from daybook.plans.market.series import feed_closes
 from daybook.session import materialize
 
 _ASSET_HOUR = ["asset", "hour"]
@@ -37,7 +37,7 @@ def score_prices(prices: DataFrame) -> DataFrame:
     `missing`, `not_positive`, `misplaced_decimal`, `spike` or `frozen`.
     """
     keyed = prices.withColumn("asset", F.xxhash64("kind", "symbol"))
-    closes = materialize(_with_repeats(hourly_closes(keyed, ["feed_id", "asset"])))
+    closes = materialize(_with_repeats(feed_closes(keyed, ["feed_id", "asset"])))
     levels = materialize(_market_levels(closes))
     profiles = _asset_profiles(closes.join(levels, _ASSET_HOUR))
     repeated = closes.where(F.col("repeats") > 0)

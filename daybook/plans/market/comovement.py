@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from daybook.operators.components import connected_groups
 from daybook.operators.correlation import correlation_matrix
-from daybook.plans.market.series import FEED_COIN, hourly_closes, hourly_returns, valid_prices
+from daybook.plans.market.series import (
+    FEED_COIN,
+    feed_closes,
+    hourly_closes,
+    hourly_returns,
+    valid_prices,
+)
 
 
 def gold_correlations(crypto: DataFrame, gold: DataFrame, min_hours: int = 24) -> DataFrame:
@@ -41,7 +47,7 @@ def pair_correlations(
     crypto: DataFrame, min_hours: int = 24, min_correlation: float | None = None
 ) -> DataFrame:
     """Within each feed, the correlation of hourly returns between the coins that it watches."""
-    returns = hourly_returns(hourly_closes(crypto, FEED_COIN), FEED_COIN)
+    returns = hourly_returns(feed_closes(crypto), FEED_COIN)
     points = returns.withColumnsRenamed(
         {"feed_id": "group", "symbol": "series", "hour": "period", "log_return": "value"}
     )

@@ -70,20 +70,16 @@ def consensus_outliers(crypto: DataFrame, percent: int = 5, min_feeds: int = 3)
     """Prices more than `percent` away from the median of all feeds for their coin and hour."""
     prices = valid_prices(crypto).withColumn("hour", hour_number(F.col("created_at")))
     # An hour whose prices all lie close together has no outlier and needs no median.
-    suspect = (
-        prices.groupBy(*_COIN_HOUR)
-        .agg(
-            F.count_distinct("feed_id").alias("n_feeds"),
-            differs_by_more_than(F.max("price_usd"), F.min("price_usd"), percent).alias("is_wide"),
-        )
-        .where(F.col("is_wide") & (F.col("n_feeds") >= min_feeds))
-    )
+    is_wide = differs_by_more_than(F.max("price_usd"), F.min("price_usd"), percent)
+    suspect = prices.groupBy(*_COIN_HOUR).agg(is_wide.alias("is_wide")).where("is_wide")
     candidates = materialize(join_back(prices, suspect, _COIN_HOUR))
+
     price, median = F.col("price_usd"), F.col("median_usd")
-    return (
-        with_median(candidates, _COIN_HOUR, price, "median_usd")
-        .where(differs_by_more_than(price, median, percent))
-        .select("id", *FEED_COIN, "created_at", price, median.cast("double"), "n_feeds")
+    compared = with_median(candidates, _COIN_HOUR, price, "median_usd")
+    outliers = compared.where(differs_by_more_than(price, median, percent))
+    feeds = candidates.groupBy(*_COIN_HOUR).agg(F.count_distinct("feed_id").alias("n_feeds"))
+    return join_back(outliers, feeds.where(F.col("n_feeds") >= min_feeds), _COIN_HOUR).select(
+        "id", *FEED_COIN, "created_at", price, median.cast("double"), "n_feeds"
     )
 
 

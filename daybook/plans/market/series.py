@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.clock import day_of, hour_number
 from daybook.functions.money import log_return
+from daybook.operators.ordered import has_long_series
 
 FEED_COIN = ["feed_id", "symbol"]
 TIME_ORDER = ["created_at", "id"]
@@ -30,7 +31,18 @@ def closing_price() -> Column:
 def hourly_closes(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`close_usd` per key and numbered clock `hour`."""
     hour = hour_number(F.col("created_at")).alias("hour")
-    return valid_prices(prices).groupBy(hour, *keys).agg(closing_price().alias("close_usd"))
+    return valid_prices(prices).groupBy(*keys, hour).agg(closing_price().alias("close_usd"))
+
+
+def feed_closes(prices: DataFrame, keys: Sequence[str] = tuple(FEED_COIN)) -> DataFrame:
+    """The `hourly_closes` of each feed's own series.
+
+    A feed has about one price per hour, so aggregating first shrinks only a series that is far
+    too dense. If there is none, one shuffle by series serves the closes and all later windows.
+    """
+    if not has_long_series(prices, keys):
+        prices = prices.repartition(*keys)
+    return hourly_closes(prices, keys)
 
 
 def daily_closes(prices: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from daybook.plans.market.series import (
     TIME_ORDER,
     closing_price,
     daily_closes,
+    feed_closes,
     hourly_closes,
     hourly_returns,
     valid_prices,
@@ -146,7 +147,7 @@ def resample_hourly(crypto: DataFrame, max_age_hours: int = 24) -> DataFrame:
     gap = F.lead(hour).over(Window.partitionBy(*FEED_COIN).orderBy(hour)) - hour - 1
     carried = F.least(F.coalesce(gap, F.lit(0)), F.lit(max_age_hours)).cast("int")
     return (
-        hourly_closes(crypto, FEED_COIN)
+        feed_closes(crypto)
         .withColumn("carried", carried)
         .withColumn("age_hours", F.explode(F.sequence(F.lit(0), "carried")))
         .select(
@@ -161,7 +162,7 @@ def resample_hourly(crypto: DataFrame, max_age_hours: int = 24) -> DataFrame:
 def smooth_closes(crypto: DataFrame, weight: float = 0.08) -> DataFrame:
     """Each feed's hourly closes with their exponential average; missing hours are skipped."""
     smoothed = with_exponential_average(
-        hourly_closes(crypto, FEED_COIN), FEED_COIN, "hour", "close_usd", weight, "smoothed_usd"
+        feed_closes(crypto), FEED_COIN, "hour", "close_usd", weight, "smoothed_usd"
     )
     start = hour_start(F.col("hour")).alias("hour_start")
     return smoothed.select(*FEED_COIN, start, "close_usd", "smoothed_usd")

@@ -55,7 +55,7 @@ def _ledger_entries(day: date, judged: DataFrame, accepted: DataFrame) -> DataFr
     counted = accepted.select("source", F.lit(True).alias("is_accepted"))
     return (
         received.unionByName(counted, allowMissingColumns=True)
-        .groupBy(F.lit(day).alias("load_date"), "source")
+        .groupBy(F.lit(day.isoformat()).cast("date").alias("load_date"), "source")
         .agg(
             F.count("payload_id").alias("received"),
             F.count_if("is_rejected").alias("rejected"),

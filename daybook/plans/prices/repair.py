@@ -53,8 +53,11 @@ def reconcile_history(inputs: DataFrame, history: DataFrame) -> DataFrame:
     """
     slot = ["feed_id", "kind", "symbol", "hour"]
     hour = hour_number(F.col("created_at"))
+    inputs = materialize(inputs)
+    run_days = inputs.select(day_of(F.col("run_ts"))).distinct()
     quoted = storable_prices(inputs).withColumn("quoted", F.lit(True))
-    stored = history.drop("id").withColumn("quoted", F.lit(False))
+    stored = history.where(day_of(F.col("created_at")).isin(run_days))
+    stored = stored.drop("id").withColumn("quoted", F.lit(False))
     prices = (
         quoted.unionByName(stored)
         .withColumn("hour", hour)

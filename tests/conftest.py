@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             # A zone with daylight saving, in which 02:30 on 2025-03-09 does not exist.
             "spark.sql.session.timeZone": "America/New_York",
             # Low enough for the test tables to have series that get cut.
-            MIN_SLICE_ROWS_SETTING: "40",
+            MIN_SLICE_ROWS_SETTING: "20",
         }
     )
     session.sparkContext.setLogLevel("OFF")

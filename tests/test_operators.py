@@ -37,8 +37,9 @@ def skewed_rows(count=900, seed=0):
     ]
 
 
-def test_folds_along_cut_series_equal_a_plain_scan(spark):
-    rows, value = skewed_rows(), F.col("value")
+@pytest.mark.parametrize("count", [60, 900], ids=["whole series", "cut series"])
+def test_folds_equal_a_plain_scan(spark, count):
+    rows, value = skewed_rows(count), F.col("value")
     result = ordered.along(
         frame(spark, SERIES, rows),
         ["key"],
@@ -78,8 +79,9 @@ def test_ids_are_dense_and_ordered_however_the_input_is_split(spark, partitions)
     assert tuples(assign_ids(rows, ["value"], after=41)) == list(enumerate(sorted(values), 42))
 
 
-def test_ties_share_a_rank_and_null_times_come_last(spark):
-    rows = skewed_rows()
+@pytest.mark.parametrize("count", [60, 900], ids=["whole series", "cut series"])
+def test_ties_share_a_rank_and_null_times_come_last(spark, count):
+    rows = skewed_rows(count)
     ranked = with_rank(frame(spark, SERIES, rows), ["key"], oldest_first("time"))
 
     def precedes(one, other):
