@@ -11,7 +11,6 @@ from daybook.operators.keyed import last_by
 from daybook.plans.feeds.validation import check_responses
 from daybook.session import materialize
 from daybook.sources.http import LANDED_PAYLOADS, Transport, call_requests, http_get
-from daybook.sources.inputs import spread
 from daybook.sources.table import Partitioning, Table
 
 # A price call is tried three times, five minutes apart; the quote of the day only once.
@@ -51,7 +50,9 @@ def fetch_payloads(
         if attempt > 1:
             time.sleep(retry_delay.total_seconds())
         tries = landing.with_new_ids(due, ["request_id"]).withColumn("attempt", F.lit(attempt))
-        landing.append(call_requests(tries, transport, tasks=tasks, calls_per_task=calls_per_task))
+        responses = call_requests(tries, transport, tasks=tasks, calls_per_task=calls_per_task)
+        # With no shuffle after the calls, a lost executor repeats only its unfinished tasks.
+        landing.append(responses, regroup=False)
 
     landed = _landed(landing, since).join(requests, "request_id", "left_semi")
     return check_responses(last_by(landed, ["request_id"], ["attempt"])).select(
@@ -97,6 +98,6 @@ def _due_for(attempt: int, requests: DataFrame, landed: DataFrame) -> DataFrame:
     due = requests.join(landed.where(F.col("attempt") == attempt), "request_id", "left_anti")
     if attempt == 1:
         return due
-    before = check_responses(spread(landed.where(F.col("attempt") == attempt - 1)))
+    before = check_responses(landed.where(F.col("attempt") == attempt - 1))
     failed = before.where(F.col("failure").isNotNull() & ~F.col("source").isin(SINGLE_TRY_SOURCES))
     return due.join(failed, "request_id", "left_semi")

@@ -151,9 +151,12 @@ class Table:
         commits = [commit for commit in self._commits() if commit.label == label]
         return self._scan(commits, None).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> str:
-        """Add rows by column name, repeats included. In a keyed table their keys must be new."""
-        return self._write(rows, "append", label)
+    def append(self, rows: DataFrame, label: str | None = None, *, regroup: bool = True) -> str:
+        """Add rows by column name, repeats included. In a keyed table their keys must be new.
+
+        If each task's rows span only a few periods, turn `regroup` off to save a shuffle.
+        """
+        return self._write(rows, "append", label, regroup)
 
     def append_missing(self, rows: DataFrame, label: str | None = None) -> str:
         """Of rows with distinct keys, append those whose key is not stored yet."""
@@ -169,7 +172,7 @@ class Table:
         """
         if label in self.labels():
             return label
-        return self._write(self.with_new_ids(rows, order), "append", label, regroup=False)
+        return self.append(self.with_new_ids(rows, order), label, regroup=False)
 
     def with_new_ids(self, rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
         """Give rows the ids that follow the highest stored one, for use in the next write."""

@@ -14,8 +14,9 @@ REPLAY_WAVES = 3
 
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream with the schema of an input table."""
-    return spark.readStream.schema(schemas.BY_TABLE[table]).parquet(folder)
+    """The Parquet files that land below `folder`, as a stream with an input table's schema."""
+    reader = spark.readStream.schema(schemas.BY_TABLE[table])
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def start_stream(

@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from daybook.cli import main
-from tests.helpers import payload, tuples, write_rows, write_tables
+from daybook.sources.http import Response
+from tests.helpers import tuples, write_rows, write_tables
 
 # Made-up pets and owners.
 PET = (7, "Biscuit", "Dog", date(2020, 3, 14), "Ola")
@@ -45,21 +46,27 @@ def test_sql_and_ready_made_queries(run, tmp_path):
     assert run("query", "pets_born_between", "--data", data) == [PET]
 
 
-def test_polled_responses_feed_the_price_jobs(run, tmp_path):
-    request = (1, 1, "quote", datetime(2025, 3, 3, 23), "https://sayings.invalid/", None, None)
+def answering(body):
+    """A transport that gives the same made-up response to every call."""
+    return lambda call: Response(200, body)
+
+
+provider = answering('{"price": 2}')
+
+
+def test_polled_responses_feed_the_price_jobs_and_stream(run, tmp_path):
+    run_ts = datetime(2025, 3, 3, 23)
+    request = (1, 1, "gold", run_ts, "https://prices.invalid/", None, None)
     requests = write_rows(tmp_path / "requests.parquet", "feed_requests", [request])
-    landing, store = tmp_path / "landing", tmp_path / "store"
-    outcome = run("poll", "--requests", requests, "--landing", landing, "--catch-up")
-    assert outcome == [(1, 1, False, None, None, "host does not exist")]
-    assert run("hourly-prices", "--payloads", landing, "--store", store) == []
-    assert run("load-days", "--landing", landing, "--store", store) == []
-
-
-def test_a_stream_takes_what_has_landed_and_ends(run, tmp_path):
-    response = payload(1, "gold", '{"price": 2}')
-    write_rows(tmp_path / "inbox/payloads/1.parquet", "payloads", [response])
-    run("stream", "prices", "--inbox", tmp_path / "inbox", "--store", tmp_path / "store")
-    assert run("read", "gold_price", "--store", tmp_path / "store") == [(1, 1, 2, response[3])]
+    landing, transport = tmp_path / "inbox/payloads", f"{__name__}:provider"
+    options = ["--landing", landing, "--transport", transport, "--catch-up"]
+    assert run("poll", "--requests", requests, *options) == [(1, 1, True, *provider(None))]
+
+    run("hourly-prices", "--payloads", landing, "--store", tmp_path / "hourly")
+    run("load-days", "--landing", landing, "--store", tmp_path / "daily", "--before", "9999-01-01")
+    run("stream", "prices", "--inbox", tmp_path / "inbox", "--store", tmp_path / "streamed")
+    for store in ("hourly", "daily", "streamed"):
+        assert run("read", "gold_price", "--store", tmp_path / store) == [(1, 1, 2, run_ts)]
 
 
 def test_daily_attendance_runs_for_one_date(run, tmp_path):
