@@ -169,7 +169,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     if fixed.num_rows == 0:
         return None
     most = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
-    return _Cuts(spark.createDataFrame(fixed, cuts.schema), most)
+    return _Cuts(rows.sparkSession.createDataFrame(fixed, cuts.schema), most)
 
 
 def _assign_slices(rows: DataFrame, keys: Sequence[str], cuts: _Cuts) -> DataFrame:
