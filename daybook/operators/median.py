@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.keyed import join_back
-from daybook.operators.ordered import along, has_long_series, sum_before
+from daybook.operators.ordered import along, has_long_series, other_rows, rows_before, whole
 from daybook.session import materialize
 
 
@@ -27,26 +27,22 @@ def with_median(
 
 def _median_within_tasks(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     ascending = Window.partitionBy(*keys).orderBy("_value")
-    group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle = _covers_middle(F.row_number().over(ascending) - 1, F.lit(1), F.count("*").over(group))
-    marked = rows.withColumn("_value", F.when(middle, F.col("_value")))
+    before, others = F.row_number().over(ascending) - 1, F.count("*").over(whole(ascending)) - 1
+    marked = rows.withColumn("_value", F.when(_is_middle(before, others), F.col("_value")))
     return marked.withColumn(name, F.avg("_value").over(Window.partitionBy(*keys)))
 
 
 def _median_across_tasks(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    rows = materialize(rows)
-    counts = materialize(rows.groupBy(*keys, "_value").count())
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
-    ranked = along(counts, keys, ["_value"], before=sum_before(F.col("count")))
+    # Numbering the rows lets a run of equal values be cut too.
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     medians = (
-        join_back(ranked, sizes, keys)
-        .where(_covers_middle(F.col("before"), F.col("count"), F.col("size")))
+        along(rows, keys, ["_value", "_row"], _before=rows_before(), _others=other_rows())
+        .where(_is_middle(F.col("_before"), F.col("_others")))
         .groupBy(*keys)
         .agg(F.avg("_value").alias(name))
     )
-    return join_back(rows, medians, keys)
+    return join_back(rows.drop("_row"), medians, keys)
 
 
-def _covers_middle(before: Column, count: Column, size: Column) -> Column:
-    """Whether `count` equal values that follow `before` smaller ones include a middle value."""
-    return (before * 2 <= size) & ((before + count) * 2 >= size)
+def _is_middle(before: Column, others: Column) -> Column:
+    return F.abs(before * 2 - others) <= 1

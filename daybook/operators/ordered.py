@@ -56,6 +56,11 @@ def rows_before_slice() -> Fold:
     return replace(rows_before(), combine=lambda _, others: F.coalesce(others, F.lit(0)))
 
 
+def other_rows() -> Fold:
+    """The number of all other rows, earlier and later."""
+    return replace(rows_before(), over=lambda v, window: F.sum(v).over(whole(window)) - v)
+
+
 def max_before(value: Column) -> Fold:
     """The greatest value among the earlier rows."""
     return Fold(
@@ -117,6 +122,11 @@ def has_long_series(rows: DataFrame, keys: Sequence[str]) -> bool:
     return _slice_size(rows, keys) is not None
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """An ordered window widened to all its rows, so that it shares its sort with the original."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 @dataclass(frozen=True)
 class _Cuts:
     # One row per long series, with the sorted places at which its slices begin.

@@ -49,6 +49,7 @@ def test_folds_equal_a_plain_scan(spark, count):
         known=ordered.last_before(F.when(value > 90, value)),
         before=ordered.previous(F.col("id")),
         after=ordered.following(F.col("id")),
+        others=ordered.other_rows(),
     )
     series = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row[2] is not None, row[2], row[0])):
@@ -60,7 +61,8 @@ def test_folds_equal_a_plain_scan(spark, count):
             seen = [other[3] for other in members[:index] if other[3] is not None]
             known = [None, *(number for number in seen if number > 90)][-1]
             peak = max(seen, default=None)
-            expected.append((*row, sum(seen), peak, known, ids[index], ids[index + 2]))
+            neighbours = (ids[index], ids[index + 2])
+            expected.append((*row, sum(seen), peak, known, *neighbours, len(members) - 1))
     assert_same_rows(tuples(result), expected)
 
 
