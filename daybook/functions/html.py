@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The characters that HTML text must escape; the ampersand has to be replaced first.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
@@ -25,11 +26,17 @@ def table_start(headings: Sequence[str]) -> str:
     return f"<table>\n<thead><tr>{cells}</tr></thead>\n<tbody>"
 
 
-def table_row(columns: Sequence[str]) -> Column:
-    """A table row with one escaped cell per column. Nulls are empty; decimals are in full."""
-    # Unlike a plain cast, try_cast never prints a decimal with an exponent.
-    cells = [F.coalesce(escape(F.col(name).try_cast("string")), F.lit("")) for name in columns]
-    return F.concat(F.lit(ROW_START), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
+def table_row(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A table row with one cell per column. Text is escaped, nulls are empty, decimals in full."""
+
+    def cell(name: str) -> Column:
+        is_text = isinstance(rows.schema[name].dataType, StringType)
+        # Unlike a plain cast, try_cast never prints a decimal with an exponent.
+        text = escape(F.col(name)) if is_text else F.col(name).try_cast("string")
+        return F.coalesce(text, F.lit(""))
+
+    cells = F.concat_ws("</td><td>", *map(cell, columns))
+    return F.concat(F.lit(ROW_START), cells, F.lit("</td></tr>"))
 
 
 def count_markup(html: Column, markup: str) -> Column:

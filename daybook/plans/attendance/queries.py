@@ -46,8 +46,8 @@ def record_arrivals(
 def record_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close records by id at the end of the closing day, and return all records."""
     table = _copied_store(spark, data_dir).records
-    label = records.close_records(table, scan_table(spark, data_dir, "attendance_closures"))
-    updated = table.read_with_effect_of(label)
+    records.close_records(table, scan_table(spark, data_dir, "attendance_closures"))
+    updated = table.read_with_last_effect()
     return updated.withColumn("closed_now", F.col("action") == "updated").drop("action")
 
 
@@ -63,8 +63,8 @@ def attendance_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge badge events into the records, and say of each record what the merge did to it."""
     store = _copied_store(spark, data_dir)
-    label = badges.merge_events(store, scan_table(spark, data_dir, "attendance_events"))
-    merged = store.records.read_with_effect_of(label).replace("updated", "matched", ["action"])
+    badges.merge_events(store, scan_table(spark, data_dir, "attendance_events"))
+    merged = store.records.read_with_last_effect().replace("updated", "matched", ["action"])
     old_id = F.when(F.col("action") != "inserted", F.col("id"))
     return merged.withColumn("id", old_id).withColumnRenamed("id", "old_id")
 

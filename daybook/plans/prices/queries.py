@@ -54,9 +54,9 @@ def crypto_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay coin responses into the history, and say of each row what the merge did to it."""
     store = _new_store(spark)
     store.crypto.append(scan_table(spark, data_dir, "crypto_price"))
-    label = repair.merge_coin_responses(store, scan_payloads(spark, data_dir))
+    repair.merge_coin_responses(store, scan_payloads(spark, data_dir))
     old_id = F.when(F.col("action") != "inserted", F.col("id")).alias("old_id")
-    merged = store.crypto.read_with_effect_of(label)
+    merged = store.crypto.read_with_last_effect()
     return merged.select(old_id, "feed_id", "symbol", "price_usd", "created_at", "action")
 
 

@@ -14,10 +14,10 @@ from daybook.sources.table import Table
 
 PAGE = ["feed_id", "report_date"]
 
-# The wording of a report; %s stands for its date.
-SUBJECT = "Daily Price Report - %s"
-COVER = "Daily price report for %s is attached."
-FILE_NAME = "daily_price_report_%s.html"
+# The wording of a report.
+SUBJECT = "Daily Price Report - {day}"
+COVER = "Daily price report for {day} is attached."
+FILE_NAME = "daily_price_report_{day}.html"
 GOLD_HEADING = "<h2>Gold Prices</h2>"
 COIN_HEADING = "<h2>Cryptocurrency Prices</h2>"
 GOLD_COLUMNS = ["price_usd", "created_at"]
@@ -36,11 +36,12 @@ tbody td { border-bottom: 1px solid gainsboro; padding: 0.25rem 2rem 0.25rem 0;
 </head>
 <body>"""
 _PAGE_END = "</body>\n</html>"
+_PAGE_FOLDERS = "report_date=([^/]+)/feed_id=([^/]+)/[^/]+$"
 _COVERS = "feed_id bigint, report_date date, subject string, cover string, attachment string"
 
 
 class ReportFolder:
-    """Published reports: `pages/feed_id=7/daily_price_report_<day>.html` and a table of covers.
+    """Published reports: files in `pages/report_date=<day>/feed_id=<feed>/` and a table of covers.
 
     A cover names its page as its attachment and is there for a mailer; nothing is sent from here.
     """
@@ -56,7 +57,8 @@ class ReportFolder:
         """Write the distinct `pages` anew from all their rows. Other pages are left untouched."""
         pages = materialize(pages.select(*PAGE))
         envelope = report_envelope(F.col("report_date"))
-        path = F.format_string("feed_id=%d/%s", "feed_id", envelope["file_name"])
+        folders = [F.concat(F.lit(f"{name}="), name) for name in ("report_date", "feed_id")]
+        path = F.concat_ws("/", *folders, envelope["file_name"])
         order = ["section", F.desc("created_at"), F.desc("id")]
         write_documents(report_lines(gold, crypto, pages), self.pages_folder, PAGE, path, order)
         self.covers.upsert(pages.withColumns({**envelope, "attachment": path}), label)
@@ -75,30 +77,26 @@ class ReportFolder:
         gold, coins = (F.substring_index("text", COIN_HEADING, side) for side in (1, -1))
         return read_documents(self.spark, self.pages_folder).select(
             *_page_at(F.col("path")),
-            html.count_markup(gold, html.ROW_START).alias("gold_rows"),
-            html.count_markup(coins, html.ROW_START).alias("crypto_rows"),
+            *_rows_in(F.col("text")),
             F.greatest(_first_time(gold), _first_time(coins)).alias("newest_at"),
             F.col("text").alias("html"),
         )
 
-    def row_counts(self) -> DataFrame:
-        """How many gold and coin rows each stored page lists, without loading any page whole."""
-        cells = html.count_markup(F.col("text"), "</td>")
+    def row_counts(self, whole_up_to: int = 2**24) -> DataFrame:
+        """How many gold and coin rows each stored page lists; large pages are read in parts."""
         return (
-            read_documents(self.spark, self.pages_folder, split_at=html.ROW_START)
-            .groupBy("path")
-            .agg(
-                F.count_if(cells == len(GOLD_COLUMNS)).alias("gold_rows"),
-                F.count_if(cells == len(COIN_COLUMNS)).alias("crypto_rows"),
-            )
-            .select(*_page_at(F.col("path")), "gold_rows", "crypto_rows")
+            read_documents(self.spark, self.pages_folder, whole_up_to)
+            .select(*_page_at(F.col("path")), *_rows_in(F.col("text")))
+            .groupBy(*PAGE)
+            .agg(F.sum("gold_rows").alias("gold_rows"), F.sum("crypto_rows").alias("crypto_rows"))
         )
 
 
 def report_envelope(day: Column) -> dict[str, Column]:
     """The `file_name`, `subject` and `cover` message of a day's report."""
     wording = {"file_name": FILE_NAME, "subject": SUBJECT, "cover": COVER}
-    return {name: F.format_string(text, day_label(day)) for name, text in wording.items()}
+    label = day_label(day)
+    return {name: F.replace(F.lit(text), F.lit("{day}"), label) for name, text in wording.items()}
 
 
 def pages_of(*prices: DataFrame) -> DataFrame:
@@ -143,15 +141,21 @@ def _lines(*parts: str | Column) -> Column:
 
 
 def _table_lines(prices: DataFrame, section: int, columns: list[str]) -> DataFrame:
-    line = html.table_row(columns).alias("line")
+    line = html.table_row(prices, columns).alias("line")
     return _dated(prices).select(*PAGE, F.lit(section).alias("section"), "created_at", "id", line)
 
 
 def _page_at(path: Column) -> list[Column]:
-    feed_id = F.regexp_extract(path, r"feed_id=(-?\d+)/[^/]*$", 1)
-    day = F.regexp_extract(path, FILE_NAME % "([^/]*)" + "$", 1)
+    day, feed_id = (F.regexp_extract(path, _PAGE_FOLDERS, group) for group in (1, 2))
     return [feed_id.cast("bigint").alias("feed_id"), day.cast("date").alias("report_date")]
 
 
+def _rows_in(text: Column) -> list[Column]:
+    """Counts that add up over the parts of a page. A coin row has one cell more than a gold row."""
+    rows = html.count_markup(text, html.ROW_START)
+    coin_rows = html.count_markup(text, "</td>") - rows * len(GOLD_COLUMNS)
+    return [(rows - coin_rows).alias("gold_rows"), coin_rows.alias("crypto_rows")]
+
+
 def _first_time(table: Column) -> Column:
     return F.regexp_extract(table, "<td>([^<]*)</td></tr>", 1).try_cast("timestamp_ntz")

@@ -51,18 +51,19 @@ def write_documents(
     return counts.agg(F.sum("written")).first()[0] or 0
 
 
-def read_documents(spark: SparkSession, folder: str, split_at: str | None = None) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str, whole_up_to: int | None = None) -> DataFrame:
     """One row per document below `folder`, with its full `path` and its `text`.
 
-    With `split_at` there is one row per piece between such separators instead, which works for
-    documents of any size.
+    A document of more than `whole_up_to` bytes gives one row per line instead, read in parallel.
     """
-    documents = spark.read.text(
-        folder, wholetext=split_at is None, lineSep=split_at, recursiveFileLookup=True
-    )
-    return documents.select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
-    )
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    text = F.col("content").cast("string").alias("text")
+    if whole_up_to is None:
+        return files.select("path", text)
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    large = lines.where(F.col("_metadata.file_size") > whole_up_to)
+    small = files.where(F.col("length") <= whole_up_to)
+    return small.select("path", text).union(large.select("_metadata.file_path", "value"))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:

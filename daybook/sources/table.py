@@ -124,27 +124,22 @@ class Table:
 
     def read(self, periods: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows, optionally only from the partitions that start on the given dates."""
-        live = self._live_commits()
-        periods = None if periods is None else list(periods)
-        rows = self._scan([c for c in live if c.mode != "upsert"], periods)
-        if upserts := [c for c in live if c.mode == "upsert"]:
-            changed = self._scan(upserts, periods)
-            latest = last_by(changed, self.key, ["batch"]) if len(upserts) > 1 else changed
-            current = latest.where(F.col("_withdrawn").isNull())
-            rows = rows.join(changed, self.key, "left_anti").unionByName(current)
-        return rows.select(*self.schema.names)
+        return self._current(None if periods is None else list(periods)).drop("batch")
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those partitions that `rows` would be written to."""
         return self.read(self.periods_of(rows) if self._commits() else [])
 
-    def read_with_effect_of(self, label: str) -> DataFrame:
-        """The current rows with `action`: `inserted`, `updated` or `kept` by one write."""
-        before = self._commits()[: self.labels().index(label)]
+    def read_with_last_effect(self) -> DataFrame:
+        """The current rows with `action`: `inserted`, `updated` or `kept` by the latest write."""
+        *before, latest = self._commits()
         highest_before = (before[-1].highest_id or 0) if before else 0
-        action = F.when(F.col(self.serial) > highest_before, "inserted").otherwise("updated")
-        touched = self.written(label).select(self.serial, action.alias("action"))
-        return self.read().join(touched, self.serial, "left").fillna("kept", ["action"])
+        action = (
+            F.when(F.col("batch") != latest.number, "kept")
+            .when(F.col(self.serial) > highest_before, "inserted")
+            .otherwise("updated")
+        )
+        return self._current(None).withColumn("action", action).drop("batch")
 
     def written(self, label: str) -> DataFrame:
         """The rows of one write, read back."""
@@ -220,6 +215,16 @@ class Table:
         start = max((c.number for c in commits if c.mode == "replace"), default=0)
         return [commit for commit in commits if commit.number >= start]
 
+    def _current(self, periods: list[date | None] | None) -> DataFrame:
+        live = self._live_commits()
+        rows = self._scan([c for c in live if c.mode != "upsert"], periods)
+        if upserts := [c for c in live if c.mode == "upsert"]:
+            changed = self._scan(upserts, periods)
+            latest = last_by(changed, self.key, ["batch"]) if len(upserts) > 1 else changed
+            standing = latest.where(F.col("_withdrawn").isNull())
+            rows = rows.join(changed, self.key, "left_anti").unionByName(standing)
+        return rows.select(*self.schema.names, "batch")
+
     def _scan(self, commits: list[_Commit], periods: list[date | None] | None) -> DataFrame:
         folders = [f"batch={commit.number}" for commit in commits]
         if periods is None:

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.clock import epoch_micros, from_epoch_micros
 from daybook.functions.money import differs_by_more_than, relative_change
-from daybook.operators.keyed import last_by
-from daybook.operators.ordered import along, previous
+from daybook.operators.ordered import along, following, previous
 from daybook.plans.market.series import FEED_COIN, valid_prices
+from daybook.session import materialize
 from daybook.sources.table import Table
 from daybook.streaming.runner import start_stream
 
@@ -79,17 +79,28 @@ def stream_jump_alerts(
     def process(batch: DataFrame, label: str) -> None:
         remembered = last_prices.read()
         prices = remembered.unionByName(batch.select(*remembered.columns))
+        notable = materialize(_compare_in_order(prices, percent).where("is_jump OR is_last"))
         # The alerts go first: a repeated batch must still find the prices from before it.
-        alerts.append(_jumps(prices, percent), label)
-        last_prices.replace(last_by(prices, FEED_COIN, ["id"]), label)
+        alerts.append(notable.where("is_jump"), label)
+        last_prices.replace(notable.where("is_last"), label)
 
     return start_stream(valid_prices(crypto), f"{folder}/checkpoints/alerts", process, every)
 
 
-def _jumps(prices: DataFrame, percent: int) -> DataFrame:
+def _compare_in_order(prices: DataFrame, percent: int) -> DataFrame:
     price, earlier = F.col("price_usd"), F.col("previous_usd")
-    paired = along(
-        prices, FEED_COIN, ["id"], previous_id=previous(F.col("id")), previous_usd=previous(price)
+    neighbours = along(
+        prices,
+        FEED_COIN,
+        ["id"],
+        previous_id=previous(F.col("id")),
+        previous_usd=previous(price),
+        next_id=following(F.col("id")),
+    )
+    return neighbours.withColumns(
+        {
+            "change": relative_change(price, earlier),
+            "is_jump": differs_by_more_than(price, earlier, percent),
+            "is_last": F.col("next_id").isNull(),
+        }
     )
-    jumps = paired.where(differs_by_more_than(price, earlier, percent))
-    return jumps.withColumn("change", relative_change(price, earlier))

@@ -82,6 +82,8 @@ def run_sql(data_dir, sql):
 
 def assert_same_rows(actual, expected):
     """Compare lists of tuples in any order, allowing floats to differ by rounding."""
+    if actual == expected:
+        return
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected, strict=False):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"

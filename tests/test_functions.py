@@ -108,7 +108,8 @@ def test_exactly_five_percent_is_not_more_than_five_percent(spark):
 
 def test_table_rows_escape_text_keep_decimals_and_leave_nulls_empty(spark):
     rows = [("a<b&c>", Decimal("0.00000001")), (None, None)]
-    assert evaluate(spark, "s string, p decimal(18,8)", rows, html.table_row(["s", "p"])) == [
+    prices = frame(spark, "s string, p decimal(18,8)", rows)
+    assert [line for (line,) in prices.select(html.table_row(prices, ["s", "p"])).collect()] == [
         "<tr><td>a&lt;b&amp;c&gt;</td><td>0.00000001</td></tr>",
         "<tr><td></td><td></td></tr>",
     ]

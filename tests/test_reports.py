@@ -97,7 +97,7 @@ def test_refresh_replaces_touched_pages_and_leaves_other_files_alone(spark, tmp_
     root = tmp_path / "my reports"
     folder = ReportFolder(spark, str(root))
     folder.publish(earlier, crypto, pages_of(earlier))
-    untouched = root / "pages/feed_id=7/daily_price_report_2025-01-05.html"
+    untouched = root / "pages/report_date=2025-01-05/feed_id=7/daily_price_report_2025-01-05.html"
     written_at = untouched.stat().st_mtime_ns
 
     for _ in range(2):
@@ -106,7 +106,7 @@ def test_refresh_replaces_touched_pages_and_leaves_other_files_alone(spark, tmp_
     counts = tuples(folder.read(), "report_date", "gold_rows")
     assert counts == [(date(2025, 1, 5), 1), (date(2025, 1, 6), 2)]
     attachments = [root / "pages" / name for (name,) in tuples(folder.covers.read(), "attachment")]
-    assert attachments == sorted(untouched.parent.iterdir())
+    assert attachments == sorted(root.glob("pages/*/*/*"))
 
 
 def test_a_page_longer_than_one_transfer_batch_is_written_whole(spark, tmp_path):
@@ -117,3 +117,14 @@ def test_a_page_longer_than_one_transfer_batch_is_written_whole(spark, tmp_path)
     folder.publish(gold, frame(spark, schemas.CRYPTO_PRICE, []), pages_of(gold))
     listed = Page(folder.read().first().html).tables[0][1:]
     assert [int(price) for price, _ in listed] == list(reversed(range(25_000)))
+
+
+def test_large_pages_are_counted_line_by_line_with_the_same_result(spark, tmp_path):
+    monday, tuesday = at("2025-01-06"), at("2025-01-07")
+    gold = frame(spark, schemas.GOLD_PRICE, [(1, 1, None, monday), (2, 1, None, tuesday)])
+    rows = [(number, 1, "a\n</td>", None, tuesday) for number in range(100)]
+    crypto = frame(spark, schemas.CRYPTO_PRICE, rows)
+    folder = ReportFolder(spark, str(tmp_path))
+    folder.publish(gold, crypto, pages_of(gold))
+    for limit in (0, 2000, 10**6):
+        assert tuples(folder.row_counts(limit), "gold_rows", "crypto_rows") == [(1, 0), (1, 100)]

@@ -66,8 +66,8 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, open_table, row
 def test_merge_updates_and_inserts_in_one_write(open_table, rows):
     table = open_table()
     table.append(rows((1, MONDAY, "a"), (2, None, "b")))
-    label = table.merge(rows((2, None, None)), rows((0, TUESDAY, "c")).drop("id"), ["day"])
-    assert tuples(table.read_with_effect_of(label), "id", "note", "action") == [
+    table.merge(rows((2, None, None)), rows((0, TUESDAY, "c")).drop("id"), ["day"])
+    assert tuples(table.read_with_last_effect(), "id", "note", "action") == [
         (1, "a", "kept"),
         (2, None, "updated"),
         (3, "c", "inserted"),
