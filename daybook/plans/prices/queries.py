@@ -86,9 +86,8 @@ def prices_of_day(spark: SparkSession, data_dir: str, day: date = date(2025, 3,
 
 def daily_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish an HTML price page and a cover message for every feed and day."""
-    gold, crypto = _histories(spark, data_dir)
     folder = _new_store(spark).reports
-    folder.publish(gold, crypto, reports.calendar_pages(gold, crypto))
+    folder.publish_calendar(*_histories(spark, data_dir))
     envelope = reports.report_envelope(F.col("report_date"))
     pages = folder.read().withColumns(envelope)
     return pages.select(*reports.PAGE, "gold_rows", "crypto_rows", *envelope, "html")

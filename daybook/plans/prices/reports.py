@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import html
 from daybook.functions.clock import day_label, day_of, midnight, timestamp
+from daybook.operators.numbering import newest_first
 from daybook.session import materialize
 from daybook.sources.documents import read_documents, write_documents
 from daybook.sources.table import Table
@@ -51,17 +52,20 @@ class ReportFolder:
         self.pages_folder = f"{folder}/pages"
         self.covers = Table(spark, f"{folder}/covers", _COVERS, key=PAGE)
 
+    def publish_calendar(self, gold: DataFrame, crypto: DataFrame) -> None:
+        """Write a page for every day from each feed's first price to its last, even if empty."""
+        days = F.sequence(F.min("report_date"), F.max("report_date")).alias("days")
+        spans = pages_of(gold, crypto).groupBy("feed_id").agg(days)
+        pages = spans.select("feed_id", F.explode("days").alias("report_date"))
+        self._write(gold, crypto, materialize(pages), None)
+
     def publish(
         self, gold: DataFrame, crypto: DataFrame, pages: DataFrame, label: str | None = None
     ) -> None:
         """Write the distinct `pages` anew from all their rows. Other pages are left untouched."""
         pages = materialize(pages.select(*PAGE))
-        envelope = report_envelope(F.col("report_date"))
-        folders = [F.concat(F.lit(f"{name}="), name) for name in ("report_date", "feed_id")]
-        path = F.concat_ws("/", *folders, envelope["file_name"])
-        order = ["section", F.desc("created_at"), F.desc("id")]
-        write_documents(report_lines(gold, crypto, pages), self.pages_folder, PAGE, path, order)
-        self.covers.upsert(pages.withColumns({**envelope, "attachment": path}), label)
+        listed = [_dated(prices).join(pages, PAGE, "left_semi") for prices in (gold, crypto)]
+        self._write(*listed, pages, label)
 
     def refresh(
         self, gold: DataFrame, crypto: DataFrame, since: datetime, label: str | None = None
@@ -91,6 +95,16 @@ class ReportFolder:
             .agg(F.sum("gold_rows").alias("gold_rows"), F.sum("crypto_rows").alias("crypto_rows"))
         )
 
+    def _write(
+        self, gold: DataFrame, crypto: DataFrame, pages: DataFrame, label: str | None
+    ) -> None:
+        envelope = report_envelope(F.col("report_date"))
+        folders = [F.concat(F.lit(f"{name}="), name) for name in ("report_date", "feed_id")]
+        path = F.concat_ws("/", *folders, envelope["file_name"])
+        order = ["section", *newest_first("created_at", "id")]
+        write_documents(_report_lines(gold, crypto, pages), self.pages_folder, PAGE, path, order)
+        self.covers.upsert(pages.withColumns({**envelope, "attachment": path}), label)
+
 
 def report_envelope(day: Column) -> dict[str, Column]:
     """The `file_name`, `subject` and `cover` message of a day's report."""
@@ -105,14 +119,7 @@ def pages_of(*prices: DataFrame) -> DataFrame:
     return rows.groupBy(*PAGE).agg(F.count("*").alias("report_rows"))
 
 
-def calendar_pages(gold: DataFrame, crypto: DataFrame) -> DataFrame:
-    """A page for every day from each feed's first price to its last, days without any included."""
-    days = F.sequence(F.min("report_date"), F.max("report_date"))
-    spans = pages_of(gold, crypto).groupBy("feed_id").agg(days.alias("days"))
-    return spans.select("feed_id", F.explode("days").alias("report_date"))
-
-
-def report_lines(gold: DataFrame, crypto: DataFrame, pages: DataFrame) -> DataFrame:
+def _report_lines(gold: DataFrame, crypto: DataFrame, pages: DataFrame) -> DataFrame:
     """The lines of each page, to be ordered by `section` and within it newest first.
 
     Sections 0, 2 and 4 are the fixed text around the gold rows (1) and the coin rows (3).
@@ -128,7 +135,7 @@ def report_lines(gold: DataFrame, crypto: DataFrame, pages: DataFrame) -> DataFr
     )
     fixed = pages.select(*PAGE, F.explode(frame).alias("section", "line"))
     rows = _table_lines(gold, 1, GOLD_COLUMNS).unionByName(_table_lines(crypto, 3, COIN_COLUMNS))
-    return rows.join(pages, PAGE, "left_semi").unionByName(fixed, allowMissingColumns=True)
+    return rows.unionByName(fixed, allowMissingColumns=True)
 
 
 def _dated(prices: DataFrame) -> DataFrame:

@@ -18,13 +18,16 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.operators.ordered import along, has_long_series, rows_before
 from daybook.sources.files import Folder
 
+_LINES_PER_BLOCK = 1000
+
 
 def write_documents(
     lines: DataFrame, folder: str, keys: Sequence[str], path: Column, order: Sequence[str | Column]
 ) -> int:
-    """Write the `line`s of each key, in `order`, to the file at `path` below `folder`.
+    """Write the `line`s of each key, ascending by `order`, to the file at `path` in `folder`.
 
     A finished document takes the place of an earlier one in a single step, so readers never see
     half of one and a repeated task does no harm. Other files are left alone. Returns the number
@@ -42,8 +45,11 @@ def write_documents(
             written += 1
         yield pa.record_batch({"written": [written]})
 
+    if has_long_series(lines, keys):
+        lines, order = _blocks(lines, keys, order), ["block"]
+    # Spark would skip a shuffle by the plain keys after a join on them, yet may split that join.
     counts = (
-        lines.repartition(*keys)
+        lines.repartition(F.xxhash64(*keys))
         .sortWithinPartitions(*keys, *order)
         .select(path.alias("path"), F.concat("line", F.lit("\n")).alias("line"))
         .mapInArrow(write, "written bigint")
@@ -66,6 +72,16 @@ def read_documents(spark: SparkSession, folder: str, whole_up_to: int | None = N
     return small.select("path", text).union(large.select("_metadata.file_path", "value"))
 
 
+def _blocks(lines: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Sort lines in parallel and join them into blocks, which the writing task has only to copy."""
+    in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
+    return (
+        along(lines, keys, order, number=rows_before())
+        .groupBy(*keys, F.floor(F.col("number") / _LINES_PER_BLOCK).alias("block"))
+        .agg(F.array_join(in_order, "\n").alias("line"))
+    )
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Join the lines that one batch holds of one document."""
     for batch in batches:

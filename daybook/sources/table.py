@@ -109,13 +109,8 @@ class Table:
 
     def periods(self, label: str | None = None) -> list[date]:
         """The first dates of the partitions that one write, or any write, has gone to."""
-        names = {
-            name.removeprefix("period=")
-            for commit in self._commits()
-            if label in (None, commit.label)
-            for name in Folder(self.spark, f"{self.path}/batch={commit.number}").names()
-            if name.startswith("period=")
-        }
+        commits = [commit for commit in self._commits() if label in (None, commit.label)]
+        names = {path.rpartition("=")[2] for path in self._period_folders(commits, {"*"})}
         return sorted(map(date.fromisoformat, names - {_NULL_PERIOD}))
 
     def periods_of(self, rows: DataFrame) -> list[date | None]:
@@ -226,14 +221,17 @@ class Table:
         return rows.select(*self.schema.names, "batch")
 
     def _scan(self, commits: list[_Commit], periods: list[date | None] | None) -> DataFrame:
-        folders = [f"batch={commit.number}" for commit in commits]
         if periods is None:
-            return self._scan_paths([f"{self.path}/{folder}" for folder in folders])
+            return self._scan_paths([f"{self.path}/batch={commit.number}" for commit in commits])
+        names = {str(period or _NULL_PERIOD) for period in periods}
+        return self._scan_paths(self._period_folders(commits, names))
+
+    def _period_folders(self, commits: list[_Commit], names: set[str]) -> list[str]:
         if not self.partitioning:
             raise ValueError(f"{self.path} is not partitioned")
-        wanted = ",".join({f"period={period or _NULL_PERIOD}" for period in periods})
-        pattern = f"{{{','.join(folders)}}}/{{{wanted}}}"
-        return self._scan_paths(self._folder.matches(pattern) if folders and periods else [])
+        batches = "{" + ",".join(str(commit.number) for commit in commits) + "}"
+        periods = "{" + ",".join(names) + "}"
+        return self._folder.matches(f"batch={batches}/period={periods}")
 
     def _scan_paths(self, paths: list[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_withdrawn", "boolean").add("batch", "integer")
@@ -255,7 +253,9 @@ class Table:
         number = 1 + max((int(name.removeprefix("batch=")) for name in begun), default=0)
         target = f"{self.path}/batch={number}"
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows = rows.select(*columns, *({"_withdrawn"} & set(rows.columns)))
+        if "_withdrawn" in rows.columns:
+            columns.append(F.col("_withdrawn"))
+        rows = rows.select(*columns)
         if self.partitioning:
             rows = rows.withColumn("period", self.partitioning.period())
             # Rebalancing gathers a period's rows into few files, and splits a large period.
