@@ -82,7 +82,7 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     requests = read_rows(spark, args.requests, schemas.FEED_REQUESTS)
     transport = pkgutil.resolve_name(args.transport)
     landing = landing_table(spark, args.landing)
-    return poll_feeds(requests, landing, transport, catch_up=args.catch_up)
+    return poll_feeds(requests, landing, transport, catch_up=args.catch_up, tasks=args.tasks)
 
 
 def _hourly_prices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -161,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     poll = command("poll", _poll, "requests", "landing")
     poll.add_argument("--transport", default="daybook.sources.http:http_get", metavar="MODULE:NAME")
     poll.add_argument("--catch-up", action="store_true", help="also call for missed hours")
+    poll.add_argument("--tasks", type=int, help="how many tasks may call providers at once")
 
     hourly = command("hourly-prices", _hourly_prices, "payloads", "store")
     hourly.add_argument("--since", type=datetime.fromisoformat, help="skip what landed earlier")

@@ -40,7 +40,7 @@ def fetch_payloads(
 
     Each wave of tries is landed as a whole, and the landed rows decide what is tried next, so a
     restart goes on where the job stopped. If no request is for a run before `since`, passing it
-    spares reading older responses.
+    spares reading older responses. `tasks`, one per core by default, bounds the load on providers.
     """
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
     for attempt in range(1, MAX_TRIES + 1):
@@ -73,6 +73,7 @@ def poll_feeds(
     now: datetime | None = None,
     catch_up: bool = False,
     retry_delay: timedelta = RETRY_DELAY,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Make the calls that are due in the current hour (UTC); meant to be started hourly.
 
@@ -83,7 +84,9 @@ def poll_feeds(
     due = requests.where(F.col("run_ts") <= timestamp(now))
     if since:
         due = due.where(F.col("run_ts") >= timestamp(since))
-    return fetch_payloads(due, transport, landing, retry_delay=retry_delay, since=since)
+    return fetch_payloads(
+        due, transport, landing, retry_delay=retry_delay, tasks=tasks, since=since
+    )
 
 
 def _landed(landing: Table, since: datetime | None) -> DataFrame:

@@ -9,8 +9,9 @@ class Folder:
     """A folder that may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_of = self._jvm.org.apache.hadoop.fs.Path
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._path = self._path_of(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -39,6 +40,5 @@ class Folder:
 
     def _paths(self, entries) -> list[str]:
         """Fetch a listing from the JVM as one text rather than entry by entry."""
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        text = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        text = self._as_sequence(self._paths_of(entries)).mkString("\n")
         return text.split("\n") if text else []

@@ -169,21 +169,18 @@ class Table:
         return assign_ids(rows, order, self.serial, after=self.highest_id())
 
     def upsert(
-        self, rows: DataFrame, label: str | None = None, instead_of: DataFrame | None = None
+        self, rows: DataFrame, label: str | None = None, withdraw: Column | None = None
     ) -> str:
         """Store one whole row per non-null key, taking the place of any row with that key.
 
-        The stored rows in `instead_of` are withdrawn in the same write, whatever their keys.
+        Where `withdraw` is true, the key leaves the table instead.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key")
         if sum(c.mode == "upsert" for c in self._live_commits()) >= _UPSERTS_BEFORE_COMPACTION:
             self.compact()
-        if instead_of is not None:
-            rows = materialize(rows)
-            gone = instead_of.join(rows, self.key, "left_anti")
-            gone = gone.withColumn("_withdrawn", F.lit(True))
-            rows = rows.unionByName(gone, allowMissingColumns=True)
+        if withdraw is not None:
+            rows = rows.withColumn("_withdrawn", F.when(withdraw, True))
         return self._write(rows, "upsert", label)
 
     def merge(self, changed: DataFrame, new: DataFrame, order: Sequence[str | Column]) -> str:
@@ -268,6 +265,8 @@ class Table:
         if self.serial:
             ids.append(self._scan_paths([target]).agg(F.max(self.serial)).first()[0])
         highest_id = max((value for value in ids if value is not None), default=None)
+        if self._commits() != commits:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
         self._markers.add_marker(_Commit(number, mode, highest_id, label).marker())
         return label
 

@@ -1,15 +1,13 @@
 """A stream that groups failed calls into outages."""
 
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.clock import duration
-from daybook.operators.keyed import join_back
+from daybook.functions.clock import duration, timestamp
 from daybook.plans.feeds.validation import BY_RUN_DAY, delivery_failure
-from daybook.session import materialize
 from daybook.sources.table import Table
 from daybook.streaming.runner import start_stream
 
@@ -45,20 +43,20 @@ def stream_outages(
 
     def process(batch: DataFrame, label: str) -> None:
         failures.append_missing(batch.distinct(), label)
-        arrived = materialize(_newly_failed_runs(failures, label))
-        nearby = _within_reach(outages.read(), arrived, gap)
-        outages.upsert(_join_up(nearby.unionByName(arrived), gap), label, instead_of=nearby)
+        if days := failures.periods(label):
+            arrived = _newly_failed_runs(failures.written(label), failures.read(days))
+            changed = _join_up(_within_reach(outages.read(), days, gap), arrived, gap)
+            outages.upsert(changed, label, withdraw=F.col("is_absorbed"))
 
     failed = payloads.where(delivery_failure().isNotNull()).select(*failures.schema.names)
     return start_stream(failed, f"{folder}/checkpoints/outages", process, every)
 
 
-def _newly_failed_runs(failures: Table, label: str) -> DataFrame:
-    """One write's failures as outages of one run each. A run that had failed before counts as 0."""
+def _newly_failed_runs(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """New failures as outages of one run each. A run that had failed before counts as none."""
     run = [*_LINE, "run_ts"]
-    added = failures.written(label).groupBy(*run).agg(F.count("*").alias("n_failures"))
-    known = failures.read(failures.periods(label)).groupBy(*run).count()
-    return added.join(known, run).select(
+    added = new.groupBy(*run).agg(F.count("*").alias("n_failures"))
+    return added.join(stored.groupBy(*run).count(), run).select(
         *_LINE,
         F.col("run_ts").alias("first_run"),
         F.col("run_ts").alias("last_run"),
@@ -67,22 +65,32 @@ def _newly_failed_runs(failures: Table, label: str) -> DataFrame:
     )
 
 
-def _within_reach(outages: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """The known outages that newly failed runs could become part of."""
-    spans = arrived.groupBy(*_LINE).agg(
-        (F.min("first_run") - duration(gap)).alias("earliest"),
-        (F.max("last_run") + duration(gap)).alias("latest"),
-    )
-    touches = (F.col("last_run") >= F.col("earliest")) & (F.col("first_run") <= F.col("latest"))
-    return join_back(outages, spans, _LINE).where(touches).select(*outages.columns)
+def _within_reach(outages: DataFrame, days: list[date], gap: timedelta) -> DataFrame:
+    """The known outages that a failure on one of the sorted `days` could become part of."""
+    earliest = timestamp(datetime.combine(days[0], time.min)) - duration(gap)
+    latest = timestamp(datetime.combine(days[-1], time.max)) + duration(gap)
+    return outages.where((F.col("last_run") >= earliest) & (F.col("first_run") <= latest))
+
 
+def _join_up(known: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The outages that new failures change, and the known ones that these absorb.
 
-def _join_up(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge outages that touch. A feed and source has at most two pieces per scheduled run."""
+    A feed and source has at most two pieces per scheduled run, however many calls failed.
+    """
+    known = known.withColumn("known_as", F.col("first_run"))
     reach = (F.col("last_run") - F.col("first_run") + duration(gap)).cast("decimal(18,6)")
-    return pieces.groupBy(*_LINE, F.session_window("first_run", F.make_interval(secs=reach))).agg(
-        F.min("first_run").alias("first_run"),
-        F.max("last_run").alias("last_run"),
-        F.sum("n_failures").alias("n_failures"),
-        F.sum("n_runs").alias("n_runs"),
+    return (
+        known.unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*_LINE, F.session_window("first_run", F.make_interval(secs=reach)))
+        .agg(
+            F.min("first_run").alias("start"),
+            F.max("last_run").alias("last_run"),
+            F.sum("n_failures").alias("n_failures"),
+            F.sum("n_runs").alias("n_runs"),
+            F.collect_list("known_as").alias("known_starts"),
+            F.bool_or(F.col("known_as").isNull()).alias("has_changed"),
+        )
+        .where("has_changed")
+        .withColumn("first_run", F.explode(F.array_union(F.array("start"), "known_starts")))
+        .withColumn("is_absorbed", F.col("first_run") != F.col("start"))
     )

@@ -1,4 +1,4 @@
-"""Streams that keep the price store and its reports current."""
+"""Streams that keep a price store current. Streams that run together each need their own store."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,6 +1,7 @@
 """Starting streams over landing folders, and replaying stored tables through them."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook import schemas
+from daybook.session import run_together
 from daybook.sources.inputs import scan_table
 
 REPLAY_WAVES = 3
@@ -55,13 +57,14 @@ def replay(
     below `folder` in `waves`; after each, `start` is called with one stream per table and resumes
     from its checkpoint.
     """
-    deliveries = [
-        _split(scan_table(spark, data_dir, table), order, waves) for table, order in tables.items()
-    ]
     inboxes = {table: f"{folder}/inbox/{table}" for table in tables}
-    for wave in zip(*deliveries, strict=True):
-        for rows, inbox in zip(wave, inboxes.values(), strict=True):
-            rows.write.mode("append").parquet(inbox)
+
+    def deliveries(table: str) -> list[Callable[[], None]]:
+        parts = _split(scan_table(spark, data_dir, table), tables[table], waves)
+        return [partial(rows.write.mode("append").parquet, inboxes[table]) for rows in parts]
+
+    for wave in zip(*map(deliveries, tables), strict=True):
+        run_together(spark, *wave)
         streams = [read_stream(spark, inbox, table) for table, inbox in inboxes.items()]
         start(*streams).awaitTermination()
 

@@ -1,6 +1,8 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from daybook.sources import table as table_module
 from daybook.sources.table import Partitioning, Table, read_rows
@@ -63,6 +65,18 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, open_table, row
     assert tuples(table.read(), "note") == [("new",), ("old",)]
 
 
+def test_a_write_that_another_overtakes_is_refused(open_table, rows, monkeypatch):
+    def write_after_a_rival(writer, path):
+        monkeypatch.undo()
+        writer.parquet(path)
+        open_table().append(rows((1, MONDAY, "rival")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_rival)
+    with pytest.raises(RuntimeError, match="another job"):
+        open_table().append(rows((1, MONDAY, "slow")))
+    assert tuples(open_table().read(), "note") == [("rival",)]
+
+
 def test_merge_updates_and_inserts_in_one_write(open_table, rows):
     table = open_table()
     table.append(rows((1, MONDAY, "a"), (2, None, "b")))
@@ -77,7 +91,7 @@ def test_merge_updates_and_inserts_in_one_write(open_table, rows):
 def test_a_withdrawn_row_is_gone_until_it_is_stored_again(open_table, rows):
     table = open_table()
     table.append(rows((1, MONDAY, "a"), (2, MONDAY, "b")))
-    table.upsert(rows((1, MONDAY, "a and b")), instead_of=table.read())
+    table.upsert(rows((1, MONDAY, "a and b"), (2, MONDAY, None)), withdraw=F.col("id") == 2)
     assert tuples(table.read(), "id", "note") == [(1, "a and b")]
     table.upsert(rows((2, MONDAY, "back")))
     assert tuples(table.read(), "id", "note") == [(1, "a and b"), (2, "back")]
