@@ -16,7 +16,7 @@ BAHT_PRICES = """
 
 
 def check_run_inputs(inputs: DataFrame, expected: DataFrame | None = None) -> DataFrame:
-    """Gather each run's inputs into one row: `gold` and `coins` quotes, `rate` and `outcome`.
+    """Per run, the first usable input of each source: `gold`, `coins`, `rate`, and an `outcome`.
 
     The outcome is the first that applies of `no_rate`, `no_prices`, `null_price` and `ready`.
     Runs in `expected` get a row even if nothing usable arrived for them.

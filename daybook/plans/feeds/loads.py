@@ -11,7 +11,7 @@ from daybook.plans.feeds.conversion import (
     check_run_inputs,
     convert_runs,
 )
-from daybook.plans.feeds.quotes import parse_fx_rates, parse_text_quotes, run_inputs
+from daybook.plans.feeds.quotes import parse_fx_rates, parse_text_quotes, usable_inputs
 from daybook.plans.feeds.validation import RUN, judge_payloads, quarantine_payloads, stage_payloads
 from daybook.session import materialize, run_together
 from daybook.sources.table import publish
@@ -45,7 +45,7 @@ def load_daily_quotes(payloads: DataFrame, folder: str) -> DataFrame:
 
 def load_baht_prices(payloads: DataFrame, folder: str) -> DataFrame:
     """Write the table `baht_prices` for complete runs, and `blocked_runs` for the others."""
-    inputs = run_inputs(judge_payloads(payloads, CONVERSION_SOURCES))
+    inputs = usable_inputs(judge_payloads(payloads, CONVERSION_SOURCES))
     expected = payloads.where(payloads["source"].isin(CONVERSION_SOURCES))
     runs = materialize(check_run_inputs(inputs, expected))
     prices, _ = run_together(

@@ -83,7 +83,8 @@ def crypto_price_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baht_conversion_last_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baht prices for incomplete runs too, at the latest rate that the feed knew."""
-    return conversion.convert_at_last_rate(_inputs(spark, data_dir))
+    judged = _judged(spark, data_dir, *conversion.CONVERSION_SOURCES)
+    return conversion.convert_at_last_rate(quotes.run_inputs(judged))
 
 
 def gold_in_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +155,7 @@ def _judged(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quotes.run_inputs(_judged(spark, data_dir, *conversion.CONVERSION_SOURCES))
+    return quotes.usable_inputs(_judged(spark, data_dir, *conversion.CONVERSION_SOURCES))
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

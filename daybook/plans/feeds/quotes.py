@@ -33,14 +33,20 @@ RUN_INPUTS = f"""
 """
 
 
-def run_inputs(judged: DataFrame, currency: str = CURRENCY) -> DataFrame:
-    """What each run got from each source: `quotes` from gold and crypto, a `rate` from fx.
+def usable_inputs(judged: DataFrame, currency: str = CURRENCY) -> DataFrame:
+    """What each usable payload holds: `quotes` for gold and crypto, a `rate` for fx.
 
     A quote has the unrounded `price_usd`, and `stored_usd` as its history table would hold it,
     which is null on overflow. Quotes stay nested so that an empty response is still a row.
     """
-    rate = F.when(_source_is("fx"), rate_field(currency).try_cast("double"))
-    return counting_payloads(judged, rate.alias("rate"), _quotes().alias("quotes"))
+    rate = F.when(_source_is("fx"), rate_field(currency).try_cast("double")).alias("rate")
+    usable = judged.where(is_usable())
+    return usable.select("payload_id", *RUN, "source", rate, _quotes().alias("quotes"))
+
+
+def run_inputs(judged: DataFrame, currency: str = CURRENCY) -> DataFrame:
+    """Of the `usable_inputs`, the one that counts for each run and source: the first to land."""
+    return first_by(usable_inputs(judged, currency), [*RUN, "source"], ["payload_id"])
 
 
 def flatten_quotes(inputs: DataFrame) -> DataFrame:
@@ -110,8 +116,7 @@ def _source_is(source: str) -> Column:
 
 
 def _every_response(judged: DataFrame, source: str) -> DataFrame:
-    usable = judged.where(_source_is(source) & is_usable())
-    return distinct_payloads(usable.select("payload_id", *RUN, "source", _quotes().alias("quotes")))
+    return distinct_payloads(usable_inputs(judged.where(_source_is(source))).drop("rate"))
 
 
 @built_once

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.money import log_return
 from daybook.operators.components import connected_groups
 from daybook.operators.correlation import correlation_matrix
 from daybook.plans.market.series import (
@@ -20,18 +21,19 @@ def gold_correlations(crypto: DataFrame, gold: DataFrame, min_hours: int = 24) -
     Both are null if either side's returns are all equal.
     """
 
-    def returns(prices: DataFrame, name: str) -> DataFrame:
-        hourly = hourly_returns(hourly_closes(prices, ["symbol"]), ["symbol"])
-        return hourly.withColumnRenamed("log_return", name)
-
     def unless_constant(value: Column) -> Column:
         return F.when((F.min("coin") < F.max("coin")) & (F.min("gold") < F.max("gold")), value)
 
-    gold_returns = returns(gold.withColumn("symbol", F.lit("gold")), "gold").drop("symbol")
+    gold_closes = hourly_closes(gold.withColumn("symbol", F.lit("gold")), [])
+    hour_later = gold_closes.withColumn("hour", F.col("hour") + 1).toDF("hour", "earlier_usd")
+    gold_returns = gold_closes.join(hour_later, "hour").select(
+        "hour", log_return(F.col("close_usd"), F.col("earlier_usd")).alias("gold")
+    )
     covariance = F.covar_pop("coin", "gold")
     correlation = F.try_divide(covariance, F.stddev_pop("coin") * F.stddev_pop("gold"))
     return (
-        returns(crypto, "coin")
+        hourly_returns(hourly_closes(crypto, ["symbol"]), ["symbol"])
+        .withColumnRenamed("log_return", "coin")
         .join(gold_returns, "hour")
         .groupBy("symbol")
         .agg(
