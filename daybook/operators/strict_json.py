@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.json_values import json_field
 
+# Spark's parser takes some non-ASCII characters in such an escape for hexadecimal digits.
+_BAD_UNICODE_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?![0-9a-fA-F]{4})"
+
 
 def with_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add `text` parsed as a variant, or null if it is not strict JSON.
@@ -17,8 +20,9 @@ def with_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
     checksum = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == checksum
+    badly_escaped = text.contains("\\u") & text.rlike(_BAD_UNICODE_ESCAPE)
     return (
-        rows.withColumn("_sealed", _once(F.try_parse_json(sealed)))
+        rows.withColumn("_sealed", _once(F.when(~badly_escaped, F.try_parse_json(sealed))))
         .withColumn(name, _once(F.when(intact, json_field(F.col("_sealed"), "$[0]"))))
         .drop("_sealed")
     )

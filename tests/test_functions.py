@@ -132,9 +132,10 @@ def test_json_accessors_respect_types(spark, accessor, expected):
 
 
 def test_only_one_strict_json_value_is_parsed(spark):
-    good = ["null", " 1 ", '"]"', '{"a": 1, "a": 2}', "\n[]\r\t"]
+    good = ["null", " 1 ", r'"\\users \\A"', '"]"', '{"a": 1, "a": 2}', "\n[]\r\t"]
     # Made-up corruptions.
     bad = [None, "", "1 2", "1,2", "1]", "[1", "{} x", "{'a': 1}", "NaN", "[1,]", "1 // c", '"\n"']
+    bad.append('"\\u00İİ"')
     texts = frame(spark, "text string", [(text,) for text in good + bad])
     parsed = with_json(texts, F.col("text"), "json").where(F.col("json").isNotNull())
     assert [row.text for row in parsed.select("text").collect()] == good
