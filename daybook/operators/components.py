@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.keyed import join_back
-from daybook.session import materialize
+from daybook.session import materialize, materialize_as_table
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _component_labels(links: DataFrame) -> DataFrame:
     """One row per linked `node`, with a `label` that all nodes of its component share."""
     merges = []
     for seed in count():
-        links = materialize(_distinct_links(links))
+        links = materialize_as_table(_distinct_links(links))
         if merges and links.isEmpty():
             break
         merges.append(materialize(_choose_merges(links, seed)))

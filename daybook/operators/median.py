@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.keyed import join_back
 from daybook.operators.ordered import along, has_long_series, other_rows, rows_before, whole
-from daybook.session import materialize
+from daybook.session import materialize_as_table
 
 
 def with_median(
@@ -34,7 +34,7 @@ def _median_within_tasks(rows: DataFrame, keys: Sequence[str], name: str) -> Dat
 
 def _median_across_tasks(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     # Numbering the rows lets a run of equal values be cut too.
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    rows = materialize_as_table(rows.withColumn("_row", F.monotonically_increasing_id()))
     medians = (
         along(rows, keys, ["_value", "_row"], _before=rows_before(), _others=other_rows())
         .where(_is_middle(F.col("_before"), F.col("_others")))

@@ -101,12 +101,18 @@ def omitted_coins(
     wanted = F.array_remove(F.split(F.array_join(lists, ","), ","), "")
     asked = requests.where(F.col("source") == "crypto").select(*RUN, wanted.alias("wanted"))
     answered = coin_inputs.select(*RUN, F.col("quotes.symbol").alias("quoted"))
-    missed_run = F.when(~F.array_contains("quoted", F.col("symbol")), F.col("run_ts"))
+    outcomes = F.create_map(
+        F.lit(True),
+        F.array_except("wanted", "quoted"),
+        F.lit(False),
+        F.array_intersect("wanted", "quoted"),
+    )
+    missed_run = F.when(F.col("is_omitted"), F.col("run_ts")).alias("missed_run")
     return (
         asked.distinct()
         .join(answered, RUN)
-        .withColumn("symbol", F.explode("wanted"))
-        .select(*RUN, "symbol", missed_run.alias("missed_run"))
+        .select(*RUN, F.explode(outcomes).alias("is_omitted", "symbols"))
+        .select(*RUN, F.explode("symbols").alias("symbol"), missed_run)
         .distinct()
         .groupBy("feed_id", "symbol")
         .agg(

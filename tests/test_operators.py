@@ -126,6 +126,12 @@ def test_components_follow_long_chains_and_stars(spark):
     assert sizes == {(0, 61): 61, (100, 51): 51, (300, 1): 1, (400, 1): 1}
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    nodes = spark.range(50_000).toDF("node")
+    links = nodes.where("node > 0").selectExpr("node - 1 AS a", "node AS b")
+    assert tuples(connected_groups(nodes, links).drop("node").distinct()) == [(0, 50_000)]
+
+
 @pytest.mark.parametrize("series_per_block", [2, 128])
 def test_tiles_give_every_pair_once(spark, series_per_block):
     random = Random(2)
