@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import lru_cache, wraps
 from typing import Any
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.sources.files import temporary_folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -69,6 +74,25 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def step_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that stores a frame as a Parquet table, which lasts until the block ends.
+
+    A step's shuffle files are released as soon as its table is written, so a job of many steps
+    needs disk for the largest of them, not for all. Whatever must outlive the block has to be
+    written elsewhere or go through `materialize`.
+    """
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            with _switched_on(rows.sparkSession, _RELEASE_SHUFFLES):
+                rows.write.parquet(path)
+            return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+        yield store
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
@@ -83,3 +107,13 @@ def built_once(build: Callable[..., Any]) -> Callable[..., Any]:
     """Keep the columns that `build` returns, which a stream would otherwise rebuild every batch."""
     cached = lru_cache(lambda _context, *args: build(*args))
     return wraps(build)(lambda *args: cached(SparkContext.getOrCreate(), *args))
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -1,6 +1,9 @@
-"""Folder listings and markers on any file system that Spark is set up for. Nothing is removed."""
+"""Folder listings, markers and temporary folders on any file system that Spark is set up for."""
 
 import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +45,15 @@ class Folder:
         """Fetch a listing from the JVM as one text rather than entry by entry."""
         text = self._as_sequence(self._paths_of(entries)).mkString("\n")
         return text.split("\n") if text else []
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name in `parent`, and remove that folder when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    made = Folder(spark, path)
+    made.create()
+    try:
+        yield path
+    finally:
+        made._system.delete(made._path, True)
