@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import constant_array, let, sliding, whole_text, words_of
+from daybook.llm.documents import keyed_texts
 
 # Runs of punctuation are tokens of their own and case is kept, since both give junk away.
 _TOKEN = r"\p{Punct}+|[^\s\p{Punct}]+"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 5
+_FREQUENT_ONE_IN = 100_000
 # Log ratios are whole numbers of this fraction, so that their sums are exact.
 _LOG_UNITS = 1000
 
@@ -59,9 +61,10 @@ def fit_quality_model(
 ) -> QualityModel:
     """Count the n-grams of all `docs`, and of those whose `doc_id` is in `trusted_ids`.
 
-    Of the trusted ids, the `max_trusted` with the lowest hashes are used, which bounds the one
-    table that is broadcast. Repeated, null and unknown trusted ids add nothing. Without any
-    trusted document every ratio is 1, so the score rejects nothing.
+    Of the trusted ids, the `max_trusted` with the lowest hashes are used, which bounds their
+    broadcast. Repeated, null and unknown trusted ids add nothing. Without any trusted document
+    every ratio is 1, so the score rejects nothing. A text that makes up a noticeable share of the
+    rows is counted once, or its copies alone would make it look unlike the trusted texts.
     """
     sample = (
         trusted_ids.select("doc_id", F.lit(True).alias("trusted"))
@@ -70,7 +73,8 @@ def fit_quality_model(
         .limit(max_trusted)
     )
     counts = (
-        docs.select("doc_id", whole_text().alias("text"))
+        _without_frequent_copies(keyed_texts(docs))
+        .withColumn("doc_id", F.col("document.doc_id"))
         .join(F.broadcast(sample), "doc_id", "left")
         .select("trusted", F.explode(_ngram_buckets(F.col("text"), buckets)).alias("bucket"))
         .groupBy("bucket")
@@ -107,6 +111,18 @@ def keep_good_documents(
     return docs.where(_verdict(model, rules)["kept"])
 
 
+def _without_frequent_copies(texts: DataFrame) -> DataFrame:
+    """Keep only the first document of each frequent text; fewer than `_FREQUENT_ONE_IN` exist."""
+    version = F.col("document.version").alias("version")
+    frequent = (
+        texts.groupBy(version)
+        .agg(F.count("*").alias("copies"), F.min("document.doc_id").alias("first_id"))
+        .where(F.col("copies") > max(texts.count() // _FREQUENT_ONE_IN, 1))
+    )
+    marked = texts.select("*", version).join(F.broadcast(frequent), "version", "left")
+    return marked.where("copies is null or document.doc_id <=> first_id")
+
+
 def _verdict(model: QualityModel, rules: QualityRules) -> Column:
     text = whole_text()
 
