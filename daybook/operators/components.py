@@ -6,13 +6,14 @@ hash. A constant share of the nodes disappears each time, so even a long chain t
 logarithmic number of passes, and no pass gathers a node's neighbours in one place.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.keyed import join_back
-from daybook.session import materialize, materialize_as_table
+from daybook.session import materialize, step_tables
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -20,25 +21,23 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     Returns every `node` with `group`, the lowest node connected to it, and `group_size`.
     """
-    labelled = materialize(
-        nodes.join(_component_labels(links), "node", "left").select(
-            "node", F.coalesce("label", "node").alias("label")
-        )
-    )
+    with step_tables(nodes.sparkSession) as store:
+        known = nodes.join(_component_labels(links, store), "node", "left")
+        labelled = materialize(known.select("node", F.coalesce("label", "node").alias("label")))
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("group"), F.count("*").alias("group_size")
     )
     return join_back(labelled, groups, ["label"]).drop("label")
 
 
-def _component_labels(links: DataFrame) -> DataFrame:
+def _component_labels(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row per linked `node`, with a `label` that all nodes of its component share."""
     merges = []
     for seed in count():
-        links = materialize_as_table(_distinct_links(links))
+        links = store(_distinct_links(links))
         if merges and links.isEmpty():
             break
-        merges.append(materialize(_choose_merges(links, seed)))
+        merges.append(store(_choose_merges(links, seed)))
         for end in ("a", "b"):
             renames = merges[-1].withColumnRenamed("node", end)
             links = links.join(renames, end).withColumn(end, F.col("label")).drop("label")

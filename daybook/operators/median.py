@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.keyed import join_back
 from daybook.operators.ordered import along, has_long_series, other_rows, rows_before, whole
-from daybook.session import materialize_as_table
+from daybook.session import materialize
 
 
 def with_median(
@@ -25,24 +25,51 @@ def with_median(
     return median_of(valued, keys, name).drop("_value")
 
 
-def _median_within_tasks(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def group_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    tiebreak: str,
+    *,
+    skewed: bool | None = None,
+) -> DataFrame:
+    """One row per group, with the `median` of `value` and its `count`; see `with_median`.
+
+    The column `tiebreak` tells the rows of a group apart, so that equal values can be cut too.
+    """
+    if skewed is None:
+        skewed = has_long_series(rows, keys)
+    valued = rows.select(*keys, tiebreak, value.alias("_value"))
+    if skewed:
+        order = ["_value", tiebreak]
+        placed = along(valued, keys, order, _before=rows_before(), _others=other_rows())
+    else:
+        placed = valued.withColumns(_places_within_tasks(keys))
+    return (
+        placed.where(_is_middle())
+        .groupBy(*keys)
+        .agg(F.avg("_value").alias("median"), (F.max("_others") + 1).alias("count"))
+    )
+
+
+def _places_within_tasks(keys: Sequence[str]) -> dict[str, Column]:
     ascending = Window.partitionBy(*keys).orderBy("_value")
-    before, others = F.row_number().over(ascending) - 1, F.count("*").over(whole(ascending)) - 1
-    marked = rows.withColumn("_value", F.when(_is_middle(before, others), F.col("_value")))
-    return marked.withColumn(name, F.avg("_value").over(Window.partitionBy(*keys)))
+    return {
+        "_before": F.row_number().over(ascending) - 1,
+        "_others": F.count("*").over(whole(ascending)) - 1,
+    }
+
+
+def _median_within_tasks(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    median = F.avg(F.when(_is_middle(), F.col("_value"))).over(Window.partitionBy(*keys))
+    return rows.withColumns(_places_within_tasks(keys)).select(*rows.columns, median.alias(name))
 
 
 def _median_across_tasks(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    # Numbering the rows lets a run of equal values be cut too.
-    rows = materialize_as_table(rows.withColumn("_row", F.monotonically_increasing_id()))
-    medians = (
-        along(rows, keys, ["_value", "_row"], _before=rows_before(), _others=other_rows())
-        .where(_is_middle(F.col("_before"), F.col("_others")))
-        .groupBy(*keys)
-        .agg(F.avg("_value").alias(name))
-    )
-    return join_back(rows.drop("_row"), medians, keys)
+    numbered = rows.select(*keys, "_value", F.monotonically_increasing_id().alias("_row"))
+    medians = group_medians(materialize(numbered), keys, F.col("_value"), "_row", skewed=True)
+    return join_back(rows, medians.select(*keys, F.col("median").alias(name)), keys)
 
 
-def _is_middle(before: Column, others: Column) -> Column:
-    return F.abs(before * 2 - others) <= 1
+def _is_middle() -> Column:
+    return F.abs(F.col("_before") * 2 - F.col("_others")) <= 1

@@ -3,10 +3,11 @@
 A plain window sends all rows of a key to one task. `along` first looks for series that are too
 long for that, and cuts those into slices of consecutive rows at sampled places. Every slice is a
 window of its own, and what it needs from the others (a running total, the row before its first)
-comes from a one-row summary per slice. The rows are shuffled once, and the result is that of the
-plain window: the sample only decides where the cuts fall.
+comes from a one-row summary per slice. The rows are read twice and shuffled once, and the result
+is that of the plain window: the sample only decides where the cuts fall.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -21,6 +22,10 @@ _SLICES_PER_PARTITION = 8
 # A series is cut only if it fills this many slices, which is at least half a shuffle partition.
 _LONG_SERIES_SLICES = 4
 _SAMPLES_PER_SLICE = 16
+# A task samples this many of its first rows all, and later ones ever more thinly.
+_FULLY_SAMPLED_ROWS = 2048
+# The low bits of a monotonically increasing id count the rows of its task.
+_ROWS_PER_TASK_ID = 2**33
 
 
 @dataclass(frozen=True)
@@ -94,8 +99,8 @@ def along(
     """Add one column per fold, computed along the series of each key.
 
     `order` sorts ascending with nulls first and must tell the rows of a series apart. Without
-    `keys` the whole table is one series. `rows` is read several times, so materialize it first
-    if it is more than a scan.
+    `keys` the whole table is one series. `rows` is read twice, so materialize it first if it is
+    more than a scan.
     """
     cuts = _find_cuts(rows, keys, order)
     if cuts is None:
@@ -104,7 +109,10 @@ def along(
             {name: f.combine(f.over(f.value, window), F.lit(None)) for name, f in folds.items()}
         )
 
-    sliced = _assign_slices(rows.withColumns(_coordinates(keys, order)), keys, cuts)
+    coordinates = _coordinates(keys, order)
+    assigned = _assign_slices(rows.withColumns(coordinates), keys, cuts)
+    shuffled = _shared_shuffle(assigned.select(*rows.columns, "_slice"), ["_slice", *keys])
+    sliced = shuffled.withColumns(coordinates)
     window = Window.partitionBy("_slice", *keys).orderBy(*order)
     # There is one carry per slice, and the number of slices does not grow with the data.
     carries = F.broadcast(_carries(sliced, folds))
@@ -117,9 +125,12 @@ def along(
     )
 
 
-def has_long_series(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key holds too many rows to leave them to a single task."""
-    return _slice_size(rows, keys) is not None
+def has_long_series(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> bool:
+    """Whether some key holds too many rows to leave them to a single task.
+
+    The column `weight`, if given, tells how many rows each row stands for.
+    """
+    return _slice_size(rows, keys, weight) is not None
 
 
 def whole(window: WindowSpec) -> WindowSpec:
@@ -146,7 +157,7 @@ def _coordinates(keys: Sequence[str], order: Sequence[str | Column]) -> dict[str
     }
 
 
-def _slice_size(rows: DataFrame, keys: Sequence[str]) -> float | None:
+def _slice_size(rows: DataFrame, keys: Sequence[str], weight: str | None) -> float | None:
     """How many rows a slice should have, or None if no series is long enough to be cut.
 
     Rows are counted in a fixed number of buckets of keys. No series is longer than its bucket.
@@ -155,21 +166,35 @@ def _slice_size(rows: DataFrame, keys: Sequence[str]) -> float | None:
     slices = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
     smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), slices)) if keys else rows.groupBy()
-    sizes = [bucket["count"] for bucket in buckets.count().collect()]
+    sizes = [bucket[-1] or 0 for bucket in buckets.agg(F.sum(weight or F.lit(1))).collect()]
     slice_rows = max(sum(sizes) / slices, smallest)
     return slice_rows if max(sizes, default=0) >= _LONG_SERIES_SLICES * slice_rows else None
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> _Cuts | None:
-    """Choose cuts from a sample whose size depends on the number of shuffle partitions alone."""
-    slice_rows = _slice_size(rows, keys)
-    if slice_rows is None:
-        return None
+    """Estimate the series' lengths and choose their cuts, both from one weighted sample."""
+    seen = F.monotonically_increasing_id() % _ROWS_PER_TASK_ID
+    sample = (
+        rows.withColumn("_weight", F.greatest(seen / _FULLY_SAMPLED_ROWS, F.lit(1.0)))
+        .where(F.rand(0) * F.col("_weight") < 1)
+        .withColumns(_coordinates(keys, order))
+        .select("_series", "_place", "_weight")
+        .persist()
+    )
+    try:
+        slice_rows = _slice_size(sample, ["_series"] if keys else [], "_weight")
+        return None if slice_rows is None else _cuts_from(sample, slice_rows)
+    finally:
+        sample.unpersist()
+
 
+def _cuts_from(sample: DataFrame, slice_rows: float) -> _Cuts | None:
+    """Thin the sample out evenly, to a size that the number of shuffle partitions alone decides."""
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
+    draws = F.floor(F.col("_weight") * stride / slice_rows + F.rand(2**32)).cast("int")
     cuts = (
-        rows.sample(stride / slice_rows, seed=0)
-        .withColumns(_coordinates(keys, order))
+        sample.withColumn("_draws", draws)
+        .select("_series", F.explode(F.array_repeat("_place", F.col("_draws"))).alias("_place"))
         .groupBy("_series")
         .agg(F.sort_array(F.collect_list("_place")).alias("places"))
         .where(F.size("places") >= _LONG_SERIES_SLICES * stride)
@@ -179,11 +204,11 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     if fixed.num_rows == 0:
         return None
     most = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
-    return _Cuts(rows.sparkSession.createDataFrame(fixed, cuts.schema), most)
+    return _Cuts(sample.sparkSession.createDataFrame(fixed, cuts.schema), most)
 
 
 def _assign_slices(rows: DataFrame, keys: Sequence[str], cuts: _Cuts) -> DataFrame:
-    """Number each row's slice by a binary search among the cuts of its series."""
+    """Number each row's slice by a binary search among the cuts of its series; null if uncut."""
     if keys:
         rows = rows.join(F.broadcast(cuts.table), "_series", "left")
     else:
@@ -193,14 +218,23 @@ def _assign_slices(rows: DataFrame, keys: Sequence[str], cuts: _Cuts) -> DataFra
         further = F.col("_slice") + 2**power
         reached = F.get("_cuts", further - 1) <= F.col("_place")
         rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return rows
+    return rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), F.col("_slice")))
+
+
+def _shared_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows once for several readers.
+
+    Spark reuses a shuffle only if its readers want the same rows and columns. An observation of
+    whole rows keeps it from pushing each reader's own filters and choice of columns below this one.
+    """
+    return rows.repartition(*keys).observe(uuid.uuid4().hex, F.first(F.struct(*rows.columns)))
 
 
 def _carries(sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
     """For every slice of a long series, what the other slices contribute to each fold."""
     across = Window.partitionBy("_series").orderBy("_slice")
     return (
-        sliced.where(F.col("_cuts").isNotNull())
+        sliced.where(F.col("_slice").isNotNull())
         .groupBy("_series", "_slice")
         .agg(*[f.summarize(f.value, F.col("_place")).alias(name) for name, f in folds.items()])
         .select(

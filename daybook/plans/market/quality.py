@@ -1,5 +1,6 @@
 """Finding gaps, frozen prices, bad ticks and systematic bias in the stored history."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from daybook.functions.clock import duration, hour_number, hour_start
 from daybook.functions.money import differs_by_more_than
 from daybook.operators.keyed import join_back
-from daybook.operators.median import with_median
+from daybook.operators.median import group_medians, with_median
 from daybook.operators.ordered import along, following, has_long_series, previous, rows_before
 from daybook.plans.market.series import FEED_COIN, TIME_ORDER, closing_price, valid_prices
-from daybook.session import materialize, run_together
+from daybook.session import materialize, run_together, step_tables
 
 _COIN_HOUR = ["symbol", "hour"]
+# The offsets of this many feeds take 16 MB.
+_MOST_FEEDS_TO_BROADCAST = 1_000_000
 
 
 def coverage_gaps(prices: DataFrame) -> DataFrame:
@@ -89,20 +92,40 @@ def feed_premiums(crypto: DataFrame, sweeps: int = 5) -> DataFrame:
     This is Tukey's median polish: log prices are split into a level per coin and hour and an
     offset per feed by taking medians in turn, which bad ticks cannot pull away.
     """
-    observed = materialize(_shared_observations(crypto))
-    crowded_hours, crowded_feeds = run_together(
-        crypto.sparkSession,
+    with step_tables(crypto.sparkSession) as store:
+        offsets = materialize(_polish(store(_shared_observations(crypto)), sweeps, store))
+    return offsets.select(
+        "feed_id", F.col("count").alias("n_observations"), F.exp("median").alias("price_factor")
+    )
+
+
+def _polish(observed: DataFrame, sweeps: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every feed's offset as `median`, and its `count` of observations.
+
+    The observations stay where they are, grouped by coin and hour, and only the offsets pass from
+    one sweep to the next. A sweep then shuffles them once, for the medians of the feeds.
+    """
+    crowded_hours, crowded_feeds, feeds = run_together(
+        observed.sparkSession,
         lambda: has_long_series(observed, ["coin_hour"]),
         lambda: has_long_series(observed, ["feed_id"]),
+        observed.select("feed_id").distinct().count,
     )
-    value, level, offset = F.col("value"), F.col("level"), F.col("offset")
-    fitted = observed.withColumn("offset", F.lit(0.0))
-    for _ in range(sweeps):
-        fitted = with_median(fitted, ["coin_hour"], value - offset, "level", skewed=crowded_hours)
-        fitted = with_median(fitted, ["feed_id"], value - level, "offset", skewed=crowded_feeds)
-    return fitted.groupBy("feed_id").agg(
-        F.count("*").alias("n_observations"), F.exp(F.max(offset)).alias("price_factor")
-    )
+    strategy = "broadcast" if feeds <= _MOST_FEEDS_TO_BROADCAST else "merge"
+    value, level, offset = F.col("value"), F.col("level"), F.col("median")
+    resident = (observed if crowded_hours else observed.repartition("coin_hour")).persist()
+    try:
+        fitted = resident.withColumn("median", F.lit(0.0))
+        for _ in range(sweeps):
+            unbiased = value - offset
+            fitted = with_median(fitted, ["coin_hour"], unbiased, "level", skewed=crowded_hours)
+            offsets = store(
+                group_medians(fitted, ["feed_id"], value - level, "coin_hour", skewed=crowded_feeds)
+            )
+            fitted = resident.join(offsets.drop("count").hint(strategy), "feed_id")
+        return offsets
+    finally:
+        resident.unpersist()
 
 
 def _shared_observations(crypto: DataFrame) -> DataFrame:

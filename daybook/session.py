@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.files import temporary_folder
 
+LAST_JSON_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
@@ -24,9 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Without this, every micro-batch of a stream leaves its checkpoints in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    LAST_JSON_KEY_WINS: "true",
 }
 
 
@@ -63,24 +64,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, so that Spark learns the true size.
-
-    Open-ended loops need this. A checkpoint keeps Spark's size estimate and every join multiplies
-    estimates, until merely calculating them takes longer than the work.
-    """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 @contextmanager
 def step_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that stores a frame as a Parquet table, which lasts until the block ends.
 
     A step's shuffle files are released as soon as its table is written, so a job of many steps
-    needs disk for the largest of them, not for all. Whatever must outlive the block has to be
-    written elsewhere or go through `materialize`.
+    needs disk for the largest of them, not for all. Spark also learns each step's true size, which
+    open-ended loops need: a checkpoint keeps an estimate, and every join multiplies estimates.
+    Whatever must outlive the block has to be written elsewhere or go through `materialize`.
     """
     with temporary_folder(spark, shared_folder(spark)) as folder:
 
@@ -111,9 +102,12 @@ def built_once(build: Callable[..., Any]) -> Callable[..., Any]:
 
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    """Only a caller that found the setting off changes it, so threads cannot leave it on."""
+    was_off = spark.conf.get(setting) != "true"
+    if was_off:
+        spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if was_off:
+            spark.conf.set(setting, "false")

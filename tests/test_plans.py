@@ -1,16 +1,19 @@
 """Properties of physical plans, and of the session helpers, that matter on a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from daybook.operators.keyed import join_back
 from daybook.plans.attendance import queries as attendance
 from daybook.plans.feeds import queries as feeds
 from daybook.plans.market import queries as market
 from daybook.plans.prices import queries as prices
 from daybook.plans.registry import queries as registry
-from daybook.session import scratch_folder, shared_folder
+from daybook.session import scratch_folder, shared_folder, step_tables
 
 
 @pytest.fixture
@@ -54,6 +57,38 @@ def test_range_and_grid_queries_never_compare_all_pairs(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(query))
 
 
+def final_plan(result, capsys):
+    result.collect()
+    result.explain()
+    return capsys.readouterr().out.partition("\n+- == Initial Plan")[0]
+
+
+def test_long_series_are_scanned_and_shuffled_once_after_sampling(spark, sample_dir, capsys):
+    plan = final_plan(market.moving_average_24h(spark, sample_dir), capsys)
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
+
+
+def test_a_hot_key_is_split_without_the_recommended_settings(spark, capsys):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    # These only scale Spark's size limits down to the size of the test.
+    plain.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    plain.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    key = F.when(F.col("id") % 20 > 0, 0).otherwise(F.col("id"))
+    rows = plain.range(0, 40_000, numPartitions=8).withColumn("key", key)
+    assert "skew=true" in final_plan(join_back(rows, rows.groupBy("key").count(), ["key"]), capsys)
+
+
+def test_step_tables_remove_their_own_folder_and_nothing_else(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with step_tables(spark) as store:
+        assert store(spark.range(5).distinct()).count() == 5
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x-")
 
