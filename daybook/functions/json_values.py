@@ -2,11 +2,23 @@
 
 Spark's own casts are lenient: they read `"12.5"` as a number and `12.5` as a string. Providers
 that change a field's type must be noticed, so these accessors give null instead.
+
+A variant cannot hold every number exactly, nor any depth of nesting. Such a value is kept as a
+string of `VERBATIM` and its own JSON text, which these accessors see through.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from daybook.functions.money import PRICE_DIGITS, to_money
+
+# Drawn anew by every process, so no response can contain it.
+VERBATIM = uuid.uuid4().hex
+# What verbatim text has in place of the characters that JSON would escape.
+STAND_INS = {'"': f"<{VERBATIM}q>", "\\": f"<{VERBATIM}b>"}
+
 
 def json_field(value: Column, path: str) -> Column:
     """The value at a path such as `$.rates.THB`: null if absent, a JSON null if it says so."""
@@ -25,17 +37,39 @@ def json_elements(value: Column) -> Column:
 
 def is_json_number(value: Column) -> Column:
     """Whether the value is a number. A quoted number is not, nor is an absent value."""
-    return value.isNotNull() & _spark_type(value).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return value.isNotNull() & (_is_plain_number(value) | _verbatim_text(value).isNotNull())
 
 
 def json_number(value: Column) -> Column:
     """A number as the nearest double; null for any other value."""
-    return F.when(is_json_number(value), value.try_cast("double"))
+    as_written = _verbatim_text(value).try_cast("double")
+    return F.when(_is_plain_number(value), value.try_cast("double")).otherwise(as_written)
+
+
+def json_money(value: Column, decimals: int) -> Column:
+    """A number as it is written, rounded by `to_money`; null for any other value."""
+    text = _verbatim_text(value)
+    # The magnitude is settled first, so that an extreme exponent is never expanded into digits.
+    size = F.abs(text.try_cast("double"))
+    return (
+        F.when(_is_plain_number(value), to_money(value, decimals))
+        .when(size < 10.0**-PRICE_DIGITS, to_money(F.lit(0), decimals))
+        .when(size < 10.0**PRICE_DIGITS, to_money(text, decimals))
+    )
 
 
 def json_string(value: Column) -> Column:
     """A string, decoded; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    text = value.try_cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(VERBATIM), text)
+
+
+def json_text(value: Column) -> Column:
+    """Any value as JSON text, in which every number has kept its exact value."""
+    text = F.regexp_replace(F.to_json(value), f'"{VERBATIM}([^"]*)"', "$1")
+    for character, stand_in in STAND_INS.items():
+        text = F.replace(text, F.lit(stand_in), F.lit(character))
+    return text
 
 
 def json_type(value: Column) -> Column:
@@ -46,3 +80,12 @@ def json_type(value: Column) -> Column:
 
 def _spark_type(value: Column) -> Column:
     return F.substring_index(F.schema_of_variant(value), "(", 1)
+
+
+def _is_plain_number(value: Column) -> Column:
+    return _spark_type(value).isin("BIGINT", "DECIMAL", "DOUBLE")
+
+
+def _verbatim_text(value: Column) -> Column:
+    text = value.try_cast("string")
+    return F.when(text.startswith(VERBATIM), F.substr(text, F.lit(len(VERBATIM) + 1)))

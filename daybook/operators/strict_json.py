@@ -1,29 +1,62 @@
-"""Parsing text as exactly one JSON value under RFC 8259."""
+"""Parsing text as exactly one JSON value under RFC 8259.
 
+Spark's parser does the work. It refuses very long keys and strings and very deep nesting along
+with bad JSON, so long texts that it refuses, and only those, get a second opinion from Python.
+"""
+
+import json
+import re
+import sys
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import VariantType
+from pyspark.sql.variant_utils import VariantBuilder
 
-from daybook.functions.json_values import json_field
+from daybook.functions.json_values import STAND_INS, VERBATIM, json_field
+from daybook.session import LAST_JSON_KEY_WINS
 
 # Spark's parser takes some non-ASCII characters in such an escape for hexadecimal digits.
 _BAD_UNICODE_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?![0-9a-fA-F]{4})"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# Spark reads a number as a double if it has an exponent or more than 38 digits.
+_EXACT_NUMBER = r"[-0-9.]{1,38}+(?![-0-9.eE])"
+_NEXT_INEXACT_NUMBER = (
+    rf'\G((?:[^"0-9-]++|{_STRING}|{_EXACT_NUMBER})*+)({_NUMBER})(?=[ \t\r\n]*+(?:[,\]}}]|\z))'
+)
+
+# No shorter text can reach a limit of Spark's parser; the lowest is 1,000 levels of brackets.
+_SHORTEST_OVERSIZED = 1900
+_LEVELS_AT_ONCE = 50
+_STRING_OR_BRACKET = re.compile(rf"{_STRING}?|[][{{}}]")
+_COLON = re.compile(r"[ \t\r\n]*:")
+
 
 def with_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add `text` parsed as a variant, or null if it is not strict JSON.
 
     Of repeated keys the last one wins. Spark offers that only as a session setting, which this
-    turns on. Spark's parser also ignores whatever follows the first value, so the text is parsed
-    as `[text, checksum]` and counts only if the checksum comes out as the second element.
+    turns on if it is off. Spark's parser also ignores whatever follows the first value, so the
+    text is parsed as `[text, checksum]` and counts only if the checksum comes out second.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    settings = rows.sparkSession.conf
+    if settings.get(LAST_JSON_KEY_WINS) != "true":
+        settings.set(LAST_JSON_KEY_WINS, "true")
     checksum = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    exact = F.regexp_replace(text, _NEXT_INEXACT_NUMBER, f'$1"{VERBATIM}$2"')
+    sealed = F.concat(F.lit("["), exact, F.lit(","), checksum.cast("string"), F.lit("]"))
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == checksum
     badly_escaped = text.contains("\\u") & text.rlike(_BAD_UNICODE_ESCAPE)
+    doubtful = F.col("_sealed").isNull() & (F.octet_length(text) >= _SHORTEST_OVERSIZED)
+    second_opinion = F.arrow_udf(_parse_oversized, VariantType())(F.when(doubtful, text))
+    value = F.when(intact, json_field(F.col("_sealed"), "$[0]")).otherwise(second_opinion)
     return (
         rows.withColumn("_sealed", _once(F.when(~badly_escaped, F.try_parse_json(sealed))))
-        .withColumn(name, _once(F.when(intact, json_field(F.col("_sealed"), "$[0]"))))
+        .withColumn(name, _once(value))
         .drop("_sealed")
     )
 
@@ -31,3 +64,59 @@ def with_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
 def _once(value: Column) -> Column:
     """Keep the optimizer from copying a costly expression into every filter that uses it."""
     return F.explode(F.array(value))
+
+
+class _LargeVariantBuilder(VariantBuilder):
+    """Uses the four-byte offsets that the variant format allows; its parent stops at three."""
+
+    def _get_integer_size(self, value: int) -> int:
+        return 4
+
+
+def _parse_oversized(texts: pa.Array) -> pa.Array:
+    def parse(text: str) -> dict[str, bytes] | None:
+        try:
+            shallow = json.dumps(_load(_without_deep_values(text)), ensure_ascii=False)
+        except ValueError:
+            return None
+        value, metadata = _LargeVariantBuilder(sys.maxsize).build(shallow.encode(errors="replace"))
+        return {"value": value, "metadata": metadata}
+
+    parsed = [text and parse(text) for text in texts.to_pylist()]
+    return pa.array(parsed, to_arrow_type(VariantType()))
+
+
+def _load(text: str) -> object:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    as_written = VERBATIM.__add__
+    return json.loads(text, parse_int=as_written, parse_float=as_written, parse_constant=refuse)
+
+
+def _without_deep_values(text: str) -> str:
+    """Turn deeply nested values into verbatim text, after checking them some levels at a time."""
+    layers, starts, depth, copied = [[]], [], 0, 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in "[{":
+            depth += 1
+            if depth % _LEVELS_AT_ONCE == 0:
+                layers[-1].append(text[copied : token.start()])
+                layers.append([])
+                starts.append(copied := token.start())
+        elif token[0] in "]}":
+            if starts and depth % _LEVELS_AT_ONCE == 0:
+                _load("".join([*layers.pop(), text[copied : token.end()]]))
+                start, copied = starts.pop(), token.end()
+                if _COLON.match(text, copied):
+                    raise ValueError("only a string can be a key")
+                layers[-1].append("[]" if starts else _verbatim(text[start:copied]))
+            depth -= 1
+    if starts:
+        raise ValueError("a bracket is never closed")
+    return "".join([*layers[0], text[copied:]])
+
+
+def _verbatim(value: str) -> str:
+    plain = value.translate(str.maketrans(STAND_INS | dict.fromkeys("\t\r\n", " ")))
+    return f'"{VERBATIM}{plain}"'

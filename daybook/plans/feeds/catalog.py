@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.json_values import json_elements, json_field, json_string
+from daybook.functions.json_values import json_elements, json_field, json_string, json_text
 from daybook.operators.asof import as_of_join
 from daybook.operators.components import connected_groups
 from daybook.operators.keyed import first_by, join_back
@@ -37,7 +37,7 @@ def parse_coin_catalog(snapshots: DataFrame) -> DataFrame:
                 "coin_id": json_string(json_field(element, "$.id")),
                 "ticker": json_string(json_field(element, "$.symbol")),
                 "coin_name": json_string(json_field(element, "$.name")),
-                "element": F.to_json(element),
+                "element": json_text(element),
             }
         )
         .drop("json")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.json_values import json_number
 from daybook.operators.asof import as_of_join
 from daybook.plans.feeds.quotes import flatten_quotes, offered_rates
 from daybook.plans.feeds.validation import RUN, gold_price_field, is_usable
@@ -90,7 +91,7 @@ def gold_by_currency(judged: DataFrame) -> DataFrame:
     source = F.col("source")
     values = judged.where(is_usable()).withColumns(
         {
-            "price_usd": F.when(source == "gold", gold_price_field().try_cast("double")),
+            "price_usd": F.when(source == "gold", json_number(gold_price_field())),
             "rates": F.when(source == "fx", offered_rates()),
         }
     )

@@ -4,8 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook import schemas
-from daybook.functions.json_values import json_field, json_members, json_number, json_string
-from daybook.functions.money import to_money
+from daybook.functions.json_values import (
+    json_field,
+    json_members,
+    json_money,
+    json_number,
+    json_string,
+)
 from daybook.operators.constraints import (
     Rule,
     check_constraints,
@@ -40,7 +45,7 @@ def usable_inputs(judged: DataFrame, currency: str = CURRENCY) -> DataFrame:
     A quote has the unrounded `price_usd`, and `stored_usd` as its history table would hold it,
     which is null on overflow. Quotes stay nested so that an empty response is still a row.
     """
-    rate = F.when(_source_is("fx"), rate_field(currency).try_cast("double")).alias("rate")
+    rate = F.when(_source_is("fx"), json_number(rate_field(currency))).alias("rate")
     usable = judged.where(is_usable())
     return usable.select("payload_id", *RUN, "source", rate, _quotes().alias("quotes"))
 
@@ -66,6 +71,16 @@ def storage_rules() -> tuple[Rule, ...]:
     )
 
 
+def has_unfit_quote() -> Column:
+    """Whether any of the nested `quotes` of an input breaks one of the `storage_rules`."""
+
+    def is_unfit(quote: Column) -> Column:
+        overflows = quote["price_usd"].isNotNull() & quote["stored_usd"].isNull()
+        return overflows | (F.length(quote["symbol"]) > schemas.MAX_SYMBOL_LENGTH)
+
+    return F.coalesce(F.exists("quotes", is_unfit), F.lit(False))
+
+
 def parse_gold_quotes(judged: DataFrame) -> DataFrame:
     """The quote of every distinct usable gold payload, reruns included."""
     return flatten_quotes(_every_response(judged, "gold"))
@@ -133,6 +148,6 @@ def _quotes() -> Column:
 def _quote(symbol: Column, price: Column, decimals: int) -> Column:
     return F.struct(
         symbol.alias("symbol"),
-        price.try_cast("double").alias("price_usd"),
-        to_money(price, decimals).cast(schemas.ANY_PRICE).alias("stored_usd"),
+        json_number(price).alias("price_usd"),
+        json_money(price, decimals).cast(schemas.ANY_PRICE).alias("stored_usd"),
     )

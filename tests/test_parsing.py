@@ -5,7 +5,8 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 from random import Random
 
 from daybook import schemas
-from daybook.plans.feeds.quotes import flatten_quotes, usable_inputs
+from daybook.plans.feeds.catalog import catalog_snapshots, parse_coin_catalog
+from daybook.plans.feeds.quotes import flatten_quotes, parse_text_quotes, usable_inputs
 from daybook.plans.feeds.validation import judge_payloads
 from tests.awkward_tables import BODIES
 from tests.helpers import frame, payload, tuples
@@ -61,7 +62,10 @@ def test_prices_are_rounded_as_written(spark):
         whole, fraction = random.randrange(10 ** random.randint(1, 17)), random.randrange(100)
         near_tie = f"{whole}.{fraction:0{decimals}}{random.choice(['5', '499999999', '500000001'])}"
         with_exponent = f"{random.randint(1, 10**6)}5e{random.randint(-12, 12)}"
-        text = random.choice(["", "-"]) + random.choice([near_tie, with_exponent])
+        long_tail = near_tie + random.choice("09") * random.randint(0, 40)
+        shifted = f"{Decimal(long_tail):e}"
+        forms = [near_tie, with_exponent, long_tail, shifted]
+        text = random.choice(["", "-"]) + random.choice(forms)
 
         stored = Decimal(text).quantize(Decimal(10) ** -decimals, ROUND_HALF_UP, Context(prec=50))
         rows.append(payload(number, source, body % text))
@@ -70,3 +74,60 @@ def test_prices_are_rounded_as_written(spark):
 
     quotes = flatten_quotes(usable_inputs(judge_payloads(frame(spark, schemas.PAYLOADS, rows))))
     assert tuples(quotes, "payload_id", "price_usd", "stored_usd") == expected
+
+
+def judge(spark, cases):
+    rows = [payload(number, *case, feed=number) for number, case in enumerate(cases)]
+    return judge_payloads(frame(spark, schemas.PAYLOADS, rows))
+
+
+def test_numbers_that_a_double_cannot_hold(spark):
+    gold = {
+        "2.30012499999999999e3": "2300.12",
+        "2300.124" + "9" * 40: "2300.12",
+        "9.99999999999999999e15": "9999999999999999.99",
+        "1." + "0" * 1100: "1",
+        "0e999": "0",
+        "1e-999999999999": "0",
+        "1E+400": None,
+    }
+    coins = {
+        "1.23456789012345678e9": "1234567890.12345678",
+        "9.99999999999999999e9": "9999999999.99999999",
+    }
+    cases = [("gold", f'{{"note": "1e5,\\"", "price": {text}}}') for text in gold]
+    cases += [("crypto", f'{{"1e5": {{"usd": {text} }}}}') for text in coins]
+    quotes = flatten_quotes(usable_inputs(judge(spark, cases)))
+    assert tuples(quotes, "payload_id", "price_usd", "stored_usd") == [
+        (number, float(text), stored and Decimal(stored))
+        for number, (text, stored) in enumerate((gold | coins).items())
+    ]
+
+
+def test_length_and_depth_do_not_make_a_body_invalid(spark):
+    text, key, deep = "é" + "x" * 20_000_001, "k" * 50_001, "[" * 30_000 + "]" * 30_000
+    cases = {
+        ("quote", f'{{"content": "{text}"}}'): "ok",
+        ("crypto", f'{{"{key}": {{"usd": 1.5}}}}'): "ok",
+        ("gold", f'{{"price": 1, "extra": {deep}, "price": 2.5}}'): "ok",
+        ("gold", f'{{"price": "1", "extra": {deep}}}'): "bad_shape",
+        ("gold", f'{{"price": 1, "extra": {deep.replace("[]", "[1,]")}}}'): "not_json",
+        ("gold", f'{{"price": NaN, "extra": {deep}}}'): "not_json",
+        ("catalog", deep[:-1]): "not_json",
+        ("catalog", deep + "]"): "not_json",
+        ("gold", '{"price": 1, 2e3: 4}'): "not_json",
+    }
+    judged = judge(spark, cases)
+    assert tuples(judged.select("payload_id", "verdict")) == list(enumerate(cases.values()))
+    assert parse_text_quotes(judged).first().content == text
+    quotes = flatten_quotes(usable_inputs(judged))
+    assert tuples(quotes, "symbol", "price_usd") == [("gold", 2.5), (key, 1.5)]
+
+
+def test_catalog_elements_keep_their_values(spark):
+    deep = '{"a":' * 1200 + '"\\"\\\\"' + "}" * 1200
+    lists = [['{"id":1e400}', "1234567890" * 4, '"1e400"'], [deep, '{"id":"x","n":1.50}']]
+    judged = judge(spark, [("catalog", f"[{', '.join(elements)}]") for elements in lists])
+    listed = parse_coin_catalog(catalog_snapshots(judged)).orderBy("feed_id", "position").collect()
+    assert [row.element for row in listed] == [*lists[0], *lists[1]]
+    assert [row.coin_id for row in listed] == [None] * 4 + ["x"]
