@@ -30,11 +30,12 @@ _FREEZE_RATE = 0.01
 
 
 def score_prices(prices: DataFrame) -> DataFrame:
-    """Give every price that has a symbol and a time a `fault_score` from 0 to 1.
+    """Give every stored price a `fault_score` from 0 to 1.
 
     `expected_usd` is the market's price at the time, and `deviation` the signed distance from it
     in units of the asset's usual spread. From a score of one half on, `fault` names the cause:
-    `missing`, `not_positive`, `misplaced_decimal`, `spike` or `frozen`.
+    `missing`, `not_positive`, `no_symbol`, `no_time`, `misplaced_decimal`, `spike` or `frozen`.
+    The first four cannot be compared with the market, and score 1.
     """
     keyed = prices.withColumn("asset", F.xxhash64("kind", "symbol"))
     closes = materialize(_with_repeats(feed_closes(keyed, ["feed_id", "asset"])))
@@ -48,19 +49,21 @@ def score_prices(prices: DataFrame) -> DataFrame:
     spike = _probability(F.pow(deviation / _EVEN_ODDS_DEVIATION, 4))
     by_chance = F.pow("chance_repeat", "repeats")
     frozen = F.when(price == F.col("close_usd"), _FREEZE_RATE / (_FREEZE_RATE + by_chance))
-    score = F.when(price > 0, F.greatest(spike, frozen)).otherwise(1.0)
+    defect = (
+        F.when(price.isNull(), "missing")
+        .when(price <= 0, "not_positive")
+        .when(F.col("symbol").isNull(), "no_symbol")
+        .when(F.col("created_at").isNull(), "no_time")
+    )
+    score = F.when(defect.isNull(), F.greatest(spike, frozen)).otherwise(1.0)
 
     decades = F.abs(offset) / F.log(F.lit(10.0))
+    shifted = (decades > 0.5) & (F.abs(decades - F.round(decades)) < 0.05)
     fault = (
-        F.when(price.isNull(), "missing")
-        .when(price <= 0, "not_positive")
-        .when((decades > 0.5) & (F.abs(decades - F.round(decades)) < 0.05), "misplaced_decimal")
-        .when(frozen >= 0.5, "frozen")
-        .otherwise("spike")
+        defect.when(shifted, "misplaced_decimal").when(frozen >= 0.5, "frozen").otherwise("spike")
     )
     return (
-        keyed.where(F.col("symbol").isNotNull() & F.col("created_at").isNotNull())
-        .withColumn("hour", hour_number(F.col("created_at")))
+        keyed.withColumn("hour", hour_number(F.col("created_at")))
         .join(join_back(levels, profiles, ["asset"]), _ASSET_HOUR, "left")
         .join(repeated, ["feed_id", *_ASSET_HOUR], "left")
         .select(

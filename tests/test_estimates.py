@@ -190,9 +190,16 @@ def test_planted_faults_score_high_and_a_market_crash_does_not(spark, tmp_path):
     assert {number: fault for number, fault in tuples(scores, "id", "fault") if fault} == planted
 
 
-def test_every_dated_price_gets_a_fault_score(spark, data_dir):
-    expected = """SELECT 'gold', id FROM gold_price WHERE created_at NOT NULL UNION ALL
-        SELECT 'crypto', id FROM crypto_price WHERE created_at NOT NULL AND symbol NOT NULL"""
+def test_prices_that_cannot_be_compared_are_faults(spark, tmp_path):
+    noon = datetime(2025, 1, 6, 12)
+    rows = [(1, 1, None, Decimal(1), noon), (2, 1, "a", Decimal(1), None), (3, 1, None, None, None)]
+    scores = market.price_anomaly_scores(spark, write_tables(tmp_path, crypto_price=rows))
+    expected = [(1, 1.0, "no_symbol"), (2, 1.0, "no_time"), (3, 1.0, "missing")]
+    assert tuples(scores, "id", "fault_score", "fault") == expected
+
+
+def test_every_price_gets_a_fault_score(spark, data_dir):
+    expected = "SELECT 'gold', id FROM gold_price UNION ALL SELECT 'crypto', id FROM crypto_price"
     scores = tuples(market.price_anomaly_scores(spark, data_dir), "kind", "id", "fault_score")
     assert [row[:2] for row in scores] == tuples(run_sql(data_dir, expected))
     assert all(0 <= score <= 1 for *_, score in scores)
