@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.plans.market import anomalies, comovement, forecast, quality, sketches, trends
+from daybook.plans.market.backtest import breakout_trades
+from daybook.plans.market.index import market_index
 from daybook.plans.prices.listings import all_prices
 from daybook.session import scratch_folder
 from daybook.sources.inputs import scan_table
@@ -121,6 +123,16 @@ def next_day_price_range(
     return ranges.where(F.col("forecast_date") >= first_date)
 
 
+def coin_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An hourly, equally weighted index of all coins with its breadth, and gold beside it."""
+    return market_index(_all_prices(spark, data_dir))
+
+
+def breakout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of buying above the last 24 closes and selling 3% below the peak, per series."""
+    return breakout_trades(_all_prices(spark, data_dir))
+
+
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "gold_price")
 

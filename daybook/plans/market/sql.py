@@ -211,3 +211,48 @@ FREQUENT_SYMBOLS_SQL = """
 SELECT symbol, count(*) AS est_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows
 FROM crypto_price WHERE symbol IS NOT NULL GROUP BY symbol QUALIFY est_rows * 100 >= total_rows
 """
+
+MARKET_INDEX_SQL = f"""
+WITH {_ALL_TICKS}, {_hourly("feed_id, kind, symbol")}, consensus AS (
+    SELECT kind, symbol, hour, median(close_usd::DECIMAL(28, 9)) AS price FROM closes GROUP BY ALL
+), changes AS (
+    SELECT kind, hour, price, earlier
+    FROM consensus JOIN (
+        SELECT kind, symbol, hour + INTERVAL 1 HOUR AS hour, price AS earlier FROM consensus
+    ) USING (kind, symbol, hour)
+), hours AS (
+    SELECT kind, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour
+    FROM consensus GROUP BY kind
+)
+SELECT kind, hour AS hour_start, count(price) AS n_members,
+       count(*) FILTER (price > earlier) AS n_up, count(*) FILTER (price < earlier) AS n_down,
+       100 * product(coalesce(geomean(price::DOUBLE / earlier::DOUBLE), 1))
+           OVER (PARTITION BY kind ORDER BY hour) AS level
+FROM hours LEFT JOIN changes USING (kind, hour)
+GROUP BY kind, hour
+"""
+
+BREAKOUT_TRADES_SQL = f"""
+WITH RECURSIVE {_ALL_TICKS}, {_hourly("feed_id, kind, symbol")}, breakouts AS (
+    SELECT feed_id, kind, symbol, hour AS bought_at, close_usd AS buy_usd FROM closes
+    WINDOW recent AS (
+        PARTITION BY feed_id, kind, symbol ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER recent = 24 AND close_usd > max(close_usd) OVER recent
+), stops AS (
+    SELECT feed_id, kind, symbol, bought_at, hour, close_usd
+    FROM breakouts JOIN closes USING (feed_id, kind, symbol) WHERE hour >= bought_at
+    QUALIFY 100 * close_usd
+        <= 97 * max(close_usd) OVER (PARTITION BY feed_id, kind, symbol, bought_at ORDER BY hour)
+), possible AS MATERIALIZED (
+    SELECT feed_id, kind, symbol, bought_at, buy_usd, min(hour) AS sold_at,
+           arg_min(close_usd, hour) AS sell_usd
+    FROM breakouts LEFT JOIN stops USING (feed_id, kind, symbol, bought_at) GROUP BY ALL
+), trades AS (
+    FROM possible QUALIFY bought_at = min(bought_at) OVER (PARTITION BY feed_id, kind, symbol)
+    UNION ALL
+    SELECT p.* FROM trades t JOIN possible p USING (feed_id, kind, symbol)
+    WHERE p.bought_at > t.sold_at
+    QUALIFY p.bought_at = min(p.bought_at) OVER (PARTITION BY feed_id, kind, symbol)
+)
+SELECT *, (sell_usd - buy_usd)::DOUBLE / buy_usd::DOUBLE AS gain FROM trades
+"""
