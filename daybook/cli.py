@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook import schemas
 from daybook.plans.attendance import queries as attendance_queries
 from daybook.plans.attendance.daily import run_daily_attendance
+from daybook.plans.attendance.restatement import run_restatement
+from daybook.plans.attendance.retention import purge_former_interns
 from daybook.plans.attendance.store import AttendanceStore
 from daybook.plans.feeds import queries as feed_queries
 from daybook.plans.feeds.polling import landing_table, poll_feeds
@@ -78,16 +80,16 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Call the providers for the requests due this hour and land their responses."""
+    """Make each feed's standing requests for this hour and land their responses."""
     requests = read_rows(spark, args.requests, schemas.FEED_REQUESTS)
     transport = pkgutil.resolve_name(args.transport)
     landing = landing_table(spark, args.landing)
-    return poll_feeds(requests, landing, transport, catch_up=args.catch_up, tasks=args.tasks)
+    return poll_feeds(requests, landing, transport, now=args.now, tasks=args.tasks)
 
 
 def _hourly_prices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate responses, store and convert their prices, and publish daily reports."""
-    return run_hourly_prices(spark, args.payloads, args.store, args.since)
+    return run_hourly_prices(spark, args.payloads, args.store, args.since, strict=args.strict)
 
 
 def _load_days(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -102,6 +104,16 @@ def _daily_attendance(spark: SparkSession, args: argparse.Namespace) -> DataFram
     return run_daily_attendance(spark, args.first, last, args.interns, args.store)
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply closures and corrections, and reissue the monthly reports that they change."""
+    return run_restatement(spark, args.closures, args.changes, args.store)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the attendance tables anew, without the interns who left before a date."""
+    return purge_former_interns(spark, args.cutoff, args.data, args.store)
+
+
 def _pet_registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new pets and select those born between two dates."""
     results = run_pet_registry(spark, args.begin, args.end, args.intake, args.store, args.label)
@@ -160,11 +172,12 @@ def _parser() -> argparse.ArgumentParser:
 
     poll = command("poll", _poll, "requests", "landing")
     poll.add_argument("--transport", default="daybook.sources.http:http_get", metavar="MODULE:NAME")
-    poll.add_argument("--catch-up", action="store_true", help="also call for missed hours")
+    poll.add_argument("--now", type=datetime.fromisoformat, help="the time, if not the clock's")
     poll.add_argument("--tasks", type=int, help="how many tasks may call providers at once")
 
     hourly = command("hourly-prices", _hourly_prices, "payloads", "store")
     hourly.add_argument("--since", type=datetime.fromisoformat, help="skip what landed earlier")
+    hourly.add_argument("--strict", action="store_true", help="fail if a step of any run fails")
 
     load_days = command("load-days", _load_days, "landing", "store")
     load_days.add_argument("--before", type=date.fromisoformat, default=today)
@@ -173,6 +186,10 @@ def _parser() -> argparse.ArgumentParser:
     attendance.add_argument("--first", type=date.fromisoformat, default=today)
     attendance.add_argument("--last", type=date.fromisoformat)
 
+    command("restate", _restate, "closures", "changes", "store")
+    purge = command("purge", _purge, "data", "store")
+    purge.add_argument("--cutoff", type=date.fromisoformat, required=True)
+
     registry = command("pet-registry", _pet_registry, "intake", "store")
     registry.add_argument("--begin", type=date.fromisoformat, required=True)
     registry.add_argument("--end", type=date.fromisoformat, required=True)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.clock import day_of, duration, hours_between
+from daybook.functions.clock import day_label, day_of, duration, hours_between
 from daybook.operators.ordered import along, following, previous
 from daybook.plans.attendance.measures import PERSON_DAY
 from daybook.plans.attendance.store import AttendanceStore
@@ -87,7 +87,10 @@ def pair_events(events: DataFrame, longest: timedelta = timedelta(hours=16)) ->
 
 
 def _merge_days(records: Table, days: DataFrame) -> str:
-    known = records.read_periods_of(days)
+    dates = day_label(F.col("work_date"))
+    months = dict(days.select(dates, records.partitioning.period()).distinct().collect())
+    touched = F.col("work_date").isin([F.lit(day).cast("date") for day in months])
+    known = records.read(months.values()).where(touched)
     matched = known.alias("old").join(days.alias("new"), PERSON_DAY)
     widened = matched.select(
         "id",

@@ -12,6 +12,8 @@ from daybook.plans.attendance import badges, extract, habits, records, stays, su
 from daybook.plans.attendance.daily import run_daily_attendance
 from daybook.plans.attendance.lateness_model import predict_lateness
 from daybook.plans.attendance.pattern_model import cluster_people
+from daybook.plans.attendance.restatement import run_restatement
+from daybook.plans.attendance.retention import purge_former_interns
 from daybook.plans.attendance.stay_model import estimate_stays
 from daybook.plans.attendance.store import AttendanceStore
 from daybook.session import scratch_folder
@@ -69,6 +71,19 @@ def attendance_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.withColumn("id", old_id).withColumnRenamed("id", "old_id")
 
 
+def attendance_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply closures and corrections, and reissue the monthly reports whose figures change."""
+    pending = [f"{data_dir}/attendance_{name}.parquet" for name in ("closures", "changes")]
+    return run_restatement(spark, *pending, _copied_store(spark, data_dir).folder)
+
+
+def intern_data_purge(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)
+) -> DataFrame:
+    """Purge former interns from all attendance tables, and account for every row."""
+    return purge_former_interns(spark, cutoff, data_dir, scratch_folder(spark, "purged"))
+
+
 def database_attendance_extract(
     spark: SparkSession, data_dir: str, month: str = "2025-03"
 ) -> DataFrame:

@@ -32,11 +32,13 @@ def backfill_arrivals(records: Table, interns: DataFrame, first: date, last: dat
     return open_records(records, missing)
 
 
-def close_records(records: Table, closures: DataFrame, at: time = DAY_END) -> str:
+def close_records(
+    records: Table, closures: DataFrame, at: time = DAY_END, label: str | None = None
+) -> str:
     """Set each named record's departure to `at` on the date of the last closure issued for it."""
     last_date = F.max_by("closure_date", "closure_id")
     departure = at_time_of_day(last_date, at).alias("departure_time")
-    return records.update(closures.groupBy(F.col("record_id").alias("id")).agg(departure))
+    return records.update(closures.groupBy(F.col("record_id").alias("id")).agg(departure), label)
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -45,9 +47,10 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("record_id", "id")
 
 
-def correct_records(records: Table, changes: DataFrame) -> str:
+def correct_records(records: Table, changes: DataFrame, label: str | None = None) -> str:
     """Overwrite both times of each corrected record, even with null."""
-    return records.update(winning_changes(changes).select("id", "arrival_time", "departure_time"))
+    times = winning_changes(changes).select("id", "arrival_time", "departure_time")
+    return records.update(times, label)
 
 
 def months_between(first: date, last: date) -> list[date]:

@@ -239,3 +239,38 @@ SELECT event_id, person_id, if(kind = 'arrival', 'no_departure', 'no_arrival'),
        if(kind = 'arrival', ts, NULL), if(kind = 'departure', ts, NULL), NULL
 FROM taps WHERE event_id NOT IN (SELECT unnest([event_id, partner]) FROM stays)
 """
+
+
+def _month_summaries(records: str) -> str:
+    return f"""(
+        SELECT person_id, strftime(work_date, '%Y-%m') AS month, {MEASURES}
+        FROM {records} WHERE work_date IS NOT NULL GROUP BY person_id, month)"""
+
+
+RESTATEMENTS_SQL = f"""
+WITH closed AS ({CLOSED_RECORDS_SQL}),
+     corrected AS ({CORRECTED_RECORDS_SQL.replace("intern_attendance", "closed")})
+SELECT person_id, month, later.total_days, earlier.avg_hours AS old_avg_hours, later.avg_hours,
+       earlier.on_time_arrivals AS old_on_time_arrivals, later.on_time_arrivals
+FROM {_month_summaries("intern_attendance")} earlier
+JOIN {_month_summaries("corrected")} later USING (person_id, month)
+WHERE earlier.avg_hours IS DISTINCT FROM later.avg_hours
+   OR earlier.on_time_arrivals <> later.on_time_arrivals
+"""
+
+PURGE_ACCOUNT_SQL = """
+WITH people AS (SELECT person_id FROM interns WHERE end_date < DATE '2025-07-01'),
+     records AS (SELECT id FROM intern_attendance WHERE person_id IN (FROM people))
+SELECT table_name, row_id, count(*) AS rows_before, count(*) FILTER (goes IS NOT TRUE) AS rows_after
+FROM (
+    SELECT 'interns', person_id, person_id IN (FROM people) FROM interns
+    UNION ALL SELECT 'intern_attendance', id, person_id IN (FROM people) FROM intern_attendance
+    UNION ALL
+    SELECT 'attendance_events', event_id, person_id IN (FROM people) FROM attendance_events
+    UNION ALL
+    SELECT 'attendance_closures', closure_id, record_id IN (FROM records) FROM attendance_closures
+    UNION ALL
+    SELECT 'attendance_changes', change_id, record_id IN (FROM records) FROM attendance_changes
+) every_row(table_name, row_id, goes)
+GROUP BY ALL
+"""

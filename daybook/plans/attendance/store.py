@@ -8,6 +8,10 @@ from daybook import schemas
 from daybook.sources.table import Partitioning, Table
 
 _MEASURES = "total_days bigint, avg_hours double, on_time_arrivals bigint"
+_RESTATEMENTS = """
+    person_id bigint, month string, total_days bigint, old_avg_hours double, avg_hours double,
+    old_on_time_arrivals bigint, on_time_arrivals bigint
+"""
 
 
 class AttendanceStore:
@@ -50,7 +54,18 @@ class AttendanceStore:
     def monthly_summaries(self) -> Table:
         """Each person's summary per month, as kept current from badge events."""
         schema = f"person_id bigint, month string, {_MEASURES}"
-        return self._table("monthly_summaries", schema, key=["person_id", "month"])
+        return self._by_person_and_month("monthly_summaries", schema)
+
+    @cached_property
+    def monthly_reports(self) -> Table:
+        """Each person's summary per month as it was last published, with its `html`."""
+        schema = f"person_id bigint, month string, {_MEASURES}, html string"
+        return self._by_person_and_month("monthly_reports", schema)
+
+    @cached_property
+    def restatements(self) -> Table:
+        """The old and new values of every published summary that had to be issued again."""
+        return self._table("restatements", _RESTATEMENTS)
 
     @cached_property
     def rejected_events(self) -> Table:
@@ -62,5 +77,9 @@ class AttendanceStore:
             partitioning=Partitioning("received_at", "month"),
         )
 
+    def _by_person_and_month(self, name: str, schema: str) -> Table:
+        by_month = Partitioning("month", "month")
+        return self._table(name, schema, key=["person_id", "month"], partitioning=by_month)
+
     def _table(self, name: str, schema: str, **options) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, **options)

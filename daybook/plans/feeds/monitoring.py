@@ -71,18 +71,22 @@ def field_census(payloads: DataFrame) -> DataFrame:
     )
 
 
-def call_alerts(judged: DataFrame) -> DataFrame:
+def call_alerts(requests: DataFrame, judged: DataFrame) -> DataFrame:
     """One message for each call that did not go well at once; nothing is sent.
 
     The `outcome` is `recovered` if a later response was usable and `failed` if none was. `reason`
-    is the verdict on the last bad response.
+    is the verdict on the last bad response, or `no_response` for a request that got none at all.
     """
+    call = [*RUN, "source"]
     bad_id = F.when(~is_usable(), F.col("payload_id"))
-    calls = judged.groupBy(*RUN, "source").agg(
-        F.min_by(is_usable(), "payload_id").alias("went_well"),
+    evidence = judged.select(*call, "payload_id", "verdict").unionByName(
+        requests.select(*call), allowMissingColumns=True
+    )
+    calls = evidence.groupBy(*call).agg(
+        F.coalesce(F.min_by(is_usable(), "payload_id"), F.lit(False)).alias("went_well"),
         F.when(F.bool_or(is_usable()), "recovered").otherwise("failed").alias("outcome"),
         F.count_distinct(bad_id).alias("bad_responses"),
-        F.max_by("verdict", bad_id).alias("reason"),
+        F.coalesce(F.max_by("verdict", bad_id), F.lit("no_response")).alias("reason"),
     )
     run_ts = F.col("run_ts").cast("string")
     subject = F.format_string(ALERT_SUBJECT, "feed_id", "source", run_ts, "outcome", "reason")

@@ -17,6 +17,8 @@ from daybook.sources.table import Partitioning, Table
 MAX_TRIES = 3
 RETRY_DELAY = timedelta(minutes=5)
 SINGLE_TRY_SOURCES = ["quote"]
+# The quote of the day is due at this hour, and every other source at every hour.
+QUOTE_HOUR = 23
 
 BY_LANDING_DAY = Partitioning("received_at")
 
@@ -34,17 +36,26 @@ def fetch_payloads(
     retry_delay: timedelta = RETRY_DELAY,
     tasks: int | None = None,
     calls_per_task: int = 4,
-    since: datetime | None = None,
+    label: str | None = None,
 ) -> DataFrame:
     """Try each request until it gets JSON or runs out of tries; return its last try.
 
     Each wave of tries is landed as a whole, and the landed rows decide what is tried next, so a
-    restart goes on where the job stopped. If no request is for a run before `since`, passing it
-    spares reading older responses. `tasks`, one per core by default, bounds the load on providers.
+    restart goes on where the job stopped. With a `label`, only the tries landed under that label
+    are read and counted, so the same requests can be fetched anew under another. `tasks`, one per
+    core by default, bounds the load on providers.
     """
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
-    for attempt in range(1, MAX_TRIES + 1):
-        due = materialize(_due_for(attempt, requests, _landed(landing, since)))
+    waves = {attempt: label and f"{label}-try-{attempt}" for attempt in range(1, MAX_TRIES + 1)}
+
+    def landed() -> DataFrame:
+        return landing.written(*waves.values()) if label else landing.read()
+
+    finished = set(landing.labels())
+    for attempt, wave in waves.items():
+        if wave in finished:
+            continue
+        due = materialize(_due_for(attempt, requests, landed()))
         if due.isEmpty():
             continue
         if attempt > 1:
@@ -52,10 +63,10 @@ def fetch_payloads(
         tries = landing.with_new_ids(due, ["request_id"]).withColumn("attempt", F.lit(attempt))
         responses = call_requests(tries, transport, tasks=tasks, calls_per_task=calls_per_task)
         # With no shuffle after the calls, a lost executor repeats only its unfinished tasks.
-        landing.append(responses, regroup=False)
+        landing.append(responses, wave, regroup=False)
 
-    landed = _landed(landing, since).join(requests, "request_id", "left_semi")
-    return check_responses(last_by(landed, ["request_id"], ["attempt"])).select(
+    own_tries = landed().join(requests, "request_id", "left_semi")
+    return check_responses(last_by(own_tries, ["request_id"], ["attempt"])).select(
         "request_id",
         F.col("attempt").alias("tries"),
         F.col("failure").isNull().alias("succeeded"),
@@ -65,35 +76,33 @@ def fetch_payloads(
     )
 
 
+def standing_requests(requests: DataFrame, hour: datetime) -> DataFrame:
+    """The calls due at `hour`: each feed's latest request per source until then, however old."""
+    known = requests.where(F.col("run_ts") <= timestamp(hour))
+    due = known if hour.hour == QUOTE_HOUR else known.where(F.col("source") != "quote")
+    latest = last_by(due, ["feed_id", "source"], ["run_ts", "request_id"])
+    return latest.withColumn("run_ts", timestamp(hour))
+
+
 def poll_feeds(
     requests: DataFrame,
     landing: Table,
     transport: Transport = http_get,
     *,
     now: datetime | None = None,
-    catch_up: bool = False,
-    retry_delay: timedelta = RETRY_DELAY,
-    tasks: int | None = None,
+    **options,
 ) -> DataFrame:
-    """Make the calls that are due in the current hour (UTC); meant to be started hourly.
+    """Make the `standing_requests` of the current hour (UTC); meant to be started hourly.
 
-    A provider can only tell today's price, so missed hours are skipped unless `catch_up` is set.
+    A provider can only tell today's price, so missed hours are skipped. A second start within an
+    hour only finishes what the first left undone. Credentials belong in `transport`, and `options`
+    are those of `fetch_payloads`. Returns each call with its last try.
     """
     now = now or datetime.now(UTC).replace(tzinfo=None)
-    since = None if catch_up else now.replace(minute=0, second=0, microsecond=0)
-    due = requests.where(F.col("run_ts") <= timestamp(now))
-    if since:
-        due = due.where(F.col("run_ts") >= timestamp(since))
-    return fetch_payloads(
-        due, transport, landing, retry_delay=retry_delay, tasks=tasks, since=since
-    )
-
-
-def _landed(landing: Table, since: datetime | None) -> DataFrame:
-    if since is None:
-        return landing.read()
-    recent = landing.read(day for day in landing.periods() if day >= since.date())
-    return recent.where(F.col("run_ts") >= timestamp(since))
+    hour = now.replace(minute=0, second=0, microsecond=0)
+    due = materialize(standing_requests(requests, hour))
+    outcomes = fetch_payloads(due, transport, landing, label=f"poll-{hour:%Y-%m-%dT%H}", **options)
+    return due.join(outcomes, "request_id").select("feed_id", "source", "run_ts", *outcomes.columns)
 
 
 def _due_for(attempt: int, requests: DataFrame, landed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Whatever they store goes to a new folder below `spark.checkpoint.dir`.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from daybook.functions.money import price_label
 from daybook.plans.feeds import catalog, conversion, loads, monitoring, polling, quotes
 from daybook.plans.feeds.validation import RUN, judge_payloads, route_payloads
 from daybook.session import scratch_folder
+from daybook.sources.http import Transport, http_get
 from daybook.sources.inputs import scan_payloads, scan_table
 
 
@@ -23,12 +24,20 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("payload_id", "feed_id", "source", "run_ts", "verdict")
 
 
-def live_feed_polling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the providers over HTTP for every request that is due, and list how each call ended."""
+def live_feed_polling(
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport = http_get,
+    now: datetime | None = None,
+    retry_delay: timedelta = timedelta(seconds=1),
+) -> DataFrame:
+    """Call each feed's providers once for the current hour, and list how each call ended.
+
+    Somebody waits for this result, so tries follow each other sooner than in the scheduled job.
+    """
     requests = scan_table(spark, data_dir, "feed_requests")
     landing = polling.landing_table(spark, scratch_folder(spark, "landing"))
-    outcomes = polling.poll_feeds(requests, landing, catch_up=True, retry_delay=timedelta(0))
-    return requests.select("request_id", *RUN, "source").join(outcomes, "request_id")
+    return polling.poll_feeds(requests, landing, transport, now=now, retry_delay=retry_delay)
 
 
 def gold_quote_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +144,9 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_call_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert message for every call that failed for good or needed another try."""
-    return monitoring.call_alerts(judge_payloads(scan_payloads(spark, data_dir)))
+    """An alert message for every call that failed for good, went unanswered or was retried."""
+    requests = scan_table(spark, data_dir, "feed_requests")
+    return monitoring.call_alerts(requests, judge_payloads(scan_payloads(spark, data_dir)))
 
 
 def omitted_coins(spark: SparkSession, data_dir: str) -> DataFrame:

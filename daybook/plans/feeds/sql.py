@@ -263,6 +263,10 @@ SELECT feed_id, run_ts, source, if(bool_or(verdict = 'ok'), 'recovered', 'failed
        printf('Feed %d: %s call of %s %s (%s)', feed_id, source, run_ts::VARCHAR, outcome, reason)
            AS subject
 FROM judged GROUP BY feed_id, run_ts, source HAVING first(verdict ORDER BY payload_id) <> 'ok'
+UNION
+SELECT feed_id, run_ts, source, 'failed', 0, 'no_response',
+       printf('Feed %d: %s call of %s failed (no_response)', feed_id, source, run_ts::VARCHAR)
+FROM feed_requests ANTI JOIN payloads USING (feed_id, run_ts, source)
 """
 
 OMITTED_COINS_SQL = f"""

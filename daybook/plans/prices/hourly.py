@@ -1,13 +1,16 @@
 """The hourly price job: validate, store, convert and report."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.functions.clock import day_of, timestamp
 from daybook.plans.feeds.conversion import CONVERSION_SOURCES
+from daybook.plans.feeds.quotes import has_unfit_quote
 from daybook.plans.feeds.validation import RUN, stage_payloads
 from daybook.plans.prices.ingest import (
     accept_payloads,
@@ -19,31 +22,82 @@ from daybook.plans.prices.reports import PAGE, pages_of
 from daybook.plans.prices.store import PriceStore
 from daybook.session import run_together
 from daybook.sources.inputs import spread
-from daybook.sources.table import read_rows
+from daybook.sources.table import unread_rows
+
+
+class StepsFailed(RuntimeError):
+    """The strict job has done all that it could, and some step of some run is not `ok`."""
 
 
 def run_hourly_prices(
-    spark: SparkSession, payloads_path: str, store_folder: str, since: datetime | None = None
+    spark: SparkSession,
+    payloads_path: str,
+    store_folder: str,
+    since: datetime | None = None,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Take the responses at `payloads_path` through to the price store and its reports.
 
     Prices are stored for every run that has any. Only a run with gold, coins and a rate is
     converted, and only then is its day's report published again. The job may be stopped, repeated
-    or given responses it has seen; nothing is stored twice. `since` spares it the responses that
-    landed before that time.
+    or given responses it has seen; nothing is stored twice. Of a landing table it reads only what
+    has landed since it last finished. Plain Parquet is read whole, or from the time `since` on.
+
+    Returns one row per run with a response among those read: how many prices it has stored, its
+    gold price in baht, and the number of rows in its day's report. The last two are null unless
+    the run is converted.
 
-    Returns one row per run: how many prices it has stored, its gold price in baht, and the number
-    of rows in its day's report. The last two are null unless the run is converted.
+    With `strict` this is `run_strict_steps`, and raises `StepsFailed` unless all of them are ok.
     """
     store = PriceStore(spark, store_folder)
-    payloads = read_rows(spark, payloads_path, schemas.PAYLOADS)
-    if since:
-        payloads = payloads.where(F.col("received_at") >= timestamp(since))
-    judged = stage_payloads(spread(payloads), CONVERSION_SOURCES)
-    accept_payloads(store, judged)
-    run_together(spark, lambda: store_accepted_prices(store), lambda: convert_completed_runs(store))
-    _report_converted_days(store)
-    return _outcomes(store, judged.select(*RUN).distinct())
+    if not strict:
+        with _advance_runs(store, payloads_path, since, strict=False) as runs:
+            return _outcomes(store, runs)
+
+    outcomes = run_strict_steps(store, payloads_path, since)
+    if failures := outcomes.where("outcome != 'ok'").groupBy("step", "outcome").count().collect():
+        raise StepsFailed("; ".join("{} {}: {} runs".format(*row) for row in sorted(failures)))
+    return outcomes
+
+
+def run_strict_steps(
+    store: PriceStore, payloads_path: str, since: datetime | None = None
+) -> DataFrame:
+    """Take each run through the all-or-nothing steps `gold`, `crypto`, `convert` and `report`.
+
+    A price step fails with `no_payload` if no response is usable, and with `unfit` if any price or
+    symbol does not fit the history. Conversion fails with `no_payload` or `null_price`. Steps after
+    a failure are `blocked`, and are done by a later start once the missing response has landed.
+
+    Stores and returns the `outcome` of every step, with `n_prices` stored or converted. If nothing
+    new has landed, the outcomes of the previous start still stand and are returned again.
+    """
+    table = store.step_outcomes
+    with _advance_runs(store, payloads_path, since, strict=True) as runs:
+        if not runs.isEmpty():
+            table.upsert(_step_outcomes(store.inputs.read_periods_of(runs), runs))
+    return table.written(*table.labels()[-1:])
+
+
+@contextmanager
+def _advance_runs(
+    store: PriceStore, payloads_path: str, since: datetime | None, strict: bool
+) -> Iterator[DataFrame]:
+    """Store, convert and report the unread responses, and give their runs to the block."""
+    spark, bookmarks = store.spark, f"{store.folder}/bookmarks"
+    with unread_rows(spark, payloads_path, schemas.PAYLOADS, bookmarks) as payloads:
+        if since:
+            payloads = payloads.where(F.col("received_at") >= timestamp(since))
+        judged = stage_payloads(spread(payloads), CONVERSION_SOURCES)
+        accept_payloads(store, judged)
+        run_together(
+            spark,
+            lambda: store_accepted_prices(store, strict=strict),
+            lambda: convert_completed_runs(store, strict=strict),
+        )
+        _report_converted_days(store)
+        yield judged.select(*RUN).distinct()
 
 
 def _report_converted_days(store: PriceStore) -> None:
@@ -75,3 +129,33 @@ def _outcomes(store: PriceStore, runs: DataFrame) -> DataFrame:
     )
     counted = runs.join(added, RUN, "left").fillna(0, ["gold_added", "crypto_added"])
     return counted.join(converted, RUN, "left")
+
+
+def _step_outcomes(inputs: DataFrame, runs: DataFrame) -> DataFrame:
+    findings = F.struct(
+        F.when(has_unfit_quote(), "unfit").otherwise("ok").alias("outcome"),
+        F.size("quotes").cast("bigint").alias("n_prices"),
+        F.exists("quotes", lambda quote: quote["price_usd"].isNull()).alias("has_null"),
+    )
+    by_source = inputs.groupBy(*RUN).agg(
+        *[F.max(F.when(F.col("source") == s, findings)).alias(s) for s in CONVERSION_SOURCES]
+    )
+    gold, coins = (F.coalesce(f"{s}.outcome", F.lit("no_payload")) for s in ("gold", "crypto"))
+    conversion = (
+        F.when((gold != "ok") | (coins != "ok"), "blocked")
+        .when(F.col("fx").isNull(), "no_payload")
+        .when(F.col("crypto.has_null"), "null_price")
+        .otherwise("ok")
+    )
+
+    def step(name: str, outcome: Column, n_prices: Column) -> Column:
+        counted = F.when(outcome == "ok", n_prices).alias("n_prices")
+        return F.struct(F.lit(name).alias("step"), outcome.alias("outcome"), counted)
+
+    steps = F.array(
+        step("gold", gold, F.col("gold.n_prices")),
+        step("crypto", coins, F.col("crypto.n_prices")),
+        step("convert", conversion, F.col("gold.n_prices") + F.col("crypto.n_prices")),
+        step("report", F.when(conversion == "ok", "ok").otherwise("blocked"), F.lit(None)),
+    )
+    return runs.join(by_source, RUN, "left").select(*RUN, F.inline(steps))

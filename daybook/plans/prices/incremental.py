@@ -1,6 +1,7 @@
 """Loading landed responses one day at a time, with a ledger of what became of them."""
 
-from datetime import date
+from collections.abc import Collection
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,50 +13,59 @@ from daybook.plans.prices.ingest import accept_payloads, store_accepted_prices
 from daybook.plans.prices.store import PriceStore
 from daybook.session import run_together
 from daybook.sources.inputs import spread
-from daybook.sources.table import Table
+from daybook.sources.table import Table, calendar_order
 
 
-def load_landed_days(landing: Table, store: PriceStore, before: date = date.max) -> DataFrame:
-    """Load each day of `landing` that is not in the ledger yet, in order; return the ledger.
+def load_landed_days(landing: Table, store: PriceStore, before: date | None = None) -> DataFrame:
+    """Run `load_days` up to `before`, which is by default today (UTC), a day still filling."""
+    end = calendar_order(before or datetime.now(UTC).date())
+    over = {day for day in landing.periods() if calendar_order(day) < end}
+    return load_days(landing, store, over)
 
-    A day enters the ledger last, so a load that was stopped is finished by the next start. A
-    finished day is never read again: use `before` to hold back one that is still filling.
+
+def load_days(landing: Table, store: PriceStore, days: Collection[str]) -> DataFrame:
+    """Load those `days` of `landing` that the ledger does not cover yet, in order; return it.
+
+    A load enters the ledger last, so one that was stopped is finished by the next start. If more
+    responses land for a finished day, that day is loaded again and its ledger rows are revised.
     """
     finished = set(store.ledger.labels())
-    days = [day for day in landing.periods() if day < before and _label(day) not in finished]
+    labels = {day: f"{_prefix(day)}{write}" for day, write in landing.periods().items()}
     # While one day's prices are being stored, the next day's responses are already being judged.
     unfinished = []
-    for day in days:
-        judged, *_ = run_together(store.spark, partial(_begin, landing, store, day), *unfinished)
-        unfinished = [partial(_finish, store, day, judged)]
+    for day, label in labels.items():
+        if day in days and label not in finished:
+            begin = partial(_begin, landing.read([day]), store, label)
+            judged, *_ = run_together(store.spark, begin, *unfinished)
+            unfinished = [partial(_finish, store, day, label, judged)]
     for finish in unfinished:
         finish()
     return store.ledger.read()
 
 
-def _label(day: date) -> str:
-    return f"load-{day}"
+def _prefix(day: str) -> str:
+    return f"load-{day}-up-to-"
 
 
-def _begin(landing: Table, store: PriceStore, day: date) -> DataFrame:
-    judged = stage_payloads(spread(landing.read([day])), PRICE_SOURCES)
-    accept_payloads(store, judged, _label(day))
+def _begin(payloads: DataFrame, store: PriceStore, label: str) -> DataFrame:
+    judged = stage_payloads(spread(payloads), PRICE_SOURCES)
+    accept_payloads(store, judged, label)
     return judged
 
 
-def _finish(store: PriceStore, day: date, judged: DataFrame) -> None:
+def _finish(store: PriceStore, day: str, label: str, judged: DataFrame) -> None:
     store_accepted_prices(store)
-    accepted = store.inputs.written(_label(day))
-    store.ledger.append(_ledger_entries(day, judged, accepted), _label(day))
+    loads = [load for load in store.inputs.labels() if load.startswith(_prefix(day))]
+    store.ledger.upsert(_ledger_entries(day, judged, store.inputs.written(*loads)), label)
 
 
-def _ledger_entries(day: date, judged: DataFrame, accepted: DataFrame) -> DataFrame:
+def _ledger_entries(day: str, judged: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per source, the payloads received, rejected, accepted, and skipped as already known."""
     received = judged.select("payload_id", "source", (~is_usable()).alias("is_rejected")).distinct()
     counted = accepted.select("source", F.lit(True).alias("is_accepted"))
     return (
         received.unionByName(counted, allowMissingColumns=True)
-        .groupBy(F.lit(day.isoformat()).cast("date").alias("load_date"), "source")
+        .groupBy(F.lit(day).cast("date").alias("load_date"), "source")
         .agg(
             F.count("payload_id").alias("received"),
             F.count_if("is_rejected").alias("rejected"),

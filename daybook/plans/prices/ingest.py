@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.constraints import check_constraints, satisfies
 from daybook.plans.feeds.conversion import check_run_inputs, convert_runs
-from daybook.plans.feeds.quotes import flatten_quotes, run_inputs, storage_rules
+from daybook.plans.feeds.quotes import flatten_quotes, has_unfit_quote, run_inputs, storage_rules
 from daybook.plans.feeds.validation import RUN, quarantine_payloads
 from daybook.plans.prices.store import PriceStore, append_crypto_prices, append_gold_prices
 from daybook.session import materialize, run_together
@@ -27,12 +27,16 @@ def accept_payloads(store: PriceStore, judged: DataFrame, label: str | None = No
     return label
 
 
-def store_accepted_prices(store: PriceStore) -> None:
-    """Append the prices of accepted responses to the history; set aside those that don't fit."""
+def store_accepted_prices(store: PriceStore, *, strict: bool = False) -> None:
+    """Append the prices of accepted responses to the history; set aside those that don't fit.
+
+    With `strict`, one price that does not fit keeps all prices of its response out.
+    """
     for label in store.inputs.labels_missing_from(store.gold, store.crypto, store.rejected_prices):
         inputs = store.inputs.written(label)
-        gold = storable_prices(inputs.where(F.col("source") == "gold"))
-        coins = storable_prices(inputs.where(F.col("source") == "crypto"))
+        wanted = inputs.where(~has_unfit_quote()) if strict else inputs
+        gold = storable_prices(wanted.where(F.col("source") == "gold"))
+        coins = storable_prices(wanted.where(F.col("source") == "crypto"))
         run_together(
             store.spark,
             partial(append_gold_prices, store, gold, label),
@@ -41,14 +45,18 @@ def store_accepted_prices(store: PriceStore) -> None:
         )
 
 
-def convert_completed_runs(store: PriceStore) -> None:
-    """Append baht prices for the runs whose last missing input has now been accepted."""
+def convert_completed_runs(store: PriceStore, *, strict: bool = False) -> None:
+    """Append baht prices for the runs whose last missing input has now been accepted.
+
+    With `strict`, a response with a price that does not fit the history counts as missing.
+    """
     for label in store.inputs.labels_missing_from(store.baht):
         arrived = store.inputs.written(label)
         days = store.inputs.periods(label)
         converted = store.baht.read(days).where(F.col("kind") == "gold")
         touched = store.inputs.read(days).join(arrived, RUN, "left_semi")
-        runs = check_run_inputs(touched).join(converted, RUN, "left_anti")
+        wanted = touched.where(~has_unfit_quote()) if strict else touched
+        runs = check_run_inputs(wanted).join(converted, RUN, "left_anti")
         store.baht.append(convert_runs(materialize(runs)), label)
 
 

@@ -13,8 +13,8 @@ from daybook.plans.feeds.polling import BY_LANDING_DAY
 from daybook.plans.feeds.quotes import PRICE_SOURCES, run_inputs
 from daybook.plans.feeds.validation import judge_payloads, stage_payloads
 from daybook.plans.prices import ingest, listings, repair, reports
-from daybook.plans.prices.hourly import run_hourly_prices
-from daybook.plans.prices.incremental import load_landed_days
+from daybook.plans.prices.hourly import run_hourly_prices, run_strict_steps
+from daybook.plans.prices.incremental import load_days
 from daybook.plans.prices.store import PriceStore
 from daybook.session import run_together, scratch_folder
 from daybook.sources.inputs import scan_payloads, scan_table
@@ -23,12 +23,15 @@ from daybook.sources.table import Table, publish
 
 def hourly_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate responses, store and convert their prices, publish reports; one row per run."""
-    store = _new_store(spark)
-    gold, crypto = _histories(spark, data_dir)
-    run_together(spark, lambda: store.gold.append(gold), lambda: store.crypto.append(crypto))
+    store = _copied_store(spark, data_dir)
     return run_hourly_prices(spark, f"{data_dir}/payloads.parquet", store.folder)
 
 
+def strict_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly job in which any fault fails a step and blocks the later ones; a row per step."""
+    return run_strict_steps(_copied_store(spark, data_dir), f"{data_dir}/payloads.parquet")
+
+
 def gold_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one validated price per run to the gold history, and return the new rows."""
     store = _new_store(spark)
@@ -47,7 +50,7 @@ def incremental_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "landing")
     landing = Table(spark, folder, payloads.schema, partitioning=BY_LANDING_DAY)
     landing.append(payloads)
-    return load_landed_days(landing, _new_store(spark))
+    return load_days(landing, _new_store(spark), landing.periods())
 
 
 def crypto_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +124,13 @@ def _new_store(spark: SparkSession) -> PriceStore:
     return PriceStore(spark, scratch_folder(spark, "prices"))
 
 
+def _copied_store(spark: SparkSession, data_dir: str) -> PriceStore:
+    store = _new_store(spark)
+    gold, crypto = _histories(spark, data_dir)
+    run_together(spark, lambda: store.gold.append(gold), lambda: store.crypto.append(crypto))
+    return store
+
+
 def _histories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return scan_table(spark, data_dir, "gold_price"), scan_table(spark, data_dir, "crypto_price")
 

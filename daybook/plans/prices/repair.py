@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import day_of, hour_number, hour_start
+from daybook.operators.keyed import last_by
 from daybook.plans.feeds.quotes import run_inputs
 from daybook.plans.feeds.validation import quarantine_payloads, stage_payloads
 from daybook.plans.prices.ingest import storable_prices, unstorable_quotes
@@ -15,6 +16,7 @@ from daybook.sources.table import Table
 def merge_coin_responses(store: PriceStore, payloads: DataFrame) -> str:
     """Replay coin responses into the history: correct the hours it has and add those it lacks.
 
+    A stored row takes the quote for its exact time or, failing that, for the start of its hour.
     Corrections and additions are one write, whose label is returned, and only the days that the
     responses cover are read. Merging the same responses again changes nothing.
     """
@@ -84,16 +86,12 @@ def reconcile_history(inputs: DataFrame, history: DataFrame) -> DataFrame:
 
 def _merge_prices(history: Table, prices: DataFrame) -> str:
     slot = ["feed_id", "symbol", "run_ts"]
-    stored = history.read_periods_of(prices)
-    whole_hour = hour_start(hour_number(F.col("created_at")))
-    hours = stored.withColumn("run_ts", whole_hour)
     quotes = prices.select("feed_id", "symbol", "price_usd", F.col("created_at").alias("run_ts"))
-
-    corrected = hours.drop("price_usd").join(quotes, slot).drop("run_ts")
-    unmatched = quotes.join(hours.select(*slot).distinct(), slot, "left_anti")
-    row = ["feed_id", "symbol", "price_usd", "created_at"]
-    new = unmatched.withColumnRenamed("run_ts", "created_at").select(*row)
-    # A run that started off the hour matches no hour, so its earlier insert is looked for as such.
-    on_the_hour = F.col("created_at") == whole_hour
-    missing = new.where(on_the_hour).union(new.where(~on_the_hour).exceptAll(stored.select(*row)))
-    return history.merge(corrected, missing, ["created_at", "feed_id", "symbol"])
+    times = F.array_distinct(F.array("created_at", hour_start(hour_number(F.col("created_at")))))
+    stored = history.read_periods_of(prices).drop("price_usd")
+    offers = stored.withColumn("run_ts", F.explode(times)).join(quotes, slot)
+    # A row's exact time is never before the start of its hour, so the later offer wins.
+    corrected = materialize(last_by(offers, ["id"], ["run_ts"]))
+    unmatched = quotes.join(corrected.select(*slot).distinct(), slot, "left_anti")
+    new = unmatched.withColumnRenamed("run_ts", "created_at")
+    return history.merge(corrected.drop("run_ts"), new, ["created_at", "feed_id", "symbol"])

@@ -3,15 +3,17 @@
 from datetime import datetime
 from functools import reduce
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions import html
 from daybook.functions.clock import day_label, day_of, midnight, timestamp
 from daybook.operators.numbering import newest_first
+from daybook.operators.ordered import has_long_series
 from daybook.session import materialize
 from daybook.sources.documents import read_documents, write_documents
-from daybook.sources.table import Table
+from daybook.sources.table import Partitioning, Table
 
 PAGE = ["feed_id", "report_date"]
 
@@ -45,19 +47,23 @@ class ReportFolder:
     """Published reports: files in `pages/report_date=<day>/feed_id=<feed>/` and a table of covers.
 
     A cover names its page as its attachment and is there for a mailer; nothing is sent from here.
+    `file_system` is how tasks reach the pages, if the folder's address alone is not enough.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, file_system: FileSystem | None = None):
         self.spark = spark
         self.pages_folder = f"{folder}/pages"
-        self.covers = Table(spark, f"{folder}/covers", _COVERS, key=PAGE)
+        self.file_system = file_system
+        by_month = Partitioning("report_date", "month")
+        self.covers = Table(spark, f"{folder}/covers", _COVERS, key=PAGE, partitioning=by_month)
 
     def publish_calendar(self, gold: DataFrame, crypto: DataFrame) -> None:
         """Write a page for every day from each feed's first price to its last, even if empty."""
+        sizes = materialize(pages_of(gold, crypto))
         days = F.sequence(F.min("report_date"), F.max("report_date")).alias("days")
-        spans = pages_of(gold, crypto).groupBy("feed_id").agg(days)
+        spans = sizes.groupBy("feed_id").agg(days)
         pages = spans.select("feed_id", F.explode("days").alias("report_date"))
-        self._write(gold, crypto, materialize(pages), None)
+        self._write(gold, crypto, pages, None, has_long_series(sizes, PAGE, "report_rows"))
 
     def publish(
         self, gold: DataFrame, crypto: DataFrame, pages: DataFrame, label: str | None = None
@@ -96,13 +102,21 @@ class ReportFolder:
         )
 
     def _write(
-        self, gold: DataFrame, crypto: DataFrame, pages: DataFrame, label: str | None
+        self,
+        gold: DataFrame,
+        crypto: DataFrame,
+        pages: DataFrame,
+        label: str | None,
+        skewed: bool | None = None,
     ) -> None:
         envelope = report_envelope(F.col("report_date"))
         folders = [F.concat(F.lit(f"{name}="), name) for name in ("report_date", "feed_id")]
         path = F.concat_ws("/", *folders, envelope["file_name"])
         order = ["section", *newest_first("created_at", "id")]
-        write_documents(_report_lines(gold, crypto, pages), self.pages_folder, PAGE, path, order)
+        lines = _report_lines(gold, crypto, pages)
+        write_documents(
+            lines, self.pages_folder, PAGE, path, order, skewed=skewed, file_system=self.file_system
+        )
         self.covers.upsert(pages.withColumns({**envelope, "attachment": path}), label)
 
 

@@ -28,6 +28,33 @@ LEFT JOIN (SELECT * FROM converted WHERE kind = 'gold') USING (feed_id, run_ts)
 LEFT JOIN pages USING (feed_id, day)
 """
 
+STEP_OUTCOMES_SQL = f"""
+WITH {PARSED_PAYLOADS}, found AS (
+    SELECT c.feed_id, c.run_ts, source, count(symbol) AS n, count(price_usd) AS priced,
+           if(bool_or(length(symbol) > 10 OR (price_usd IS NOT NULL AND stored_usd IS NULL)),
+              'unfit', 'ok') AS outcome
+    FROM counting c LEFT JOIN quotes q
+      ON (c.feed_id, c.run_ts, source) = (q.feed_id, q.run_ts, kind)
+    GROUP BY ALL
+), runs AS (
+    SELECT feed_id, run_ts, coalesce(g.outcome, 'no_payload') AS gold,
+           coalesce(c.outcome, 'no_payload') AS crypto, c.n AS coins,
+           CASE WHEN gold <> 'ok' OR crypto <> 'ok' THEN 'blocked'
+                WHEN x.source IS NULL THEN 'no_payload'
+                WHEN c.priced < c.n THEN 'null_price' ELSE 'ok' END AS converting
+    FROM (SELECT DISTINCT feed_id, run_ts FROM payloads WHERE source IN ('gold', 'crypto', 'fx'))
+    LEFT JOIN (FROM found WHERE source = 'gold') g USING (feed_id, run_ts)
+    LEFT JOIN (FROM found WHERE source = 'crypto') c USING (feed_id, run_ts)
+    LEFT JOIN (FROM found WHERE source = 'fx') x USING (feed_id, run_ts)
+)
+SELECT feed_id, run_ts, step, outcome, CASE WHEN outcome = 'ok' THEN n END AS n_prices
+FROM (
+    SELECT feed_id, run_ts, unnest(['gold', 'crypto', 'convert', 'report']) AS step,
+           unnest([gold, crypto, converting, if(converting = 'ok', 'ok', 'blocked')]) AS outcome,
+           unnest([1, coins, coins + 1, NULL]) AS n
+    FROM runs)
+"""
+
 NEW_GOLD_PRICES_SQL = f"""
 WITH {PARSED_PAYLOADS}
 SELECT (SELECT coalesce(max(id), 0) FROM gold_price)
@@ -58,16 +85,19 @@ FROM loads GROUP BY load_date, source
 """
 
 MERGED_COIN_HISTORY_SQL = f"""
-WITH {PARSED_PAYLOADS}
+WITH {PARSED_PAYLOADS}, coin_quotes AS (SELECT * FROM storable WHERE kind = 'crypto'), history AS (
+    SELECT h.*, coalesce(run_ts, date_trunc('hour', created_at)) AS wanted_run
+    FROM crypto_price h LEFT JOIN coin_quotes q
+      ON h.feed_id = q.feed_id AND h.symbol = q.symbol AND created_at = run_ts
+)
 SELECT id AS old_id, coalesce(h.feed_id, q.feed_id) AS feed_id,
        coalesce(h.symbol, q.symbol) AS symbol,
        if(kind IS NULL, h.price_usd, stored_usd)::DECIMAL(18, 8) AS price_usd,
        coalesce(created_at, run_ts) AS created_at,
        CASE WHEN id IS NULL THEN 'inserted' WHEN kind IS NULL THEN 'kept'
             ELSE 'updated' END AS action
-FROM crypto_price h
-FULL JOIN (SELECT * FROM storable WHERE kind = 'crypto') q
-  ON h.feed_id = q.feed_id AND h.symbol = q.symbol AND date_trunc('hour', created_at) = run_ts
+FROM history h FULL JOIN coin_quotes q
+  ON h.feed_id = q.feed_id AND h.symbol = q.symbol AND wanted_run = run_ts
 """
 
 RECONCILED_QUOTES_SQL = f"""

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from functools import cached_property
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook import schemas
@@ -17,17 +18,24 @@ _REJECTED_PRICES = """
     payload_id bigint, feed_id bigint, run_ts timestamp_ntz, kind string, symbol string,
     price_usd double, reason string
 """
+_STEP_OUTCOMES = """
+    feed_id bigint, run_ts timestamp_ntz, step string, outcome string, n_prices bigint
+"""
 _LOAD_LEDGER = """
     load_date date, source string, received bigint, rejected bigint, accepted bigint, skipped bigint
 """
 
 
 class PriceStore:
-    """Everything the price jobs keep below one folder. A table is created on first use."""
+    """Everything the price jobs keep below one folder. A table is created on first use.
+
+    `file_system` is handed to the `ReportFolder`.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, file_system: FileSystem | None = None):
         self.spark = spark
         self.folder = folder
+        self.file_system = file_system
 
     @cached_property
     def gold(self) -> Table:
@@ -62,12 +70,18 @@ class PriceStore:
     @cached_property
     def ledger(self) -> Table:
         """What became of the payloads of each daily load."""
-        return Table(self.spark, f"{self.folder}/load_ledger", _LOAD_LEDGER)
+        path = f"{self.folder}/load_ledger"
+        return Table(self.spark, path, _LOAD_LEDGER, key=["load_date", "source"])
+
+    @cached_property
+    def step_outcomes(self) -> Table:
+        """How each step of each run ended in the strict hourly job."""
+        return self._by_run_day("step_outcomes", _STEP_OUTCOMES, [*RUN, "step"])
 
     @cached_property
     def reports(self) -> ReportFolder:
         """The daily report pages and their cover messages."""
-        return ReportFolder(self.spark, f"{self.folder}/reports")
+        return ReportFolder(self.spark, f"{self.folder}/reports", self.file_system)
 
     def _history(self, name: str) -> Table:
         path, by_day = f"{self.folder}/{name}", Partitioning("created_at")

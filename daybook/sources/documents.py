@@ -11,10 +11,11 @@ import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,27 +26,35 @@ _LINES_PER_BLOCK = 1000
 
 
 def write_documents(
-    lines: DataFrame, folder: str, keys: Sequence[str], path: Column, order: Sequence[str | Column]
+    lines: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    path: Column,
+    order: Sequence[str | Column],
+    *,
+    skewed: bool | None = None,
+    file_system: FileSystem | None = None,
 ) -> int:
     """Write the `line`s of each key, ascending by `order`, to the file at `path` in `folder`.
 
     A finished document takes the place of an earlier one in a single step, so readers never see
     half of one and a repeated task does no harm. Other files are left alone. Returns the number
-    of documents written.
+    of documents written. `skewed` says whether some document is too long for one task to sort;
+    pass it if that is known, to save counting the lines.
+
+    Tasks write through pyarrow, which does not see Hadoop's settings. If the folder needs
+    credentials or an endpoint, pass a `file_system` that has them.
     """
-    target = Folder(lines.sparkSession, folder)
-    target.create()
-    uri = re.sub(r"^s3[an]:", "s3:", target.uri())
+    system, root = _reach(Folder(lines.sparkSession, folder), file_system)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
         written = 0
         for name, pieces in groupby(_pieces(batches), key=itemgetter(0)):
             _write_file(system, f"{root}/{name}", map(itemgetter(1), pieces))
             written += 1
         yield pa.record_batch({"written": [written]})
 
-    if has_long_series(lines, keys):
+    if has_long_series(lines, keys) if skewed is None else skewed:
         lines, order = _blocks(lines, keys, order), ["block"]
     # Spark would skip a shuffle by the plain keys after a join on them, yet may split that join.
     counts = (
@@ -72,6 +81,21 @@ def read_documents(spark: SparkSession, folder: str, whole_up_to: int | None = N
     return small.select("path", text).union(large.select("_metadata.file_path", "value"))
 
 
+def _reach(folder: Folder, system: FileSystem | None) -> tuple[FileSystem, str]:
+    """Create a folder through Hadoop, and fail at once unless pyarrow finds it too."""
+    folder.create()
+    uri = re.sub(r"^s3[an]:", "s3:", folder.uri())
+    if system is None:
+        system, root = FileSystem.from_uri(uri)
+    else:
+        address = urlsplit(uri)
+        in_bucket = address.scheme not in ("file", "hdfs", "viewfs")
+        root = (address.netloc.partition("@")[0] if in_bucket else "") + unquote(address.path)
+    if system.get_file_info(root).type != FileType.Directory:
+        raise OSError(f"pyarrow does not find {folder.uri()}; pass a file_system that does")
+    return system, root
+
+
 def _blocks(lines: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Sort lines in parallel and join them into blocks, which the writing task has only to copy."""
     in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]

@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,10 +27,11 @@ class Folder:
         self._system.mkdirs(self._path)
 
     def names(self) -> list[str]:
-        """The names of the files and folders directly inside, sorted."""
+        """The names of the files and folders directly inside, sorted; hidden ones are left out."""
         if not self._system.exists(self._path):
             return []
-        return sorted(map(posixpath.basename, self._paths(self._system.listStatus(self._path))))
+        names = map(posixpath.basename, self._paths(self._system.listStatus(self._path)))
+        return sorted(name for name in names if not name.startswith("."))
 
     def matches(self, pattern: str) -> list[str]:
         """The full paths below this folder that match a glob pattern."""
@@ -38,8 +39,12 @@ class Folder:
         return [] if found is None else self._paths(found)
 
     def add_marker(self, name: str) -> None:
-        """Create an empty file; fail if it exists."""
-        self._system.create(self._path_of(self._path, name), False).close()
+        """Create a file in a single step. It holds one blank line, as streams skip empty files."""
+        draft = self._path_of(self._path, f".draft-{uuid.uuid4().hex}")
+        with closing(self._system.create(draft, False)) as stream:
+            stream.write(b"\n")
+        if not self._system.rename(draft, self._path_of(self._path, name)):
+            raise OSError(f"could not create {name} in {self.uri()}")
 
     def _paths(self, entries) -> list[str]:
         """Fetch a listing from the JVM as one text rather than entry by entry."""

@@ -3,21 +3,23 @@
 Each write goes to a new subfolder and counts only once its marker exists::
 
     crypto_price/batch=3/period=2025-03-04/part-....parquet
-    crypto_price/_commits/3,append,42069,load-2025-03-04
+    crypto_price/_commits/3,append,42069,load-2025-03-04,2025-03-04,2025-03-04
 
 A write that was stopped is therefore invisible, and one whose label is already marked is skipped.
-No file is ever moved, overwritten or removed, so this also holds on object stores. A table has
-one writer at a time.
+No stored file is ever moved, overwritten or removed, so this also holds on object stores. A table
+has one writer at a time.
 """
 
+import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,24 +28,33 @@ from daybook.operators.numbering import assign_ids
 from daybook.session import materialize
 from daybook.sources.files import Folder
 
-_COMMITS = "_commits"
-_UPSERTS_BEFORE_COMPACTION = 100
+COMMITS = "_commits"
+_UPSERTS_BEFORE_COMPACTION = 30
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+_NO_PERIOD = "0"
 
-_Mode = Literal["append", "upsert", "replace"]
+# A `replace` supersedes all earlier writes, and a `compact` only their periods that it holds.
+_Mode = Literal["append", "upsert", "replace", "compact"]
+# Tables name their periods in text, because Spark has dates that Python lacks.
+Period = str | date | None
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One subfolder per day or month of a column, which must not change for a given key."""
+    """One subfolder per day, month or integer value of a column, which a key must never change."""
 
     column: str
-    unit: Literal["day", "month"] = "day"
+    unit: Literal["day", "month", "value"] = "day"
 
     def period(self) -> Column:
-        """The first date of each row's period."""
-        day = F.col(self.column).cast("date")
-        return day if self.unit == "day" else F.trunc(day, "month")
+        """The name of each row's period: its first date, or the value itself."""
+        value = F.col(self.column) if self.unit == "value" else F.col(self.column).cast("date")
+        return (F.trunc(value, "month") if self.unit == "month" else value).cast("string")
+
+
+def calendar_order(period: str | date) -> tuple[int, ...]:
+    """A key by which periods compare as dates do, whatever the number of digits in their years."""
+    return tuple(map(int, str(period).rsplit("-", 2)))
 
 
 class _Commit(NamedTuple):
@@ -51,15 +62,35 @@ class _Commit(NamedTuple):
     mode: _Mode
     highest_id: int | None
     label: str
+    # The earliest and the latest period written, so that reads need not look into every write.
+    first_period: str = ""
+    last_period: str = ""
 
     @classmethod
     def from_marker(cls, marker: str) -> "_Commit":
-        number, mode, highest_id, label = marker.split(",")
-        return cls(int(number), mode, int(highest_id) if highest_id else None, label)
+        number, mode, highest_id, *rest = marker.split(",")
+        return cls(int(number), mode, int(highest_id) if highest_id else None, *rest)
 
     def marker(self) -> str:
         return ",".join("" if part is None else str(part) for part in self)
 
+    def reaches(self, start: tuple[int, ...]) -> bool:
+        return not self.last_period or calendar_order(self.last_period) >= start
+
+    def may_hold(self, period: str) -> bool:
+        if period in ("*", _NULL_PERIOD) or not self.first_period:
+            return True
+        wanted = calendar_order(period)
+        return calendar_order(self.first_period) <= wanted and self.reaches(wanted)
+
+
+class _Piece(NamedTuple):
+    """The folder of one write, or of one of its periods."""
+
+    commit: _Commit
+    period: str | None
+    path: str
+
 
 class Table:
     """A stored table. Opening one creates it if it is absent and leaves existing rows alone.
@@ -85,12 +116,12 @@ class Table:
         self.serial = serial
         self.partitioning = partitioning
         self._folder = Folder(spark, path)
-        self._markers = Folder(spark, f"{path}/{_COMMITS}")
+        self._markers = Folder(spark, f"{path}/{COMMITS}")
 
         present = self._folder.names()
         if not present:
             self._markers.create()
-        elif _COMMITS not in present:
+        elif COMMITS not in present:
             raise ValueError(f"{path} holds other files; append them to a table in a new folder")
 
     def labels(self) -> list[str]:
@@ -107,23 +138,29 @@ class Table:
         commits = self._commits()
         return (commits[-1].highest_id or 0) if commits else 0
 
-    def periods(self, label: str | None = None) -> list[date]:
-        """The first dates of the partitions that one write, or any write, has gone to."""
-        commits = [commit for commit in self._commits() if label in (None, commit.label)]
-        names = {path.rpartition("=")[2] for path in self._period_folders(commits, {"*"})}
-        return sorted(map(date.fromisoformat, names - {_NULL_PERIOD}))
+    def periods(self, label: str | None = None, since: str | None = None) -> dict[str, int]:
+        """The periods that one write, or any write, has gone to, in calendar order from `since` on.
+
+        Each comes with the number of the last such write.
+        """
+        start = calendar_order(since) if since else ()
+        commits = [c for c in self._commits() if label in (None, c.label) and c.reaches(start)]
+        last = {piece.period: piece.commit.number for piece in self._period_pieces(commits, ["*"])}
+        dated = sorted(last.keys() - {_NULL_PERIOD}, key=calendar_order)
+        return {period: last[period] for period in dated if calendar_order(period) >= start}
 
-    def periods_of(self, rows: DataFrame) -> list[date | None]:
-        """The first dates of the partitions that `rows` belong to; the calendar bounds the list."""
-        return [day for (day,) in rows.select(self.partitioning.period()).distinct().collect()]
+    def periods_of(self, rows: DataFrame) -> list[str | None]:
+        """The periods that `rows` belong to; the calendar bounds the list."""
+        return [name for (name,) in rows.select(self.partitioning.period()).distinct().collect()]
 
-    def read(self, periods: Iterable[date | None] | None = None) -> DataFrame:
-        """The current rows, optionally only from the partitions that start on the given dates."""
-        return self._current(None if periods is None else list(periods)).drop("batch")
+    def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
+        """The current rows, optionally only those of the given periods."""
+        return self._current(self._commits(), periods).drop("batch")
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those partitions that `rows` would be written to."""
-        return self.read(self.periods_of(rows) if self._commits() else [])
+        """The current rows of only those periods that `rows` would be written to."""
+        commits = self._commits()
+        return self._current(commits, self.periods_of(rows) if commits else []).drop("batch")
 
     def read_with_last_effect(self) -> DataFrame:
         """The current rows with `action`: `inserted`, `updated` or `kept` by the latest write."""
@@ -134,12 +171,13 @@ class Table:
             .when(F.col(self.serial) > highest_before, "inserted")
             .otherwise("updated")
         )
-        return self._current(None).withColumn("action", action).drop("batch")
+        return self._current([*before, latest], None).withColumn("action", action).drop("batch")
 
-    def written(self, label: str) -> DataFrame:
-        """The rows of one write, read back."""
-        commits = [commit for commit in self._commits() if commit.label == label]
-        return self._scan(commits, None).select(*self.schema.names)
+    def written(self, *labels: str) -> DataFrame:
+        """The rows of the writes with the given labels, read back."""
+        wanted = set(labels)
+        commits = [commit for commit in self._commits() if commit.label in wanted]
+        return self._scan(self._whole_pieces(commits)).select(*self.schema.names)
 
     def append(self, rows: DataFrame, label: str | None = None, *, regroup: bool = True) -> str:
         """Add rows by column name, repeats included. In a keyed table their keys must be new.
@@ -177,8 +215,7 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key")
-        if sum(c.mode == "upsert" for c in self._live_commits()) >= _UPSERTS_BEFORE_COMPACTION:
-            self.compact()
+        self._compact_upserted()
         if withdraw is not None:
             rows = rows.withColumn("_withdrawn", F.when(withdraw, True))
         return self._write(rows, "upsert", label)
@@ -202,46 +239,64 @@ class Table:
     def _commits(self) -> list[_Commit]:
         return sorted(map(_Commit.from_marker, self._markers.names()))
 
-    def _live_commits(self) -> list[_Commit]:
+    def _compact_upserted(self) -> None:
+        """After many upserts, rewrite the periods that they went to, and no others."""
         commits = self._commits()
-        start = max((c.number for c in commits if c.mode == "replace"), default=0)
-        return [commit for commit in commits if commit.number >= start]
-
-    def _current(self, periods: list[date | None] | None) -> DataFrame:
-        live = self._live_commits()
-        rows = self._scan([c for c in live if c.mode != "upsert"], periods)
-        if upserts := [c for c in live if c.mode == "upsert"]:
-            changed = self._scan(upserts, periods)
-            latest = last_by(changed, self.key, ["batch"]) if len(upserts) > 1 else changed
+        upserts = [c for c in _since_last(commits, "replace", "compact") if c.mode == "upsert"]
+        if len(upserts) < _UPSERTS_BEFORE_COMPACTION:
+            return
+        if self.partitioning:
+            touched = {piece.period for piece in self._period_pieces(upserts, ["*"])}
+            self._write(self._current(commits, touched), "compact", None)
+        else:
+            self.compact()
+
+    def _current(self, commits: list[_Commit], periods: Iterable[Period] | None) -> DataFrame:
+        pieces = self._live_pieces(_since_last(commits, "replace"), periods)
+        rows = self._scan([piece for piece in pieces if piece.commit.mode != "upsert"])
+        if upserts := [piece for piece in pieces if piece.commit.mode == "upsert"]:
+            changed = self._scan(upserts)
+            repeated = upserts[0].commit != upserts[-1].commit
+            latest = last_by(changed, self.key, ["batch"]) if repeated else changed
             standing = latest.where(F.col("_withdrawn").isNull())
             rows = rows.join(changed, self.key, "left_anti").unionByName(standing)
         return rows.select(*self.schema.names, "batch")
 
-    def _scan(self, commits: list[_Commit], periods: list[date | None] | None) -> DataFrame:
-        if periods is None:
-            return self._scan_paths([f"{self.path}/batch={commit.number}" for commit in commits])
-        names = {str(period or _NULL_PERIOD) for period in periods}
-        return self._scan_paths(self._period_folders(commits, names))
+    def _live_pieces(self, live: list[_Commit], periods: Iterable[Period] | None) -> list[_Piece]:
+        if periods is None and all(commit.mode != "compact" for commit in live):
+            return self._whole_pieces(live)
+        pieces = self._period_pieces(live, ["*"] if periods is None else periods)
+        compacted = {p.period: p.commit.number for p in pieces if p.commit.mode == "compact"}
+        return [piece for piece in pieces if piece.commit.number >= compacted.get(piece.period, 0)]
+
+    def _whole_pieces(self, commits: list[_Commit]) -> list[_Piece]:
+        return [_Piece(commit, None, f"{self.path}/batch={commit.number}") for commit in commits]
 
-    def _period_folders(self, commits: list[_Commit], names: set[str]) -> list[str]:
+    def _period_pieces(self, commits: list[_Commit], periods: Iterable[Period]) -> list[_Piece]:
+        """The folders of some periods, oldest write first; `*` stands for every period."""
         if not self.partitioning:
             raise ValueError(f"{self.path} is not partitioned")
-        batches = "{" + ",".join(str(commit.number) for commit in commits) + "}"
-        periods = "{" + ",".join(names) + "}"
-        return self._folder.matches(f"batch={batches}/period={periods}")
+        names = {_NULL_PERIOD if period is None else str(period) for period in periods}
+        likely = {f"batch={c.number}": c for c in commits if any(map(c.may_hold, names))}
+        if not likely:
+            return []
+        paths = self._folder.matches(f"{{{','.join(likely)}}}/period={{{','.join(names)}}}")
+        return sorted(
+            _Piece(likely[path.split("/")[-2]], path.rpartition("=")[2], path) for path in paths
+        )
 
-    def _scan_paths(self, paths: list[str]) -> DataFrame:
+    def _scan(self, pieces: list[_Piece]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_withdrawn", "boolean").add("batch", "integer")
-        if not paths:
+        if not pieces:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).where(F.lit(False))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*[piece.path for piece in pieces]).select(*schema.names)
 
     def _write(self, rows: DataFrame, mode: _Mode, label: str | None, regroup: bool = True) -> str:
         label = label or uuid.uuid4().hex
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-            raise ValueError(f"a label may hold only letters, digits and '_.-', not {label!r}")
+        if not re.fullmatch(r"[A-Za-z0-9_.+-]+", label):
+            raise ValueError(f"a label may hold only letters, digits and '_.+-', not {label!r}")
         commits = self._commits()
         if any(commit.label == label for commit in commits):
             return label
@@ -252,23 +307,34 @@ class Table:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if "_withdrawn" in rows.columns:
             columns.append(F.col("_withdrawn"))
-        rows = rows.select(*columns)
+        ids = [commit.highest_id for commit in commits[-1:]]
+        ids.append(self._write_files(rows.select(*columns), target, regroup))
+
+        highest_id = max((value for value in ids if value is not None), default=None)
+        names = [name.partition("=")[2] for name in Folder(self.spark, target).names()]
+        dated = sorted(set(names) - {"", _NULL_PERIOD}, key=calendar_order) or [_NO_PERIOD]
+        if self._commits() != commits:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
+        commit = _Commit(number, mode, highest_id, label, dated[0], dated[-1])
+        self._markers.add_marker(commit.marker())
+        return label
+
+    def _write_files(self, rows: DataFrame, target: str, regroup: bool) -> int | None:
+        """Write one batch, and return its highest serial id if it has any."""
         if self.partitioning:
             rows = rows.withColumn("period", self.partitioning.period())
             # Rebalancing gathers a period's rows into few files, and splits a large period.
             rows = rows.hint("rebalance", "period") if regroup else rows
-            rows.write.partitionBy("period").parquet(target)
+        ids = Observation()
+        if self.serial:
+            rows = rows.observe(ids, F.max(self.serial).alias("highest"))
+        if self.partitioning:
+            # In sorted files, a filter for some days of a month skips the rest.
+            in_order = rows.sortWithinPartitions("period", self.partitioning.column)
+            in_order.write.partitionBy("period").parquet(target)
         else:
             rows.write.parquet(target)
-
-        ids = [commit.highest_id for commit in commits[-1:]]
-        if self.serial:
-            ids.append(self._scan_paths([target]).agg(F.max(self.serial)).first()[0])
-        highest_id = max((value for value in ids if value is not None), default=None)
-        if self._commits() != commits:
-            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
-        self._markers.add_marker(_Commit(number, mode, highest_id, label).marker())
-        return label
+        return ids.get["highest"] if self.serial else None
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -277,8 +343,42 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.written(table.replace(rows))
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a location holds a table, rather than plain Parquet or nothing."""
+    return bool(Folder(spark, path).matches(COMMITS))
+
+
+def label_of(marker_path: str) -> str:
+    """The label of the write that a file in a table's `COMMITS` folder marks."""
+    return _Commit.from_marker(marker_path.rpartition("/")[2]).label
+
+
 def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows at a location that is either plain Parquet or a table that is only appended to."""
-    if _COMMITS in Folder(spark, path).names():
+    if is_table(spark, path):
         return Table(spark, path, schema).read()
     return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+
+
+@contextmanager
+def unread_rows(spark: SparkSession, path: str, schema: str, bookmarks: str) -> Iterator[DataFrame]:
+    """Like `read_rows`, but of a table only the writes that no earlier block has got through.
+
+    A block that ends without an error leaves a bookmark in the folder `bookmarks`. Plain Parquet
+    has no order of writes, and is always read whole.
+    """
+    if not is_table(spark, path):
+        yield read_rows(spark, path, schema)
+        return
+    table = Table(spark, path, schema)
+    source = hashlib.sha256(Folder(spark, path).uri().encode()).hexdigest()
+    marks = Folder(spark, f"{bookmarks}/{source}")
+    labels, done = table.labels(), max(map(int, marks.names()), default=0)
+    yield table.written(*labels[done:])
+    if len(labels) > done:
+        marks.add_marker(str(len(labels)))
+
+
+def _since_last(commits: list[_Commit], *modes: _Mode) -> list[_Commit]:
+    start = max((commit.number for commit in commits if commit.mode in modes), default=0)
+    return [commit for commit in commits if commit.number >= start]

@@ -25,12 +25,16 @@ def stream_attendance(
         if summarize:
             _revise_summaries(store, label)
 
-    return start_stream(events, f"{store.folder}/checkpoints/events", process, every)
+    return start_stream([events], f"{store.folder}/checkpoints/events", process, every)
 
 
 def _revise_summaries(store: AttendanceStore, label: str) -> None:
-    people = store.records.written(label).select("person_id").distinct()
-    records = store.records.read(store.records.periods(label))
+    changed = store.records.written(label)
+    # Unlike the join, a range of ids reaches the scan.
+    lowest, highest = changed.agg(F.min("person_id"), F.max("person_id")).first()
+    months = store.records.read(store.records.periods(label))
+    records = months.where(F.col("person_id").between(lowest, highest))
+    people = changed.select("person_id").distinct()
     tallies = monthly_tallies(records).join(people, "person_id", "left_semi")
     month = month_label(F.col("month_start")).alias("month")
     store.monthly_summaries.upsert(tallies.select("person_id", month, *measures()))

@@ -1,28 +1,30 @@
-"""Streams that watch coin prices."""
+"""Streams that watch coin prices.
+
+Their state lies in partitioned tables, of which a micro-batch reads only the partitions and writes
+only the keys that it touches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.clock import epoch_micros, from_epoch_micros
 from daybook.functions.money import differs_by_more_than, relative_change
 from daybook.operators.ordered import along, following, previous
 from daybook.plans.market.series import FEED_COIN, valid_prices
 from daybook.session import materialize
-from daybook.sources.table import Table
+from daybook.sources.table import Partitioning, Table
 from daybook.streaming.runner import start_stream
 
-_LAST_PRICES = "id bigint, feed_id bigint, symbol string, price_usd decimal(18,8)"
-_ALERTS = f"{_LAST_PRICES}, previous_id bigint, previous_usd decimal(18,8), change double"
-_WINDOWS = """
-    symbol string, window_start timestamp_ntz, n_prices bigint,
-    low_usd decimal(18,8), high_usd decimal(18,8), mean_usd double
-"""
+_PRICE = "id bigint, feed_id bigint, symbol string, price_usd decimal(18,8)"
+_ALERTS = f"{_PRICE}, previous_id bigint, previous_usd decimal(18,8), change double"
+_FIGURES = "n_prices bigint, low_usd decimal(18,8), high_usd decimal(18,8)"
+_WINDOWS = f"symbol string, window_start timestamp_ntz, {_FIGURES}, mean_usd double"
+_PANES = f"symbol string, pane_start timestamp_ntz, {_FIGURES}, total_usd decimal(38,8)"
 
 
 def window_table(spark: SparkSession, folder: str) -> Table:
     """The latest figures of each coin's sliding windows."""
-    return Table(spark, f"{folder}/price_windows", _WINDOWS, key=["symbol", "window_start"])
+    return _by_coin_and_time(spark, f"{folder}/price_windows", _WINDOWS, "window_start")
 
 
 def alert_table(spark: SparkSession, folder: str) -> Table:
@@ -41,50 +43,87 @@ def stream_window_stats(
 ) -> StreamingQuery:
     """Keep each coin's count, low, high and mean price per sliding window, over all feeds.
 
-    Each micro-batch writes only the windows that it changed. By default a price counts however
-    late it comes, so all windows stay in Spark's state store. With `lateness`, such as `7 days`,
-    older windows are final: their state is released and prices for them are ignored.
+    Prices are summed up in panes of one `slide`, of which `length` must be a multiple, and the
+    windows over the panes that changed are put together again. By default a price counts however
+    late it comes. With `lateness`, such as `7 days`, one that far behind the newest pane is
+    ignored, so that old windows are final.
     """
-    table = window_table(crypto.sparkSession, folder)
-    # Watermarks need an instant, so the wall-clock time is read as one in UTC.
-    instant = F.timestamp_micros(epoch_micros(F.col("created_at")))
-    prices = valid_prices(crypto).withColumn("instant", instant)
-    if lateness:
-        prices = prices.withWatermark("instant", lateness)
-    total = F.sum(F.col("price_usd").cast("decimal(28,8)"))
-    windows = (
-        prices.groupBy("symbol", F.window("instant", length, slide))
-        .agg(
-            F.count("*").alias("n_prices"),
-            F.min("price_usd").alias("low_usd"),
-            F.max("price_usd").alias("high_usd"),
-            (total.cast("double") / F.count("*")).alias("mean_usd"),
-        )
-        .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
-    )
-    return start_stream(windows, f"{folder}/checkpoints/windows", table.upsert, every)
+    spark = crypto.sparkSession
+    windows = window_table(spark, folder)
+    panes = _by_coin_and_time(spark, f"{folder}/price_panes", _PANES, "pane_start")
+
+    def process(batch: DataFrame, label: str) -> None:
+        prices = valid_prices(batch)
+        if lateness and (days := list(panes.periods())):
+            newest = panes.read(days[-1:]).agg(F.max("pane_start")).scalar()
+            prices = prices.where(F.col("created_at") >= newest - F.lit(lateness).cast("interval"))
+        _add_to_panes(panes, prices, slide, label)
+        windows.upsert(_revised_windows(panes, panes.written(label), length, slide), label)
+
+    return start_stream([crypto], f"{folder}/checkpoints/panes", process, every)
 
 
 def stream_jump_alerts(
-    crypto: DataFrame, folder: str, every: str | None = None, *, percent: int = 5
+    crypto: DataFrame, folder: str, every: str | None = None, *, percent: int = 5, buckets: int = 16
 ) -> StreamingQuery:
     """Raise an alert when a price is more than `percent` from the one its feed stored before it.
 
-    Rows must arrive in the order of their ids; within a micro-batch any order will do.
+    Rows must arrive in the order of their ids; within a micro-batch any order will do. The last
+    prices are kept in `buckets` partitions, a number that must stay the same for a folder.
     """
     spark = crypto.sparkSession
     alerts = alert_table(spark, folder)
-    last_prices = Table(spark, f"{folder}/last_prices", _LAST_PRICES)
+    path, schema = f"{folder}/last_prices", f"{_PRICE}, bucket int"
+    by_bucket = Partitioning("bucket", "value")
+    last_prices = Table(spark, path, schema, key=FEED_COIN, partitioning=by_bucket)
 
     def process(batch: DataFrame, label: str) -> None:
-        remembered = last_prices.read()
-        prices = remembered.unionByName(batch.select(*remembered.columns))
+        arrived = valid_prices(batch).withColumn("bucket", F.pmod(F.hash(*FEED_COIN), buckets))
+        touched = materialize(arrived.select(*FEED_COIN, "bucket").distinct())
+        remembered = last_prices.read_periods_of(touched).join(touched, FEED_COIN, "left_semi")
+        prices = materialize(remembered).unionByName(arrived.select(*remembered.columns))
         notable = materialize(_compare_in_order(prices, percent).where("is_jump OR is_last"))
         # The alerts go first: a repeated batch must still find the prices from before it.
         alerts.append(notable.where("is_jump"), label)
-        last_prices.replace(notable.where("is_last"), label)
+        last_prices.upsert(notable.where("is_last"), label)
 
-    return start_stream(valid_prices(crypto), f"{folder}/checkpoints/alerts", process, every)
+    return start_stream([crypto], f"{folder}/checkpoints/alerts", process, every)
+
+
+def _by_coin_and_time(spark: SparkSession, path: str, schema: str, time: str) -> Table:
+    return Table(spark, path, schema, key=["symbol", time], partitioning=Partitioning(time))
+
+
+def _add_up(rows: DataFrame, time: str) -> DataFrame:
+    return rows.groupBy("symbol", time).agg(
+        F.sum("n_prices").alias("n_prices"),
+        F.min("low_usd").alias("low_usd"),
+        F.max("high_usd").alias("high_usd"),
+        F.sum("total_usd").alias("total_usd"),
+    )
+
+
+def _add_to_panes(panes: Table, prices: DataFrame, slide: str, label: str) -> None:
+    single = prices.select(
+        "symbol",
+        F.window("created_at", slide)["start"].alias("pane_start"),
+        F.lit(1).alias("n_prices"),
+        *[F.col("price_usd").alias(name) for name in ("low_usd", "high_usd", "total_usd")],
+    )
+    arrived = materialize(_add_up(single, "pane_start"))
+    known = panes.read_periods_of(arrived).join(arrived, panes.key, "left_semi")
+    panes.upsert(_add_up(known.unionByName(arrived), "pane_start"), label)
+
+
+def _revised_windows(panes: Table, changed: DataFrame, length: str, slide: str) -> DataFrame:
+    """The figures of every window that holds one of the `changed` panes."""
+    window = F.window("pane_start", length, slide)
+    touched = changed.select("symbol", window).distinct()
+    days = F.explode(F.sequence(*[F.col(f"window.{end}").cast("date") for end in ("start", "end")]))
+    nearby = panes.read_periods_of(changed.select(window).select(days.alias("pane_start")))
+    members = nearby.select("*", window).join(touched, ["symbol", "window"], "left_semi")
+    totals = _add_up(members.withColumn("window_start", F.col("window.start")), "window_start")
+    return totals.withColumn("mean_usd", F.col("total_usd").cast("double") / F.col("n_prices"))
 
 
 def _compare_in_order(prices: DataFrame, percent: int) -> DataFrame:

@@ -1,14 +1,14 @@
 """A stream that groups failed calls into outages."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.clock import duration, timestamp
+from daybook.functions.clock import day_label, duration
 from daybook.plans.feeds.validation import BY_RUN_DAY, delivery_failure
-from daybook.sources.table import Table
+from daybook.sources.table import Partitioning, Table
 from daybook.streaming.runner import start_stream
 
 _LINE = ["feed_id", "source"]
@@ -20,8 +20,9 @@ _OUTAGES = """
 
 
 def outage_table(spark: SparkSession, folder: str) -> Table:
-    """The outages known so far, one row each."""
-    return Table(spark, f"{folder}/outages", _OUTAGES, key=[*_LINE, "first_run"])
+    """The outages known so far, one row each, filed under the day on which they end."""
+    key, by_end = [*_LINE, "first_run", "last_run"], Partitioning("last_run")
+    return Table(spark, f"{folder}/outages", _OUTAGES, key=key, partitioning=by_end)
 
 
 def stream_outages(
@@ -42,14 +43,15 @@ def stream_outages(
     )
 
     def process(batch: DataFrame, label: str) -> None:
-        failures.append_missing(batch.distinct(), label)
+        failed = batch.where(delivery_failure().isNotNull()).select(*failures.schema.names)
+        failures.append_missing(failed.distinct(), label)
         if days := failures.periods(label):
-            arrived = _newly_failed_runs(failures.written(label), failures.read(days))
-            changed = _join_up(_within_reach(outages.read(), days, gap), arrived, gap)
+            new = failures.written(label)
+            arrived = _newly_failed_runs(new, failures.read(days))
+            changed = _join_up(_within_reach(outages, new, gap), arrived, gap)
             outages.upsert(changed, label, withdraw=F.col("is_absorbed"))
 
-    failed = payloads.where(delivery_failure().isNotNull()).select(*failures.schema.names)
-    return start_stream(failed, f"{folder}/checkpoints/outages", process, every)
+    return start_stream([payloads], f"{folder}/checkpoints/outages", process, every)
 
 
 def _newly_failed_runs(new: DataFrame, stored: DataFrame) -> DataFrame:
@@ -65,11 +67,10 @@ def _newly_failed_runs(new: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(outages: DataFrame, days: list[date], gap: timedelta) -> DataFrame:
-    """The known outages that a failure on one of the sorted `days` could become part of."""
-    earliest = timestamp(datetime.combine(days[0], time.min)) - duration(gap)
-    latest = timestamp(datetime.combine(days[-1], time.max)) + duration(gap)
-    return outages.where((F.col("last_run") >= earliest) & (F.col("first_run") <= latest))
+def _within_reach(outages: Table, new: DataFrame, gap: timedelta) -> DataFrame:
+    """The known outages that did not end days before the earliest of the `new` failures."""
+    (first_day,) = new.agg(day_label(F.min("run_ts") - duration(gap))).first()
+    return outages.read(outages.periods(since=first_day))
 
 
 def _join_up(known: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
@@ -77,20 +78,20 @@ def _join_up(known: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
 
     A feed and source has at most two pieces per scheduled run, however many calls failed.
     """
-    known = known.withColumn("known_as", F.col("first_run"))
+    known = known.withColumn("known_as", F.struct("first_run", "last_run"))
+    whole = [F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")]
     reach = (F.col("last_run") - F.col("first_run") + duration(gap)).cast("decimal(18,6)")
     return (
         known.unionByName(arrived, allowMissingColumns=True)
         .groupBy(*_LINE, F.session_window("first_run", F.make_interval(secs=reach)))
         .agg(
-            F.min("first_run").alias("start"),
-            F.max("last_run").alias("last_run"),
+            F.struct(*whole).alias("whole"),
             F.sum("n_failures").alias("n_failures"),
             F.sum("n_runs").alias("n_runs"),
-            F.collect_list("known_as").alias("known_starts"),
+            F.collect_list("known_as").alias("known_spans"),
             F.bool_or(F.col("known_as").isNull()).alias("has_changed"),
         )
         .where("has_changed")
-        .withColumn("first_run", F.explode(F.array_union(F.array("start"), "known_starts")))
-        .withColumn("is_absorbed", F.col("first_run") != F.col("start"))
+        .withColumn("span", F.explode(F.array_union(F.array("whole"), "known_spans")))
+        .select("*", "span.*", (F.col("span") != F.col("whole")).alias("is_absorbed"))
     )

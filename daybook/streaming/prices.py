@@ -1,7 +1,6 @@
 """Streams that keep a price store current. Streams that run together each need their own store."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.plans.feeds.conversion import CONVERSION_SOURCES
@@ -12,7 +11,6 @@ from daybook.plans.prices.ingest import (
     convert_completed_runs,
     store_accepted_prices,
 )
-from daybook.plans.prices.listings import all_prices
 from daybook.plans.prices.reports import pages_of
 from daybook.plans.prices.store import PriceStore
 from daybook.session import run_together
@@ -29,7 +27,7 @@ def stream_prices(
         accept_payloads(store, stage_payloads(spread(batch), PRICE_SOURCES), label)
         store_accepted_prices(store)
 
-    return start_stream(payloads, f"{store.folder}/checkpoints/prices", process, every)
+    return start_stream([payloads], f"{store.folder}/checkpoints/prices", process, every)
 
 
 def stream_conversions(
@@ -41,7 +39,7 @@ def stream_conversions(
         accept_payloads(store, stage_payloads(spread(batch), CONVERSION_SOURCES), label)
         convert_completed_runs(store)
 
-    return start_stream(payloads, f"{store.folder}/checkpoints/conversions", process, every)
+    return start_stream([payloads], f"{store.folder}/checkpoints/conversions", process, every)
 
 
 def stream_reports(
@@ -49,15 +47,15 @@ def stream_reports(
 ) -> StreamingQuery:
     """Store arriving history rows and publish again just the report pages that they belong on."""
 
-    def process(batch: DataFrame, label: str) -> None:
+    def process(new_gold: DataFrame, new_coins: DataFrame, label: str) -> None:
         run_together(
             store.spark,
-            lambda: store.gold.append(batch.where(F.col("kind") == "gold"), label),
-            lambda: store.crypto.append(batch.where(F.col("kind") == "crypto"), label),
+            lambda: store.gold.append(new_gold, label),
+            lambda: store.crypto.append(new_coins, label),
         )
         days = {*store.gold.periods(label), *store.crypto.periods(label)}
-        pages = pages_of(batch)
+        pages = pages_of(new_gold, new_coins)
         store.reports.publish(store.gold.read(days), store.crypto.read(days), pages, label)
 
     checkpoint = f"{store.folder}/checkpoints/reports"
-    return start_stream(all_prices(gold, crypto), checkpoint, process, every)
+    return start_stream([gold, crypto], checkpoint, process, every)

@@ -1,33 +1,46 @@
 """Starting streams over landing folders, and replaying stored tables through them."""
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from itertools import pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.session import run_together
 from daybook.sources.inputs import scan_table
+from daybook.sources.table import COMMITS, Table, is_table, label_of
 
 REPLAY_WAVES = 3
 
+_MARKER = "_marker"
+
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that land below `folder`, as a stream with an input table's schema."""
-    reader = spark.readStream.schema(schemas.BY_TABLE[table])
-    return reader.parquet(folder, recursiveFileLookup=True)
+    """What lands in `folder`, as a stream of an input table for `start_stream`.
+
+    Plain Parquet files are read as they appear. The files of a stored table count only once their
+    write is marked, so there the stream follows the markers, and `start_stream` fetches the rows.
+    """
+    schema = StructType.fromDDL(schemas.BY_TABLE[table])
+    if not is_table(spark, folder):
+        return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    markers = spark.readStream.text(f"{folder}/{COMMITS}")
+    return markers.select(*blanks, F.col("_metadata.file_path").alias(_MARKER))
 
 
 def start_stream(
-    stream: DataFrame,
+    streams: Sequence[DataFrame],
     checkpoint: str,
-    process: Callable[[DataFrame, str], None],
+    process: Callable[..., None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call `process(rows, label)` for each micro-batch.
+    """For each micro-batch, call `process` with the new rows of every stream and a label.
 
     A micro-batch that is repeated after a stop gets the same label, so writes under that label
     happen once. With `every`, such as `1 minute`, the stream keeps running; without it, the
@@ -36,10 +49,13 @@ def start_stream(
 
     def process_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        process(rows, f"{stream_id}-{batch_id}")
+        parts = [rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in rows.columns]
+        process(*map(_landed_rows, parts), f"{stream_id}-{batch_id}")
 
+    packed = [stream.select(F.struct("*").alias(f"input{n}")) for n, stream in enumerate(streams)]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), packed)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = merged.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).foreachBatch(process_batch).start()
 
 
@@ -69,6 +85,18 @@ def replay(
         start(*streams).awaitTermination()
 
 
+def _landed_rows(batch: DataFrame) -> DataFrame:
+    """The rows of a micro-batch, or those of the table writes whose markers it holds."""
+    if _MARKER not in batch.columns:
+        return batch
+    blank = batch.drop(_MARKER)
+    markers = [unquote(path) for (path,) in batch.select(_MARKER).collect()]
+    if not markers:
+        return blank
+    table = Table(batch.sparkSession, markers[0].rpartition(f"/{COMMITS}/")[0], blank.schema)
+    return table.written(*map(label_of, markers))
+
+
 def _split(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
     """Cut rows into consecutive ranges of an id, of about equal size."""
     shares = [index / parts for index in range(1, parts)]

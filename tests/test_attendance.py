@@ -1,15 +1,18 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.plans.attendance import badges, extract, records, summaries
 from daybook.plans.attendance.daily import run_daily_attendance
+from daybook.plans.attendance.restatement import run_restatement
+from daybook.plans.attendance.retention import purge_former_interns
 from daybook.plans.attendance.store import AttendanceStore
 from daybook.sources.database import Database, in_process_database
 from daybook.sources.inputs import scan_table
-from tests.helpers import at, frame, stop_before_finishing, tuples, write_rows
+from tests.helpers import at, frame, stop_before_finishing, tuples, write_rows, write_tables
 
 MEASURES = ["total_days", "avg_hours", "on_time_arrivals"]
 INTERN = (1, "North", date(2025, 1, 1), None)
@@ -139,3 +142,70 @@ def test_records_survive_the_database_however_the_read_is_split(spark, connectio
         assert january.select(F.spark_partition_id()).distinct().count() >= min(connections, 2)
         january.explain("formatted")
         assert "*GreaterThanOrEqual(work_date,2025-01-01)" in capsys.readouterr().out
+
+
+def test_a_filtered_read_is_split_evenly(spark):
+    history = [(n, 1, date(2025, 1 + n // 40, 1), None, None) for n in range(480)]
+    with in_process_database(spark) as throwaway:
+        database = Database(spark, throwaway.url, connections=4)
+        extract.copy_to_database(frame(spark, schemas.INTERN_ATTENDANCE, history), database)
+        march = extract.extract_month(database, "2025-03")
+        per_task = march.groupBy(F.spark_partition_id()).count()
+        # Spark rounds the width of the ranges down to a whole number.
+        assert [size for (size,) in tuples(per_task, "count")] == pytest.approx([10] * 4, abs=2)
+
+
+def test_an_event_in_a_year_with_five_digits_is_merged_once(spark, tmp_path):
+    store = AttendanceStore(spark, str(tmp_path))
+    event = frame(spark, schemas.ATTENDANCE_EVENTS, [(1, 1, "arrival", None, at("2025-01-06"))])
+    far = event.withColumn("ts", F.lit("+20250-01-06 09:00:00").cast("timestamp_ntz"))
+    for _ in range(2):
+        badges.merge_events(store, far)
+    assert tuples(store.records.read().select("id", F.year("work_date"))) == [(1, 20250)]
+
+
+def test_a_restatement_resumes_and_reissues_only_changed_reports(spark, tmp_path):
+    store = AttendanceStore(spark, str(tmp_path / "store"))
+    other = (9, 2, *RECORDS[0][2:])
+    store.records.append(frame(spark, schemas.INTERN_ATTENDANCE, [RECORDS[0], other]))
+    late = (1, 1, at("2025-01-06 10:00"), at("2025-01-06 17:30"), at("2025-02-01"))
+    closures = [(1, 1, date(2025, 1, 7)), (2, 9, date(2025, 1, 6))]
+    pending = [
+        write_rows(tmp_path / "closures.parquet", "attendance_closures", closures),
+        write_rows(tmp_path / "changes.parquet", "attendance_changes", [late]),
+    ]
+    with stop_before_finishing("restatements"):
+        run_restatement(spark, *pending, store.folder)
+    for _ in range(2):
+        restated = run_restatement(spark, *pending, store.folder)
+        assert tuples(restated) == [(1, "2025-01", 1, 9.0, 7.5, 1, 0)]
+
+    reports = store.monthly_reports
+    (reissued,) = reports.written(reports.labels()[-1]).collect()
+    assert "7.5 hours" in reissued.html
+    assert tuples(reports.read(), "person_id", "avg_hours") == [(1, 7.5), (2, 9.0)]
+
+
+def test_a_purge_resumes_and_leaves_no_trace_in_any_file(spark, tmp_path):
+    day, cutoff = date(2025, 1, 6), date(2025, 7, 1)
+    source = write_tables(
+        tmp_path / "source",
+        interns=[(1, None, day, date(2025, 6, 30)), (2, None, day, cutoff)],
+        intern_attendance=[(1, 1, day, None, None), (2, 2, day, None, None)],
+        attendance_closures=[(1, 1, day), (1, 1, day), (2, 2, day), (3, None, day)],
+    )
+    purged = tmp_path / "purged"
+    with stop_before_finishing("attendance_closures.parquet"):
+        purge_former_interns(spark, cutoff, source, str(purged))
+    account = purge_former_interns(spark, cutoff, source, str(purged))
+    assert tuples(account.where("rows_after < rows_before")) == [
+        ("attendance_closures", 1, 2, 0),
+        ("intern_attendance", 1, 1, 0),
+        ("interns", 1, 1, 0),
+    ]
+    assert all(1 not in pq.read_table(file)[0].to_pylist() for file in purged.rglob("part-*"))
+
+    again = purge_former_interns(spark, cutoff, str(purged), str(tmp_path / "next"))
+    assert tuples(again, "rows_before", "rows_after") == [(1, 1)] * 4
+    with pytest.raises(ValueError, match="use a new folder"):
+        purge_former_interns(spark, date(2026, 1, 1), source, str(purged))

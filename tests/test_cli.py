@@ -59,8 +59,9 @@ def test_polled_responses_feed_the_price_jobs_and_stream(run, tmp_path):
     request = (1, 1, "gold", run_ts, "https://prices.invalid/", None, None)
     requests = write_rows(tmp_path / "requests.parquet", "feed_requests", [request])
     landing, transport = tmp_path / "inbox/payloads", f"{__name__}:provider"
-    options = ["--landing", landing, "--transport", transport, "--catch-up"]
-    assert run("poll", "--requests", requests, *options) == [(1, 1, True, *provider(None))]
+    options = ["--landing", landing, "--transport", transport, "--now", "2025-03-03T23:10"]
+    (call,) = run("poll", "--requests", requests, *options)
+    assert call == (1, "gold", run_ts, 1, 1, True, *provider(None))
 
     run("hourly-prices", "--payloads", landing, "--store", tmp_path / "hourly")
     run("load-days", "--landing", landing, "--store", tmp_path / "daily", "--before", "9999-01-01")

@@ -10,16 +10,18 @@ import urllib.request
 import urllib.response
 from datetime import timedelta
 from email.message import Message
+from unittest import mock
 
 import pytest
 
 from daybook import schemas
 from daybook.plans.feeds import loads, polling, queries
+from daybook.plans.feeds.monitoring import call_alerts
 from daybook.plans.feeds.sql import PARSED_PAYLOADS
 from daybook.plans.feeds.validation import judge_payloads, payload_quarantine, route_payloads
 from daybook.sources.http import Call, Response, http_get
 from daybook.sources.table import read_rows
-from tests.helpers import at, frame, payload, run_sql, tuples
+from tests.helpers import Stopped, at, frame, payload, run_sql, tuples
 
 GOOD, BAD = payload(1, "gold", ' {"price": 1.50}\n'), payload(2, "gold", '{"price": "1"}')
 
@@ -128,28 +130,69 @@ def test_requests_are_retried_and_every_try_is_landed_once(spark, tmp_path):
     assert log.read_text().splitlines() == [json.dumps([[["coins", "a&b"]], [], 10])] * 8
 
 
-def test_polling_calls_only_for_the_current_hour_unless_catching_up(spark, tmp_path):
-    rows = [request(hour, "gold", "ok", f"2025-03-03 {hour}:00") for hour in (10, 11, 12)]
-    requests = frame(spark, schemas.FEED_REQUESTS, rows)
+def test_polling_makes_the_standing_requests_once_an_hour(spark, tmp_path):
+    rows = [
+        request(1, "gold", "busy,busy,busy", "2025-03-03 09:00"),
+        request(2, "gold", "busy,ok"),
+        request(3, "quote", "ok"),
+        request(4, "fx", "ok", "2031-01-01 00:00"),
+    ]
+    requests, log = frame(spark, schemas.FEED_REQUESTS, rows), tmp_path / "calls"
     landing = polling.landing_table(spark, str(tmp_path / "landing"))
-    transport, now = scripted_transport(tmp_path / "calls"), at("2025-03-03 11:05")
 
-    polled = polling.poll_feeds(requests, landing, transport, now=now)
-    assert tuples(polled, "request_id") == [(11,)]
-    polling.poll_feeds(requests, landing, transport, now=now, catch_up=True)
-    assert tuples(landing.read(), "payload_id", "request_id") == [(1, 11), (2, 10)]
+    def poll(now):
+        options = {"now": at(now), "retry_delay": timedelta(0)}
+        calls = polling.poll_feeds(requests, landing, scripted_transport(log), **options)
+        return tuples(calls, "request_id", "tries", "succeeded")
+
+    stopping_clock = mock.Mock(**{"sleep.side_effect": Stopped})
+    with mock.patch.object(polling, "time", stopping_clock), pytest.raises(Stopped):
+        poll("2030-01-01 11:05")
+    assert poll("2030-01-01 11:20") == poll("2030-01-01 11:59") == [(2, 2, True)]
+    assert poll("2030-01-01 23:00") == [(2, 2, True), (3, 1, True)]
+    eleven, night = at("2030-01-01 11:00"), at("2030-01-01 23:00")
+    landed = tuples(landing.read(), "payload_id", "run_ts")
+    assert landed == list(enumerate([eleven] * 2 + [night] * 3, start=1))
+    assert len(log.read_text().splitlines()) == len(landed)
+
+
+def test_live_polling_calls_each_feed_and_source_once(spark, awkward_dir):
+    now = at("2030-01-01 23:30")
+    calls = queries.live_feed_polling(spark, awkward_dir, lambda call: Response(200, "{}"), now)
+    expected = """
+        SELECT DISTINCT feed_id, source, TIMESTAMP '2030-01-01 23:00', 1, true FROM feed_requests
+    """
+    actual = tuples(calls, "feed_id", "source", "run_ts", "tries", "succeeded")
+    assert actual == tuples(run_sql(awkward_dir, expected))
 
 
 def test_polling_hosts_that_do_not_exist_lands_failures(spark, awkward_dir):
-    outcomes = queries.live_feed_polling(spark, awkward_dir)
+    outcomes = queries.live_feed_polling(spark, awkward_dir, now=at("2030-01-01 23:30"))
     expected = """
-        SELECT request_id, if(source = 'quote', 1, 3), false, 'host does not exist'
+        SELECT DISTINCT feed_id, source, if(source = 'quote', 1, 3), false, 'host does not exist'
         FROM feed_requests
     """
-    actual = tuples(outcomes, "request_id", "tries", "succeeded", "error")
+    actual = tuples(outcomes, "feed_id", "source", "tries", "succeeded", "error")
     assert actual == tuples(run_sql(awkward_dir, expected))
 
 
+def test_failed_recovered_and_unanswered_calls_raise_alerts(spark):
+    asked = [request(n, source, "") for n, source in enumerate(["gold", "fx", "fx", "catalog"])]
+    responses = [
+        BAD,
+        payload(3, "gold", '{"price": 1}'),
+        payload(4, "catalog", "[]"),
+        payload(5, "quote", None, status=500),
+    ]
+    judged = judge_payloads(frame(spark, schemas.PAYLOADS, responses))
+    alerts = call_alerts(frame(spark, schemas.FEED_REQUESTS, asked), judged)
+    assert tuples(alerts, "subject", "bad_responses") == [
+        ("Feed 1: fx call of 2025-03-03 10:00:00 failed (no_response)", 0),
+        ("Feed 1: gold call of 2025-03-03 10:00:00 recovered (bad_shape)", 1),
+        ("Feed 1: quote call of 2025-03-03 10:00:00 failed (http)", 1),
+    ]
+
+
 def test_http_transport_sends_params_headers_and_timeout(monkeypatch):
     def urlopen(request, timeout):
         assert request.full_url == "https://prices.test/spot?v=1&coins=a%26%C3%A9"

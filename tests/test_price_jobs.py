@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.plans.feeds.polling import landing_table
 from daybook.plans.feeds.validation import payload_quarantine
-from daybook.plans.prices import listings, repair
-from daybook.plans.prices.hourly import run_hourly_prices
+from daybook.plans.prices import hourly, listings, repair
+from daybook.plans.prices.hourly import StepsFailed, run_hourly_prices
 from daybook.plans.prices.incremental import load_landed_days
 from daybook.plans.prices.store import PriceStore, append_gold_prices
 from daybook.sources.inputs import scan_table
@@ -84,9 +84,77 @@ def test_a_rate_that_lands_later_completes_its_run(spark, store, tmp_path):
     assert tuples(store.reports.covers.read(), "report_date") == [(date(2025, 3, 3),)]
 
 
+def land(spark, folder, rows):
+    landing = landing_table(spark, str(folder))
+    landing.append(frame(spark, schemas.PAYLOADS, rows).withColumn("request_id", F.lit(None)))
+    return landing
+
+
+def test_hourly_job_opens_only_the_files_that_are_new(spark, store, tmp_path, monkeypatch):
+    opened = []
+    monkeypatch.setattr(hourly, "spread", lambda rows: opened.append(rows.inputFiles()) or rows)
+    for is_rate in (False, True):
+        rows = [row for row in RESPONSES if (row[2] == "fx") == is_rate]
+        landing = land(spark, tmp_path / "landing", rows)
+        outcomes = run_hourly_prices(spark, landing.path, store.folder)
+    assert opened[1] == landing.written(landing.labels()[-1]).inputFiles()
+    assert tuples(outcomes) == [(1, at(TEN), 1, 1, 91429.3125, 2)]
+    assert_responses_stored_once(store)
+
+
+def test_hourly_job_takes_a_year_with_five_digits(spark, store, tmp_path):
+    far = F.lit("+20250-03-03 10:00:00").cast("timestamp_ntz")
+    landed = frame(spark, schemas.PAYLOADS, RESPONSES[:5]).withColumn("run_ts", far)
+    landed.write.parquet(str(tmp_path / "landed"))
+    outcomes = run_hourly_prices(spark, str(tmp_path / "landed"), store.folder)
+    assert tuples(outcomes.drop("run_ts")) == [(1, 1, 1, 91429.3125, 2)]
+
+
+def test_strict_job_fails_until_every_step_is_ok(spark, store, tmp_path):
+    quotes = [RESPONSES[1], payload(3, "crypto", '{"a": {"usd": 1}}')]
+    landing = land(spark, tmp_path / "landing", quotes)
+    with stop_before_finishing("step_outcomes"):
+        run_hourly_prices(spark, landing.path, store.folder, strict=True)
+    for _ in range(2):
+        with pytest.raises(StepsFailed, match="convert no_payload: 1 runs; report blocked: 1 runs"):
+            run_hourly_prices(spark, landing.path, store.folder, strict=True)
+    assert store.reports.covers.read().isEmpty()
+
+    land(spark, landing.path, [RESPONSES[4]])
+    run_hourly_prices(spark, landing.path, store.folder, strict=True)
+    assert tuples(store.step_outcomes.read(), "step", "outcome", "n_prices") == [
+        ("convert", "ok", 2),
+        ("crypto", "ok", 1),
+        ("gold", "ok", 1),
+        ("report", "ok", None),
+    ]
+    stored = [store.gold, store.crypto, store.baht, store.reports.covers]
+    assert [table.read().count() for table in stored] == [1, 1, 2, 1]
+
+
+def test_strict_job_stores_nothing_of_an_unfit_response(spark, store, tmp_path):
+    landed = write_rows(tmp_path / "landed.parquet", "payloads", RESPONSES)
+    with pytest.raises(StepsFailed, match="crypto unfit: 1 runs; gold unfit: 1 runs"):
+        run_hourly_prices(spark, landed, store.folder, strict=True)
+    assert tuples(store.gold.read(), "created_at") == [(at(TEN),)]
+    assert tuples(store.crypto.read(), "created_at") == [(at(NEXT_DAY),)]
+    assert store.baht.read().isEmpty()
+
+
+def test_responses_that_land_for_a_finished_day_are_loaded(spark, store, tmp_path):
+    still_filling = payload(9, "gold", '{"price": 7}', run=f"{datetime.now(UTC).year + 1}-01-01")
+    for rows in ([*RESPONSES[:2], *RESPONSES[5:], still_filling], RESPONSES[2:5]):
+        ledger = load_landed_days(land(spark, tmp_path / "landing", rows), store)
+    assert tuples(ledger)[:2] == [
+        (date(2025, 3, 3), "crypto", 1, 0, 1, 0),
+        (date(2025, 3, 3), "gold", 2, 1, 1, 0),
+    ]
+    assert tuples(store.crypto.read(), "created_at") == [(at(TEN),), (at(NEXT_DAY),)]
+    assert store.gold.read().count() == 1
+
+
 def test_daily_loads_resume_at_the_unfinished_day(spark, store, tmp_path):
-    landing = landing_table(spark, str(tmp_path / "landing"))
-    landing.append(frame(spark, schemas.PAYLOADS, RESPONSES).withColumn("request_id", F.lit(None)))
+    landing = land(spark, tmp_path / "landing", RESPONSES)
     assert load_landed_days(landing, store, before=date(2025, 3, 4)).count() == 2
     with stop_before_finishing("load_ledger"):
         load_landed_days(landing, store)
@@ -130,6 +198,15 @@ def test_merging_twice_or_after_a_stop_gives_the_same_history(spark, store):
     assert tuples(store.rejected_prices.read(), "symbol") == [("eleven-char",)]
 
 
+def test_a_quote_for_the_exact_time_beats_one_for_the_hour(spark, store):
+    half_past = "2025-03-03 10:30"
+    store.crypto.append(frame(spark, schemas.CRYPTO_PRICE, [(1, 1, "a", None, at(half_past))]))
+    runs = {2: TEN, 3: half_past}
+    rows = [payload(n, "crypto", f'{{"a": {{"usd": {n}}}}}', run=run) for n, run in runs.items()]
+    repair.merge_coin_responses(store, frame(spark, schemas.PAYLOADS, rows))
+    assert tuples(store.crypto.read()) == [(1, 1, "a", 3, at(half_past)), (2, 1, "a", 2, at(TEN))]
+
+
 def test_cleanup_accounts_for_every_row_and_is_idempotent(spark, awkward_dir):
     history = scan_table(spark, awkward_dir, "crypto_price")
     cleaned = repair.drop_retry_duplicates(history)

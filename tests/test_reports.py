@@ -3,6 +3,9 @@ from datetime import date, timedelta
 from decimal import Decimal
 from html.parser import HTMLParser
 
+import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+
 from daybook import schemas
 from daybook.plans.prices import queries
 from daybook.plans.prices.reports import ReportFolder, pages_of
@@ -128,3 +131,14 @@ def test_large_pages_are_counted_line_by_line_with_the_same_result(spark, tmp_pa
     folder.publish(gold, crypto, pages_of(gold))
     for limit in (0, 2000, 10**6):
         assert tuples(folder.row_counts(limit), "gold_rows", "crypto_rows") == [(1, 0), (1, 100)]
+
+
+def test_pages_are_written_through_the_callers_file_system(spark, tmp_path):
+    gold = frame(spark, schemas.GOLD_PRICE, [(1, 1, Decimal(1), at("2025-01-06 10:00"))])
+    histories, folder = (gold, frame(spark, schemas.CRYPTO_PRICE, [])), str(tmp_path / "my reports")
+    elsewhere = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    with pytest.raises(OSError, match="pyarrow does not find"):
+        ReportFolder(spark, folder, elsewhere).publish_calendar(*histories)
+    reports = ReportFolder(spark, folder, LocalFileSystem())
+    reports.publish_calendar(*histories)
+    assert tuples(reports.read(), "gold_rows") == [(1,)]

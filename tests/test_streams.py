@@ -4,15 +4,19 @@ import uuid
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from daybook import schemas
 from daybook.plans.attendance.store import AttendanceStore
+from daybook.plans.feeds.polling import landing_table
 from daybook.plans.prices.store import PriceStore
 from daybook.streaming import market, outages, prices
 from daybook.streaming.attendance import stream_attendance
 from daybook.streaming.runner import read_stream
-from tests.helpers import at, payload, stop_before_finishing, tuples, write_rows
+from tests.helpers import at, frame, payload, stop_before_finishing, tuples, write_rows
 
 
 @pytest.fixture
@@ -47,6 +51,23 @@ def test_a_retry_counts_but_a_copy_or_a_rerun_does_not(spark, tmp_path, land):
     assert tuples(store.crypto.read(), "id", "symbol") == [(1, "a")]
 
 
+def test_a_stopped_landing_write_never_reaches_a_stream(spark, tmp_path):
+    store = PriceStore(spark, str(tmp_path / "store"))
+    landing = landing_table(spark, str(tmp_path / "my landing"))
+
+    def land_price(price):
+        row = payload(price, "gold", f'{{"price": {price}}}', feed=price)
+        landing.append(frame(spark, schemas.PAYLOADS, [row]).withColumn("request_id", F.lit(None)))
+
+    land_price(1)
+    with stop_before_finishing("my%20landing"):
+        land_price(2)
+    prices.stream_prices(read_stream(spark, landing.path, "payloads"), store).awaitTermination()
+    land_price(3)
+    prices.stream_prices(read_stream(spark, landing.path, "payloads"), store).awaitTermination()
+    assert tuples(store.gold.read(), "price_usd") == [(1,), (3,)]
+
+
 def test_a_run_is_converted_once_when_its_last_input_arrives(spark, tmp_path, land):
     store = PriceStore(spark, str(tmp_path / "store"))
     quotes = [payload(1, "gold", '{"price": 2}'), payload(2, "crypto", "{}")]
@@ -122,6 +143,22 @@ def test_alerts_remember_the_previous_price_across_a_stop(spark, tmp_path, land,
     assert tuples(market.alert_table(spark, folder).read()) == [(3, 1, "a", 200, 1, 100, 1.0)]
 
 
+@pytest.mark.parametrize(
+    ("start", "written"),
+    [
+        (market.stream_jump_alerts, {"last_prices": 1}),
+        (market.stream_window_stats, {"price_panes": 1, "price_windows": 6}),
+    ],
+)
+def test_a_batch_of_one_row_writes_state_only_for_its_key(tmp_path, land, start, written):
+    many = [(n, 1, f"c{n}", Decimal(1), at("2025-03-09 02:30")) for n in range(20_000)]
+    for rows in (many, [(20_000, 1, "c7", Decimal(2), at("2025-03-09 02:45"))]):
+        start(land("crypto_price", *rows), str(tmp_path / "store")).awaitTermination()
+    last_writes = {name: pq.read_table(tmp_path / "store" / name / "batch=2") for name in written}
+    assert {name: len(rows) for name, rows in last_writes.items()} == written
+    assert not list(tmp_path.glob("store/checkpoints/*/state"))
+
+
 def test_a_late_failure_joins_two_outages(spark, tmp_path, land):
     def failure(payload_id, time):
         return payload(payload_id, "fx", None, run=f"2025-03-03 {time}", status=503)
@@ -138,3 +175,11 @@ def test_a_late_failure_joins_two_outages(spark, tmp_path, land):
         (at("2025-03-03 01:00"), at("2025-03-03 04:00"), 4, 3),
         (apart[2][3], apart[2][3], 1, 1),
     ]
+
+
+def test_an_outage_goes_on_across_midnight(spark, tmp_path, land):
+    folder, runs = str(tmp_path / "store"), ["2025-03-03 23:00", "2025-03-04 00:30"]
+    for number, run in enumerate(runs):
+        stream = land("payloads", payload(number, "fx", None, run=run, status=503))
+        outages.stream_outages(stream, folder).awaitTermination()
+    assert tuples(outages.outage_table(spark, folder).read()) == [(1, "fx", *map(at, runs), 2, 2)]

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from daybook.sources import table as table_module
-from daybook.sources.table import Partitioning, Table, read_rows
-from tests.helpers import frame, stop_before_finishing, tuples
+from daybook.sources.files import Folder
+from daybook.sources.table import Partitioning, Table, read_rows, unread_rows
+from tests.helpers import Stopped, frame, stop_before_finishing, tuples
 
 SCHEMA = "id bigint, day date, note string"
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -115,3 +116,53 @@ def test_many_upserts_are_compacted_without_removing_files(open_table, rows, tmp
     assert table.highest_id() == 9
     assert not any("batch=1" in path for path in table.read().inputFiles())
     assert list(tmp_path.glob("*/notes/batch=1/*/*.parquet"))
+
+
+def test_compaction_rewrites_only_the_periods_with_upserts(open_table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "_UPSERTS_BEFORE_COMPACTION", 2)
+    table = open_table()
+    table.append(rows((1, MONDAY, "a"), (2, TUESDAY, "b"), (3, None, "c")))
+    tuesday_files = table.read([TUESDAY]).inputFiles()
+    table.upsert(rows((3, None, None)), withdraw=F.lit(True))
+    for note in "wxyz":
+        table.upsert(rows((1, MONDAY, note)))
+    assert tuples(table.read(), "id", "note") == [(1, "z"), (2, "b")]
+    assert table.read([TUESDAY]).inputFiles() == tuesday_files
+    assert len(table.read([MONDAY]).inputFiles()) == 2
+
+
+def test_reading_a_period_looks_only_into_writes_that_may_hold_it(open_table, rows, monkeypatch):
+    table, patterns = open_table(), []
+    for batch in ([(1, MONDAY, "a")], [], [(2, TUESDAY, "b"), (3, None, "c")]):
+        table.append(rows(*batch))
+    monkeypatch.setattr(Folder, "matches", lambda _, pattern: patterns.append(pattern) or [])
+    table.read([MONDAY])
+    assert patterns == ["{batch=1}/period={2025-01-06}"]
+
+
+def test_periods_beyond_the_dates_of_python(spark, open_table):
+    days = ["-0044-03-15", "2025-01-06", "+20250-01-06"]
+    day = F.get(F.lit(days), F.col("id").cast("int")).cast("date")
+    far = spark.range(3).select("id", day.alias("day"))
+    table = open_table()
+    table.append(far.withColumn("note", F.lit(None)))
+    assert list(table.periods()) == days
+    assert list(table.periods(since="2025-01-07")) == days[2:]
+    assert tuples(table.read_periods_of(far.where("id != 1")), "id") == [(0,), (2,)]
+
+
+def test_writes_stay_unread_until_a_reader_gets_through(spark, open_table, rows, tmp_path):
+    table = open_table()
+
+    def read(stop=False):
+        with unread_rows(spark, table.path, SCHEMA, str(tmp_path / "bookmarks")) as unread:
+            if stop:
+                raise Stopped
+            return tuples(unread, "id")
+
+    table.append(rows((1, MONDAY, "a")))
+    assert read() == [(1,)]
+    table.append(rows((2, MONDAY, "b")))
+    with pytest.raises(Stopped):
+        read(stop=True)
+    assert (read(), read()) == ([(2,)], [])
