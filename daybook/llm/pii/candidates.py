@@ -99,9 +99,10 @@ class _Generators:
             spans = self._in_line(line) if self._trigger.search(line) else {}
             for (kind, start, end), certain in spans.items():
                 value = line[start:end]
-                context = line[max(start - _CONTEXT_CHARS, 0) : start], line[end : end + _CONTEXT_CHARS]
+                before = line[max(start - _CONTEXT_CHARS, 0) : start]
+                after = line[end : end + _CONTEXT_CHARS]
                 place = offset + start, offset + end
-                yield kind, *place, certain, _is_valid(kind, value), value, *context
+                yield kind, *place, certain, _is_valid(kind, value), value, before, after
             offset += len(line) + 1
 
     def _in_line(self, line: str) -> dict[tuple[str, int, int], bool]:

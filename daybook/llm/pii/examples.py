@@ -48,7 +48,7 @@ _HARMLESS = [
 ]
 
 
-def synthetic_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
+def synthetic_examples(spark: SparkSession, count: int = 5000, seed: int = 0) -> DataFrame:
     """`count` rows of `doc_id`, `text` and `spans`, the personal data in it; fixed by `seed`."""
     draw = random.Random(seed)
     rows = [{"doc_id": number, **_example(draw)} for number in range(count)]
@@ -59,8 +59,8 @@ def synthetic_examples(spark: SparkSession, count: int = 6000, seed: int = 0) ->
 
 def _example(draw: random.Random) -> dict:
     text, spans = "", []
-    for _ in range(draw.randint(1, 2)):
-        text += _fill("W " * draw.randint(0, 5), draw)
+    for _ in range(draw.randint(1, 4)):
+        text += _fill("W " * draw.choice([0, 0, 0, 1, 3, 6]), draw)
         cue, value, kind = _mention(draw)
         if cue:
             text += draw.choice([cue, cue.title()]) + draw.choice([" ", ": ", " no. ", " is "])
@@ -78,18 +78,20 @@ def _mention(draw: random.Random) -> tuple[str | None, str, str | None]:
         return harmless_cue, _fill(draw.choice(_HARMLESS), draw), None
 
     kind, form = draw.choice([(kind, form) for kind in forms for form in forms[kind]])
-    value = _fill(form, draw)
-    while kind == "card" and passes_luhn("".join(filter(str.isdigit, value))) != (forms is _EVIDENT):
+    value, evident = _fill(form, draw), forms is _EVIDENT
+    while kind == "card" and passes_luhn("".join(filter(str.isdigit, value))) != evident:
         value = _fill(form, draw)
     if draw.random() < 0.35:
         return draw.choice(CUES[kind]), value, kind
-    return (None, value, kind) if forms is _EVIDENT else (harmless_cue, value, None)
+    return (None, value, kind) if evident else (harmless_cue, value, None)
 
 
 def _fill(form: str, draw: random.Random) -> str:
     alphabets = {"#": string.digits, "N": string.digits[2:], "H": "0123456789abcdef"}
 
-    def word() -> str:
-        return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 8)))
+    def expand(mark: str) -> str:
+        if mark == "W":
+            return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 8)))
+        return draw.choice(alphabets.get(mark, mark))
 
-    return "".join(word() if mark == "W" else draw.choice(alphabets.get(mark, mark)) for mark in form)
+    return "".join(map(expand, form))

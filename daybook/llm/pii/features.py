@@ -11,7 +11,7 @@ CUES = {
     "email": ["email", "e-mail", "mail", "contact", "write to", "courriel", "correo"],
     "ip": ["ip", "ipv6", "host", "client", "server", "login from"],
     "card": ["card", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta"],
-    "phone": ["phone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"],
+    "phone": ["phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"],
 }
 # Words that announce numbers which only look like personal data.
 HARMLESS_CUES = ["order", "invoice", "isbn", "serial", "ref", "tracking", "version", "total", "sku"]
@@ -44,9 +44,8 @@ def feature_vector() -> Column:
     context = [
         F.coalesce(*[F.when(kind == name, announced_by(words)) for name, words in CUES.items()]),
         announced_by(HARMLESS_CUES),
-        before.rlike(r"[\d)][-./:]?$"),
+        before.rlike(r"[\d)][-./:]?$") | after.rlike(r"^([-./:]|\[\.\])\w"),
         before.rlike(r"[\d)] $"),
-        after.rlike(r"^[-./:]\d"),
         after.rlike(r"^ \(?\d"),
         after.rlike(r"^ \d{1,4}(?![-.]?\d)"),
     ]
