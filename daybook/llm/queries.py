@@ -163,7 +163,8 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and verdict, with the labelled good ones as the target."""
     docs = read_table(spark, data_dir)
-    return quality.judge_quality(docs, quality.fit_quality_model(docs, trusted_ids(spark, data_dir)))
+    model = quality.fit_quality_model(docs, trusted_ids(spark, data_dir))
+    return quality.judge_quality(docs, model)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,7 +163,8 @@ def _edit(
     Also returns the slots that overfill even the emptiest shard and are worth splitting.
     """
     share = sum(load.size for load in loads) / shards
-    shard_of = [old if old < shards else slot % shards for slot, old in enumerate(slot_map.shard_of)]
+    before = enumerate(slot_map.shard_of)
+    shard_of = [shard if shard < shards else slot % shards for slot, shard in before]
     filled = [0] * shards
     oversized = set()
     for slot, size, records in loads:
