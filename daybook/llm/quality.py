@@ -6,7 +6,7 @@ the buckets describes trusted documents and another the raw corpus. A document's
 of the ratio of its two likelihoods, divided by its number of n-grams. Nothing is resampled: a
 document stays if it passes two plain rules and its score reaches a threshold.
 
-Fitting and judging read the corpus once each, and no text is shuffled.
+Fitting and judging split the corpus into tokens once each, and no text is shuffled.
 """
 
 from dataclasses import dataclass
@@ -14,13 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.columns import constant_array, let, sliding, whole_text, words_of
+from daybook.llm.columns import constant_array, let, whole_text, words_of
 from daybook.llm.documents import keyed_texts
 
 # Runs of punctuation are tokens of their own and case is kept, since both give junk away.
 _TOKEN = r"\p{Punct}+|[^\s\p{Punct}]+"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 5
+_PAIR_FACTOR = 1_000_003
+_PSEUDO_COUNT = 3
 _FREQUENT_ONE_IN = 100_000
 # Log ratios are whole numbers of this fraction, so that their sums are exact.
 _LOG_UNITS = 1000
@@ -34,13 +36,18 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """The mean log ratio of the text's n-grams; 0 if it has none."""
-        table = constant_array(self.log_ratios, "int")
+        table = constant_array(self.log_ratios, "long")
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0).cast("long"), lambda s, b: s + F.get(table, b))
-            return total / F.greatest(F.size(buckets), F.lit(1)) / _LOG_UNITS
+        def evidence(token: Column, following: Column) -> Column:
+            single, pair = _buckets(token, following, len(self.log_ratios))
+            return F.get(table, single) + F.coalesce(F.get(table, pair), F.lit(0))
 
-        return let(_ngram_buckets(text, len(self.log_ratios)), mean)
+        def mean(tokens: Column) -> Column:
+            terms = F.zip_with(tokens, _following(tokens), evidence)
+            total = F.aggregate(terms, F.lit(0).cast("long"), lambda so_far, term: so_far + term)
+            return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) / _LOG_UNITS
+
+        return let(F.transform(_tokens(text), _hash), mean)
 
 
 @dataclass(frozen=True)
@@ -72,19 +79,24 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_trusted)
     )
+    token, following = F.col("token"), F.col("following")
+    hashes = _hash(token), F.when(following.isNotNull(), _hash(following))
     counts = (
         _without_frequent_copies(keyed_texts(docs))
         .withColumn("doc_id", F.col("document.doc_id"))
         .join(F.broadcast(sample), "doc_id", "left")
-        .select("trusted", F.explode(_ngram_buckets(F.col("text"), buckets)).alias("bucket"))
+        .select("trusted", _tokens(F.col("text")).alias("token"))
+        .select("trusted", F.inline(F.arrays_zip(token, _following(token).alias("following"))))
+        .select("trusted", F.explode(F.array(*_buckets(*hashes, buckets))).alias("bucket"))
+        .where(F.col("bucket").isNotNull())
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     )
-    # The raw counts are scaled to the trusted total before one is added to both. Then both
+    # The raw counts are scaled to the trusted total before both get the pseudo-count. Then the two
     # multinomials are smoothed alike, and an n-gram that is too rare to tell has a ratio near 1.
     everywhere = Window.partitionBy()
     scale = F.sum("target").over(everywhere) / F.sum("raw").over(everywhere)
-    log_ratio = F.log((F.col("target") + 1) / (F.col("raw") * scale + 1))
+    log_ratio = F.log((F.col("target") + _PSEUDO_COUNT) / (F.col("raw") * scale + _PSEUDO_COUNT))
     found = dict(counts.select("bucket", F.round(log_ratio * _LOG_UNITS).cast("int")).collect())
     return QualityModel(tuple(found.get(bucket, 0) for bucket in range(buckets)))
 
@@ -146,13 +158,21 @@ def _verdict(model: QualityModel, rules: QualityRules) -> Column:
     return let(let(words_of(text), measure), decide)
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def with_pairs(tokens: Column) -> Column:
-        seconds = F.slice(tokens, 2, F.size(tokens))
-        return F.concat(tokens, F.transform(seconds, lambda t, i: F.hash(F.get(tokens, i), t)))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _following(tokens: Column) -> Column:
+    return F.slice(tokens, 2, F.size(tokens))
+
+
+def _hash(token: Column) -> Column:
+    return F.hash(token).cast("long")
 
-    hashed = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda t: F.hash(t))
-    return F.transform(let(hashed, with_pairs), lambda ngram: F.pmod(ngram, buckets))
+
+def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
+    """From their hashes, the bucket of a token and that of its pair with the next, if any."""
+    return [F.pmod(token, buckets), F.pmod(token * _PAIR_FACTOR + following, buckets)]
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -161,21 +181,27 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so long texts need no quadratic search."""
-
-    def describe(window: Column, start: Column) -> Column:
-        return F.struct(F.array_join(window, " ").alias("words"), start.alias("start"))
+    """Windows are compared by 64-bit hashes, and sorted only in texts that repeat one."""
 
-    def repeated_starts(windows: Column) -> Column:
+    def repeated_starts(in_order: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
-            before, after = F.get(windows, index - 1), F.get(windows, index + 1)
-            return (window["words"] == before["words"]) | (window["words"] == after["words"])
+            before, after = F.get(in_order, index - 1), F.get(in_order, index + 1)
+            return (window["hash"] == before["hash"]) | (window["hash"] == after["hash"])
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+        return F.sort_array(F.filter(in_order, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, index: F.get(starts, index + 1) - start)
         return F.aggregate(steps, F.lit(0), lambda n, s: n + F.least(s, F.lit(_REPEAT_WINDOW)))
 
-    in_order = F.sort_array(sliding(words, _REPEAT_WINDOW, describe))
-    return let(let(in_order, repeated_starts), covered)
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("start")))
+        repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        starts = let(F.sort_array(placed), repeated_starts)
+        return F.when(repeats, let(starts, covered)).otherwise(0)
+
+    def window_hash(word: Column, start: Column) -> Column:
+        return F.xxhash64(word, *[F.get(words, start + on) for on in range(1, _REPEAT_WINDOW)])
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
+    return let(F.transform(first_words, window_hash), count)
