@@ -1,12 +1,13 @@
 """Byte-level BPE encoding and decoding, without a shuffle.
 
 Encoding runs the `tokenizers` library over Arrow batches. Text repeats its words, so a batch is
-first cut at spaces that no token can span, and the library encodes each distinct chunk only once.
+first cut at places that no token can span, and the library encodes each distinct chunk only once.
 Decoding is a lookup and stays in the JVM.
 """
 
 import base64
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-from daybook.llm.columns import constant_array, whole_text
+from daybook.llm.columns import WHITESPACE, constant_array, whole_text
 
 # Texts are encoded this many bytes at a time, and a task remembers this many bytes of chunks.
-_BATCH_BYTES = 2 * 2**20
+_BATCH_BYTES = 6 * 2**20
 _MEMO_BYTES = 32 * 2**20
 _CHUNKS_PER_CALL = 4096
+_ALPHANUMERIC = string.ascii_letters + string.digits
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -105,7 +107,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> Dat
 def decode_bytes(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. A null or unknown id gives those of U+FFFD."""
     # Latin-1 has one character per byte, so tokens can be joined without being valid UTF-8.
-    table = constant_array([token.decode("latin-1") for token in vocabulary.token_bytes()], "string")
+    as_latin1 = [token.decode("latin-1") for token in vocabulary.token_bytes()]
+    table = constant_array(as_latin1, "string")
     tokens = F.transform(ids, lambda number: F.get(table, number))
     return F.encode(F.array_join(tokens, "", _REPLACEMENT.decode("latin-1")), "ISO-8859-1")
 
@@ -174,15 +177,21 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut before every space that has a visible ASCII character beside it.
+    """Cut between ASCII characters where the split pattern always starts a match.
 
-    The split pattern always starts a match at such a space, and finds the same matches in each
-    chunk alone as it does in the whole text.
+    The pattern then finds the same matches in each chunk alone as it does in the whole text.
     """
-    visible = (data > ord(" ")) & (data <= ord("~"))
+    visible, alphanumeric, blank = (
+        np.isin(np.arange(256), list(characters.encode()))[data]
+        for characters in (_ALPHANUMERIC + string.punctuation, _ALPHANUMERIC, WHITESPACE)
+    )
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
     cut[bounds] = True
+    word_ends = visible[:-1] & blank[1:] | alphanumeric[:-1] & visible[1:] & ~alphanumeric[1:]
+    # The last white space before a word begins a match, which takes in the word if it is a space.
+    last_blanks = blank[:-1] & visible[1:] & ~cut[1:-1]
+    cut[1:-1] |= word_ends | last_blanks & (data[:-1] != ord(" "))
+    cut[:-2] |= last_blanks
     return np.flatnonzero(cut)
 
 
