@@ -1,7 +1,6 @@
 """Column expressions over whole texts and arrays that several operators share."""
 
 import json
-import string
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -21,11 +20,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
-def lower_ascii(text: Column) -> Column:
-    """The text with A to Z in lower case and all other characters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute `value` once per row and hand it to `use`.
 

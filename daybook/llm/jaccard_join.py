@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.columns import indexes, let, lower_ascii, sliding, wide_hash, words_of
+from daybook.llm.columns import indexes, wide_hash
 from daybook.llm.documents import keep_documents, keyed_texts
+from daybook.llm.ngram_sets import ngram_set
 from daybook.llm.prefix_tree import SetTile, bit_rows
 from daybook.operators.components import connected_groups
 from daybook.operators.keyed import join_back
@@ -29,10 +30,16 @@ from daybook.session import materialize, step_tables
 
 _Store = Callable[[DataFrame], DataFrame]
 
+# Up to this many text hashes, 16 MB, are broadcast to spare the other texts a shuffle.
+_MOST_HASHES_TO_BROADCAST = 2_000_000
+# A block's work grows with the square of its size. So that tasks share it, a block is cut into
+# this many small parts before the parts grow to their full size.
+_EARLY_PARTS, _SMALL_PART_SETS = 24, 64
+
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """What counts as similar, and how much one side of a tile holds on average."""
+    """What counts as similar, and the most that one side of a tile holds on average."""
 
     ngram_words: int = 5
     min_percent: int = 80
@@ -71,12 +78,7 @@ def similar_groups(
         profiles = store(_profiles(texts, settings))
         members = store(profiles.select("document", "digest", "size").distinct())
         classes = store(_classes(members, profiles, settings))
-        suspects = classes.where("suspect").select(F.col("first").alias("document"), "node")
-        sets = store(
-            texts.dropDuplicates(["document"])
-            .join(suspects, "document")
-            .select("node", _ngram_set(settings).alias("tokens"))
-        )
+        sets = store(_suspect_sets(texts, classes, settings))
         ordered = store(_order_globally(sets, classes, settings))
         found = _join_blocks(ordered, settings, count_links, store)
         groups = materialize(_describe_groups(members, classes, found, store))
@@ -88,31 +90,18 @@ def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -
     return keep_documents(docs, similar_groups(docs, settings, count_links=False).where("kept"))
 
 
-def _ngram_set(settings: JoinSettings) -> Column:
-    def hashes(words: Column) -> Column:
-        ngrams = sliding(words, settings.ngram_words, lambda ngram, _: F.xxhash64(ngram))
-        too_short = F.size(words).between(1, settings.ngram_words - 1)
-        return F.when(too_short, F.array(F.xxhash64(words))).otherwise(F.array_distinct(ngrams))
-
-    return let(words_of(lower_ascii(F.col("text"))), hashes)
-
-
 def _profiles(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Every set's `digest` and `size`, and its `witnesses`: the tokens in one slice of all hashes.
 
     The slice is half as large again as the slack, so it usually holds more than the slack.
     """
     slice_percent = 1.5 * (100 - settings.min_percent) + 1
-
-    def describe(tokens: Column) -> Column:
-        return F.struct(
-            wide_hash(tokens).alias("digest"),
-            F.size(tokens).cast("long").alias("size"),
-            F.filter(tokens, lambda token: F.pmod(token, 100) < slice_percent).alias("witnesses"),
-        )
-
-    profile = let(F.sort_array(_ngram_set(settings)), describe)
-    return texts.select("document", profile.alias("profile")).select("document", "profile.*")
+    return texts.withColumn("tokens", ngram_set(F.col("text"), settings.ngram_words)).select(
+        "document",
+        wide_hash(F.col("tokens")).alias("digest"),
+        F.size("tokens").cast("long").alias("size"),
+        F.filter("tokens", lambda token: F.pmod(token, 100) < slice_percent).alias("witnesses"),
+    )
 
 
 def _classes(members: DataFrame, profiles: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -144,6 +133,19 @@ def _classes(members: DataFrame, profiles: DataFrame, settings: JoinSettings) ->
     )
 
 
+def _suspect_sets(texts: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The whole set of every suspect, made again from one of its texts."""
+    suspects = classes.where("suspect").select(F.col("first").alias("document"), "node")
+    if suspects.count() <= _MOST_HASHES_TO_BROADCAST:
+        wanted = F.broadcast(suspects.select(F.col("document.version").alias("wanted")))
+        texts = texts.join(wanted, F.col("document.version") == F.col("wanted"), "left_semi")
+    return (
+        texts.dropDuplicates(["document"])
+        .join(suspects, "document")
+        .select("node", ngram_set(F.col("text"), settings.ngram_words).alias("tokens"))
+    )
+
+
 def _order_globally(sets: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Every set's shared `tokens` from the rarest on, their `frequencies`, and its `blocks`.
 
@@ -231,7 +233,8 @@ def _tiles(seats: DataFrame, settings: JoinSettings, partners: Callable[[], Colu
 
     def parts(chosen: Column) -> Column:
         sets, tokens = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
-        wanted = F.ceil(F.greatest(sets / settings.tile_sets, tokens / settings.tile_tokens))
+        early = F.least(sets / _SMALL_PART_SETS, F.lit(_EARLY_PARTS))
+        wanted = F.ceil(F.greatest(early, sets / settings.tile_sets, tokens / settings.tile_tokens))
         return F.least(wanted, sets).cast("int")
 
     settled = F.col("settled")
