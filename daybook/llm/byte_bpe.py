@@ -6,7 +6,7 @@ Decoding is a lookup and stays in the JVM.
 """
 
 import base64
-import os
+import codecs
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +24,7 @@ from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 from daybook.llm.columns import WHITESPACE, constant_array, whole_text
 
 # Texts are encoded this many bytes at a time, and a task remembers this many bytes of chunks.
-_BATCH_BYTES = 6 * 2**20
+_BATCH_BYTES = 4 * 2**20
 _MEMO_BYTES = 32 * 2**20
 _CHUNKS_PER_CALL = 4096
 _ALPHANUMERIC = string.ascii_letters + string.digits
@@ -126,9 +126,9 @@ class _ChunkEncoder:
     """Encodes texts, and asks the library only for chunks that it has not seen lately."""
 
     def __init__(self, definition: str):
-        # Spark gives each task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        self._merge = self._tokenizer.model.tokenize
+        self._characters = "".join(byte_characters())
         self._forget()
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
@@ -153,8 +153,17 @@ class _ChunkEncoder:
         return self._ids.take(coded.indices[known:])
 
     def _ask_library(self, chunks: pa.Array) -> pa.ListArray:
-        found = self._tokenizer.encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in found], self._ids.type)
+        """Most chunks are one word, which the model can merge without splitting it first."""
+
+        def ids_of(chunk: bytes, is_word: bool) -> list[int]:
+            if not is_word:
+                return self._tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
+            characters, _ = codecs.charmap_decode(chunk, "strict", self._characters)
+            return [token.id for token in self._merge(characters)]
+
+        are_words = pc.match_substring_regex(chunks, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        as_bytes = chunks.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return pa.array(map(ids_of, as_bytes, are_words), self._ids.type)
 
     def _forget(self) -> None:
         self._chunks = pa.array([], pa.large_string())
