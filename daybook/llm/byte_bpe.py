@@ -10,7 +10,6 @@ import codecs
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-from daybook.llm.columns import WHITESPACE, constant_array, whole_text
+from daybook.llm.batches import small_batches
+from daybook.llm.columns import WHITESPACE, constant_array, let, whole_text
 
 # Texts are encoded this many bytes at a time, and a task remembers this many bytes of chunks.
 _BATCH_BYTES = 4 * 2**20
@@ -95,7 +95,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> Dat
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ChunkEncoder(definition)
-        for batch in _small_batches(batches):
+        for batch in small_batches(batches, _BATCH_BYTES):
             data, bounds = _bytes_of(batch["text"])
             ids = encoder.encode(data, bounds)
             spans = _character_spans(data, bounds, ids, token_lengths) if offsets else []
@@ -109,7 +109,7 @@ def decode_bytes(ids: Column, vocabulary: Vocabulary) -> Column:
     # Latin-1 has one character per byte, so tokens can be joined without being valid UTF-8.
     as_latin1 = [token.decode("latin-1") for token in vocabulary.token_bytes()]
     table = constant_array(as_latin1, "string")
-    tokens = F.transform(ids, lambda number: F.get(table, number))
+    tokens = let(table, lambda bound: F.transform(ids, lambda number: F.get(bound, number)))
     return F.encode(F.array_join(tokens, "", _REPLACEMENT.decode("latin-1")), "ISO-8859-1")
 
 
@@ -170,13 +170,6 @@ class _ChunkEncoder:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
 
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _BATCH_BYTES
-        for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), batch.num_rows]):
-            yield batch.slice(start, end - start)
-
-
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, one after the other, and the bounds between the texts."""
     texts = texts.cast(pa.large_binary())

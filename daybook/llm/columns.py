@@ -51,5 +51,9 @@ def wide_hash(value: Column) -> Column:
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:
-    """An array literal, sent to the JVM in one call rather than element by element."""
+    """An array literal, sent to the JVM in one call rather than element by element.
+
+    Spark parses it once when it plans a job, but for every use on the rows of a local table. Bind
+    it with `let` before using it in a lambda.
+    """
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
