@@ -7,6 +7,7 @@ from daybook.functions.clock import day_of
 from daybook.functions.json_values import json_members, json_type
 from daybook.operators.keyed import join_back
 from daybook.operators.median import with_median
+from daybook.plans.feeds.quotes import requested_coins
 from daybook.plans.feeds.validation import (
     RUN,
     check_responses,
@@ -101,8 +102,7 @@ def omitted_coins(
     Providers drop unknown coins without an error, so nothing else notices. `parameter` is the
     request parameter that lists the coins, separated by commas.
     """
-    lists = F.filter("params", lambda entry: entry["name"] == parameter)["value"]
-    wanted = F.array_remove(F.split(F.array_join(lists, ","), ","), "")
+    wanted = requested_coins(parameter)
     asked = requests.where(F.col("source") == "crypto").select(*RUN, wanted.alias("wanted"))
     answered = coin_inputs.select(*RUN, F.col("quotes.symbol").alias("quoted"))
     outcomes = F.create_map(

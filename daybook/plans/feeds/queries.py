@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.clock import day_label
 from daybook.functions.money import price_label
-from daybook.plans.feeds import catalog, conversion, loads, monitoring, polling, quotes
+from daybook.plans.feeds import backups, catalog, conversion, loads, monitoring, polling, quotes
 from daybook.plans.feeds.validation import RUN, judge_payloads, route_payloads
 from daybook.session import scratch_folder
 from daybook.sources.http import Transport, http_get
@@ -160,6 +160,22 @@ def fx_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.rate_outliers(quotes.run_inputs(_judged(spark, data_dir, "fx")))
 
 
+def coin_quotes_with_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price for each requested coin: the first provider's, or else the backup provider's."""
+    requests = scan_table(spark, data_dir, "feed_requests")
+    return backups.fill_from_backup(requests, *_both_providers(spark, data_dir, "crypto"))
+
+
+def fx_rate_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the backup provider confirms each run's baht rate to within 5%."""
+    return backups.cross_check_rates(*_both_providers(spark, data_dir, "fx"))
+
+
+def _both_providers(spark: SparkSession, data_dir: str, source: str) -> list[DataFrame]:
+    tables = [scan_payloads(spark, data_dir, name) for name in ("payloads", "backup_payloads")]
+    return [quotes.run_inputs(judge_payloads(payloads, [source])) for payloads in tables]
+
+
 def _judged(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
     return judge_payloads(scan_payloads(spark, data_dir), sources)
 

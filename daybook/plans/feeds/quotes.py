@@ -103,6 +103,12 @@ def quote_violations(judged: DataFrame) -> DataFrame:
     return check_constraints(flagged, rules).select("payload_id", "symbol", "rule", *RUN)
 
 
+def requested_coins(parameter: str = "coins") -> Column:
+    """The coins that a request asks for: the comma-separated values of one of its `params`."""
+    lists = F.filter("params", lambda entry: entry["name"] == parameter)["value"]
+    return F.array_remove(F.split(F.array_join(lists, ","), ","), "")
+
+
 def offered_rates() -> Column:
     """Every `currency` of a rate response whose `rate` is a number, as an array of structs."""
 

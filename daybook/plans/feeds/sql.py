@@ -289,3 +289,35 @@ SELECT *, median(rate) OVER same_time AS median_rate, count(*) OVER same_time AS
 FROM baht_rates WINDOW same_time AS (PARTITION BY run_ts)
 QUALIFY n_feeds >= 3 AND abs(rate - median_rate) > 0.05 * abs(median_rate)
 """
+
+
+def _of_provider(table: str, query: str) -> str:
+    """A query over `PARSED_PAYLOADS`, with `table` in the place of the payloads."""
+    return f"(WITH {PARSED_PAYLOADS.replace('FROM payloads', f'FROM {table}')} {query})"
+
+
+_COIN_PRICES = "FROM quotes WHERE kind = 'crypto' AND price_usd IS NOT NULL"
+
+FILLED_QUOTES_SQL = f"""
+WITH asked AS (
+    SELECT DISTINCT feed_id, run_ts, unnest(string_split(entry.value, ',')) AS symbol
+    FROM (SELECT *, unnest(params) AS entry FROM feed_requests WHERE source = 'crypto')
+    WHERE entry.name = 'coins'
+)
+SELECT feed_id, run_ts, symbol, coalesce(p.price_usd, b.price_usd) AS price_usd,
+       CASE WHEN p.kind IS NOT NULL THEN 'primary' WHEN b.kind IS NOT NULL THEN 'backup' END
+           AS provider
+FROM asked
+LEFT JOIN {_of_provider("payloads", _COIN_PRICES)} p USING (feed_id, run_ts, symbol)
+LEFT JOIN {_of_provider("backup_payloads", _COIN_PRICES)} b USING (feed_id, run_ts, symbol)
+WHERE symbol <> ''
+"""
+
+RATE_VERDICTS_SQL = f"""
+SELECT feed_id, run_ts, p.rate AS primary_rate, b.rate AS backup_rate,
+       CASE WHEN b.rate IS NULL THEN 'primary_only' WHEN p.rate IS NULL THEN 'backup_only'
+            WHEN abs(b.rate - p.rate) > 0.05 * abs(p.rate) THEN 'disputed'
+            ELSE 'confirmed' END AS verdict
+FROM {_of_provider("payloads", "FROM baht_rates")} p
+FULL JOIN {_of_provider("backup_payloads", "FROM baht_rates")} b USING (feed_id, run_ts)
+"""

@@ -35,6 +35,7 @@ PET_SEARCHES = "search_id bigint, begin_date date, end_date date"
 BY_TABLE = {
     "feed_requests": FEED_REQUESTS,
     "payloads": PAYLOADS,
+    "backup_payloads": PAYLOADS,
     "gold_price": GOLD_PRICE,
     "crypto_price": CRYPTO_PRICE,
     "interns": INTERNS,

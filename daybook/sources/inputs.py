@@ -14,9 +14,9 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def scan_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_payloads(spark: SparkSession, data_dir: str, name: str = "payloads") -> DataFrame:
     """The raw responses, spread over all cores because parsing them is the costly part."""
-    return spread(scan_table(spark, data_dir, "payloads"))
+    return spread(scan_table(spark, data_dir, name))
 
 
 def spread(scan: DataFrame) -> DataFrame:

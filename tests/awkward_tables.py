@@ -102,6 +102,7 @@ def build():
     return {
         "feed_requests": requests,
         "payloads": payloads,
+        "backup_payloads": _feed_tables(Random(99))[1],
         "gold_price": _gold_prices(random),
         "crypto_price": _coin_prices(random),
         "interns": _interns(),
