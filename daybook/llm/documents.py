@@ -6,27 +6,27 @@ from pyspark.sql import functions as F
 from daybook.llm.columns import whole_text
 
 
-def document_key() -> Column:
+def document_key(docs: DataFrame) -> Column:
     """The `document` that a row stands for. Keys sort by `doc_id`, with a null id last.
 
     A hash of the text separates rows that share an id but not their text. Being a struct, the key
     matches itself in joins even if the id is null.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id"),
-        F.xxhash64(whole_text()).alias("version"),
-    ).alias("document")
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(whole_text()))
+    # With nullable fields, the key has the type that it has when read back from Parquet. Joining
+    # the two then needs no cast, which would cost the texts a second shuffle.
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return key.cast(f"struct<unnamed: boolean, doc_id: {id_type}, version: long>").alias("document")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The `document` key and the non-null `text` of every row."""
-    return docs.select(document_key(), whole_text().alias("text"))
+    return docs.select(document_key(docs), whole_text().alias("text"))
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for every `document` key in `chosen`."""
-    rows = docs.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["document"])
+    rows = docs.select(document_key(docs), F.struct("*").alias("row")).dropDuplicates(["document"])
     return rows.join(chosen, "document", "left_semi").select("row.*")
 
 

@@ -54,7 +54,7 @@ def fit_span_model(
     """
     spans = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     sample = materialize(
-        examples.select(document_key(), whole_text().alias("text"), spans.alias("spans"))
+        examples.select(document_key(examples), whole_text().alias("text"), spans.alias("spans"))
         .dropDuplicates(["document"])
         .orderBy(F.xxhash64("document"), "document")
         .limit(max_examples)
