@@ -3,6 +3,9 @@
 Run it as `spark-submit corpus_pipeline.py DATA OUT`. Every stage is written as Parquet and read
 again by the next, so a job that is started again with the same OUT resumes after its last
 finished stage.
+
+Every stage reads texts of any length whole, takes nulls in any column and turns an empty table
+into an empty table. All but the last pass on every column of the rows they keep, extra ones too.
 """
 
 import argparse
@@ -17,28 +20,43 @@ from daybook.sources.files import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or unlike the labelled good ones."""
+    """Drop documents that are too short, too repetitive or unlike the labelled good ones.
+
+    Null and empty texts are too short. Repeated rows share their verdict.
+    """
     model = quality.fit_quality_model(docs, queries.trusted_ids(spark, sf_dir))
     return quality.keep_good_documents(docs, model)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space.
+
+    The longest stays, and of those the smallest id. Null equals empty, and repeated rows go.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group that shares most of its five-word shingles."""
+    """Keep one document of every group that shares most of its five-word shingles.
+
+    The smallest id stays, a null id being the last. Texts without words all stay; repeated rows go.
+    """
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources have their weights."""
+    """Repeat and leave out documents until the sources have their weights.
+
+    Null is a source of its own. Texts without words go, and a repeated row counts each time.
+    """
     return mixing.mix_documents(docs, mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mix its token ids, with digests of the ids and of their decoding."""
+    """Give every row of the mix its token ids, with digests of the ids and of their decoding.
+
+    A null or empty text has no tokens, and a repeated row is encoded each time.
+    """
     vocabulary = queries.standard_vocabulary()
     encoded = byte_bpe.encode(docs, vocabulary, offsets=False)
     return encoded.select("doc_id", *queries.token_digests(vocabulary), "ids")
