@@ -84,6 +84,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> Dat
     With `offsets`, `starts` and `ends` give the characters that each token covers, in code points
     with the end excluded. Tokens that share the bytes of one character all cover it. Null and
     empty texts have no tokens, and bytes that are not UTF-8 are read as U+FFFD.
+    Texts of any length are read whole, other columns are ignored, and an empty table stays empty.
     """
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     arrays = ["ids", "starts", "ends"] if offsets else ["ids"]

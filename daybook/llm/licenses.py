@@ -79,6 +79,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     - `score`: 1 with a well-formed tag, 0.8 with a notice, and 0.4 with lesser evidence.
 
     A text without any evidence, as a null or empty one is, has null terms and a score of 0.
+    Texts of any length are read whole, other columns are ignored, and an empty table stays empty.
     """
     tags = F.col("tags")
     well_formed = F.filter(tags["postfix"], lambda postfix: postfix.isNotNull())

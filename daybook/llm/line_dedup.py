@@ -25,6 +25,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     `doc_id`, a null id last, and then by position, so every line with a word survives somewhere.
     A null text comes back empty, and one with too few lines unchanged. Rows that repeat an id and
     its text are one document, which does not repeat itself.
+    Texts of any length are read whole, other columns are ignored, and an empty table stays empty.
     """
     texts = keyed_texts(docs)
     lines = F.split("text", "\n")

@@ -41,6 +41,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     repeats included. A source's `taken` adds up to its rounded target. Null is a source like any
     other. Nothing is taken of texts without words or of sources without a positive weight, and
     weights that are listed twice add up. A repeated row counts as often as it occurs.
+    Texts of any length are read whole, other columns are ignored, and an empty table stays empty.
     """
     planned = _plan(docs.select("doc_id", "source", "text"), weights, F.struct("doc_id"), **options)
     return planned.select("row.doc_id", "origin.source", "size", "source_size", "target", "taken")

@@ -16,6 +16,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     `score`, and whether it is `certain`. Certain spans all stay. One that the model selects is left
     out only if it lies within another span, so spans may overlap. Null and empty texts have none.
     Rows that repeat an id and its text are one document. Only keys and spans are shuffled.
+    Texts of any length are read whole, other columns are ignored, and an empty table stays empty.
     """
     texts = keyed_texts(docs)
     found = texts.select("document").distinct().join(_spans(texts, model), "document", "left")

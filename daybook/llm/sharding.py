@@ -107,6 +107,9 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap, *carried: Column | str) ->
 
     Positions run from 0 without gaps, in an order that looks random but depends only on ids and
     texts. The `carried` columns, by default all, come along in the struct `row`.
+
+    Null and empty texts are equal, and rows that tie in id and text get neighbouring positions.
+    Texts of any length are hashed whole, and an empty table stays empty.
     """
     placed = docs.select(
         F.struct(*(carried or ["*"])).alias("row"),

@@ -33,6 +33,7 @@ def archive_pages(
     The payload is the HTML in UTF-8; null is empty. Of pages with equal payloads of at least
     `min_revisit_bytes`, the one with the largest id is a response and the others are revisits of
     it; a null id is the smallest. Rows that agree in all three columns give one record.
+    Pages of any length are stored whole, other columns are ignored, and an archive may be empty.
     """
     payload = whole_text("html").cast("binary")
     described = pages.select(
