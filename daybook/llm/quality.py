@@ -14,14 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.columns import constant_array, let, whole_text, words_of
+from daybook.llm.columns import constant_array, indexes, let, whole_text, words_of
 from daybook.llm.documents import keyed_texts
 
 # Runs of punctuation are tokens of their own and case is kept, since both give junk away.
 _TOKEN = r"\p{Punct}+|[^\s\p{Punct}]+"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 5
-_PAIR_FACTOR = 1_000_003
 _PSEUDO_COUNT = 3
 _FREQUENT_ONE_IN = 100_000
 # Log ratios are whole numbers of this fraction, so that their sums are exact.
@@ -34,20 +33,24 @@ class QualityModel:
 
     log_ratios: tuple[int, ...]
 
-    def score(self, text: Column) -> Column:
-        """The mean log ratio of the text's n-grams; 0 if it has none."""
-        table = constant_array(self.log_ratios, "long")
+    def token_buckets(self, text: Column) -> Column:
+        """The bucket of every token of a text."""
+        return F.transform(_tokens(text), lambda token: self._bucket(token))
 
-        def evidence(token: Column, following: Column) -> Column:
-            single, pair = _buckets(token, following, len(self.log_ratios))
-            return F.get(table, single) + F.coalesce(F.get(table, pair), F.lit(0))
+    def score(self, buckets: Column) -> Column:
+        """From its `token_buckets`, the mean log ratio of a text's n-grams; 0 if it has none."""
 
-        def mean(tokens: Column) -> Column:
-            terms = F.zip_with(tokens, _following(tokens), evidence)
-            total = F.aggregate(terms, F.lit(0).cast("long"), lambda so_far, term: so_far + term)
-            return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) / _LOG_UNITS
+        def evidence(table: Column) -> Column:
+            def of_token(token: Column, following: Column) -> Column:
+                return F.get(table, token) + F.get(table, self._bucket(token, following))
 
-        return let(F.transform(_tokens(text), _hash), mean)
+            return F.zip_with(buckets, _after(buckets, 1), of_token)
+
+        total = _total(let(constant_array(self.log_ratios, "long"), evidence))
+        return total / F.greatest(2 * F.size(buckets), F.lit(1)) / _LOG_UNITS
+
+    def _bucket(self, *parts: Column) -> Column:
+        return _bucket(len(self.log_ratios).bit_length() - 1, *parts)
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ class QualityRules:
 
 
 def fit_quality_model(
-    docs: DataFrame, trusted_ids: DataFrame, buckets: int = 2**16, max_trusted: int = 100_000
+    docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 16, max_trusted: int = 100_000
 ) -> QualityModel:
     """Count the n-grams of all `docs`, and of those whose `doc_id` is in `trusted_ids`.
 
@@ -80,15 +83,16 @@ def fit_quality_model(
         .limit(max_trusted)
     )
     token, following = F.col("token"), F.col("following")
-    hashes = _hash(token), F.when(following.isNotNull(), _hash(following))
+    single = _bucket(bucket_bits, token)
+    partner = F.when(following.isNotNull(), _bucket(bucket_bits, following))
+    ngrams = F.array(single, _bucket(bucket_bits, single, partner))
     counts = (
         _without_frequent_copies(keyed_texts(docs))
         .withColumn("doc_id", F.col("document.doc_id"))
         .join(F.broadcast(sample), "doc_id", "left")
         .select("trusted", _tokens(F.col("text")).alias("token"))
-        .select("trusted", F.inline(F.arrays_zip(token, _following(token).alias("following"))))
-        .select("trusted", F.explode(F.array(*_buckets(*hashes, buckets))).alias("bucket"))
-        .where(F.col("bucket").isNotNull())
+        .select("trusted", F.inline(F.arrays_zip(token, _after(token, 1).alias("following"))))
+        .select("trusted", F.explode(ngrams).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     )
@@ -98,7 +102,7 @@ def fit_quality_model(
     scale = F.sum("target").over(everywhere) / F.sum("raw").over(everywhere)
     log_ratio = F.log((F.col("target") + _PSEUDO_COUNT) / (F.col("raw") * scale + _PSEUDO_COUNT))
     found = dict(counts.select("bucket", F.round(log_ratio * _LOG_UNITS).cast("int")).collect())
-    return QualityModel(tuple(found.get(bucket, 0) for bucket in range(buckets)))
+    return QualityModel(tuple(found.get(bucket, 0) for bucket in range(2**bucket_bits)))
 
 
 def judge_quality(
@@ -112,15 +116,14 @@ def judge_quality(
     tells whether the text is too short or too repetitive, as null and empty ones are. A document
     is `kept` if it is neither and its `score` is at least `rules.min_score`.
     """
-    verdicts = docs.select("doc_id", _verdict(model, rules).alias("verdict"))
-    return verdicts.select("doc_id", "verdict.*")
+    return _verdicts(docs, F.struct("doc_id"), model, rules).select("row.*", "verdict.*")
 
 
 def keep_good_documents(
     docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged and with all their columns."""
-    return docs.where(_verdict(model, rules)["kept"])
+    return _verdicts(docs, F.struct("*"), model, rules).where("verdict.kept").select("row.*")
 
 
 def _without_frequent_copies(texts: DataFrame) -> DataFrame:
@@ -135,44 +138,64 @@ def _without_frequent_copies(texts: DataFrame) -> DataFrame:
     return marked.where("copies is null or document.doc_id <=> first_id")
 
 
-def _verdict(model: QualityModel, rules: QualityRules) -> Column:
-    text = whole_text()
-
-    def measure(words: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": _repeated_lines(text),
-            "n_repeat_words": _repeated_words(words),
-        }
-        named = [count.cast("long").alias(name) for name, count in counts.items()]
-        return F.struct(*named, model.score(text).alias("score"))
-
-    def decide(found: Column) -> Column:
-        repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]
-        failed = (found["n_words"] < rules.min_words) | repetitive
-        kept = ~failed & (found["score"] >= rules.min_score)
-        return found.withField("base_failed", failed).withField("kept", kept)
-
-    return let(let(words_of(text), measure), decide)
-
-
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
-
-def _following(tokens: Column) -> Column:
-    return F.slice(tokens, 2, F.size(tokens))
+def _verdicts(
+    docs: DataFrame, carried: Column, model: QualityModel, rules: QualityRules
+) -> DataFrame:
+    text, words = F.col("text"), F.col("words")
+    split = docs.select(carried.alias("row"), whole_text().alias("text")).withColumns(
+        {"words": words_of(text), "buckets": model.token_buckets(text)}
+    )
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_dup_lines": _repeated_lines(text),
+    }
+    measured = split.select(
+        "row",
+        "words",
+        *[count.cast("long").alias(name) for name, count in counts.items()],
+        model.score(F.col("buckets")).alias("score"),
+    )
 
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    failed = (F.col("n_words") < rules.min_words) | repetitive
+    kept = ~failed & (F.col("score") >= rules.min_score)
+    verdict = F.struct(
+        *counts, "n_repeat_words", failed.alias("base_failed"), kept.alias("kept"), "score"
+    )
+    # The optimizer would copy all of the above into a filter on the verdict, but not past explode.
+    settled = F.explode(F.array(verdict))
+    return _with_repeated_words(measured).select("row", settled.alias("verdict"))
 
-def _hash(token: Column) -> Column:
-    return F.hash(token).cast("long")
 
+def _with_repeated_words(rows: DataFrame) -> DataFrame:
+    """Turn `words` into `n_repeat_words`.
 
-def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
-    """From their hashes, the bucket of a token and that of its pair with the next, if any."""
-    return [F.pmod(token, buckets), F.pmod(token * _PAIR_FACTOR + following, buckets)]
+    Runs of words are hashed to 64 bits, and doubled in length until they are whole windows. These
+    are sorted only in texts that repeat one, which puts the equal ones side by side.
+    """
+    runs, in_order, starts = F.col("runs"), F.col("in_order"), F.col("starts")
+    rows, width = rows.withColumnRenamed("words", "runs"), 1
+    while step := min(width, _REPEAT_WINDOW - width):
+        longer = F.zip_with(runs, _after(runs, step), lambda left, right: F.xxhash64(left, right))
+        rows, width = rows.withColumn("runs", longer), width + step
+    rows = rows.withColumn("runs", F.slice(runs, 1, F.greatest(F.size(runs) - width + 1, F.lit(0))))
+
+    def twins(one: Column, other: Column) -> Column:
+        return F.when(one["runs"] == other["runs"], F.array(one["start"], other["start"]))
+
+    def own_words(start: Column, next_start: Column) -> Column:
+        return F.least(next_start - start, F.lit(width))
+
+    placed = F.arrays_zip(runs, indexes(F.size(runs)).alias("start"))
+    repeats = F.size(F.array_distinct(runs)) < F.size(runs)
+    pairs = F.array_compact(F.zip_with(in_order, _after(in_order, 1), twins))
+    return (
+        rows.withColumn("in_order", F.when(repeats, F.sort_array(placed)).otherwise(F.array()))
+        .withColumn("starts", F.sort_array(F.flatten(pairs)))
+        .withColumn("n_repeat_words", _total(F.zip_with(starts, _after(starts, 1), own_words)))
+    )
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -180,28 +203,18 @@ def _repeated_lines(text: Column) -> Column:
     return let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Windows are compared by 64-bit hashes, and sorted only in texts that repeat one."""
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
-            before, after = F.get(in_order, index - 1), F.get(in_order, index + 1)
-            return (window["hash"] == before["hash"]) | (window["hash"] == after["hash"])
 
-        return F.sort_array(F.filter(in_order, has_twin)["start"])
+def _bucket(bits: int, *parts: Column) -> Column:
+    """The bucket of a token, or of two buckets; the last token pairs with the text's end."""
+    return F.shiftrightunsigned(F.hash(*parts), 32 - bits)
 
-    def covered(starts: Column) -> Column:
-        steps = F.transform(starts, lambda start, index: F.get(starts, index + 1) - start)
-        return F.aggregate(steps, F.lit(0), lambda n, s: n + F.least(s, F.lit(_REPEAT_WINDOW)))
 
-    def count(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("start")))
-        repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        starts = let(F.sort_array(placed), repeated_starts)
-        return F.when(repeats, let(starts, covered)).otherwise(0)
+def _after(items: Column, skipped: int) -> Column:
+    return F.slice(items, skipped + 1, F.size(items))
 
-    def window_hash(word: Column, start: Column) -> Column:
-        return F.xxhash64(word, *[F.get(words, start + on) for on in range(1, _REPEAT_WINDOW)])
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
-    return let(F.transform(first_words, window_hash), count)
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)

@@ -59,7 +59,7 @@ def test_the_score_is_the_mean_log_ratio(spark):
     model = fit_quality_model(docs, documents(spark, [(1, ""), (1, ""), (None, ""), (9, "")]))
     # Half of all n-grams are trusted. "a" is in both texts, and the other n-grams in one each.
     assert dict(judge_quality(docs, model).select("doc_id", "score").collect()) == pytest.approx(
-        {1: 2 / 3 * math.log(4 / 3.5), 2: 2 / 3 * math.log(3 / 3.5)}, abs=1e-3
+        {1: 3 / 4 * math.log(4 / 3.5), 2: 3 / 4 * math.log(3 / 3.5)}, abs=1e-3
     )
 
 
