@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.columns import indexes, wide_hash
 from daybook.llm.documents import keep_documents, keyed_texts
-from daybook.llm.ngram_sets import ngram_set
+from daybook.llm.ngram_sets import with_ngram_sets
 from daybook.llm.prefix_tree import SetTile, bit_rows
 from daybook.operators.components import connected_groups
 from daybook.operators.keyed import join_back
@@ -96,7 +96,7 @@ def _profiles(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     The slice is half as large again as the slack, so it usually holds more than the slack.
     """
     slice_percent = 1.5 * (100 - settings.min_percent) + 1
-    return texts.withColumn("tokens", ngram_set(F.col("text"), settings.ngram_words)).select(
+    return with_ngram_sets(texts, settings.ngram_words).select(
         "document",
         wide_hash(F.col("tokens")).alias("digest"),
         F.size("tokens").cast("long").alias("size"),
@@ -139,11 +139,8 @@ def _suspect_sets(texts: DataFrame, classes: DataFrame, settings: JoinSettings)
     if suspects.count() <= _MOST_HASHES_TO_BROADCAST:
         wanted = F.broadcast(suspects.select(F.col("document.version").alias("wanted")))
         texts = texts.join(wanted, F.col("document.version") == F.col("wanted"), "left_semi")
-    return (
-        texts.dropDuplicates(["document"])
-        .join(suspects, "document")
-        .select("node", ngram_set(F.col("text"), settings.ngram_words).alias("tokens"))
-    )
+    chosen = texts.dropDuplicates(["document"]).join(suspects, "document")
+    return with_ngram_sets(chosen.select("node", "text"), settings.ngram_words)
 
 
 def _order_globally(sets: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:

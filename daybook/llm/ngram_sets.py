@@ -1,27 +1,37 @@
 """A text's set of word n-grams, as 64-bit hashes."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+from daybook.llm.batches import small_batches
 
+_BATCH_BYTES = 2 * 2**20
 # An odd multiplier, which weighs each word of an n-gram by its place: 2**64 over the golden ratio.
 _SHIFT = np.uint64(0x9E3779B97F4A7C15)
 
 
-def ngram_set(text: Column, width: int) -> Column:
-    """The ascending, distinct hashes of all runs of `width` words in a text that is not null.
+def with_ngram_sets(texts: DataFrame, width: int) -> DataFrame:
+    """Turn a non-null `text` into `tokens`: the ascending, distinct hashes of its n-grams.
 
-    Words are separated by ASCII white space, and A to Z count as a to z. A text with fewer words
-    has its whole sequence as its only n-gram, and one without words has none.
+    An n-gram is a run of `width` words. Words are separated by ASCII white space, and A to Z count
+    as a to z. A text with fewer words has its whole sequence as its only n-gram, and one without
+    words has none.
     """
 
-    @F.arrow_udf("array<long>")
-    def hash_ngrams(texts: pa.Array) -> pa.Array:
-        return pa.array([_hashes(text.as_py(), width) for text in texts], pa.list_(pa.int64()))
+    def hash_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _BATCH_BYTES):
+            sets = [_hashes(text.as_py(), width) for text in batch["text"]]
+            tokens = pa.array(sets, pa.list_(pa.int64()))
+            yield batch.drop_columns("text").append_column("tokens", tokens)
 
-    return hash_ngrams(text.cast("binary"))
+    schema = StructType([*texts.drop("text").schema, StructField("tokens", ArrayType(LongType()))])
+    return texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(hash_ngrams, schema)
 
 
 def _hashes(text: bytes, width: int) -> np.ndarray:
