@@ -21,7 +21,7 @@ from daybook.llm.documents import keep_documents, keyed_texts, shuffle_partition
 from daybook.operators.keyed import join_back
 from daybook.session import materialize, step_tables
 
-_BUCKETS_PER_PARTITION = 16
+_BUCKETS_PER_PARTITION = 64
 # A bucket this small is no burden for a task, however empty the others are.
 _SMALL_BUCKET_ROWS = 200
 
