@@ -29,6 +29,7 @@ from daybook.session import materialize
 from daybook.sources.files import Folder
 
 COMMITS = "_commits"
+APPEND_MARKERS = "[0-9]*,append,*"
 _UPSERTS_BEFORE_COMPACTION = 30
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _NO_PERIOD = "0"
@@ -128,10 +129,14 @@ class Table:
         """The labels of all finished writes, oldest first."""
         return [commit.label for commit in self._commits()]
 
+    def appends(self) -> list[str]:
+        """The labels of the writes that only added rows, oldest first."""
+        return [commit.label for commit in self._commits() if commit.mode == "append"]
+
     def labels_missing_from(self, *others: "Table") -> list[str]:
         """The labels of this table's appends that some table derived from it has yet to follow."""
         followed = set.intersection(*(set(other.labels()) for other in others))
-        return [c.label for c in self._commits() if c.mode == "append" and c.label not in followed]
+        return [label for label in self.appends() if label not in followed]
 
     def highest_id(self) -> int:
         """The highest serial id that was ever stored; 0 if there is none."""
@@ -362,7 +367,7 @@ def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @contextmanager
 def unread_rows(spark: SparkSession, path: str, schema: str, bookmarks: str) -> Iterator[DataFrame]:
-    """Like `read_rows`, but of a table only the writes that no earlier block has got through.
+    """Like `read_rows`, but of a table only the appends that no earlier block has got through.
 
     A block that ends without an error leaves a bookmark in the folder `bookmarks`. Plain Parquet
     has no order of writes, and is always read whole.
@@ -373,7 +378,7 @@ def unread_rows(spark: SparkSession, path: str, schema: str, bookmarks: str) ->
     table = Table(spark, path, schema)
     source = hashlib.sha256(Folder(spark, path).uri().encode()).hexdigest()
     marks = Folder(spark, f"{bookmarks}/{source}")
-    labels, done = table.labels(), max(map(int, marks.names()), default=0)
+    labels, done = table.appends(), max(map(int, marks.names()), default=0)
     yield table.written(*labels[done:])
     if len(labels) > done:
         marks.add_marker(str(len(labels)))

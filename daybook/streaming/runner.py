@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from daybook import schemas
 from daybook.session import run_together
 from daybook.sources.inputs import scan_table
-from daybook.sources.table import COMMITS, Table, is_table, label_of
+from daybook.sources.table import APPEND_MARKERS, COMMITS, Table, is_table, label_of
 
 REPLAY_WAVES = 3
 
@@ -24,13 +24,14 @@ def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """What lands in `folder`, as a stream of an input table for `start_stream`.
 
     Plain Parquet files are read as they appear. The files of a stored table count only once their
-    write is marked, so there the stream follows the markers, and `start_stream` fetches the rows.
+    write is marked, so there the stream follows the markers of appends, and `start_stream` fetches
+    their rows.
     """
     schema = StructType.fromDDL(schemas.BY_TABLE[table])
     if not is_table(spark, folder):
         return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
     blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    markers = spark.readStream.text(f"{folder}/{COMMITS}")
+    markers = spark.readStream.text(f"{folder}/{COMMITS}", pathGlobFilter=APPEND_MARKERS)
     return markers.select(*blanks, F.col("_metadata.file_path").alias(_MARKER))
 
 

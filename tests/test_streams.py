@@ -125,6 +125,15 @@ def test_windows_count_late_rows_once(spark, tmp_path, land):
     assert (windows[0][1], windows[5][1]) == (at("2025-03-08 21:00"), at("2025-03-09 02:00"))
 
 
+def test_compacting_a_followed_table_does_not_repeat_its_rows(spark, tmp_path):
+    history, folder = PriceStore(spark, str(tmp_path / "prices")).crypto, str(tmp_path / "store")
+    history.append(frame(spark, schemas.CRYPTO_PRICE, [coin(1, 10)]))
+    history.compact()
+    stream = read_stream(spark, history.path, "crypto_price")
+    market.stream_window_stats(stream, folder).awaitTermination()
+    assert tuples(market.window_table(spark, folder).read(), "n_prices") == [(1,)] * 6
+
+
 def test_windows_beyond_a_lateness_limit_are_final(spark, tmp_path, land):
     folder = str(tmp_path / "store")
     for rows in ([coin(1, 10), coin(2, 99, "2025-06-01 00:00")], [coin(3, 20)]):

@@ -165,4 +165,5 @@ def test_writes_stay_unread_until_a_reader_gets_through(spark, open_table, rows,
     table.append(rows((2, MONDAY, "b")))
     with pytest.raises(Stopped):
         read(stop=True)
+    table.compact()
     assert (read(), read()) == ([(2,)], [])
