@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import indexes, wide_hash
-from daybook.llm.documents import keep_documents, keyed_texts
+from daybook.llm.documents import keep_documents, keyed_texts, shuffle_partitions
 from daybook.llm.ngram_sets import with_ngram_sets
 from daybook.llm.prefix_tree import SetTile, bit_rows
 from daybook.operators.components import connected_groups
@@ -35,6 +35,8 @@ _MOST_HASHES_TO_BROADCAST = 2_000_000
 # A block's work grows with the square of its size. So that tasks share it, a block is cut into
 # this many small parts before the parts grow to their full size.
 _EARLY_PARTS, _SMALL_PART_SETS = 24, 64
+# The same for a chain of parts, whose early number is per shuffle partition.
+_EARLY_CHAIN_PARTS, _SMALL_CHAIN_PART_SETS = 2, 16
 
 
 @dataclass(frozen=True)
@@ -180,17 +182,17 @@ def _join_blocks(
 ) -> DataFrame:
     """Rows of a `node`, a `root` that it is connected to, and some of its `links`."""
     seats = store(_seats(ordered))
+    all_open = seats.withColumn("settled", F.lit(False))
     if count_links:
-        tiles = _tiles(seats.withColumn("settled", F.lit(False)), settings, _all_open_parts)
-        return store(_join_tiles(tiles, ordered, settings))
+        return store(_join_tiles(_complete_tiles(all_open, settings), ordered, settings))
 
-    tiles = store(_tiles(seats.withColumn("settled", F.lit(False)), settings, _neighbouring_parts))
+    tiles = store(_chain_tiles(all_open, settings))
     found = store(_join_tiles(tiles, ordered, settings))
     unfinished = tiles.where("high_part > 1").select("block").distinct()
     if unfinished.isEmpty():
         return found
     seats = _settle_largest_group(join_back(seats, unfinished, ["block"]), found, store)
-    tiles = _tiles(seats, settings, _all_open_parts)
+    tiles = _complete_tiles(seats, settings)
     return found.unionByName(store(_join_tiles(tiles, ordered, settings)))
 
 
@@ -222,15 +224,49 @@ def _settle_largest_group(seats: DataFrame, found: DataFrame, store: _Store) ->
     return store(join_back(seats, largest, ["block"]).select("block", "node", "size", settled))
 
 
-def _tiles(seats: DataFrame, settings: JoinSettings, partners: Callable[[], Column]) -> DataFrame:
+def _complete_tiles(seats: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Every pair of parts meets, unless both are settled."""
+
+    def early_parts(sets: Column) -> Column:
+        return F.least(sets / _SMALL_PART_SETS, F.lit(_EARLY_PARTS))
+
+    everything = F.sequence(-F.col("settled_parts"), F.col("open_parts") - 1)
+    partners = F.when(F.col("settled"), indexes(F.col("open_parts"))).otherwise(everything)
+    return _tiles(seats, settings, early_parts, partners)
+
+
+def _chain_tiles(seats: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A part meets itself and those beside it, which connects most of a group of near copies.
+
+    A chain of two parts misses no pair, so small blocks get no more. A set is seated three times
+    however long its chain is, so larger blocks are cut finely enough to reach every task.
+    """
+    most = _EARLY_CHAIN_PARTS * shuffle_partitions(seats)
+
+    def early_parts(sets: Column) -> Column:
+        coarse, fine = sets / _SMALL_PART_SETS, sets / _SMALL_CHAIN_PART_SETS
+        return F.when(coarse <= 2, coarse).otherwise(F.least(fine, F.lit(max(most, _EARLY_PARTS))))
+
+    part, last = F.col("part"), F.col("open_parts") - 1
+    neighbours = F.sequence(F.greatest(part - 1, F.lit(0)), F.least(part + 1, last))
+    return _tiles(seats, settings, early_parts, neighbours)
+
+
+def _tiles(
+    seats: DataFrame,
+    settings: JoinSettings,
+    early_parts: Callable[[Column], Column],
+    partners: Column,
+) -> DataFrame:
     """Deal each block's members into parts, and seat them in a tile per partner of their part.
 
-    Open members get the parts from 0 upwards, and settled ones those from -1 downwards.
+    Open members get the parts from 0 upwards, and settled ones those from -1 downwards. A number
+    of sets makes `early_parts` parts, or as many more as the size of a tile demands.
     """
 
     def parts(chosen: Column) -> Column:
         sets, tokens = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
-        early = F.least(sets / _SMALL_PART_SETS, F.lit(_EARLY_PARTS))
+        early = early_parts(sets)
         wanted = F.ceil(F.greatest(early, sets / settings.tile_sets, tokens / settings.tile_tokens))
         return F.least(wanted, sets).cast("int")
 
@@ -243,25 +279,13 @@ def _tiles(seats: DataFrame, settings: JoinSettings, partners: Callable[[], Colu
     return (
         join_back(seats, counts, ["block"])
         .withColumn("part", part.cast("int"))
-        .select("block", "node", "part", F.explode(partners()).alias("partner"))
+        .select("block", "node", "part", F.explode(partners).alias("partner"))
         .withColumn("low_part", F.least("part", "partner"))
         .withColumn("high_part", F.greatest("part", "partner"))
         .drop("partner")
     )
 
 
-def _all_open_parts() -> Column:
-    """Every pair of parts meets, unless both are settled."""
-    everything = F.sequence(-F.col("settled_parts"), F.col("open_parts") - 1)
-    return F.when(F.col("settled"), indexes(F.col("open_parts"))).otherwise(everything)
-
-
-def _neighbouring_parts() -> Column:
-    """A part meets itself and those beside it, which connects most of a group of near copies."""
-    part, last = F.col("part"), F.col("open_parts") - 1
-    return F.sequence(F.greatest(part - 1, F.lit(0)), F.least(part + 1, last))
-
-
 def _join_tiles(tiles: DataFrame, ordered: DataFrame, settings: JoinSettings) -> DataFrame:
     percent = settings.min_percent
     return (

@@ -85,6 +85,16 @@ def test_skipping_connected_sets_loses_no_link(spark):
     assert bag(kept, "doc_id") == Counter({(row[2],) for row in brute_force(rows)})
 
 
+def test_a_long_chain_of_parts_joins_a_large_group_and_no_bystander(spark):
+    shared = " ".join(f"w{n}" for n in range(60))
+    near_copies = [f"{shared} c{n}" for n in range(400)]
+    bystanders = [" ".join([shared, *(f"b{n}x{i}" for i in range(10 + n % 8))]) for n in range(40)]
+    rows = list(enumerate(near_copies + bystanders))
+    expected = {(row[2],) for row in brute_force(rows)}
+    assert 1 < len(expected) < len(bystanders)
+    assert bag(drop_near_copies(documents(spark, rows)), "doc_id") == Counter(expected)
+
+
 def test_an_empty_table(spark):
     assert drop_near_copies(documents(spark, [])).isEmpty()
 
