@@ -4,7 +4,7 @@ Their state lies in partitioned tables, of which a micro-batch reads only the pa
 only the keys that it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -94,12 +94,13 @@ def _by_coin_and_time(spark: SparkSession, path: str, schema: str, time: str) ->
     return Table(spark, path, schema, key=["symbol", time], partitioning=Partitioning(time))
 
 
-def _add_up(rows: DataFrame, time: str) -> DataFrame:
+def _add_up(rows: DataFrame, time: str | Column, *more: Column) -> DataFrame:
     return rows.groupBy("symbol", time).agg(
         F.sum("n_prices").alias("n_prices"),
         F.min("low_usd").alias("low_usd"),
         F.max("high_usd").alias("high_usd"),
         F.sum("total_usd").alias("total_usd"),
+        *more,
     )
 
 
@@ -116,13 +117,19 @@ def _add_to_panes(panes: Table, prices: DataFrame, slide: str, label: str) -> No
 
 
 def _revised_windows(panes: Table, changed: DataFrame, length: str, slide: str) -> DataFrame:
-    """The figures of every window that holds one of the `changed` panes."""
+    """The figures of every window that holds one of the `changed` panes.
+
+    The calendar bounds a coin's panes, so they are shuffled by coin, and only then copied into
+    their windows.
+    """
     window = F.window("pane_start", length, slide)
-    touched = changed.select("symbol", window).distinct()
     days = F.explode(F.sequence(*[F.col(f"window.{end}").cast("date") for end in ("start", "end")]))
-    nearby = panes.read_periods_of(changed.select(window).select(days.alias("pane_start")))
-    members = nearby.select("*", window).join(touched, ["symbol", "window"], "left_semi")
-    totals = _add_up(members.withColumn("window_start", F.col("window.start")), "window_start")
+    spans = changed.select("pane_start").distinct().select(window)
+    nearby = panes.read_periods_of(spans.select(days.alias("pane_start")))
+    marks = changed.select(*panes.key, F.lit(True).alias("changed"))
+    members = nearby.unionByName(marks, allowMissingColumns=True).repartition("symbol")
+    start, revised = F.col("window.start").alias("window_start"), F.max("changed").alias("revised")
+    totals = _add_up(members.select("*", window), start, revised).where("revised")
     return totals.withColumn("mean_usd", F.col("total_usd").cast("double") / F.col("n_prices"))
 
 
