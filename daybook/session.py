@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An hourly load or a micro-batch is small, and would otherwise be merged into a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Without this, every micro-batch of a stream leaves its checkpoints in the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     LAST_JSON_KEY_WINS: "true",
