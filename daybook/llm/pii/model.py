@@ -88,11 +88,15 @@ def _score(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
 
 def _calibrate(scored: DataFrame, miss_cost: float) -> dict[str, float]:
-    """Per kind, the middle of the gap between scores at which cutting gains the most."""
+    """Per kind, the middle of the gap between scores at which cutting gains the most.
+
+    The candidates of the bounded sample lie in one partition, and are ranked there.
+    """
     descending = Window.partitionBy("kind").orderBy(F.desc("score"))
     gain = F.when(F.col("label") == 1, miss_cost).otherwise(-1.0)
     cuts = (
-        scored.groupBy("kind", "score")
+        scored.coalesce(1)
+        .groupBy("kind", "score")
         .agg(F.sum(gain).alias("gain"))
         .select(
             "kind",
