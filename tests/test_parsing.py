@@ -8,6 +8,7 @@ from daybook import schemas
 from daybook.plans.feeds.catalog import catalog_snapshots, parse_coin_catalog
 from daybook.plans.feeds.quotes import flatten_quotes, parse_text_quotes, usable_inputs
 from daybook.plans.feeds.validation import judge_payloads
+from daybook.session import LAST_JSON_KEY_WINS
 from tests.awkward_tables import BODIES
 from tests.helpers import frame, payload, tuples
 
@@ -38,6 +39,13 @@ def expected_verdict(source, body):
     return {True: "ok", False: "bad_shape", None: "unknown_source"}[fits.get(source)]
 
 
+def test_the_last_of_repeated_keys_wins_in_a_session_that_refused_them(spark):
+    session = spark.newSession()
+    session.conf.set(LAST_JSON_KEY_WINS, "false")
+    payloads = frame(session, schemas.PAYLOADS, [payload(1, "gold", '{"price": 1, "price": 2}')])
+    assert tuples(flatten_quotes(usable_inputs(judge_payloads(payloads))), "price_usd") == [(2.0,)]
+
+
 def test_corrupted_bodies_get_the_verdict_of_a_strict_parser(spark):
     random, cases = Random(1), []
     bodies = BODIES | {"catalog": ['[{"id": "a"}, null, [1, 2]]', "[]"]}

@@ -125,6 +125,17 @@ def test_windows_count_late_rows_once(spark, tmp_path, land):
     assert (windows[0][1], windows[5][1]) == (at("2025-03-08 21:00"), at("2025-03-09 02:00"))
 
 
+def test_only_the_windows_over_a_new_price_are_revised(spark, tmp_path, land):
+    folder = str(tmp_path / "store")
+    for row in (coin(1, 10, "2025-03-08 22:30"), coin(2, 20, "2025-03-09 01:30")):
+        market.stream_window_stats(land("crypto_price", row), folder).awaitTermination()
+    windows = market.window_table(spark, folder)
+    revised = tuples(windows.written(windows.labels()[-1]), "window_start", "n_prices", "mean_usd")
+    assert revised[0][0] == at("2025-03-08 20:00")
+    assert [window[1:] for window in revised] == [(2, 15.0)] * 3 + [(1, 20.0)] * 3
+    assert windows.read().count() == 9
+
+
 def test_compacting_a_followed_table_does_not_repeat_its_rows(spark, tmp_path):
     history, folder = PriceStore(spark, str(tmp_path / "prices")).crypto, str(tmp_path / "store")
     history.append(frame(spark, schemas.CRYPTO_PRICE, [coin(1, 10)]))
