@@ -6,9 +6,11 @@ the buckets describes trusted documents and another the raw corpus. A document's
 of the ratio of its two likelihoods, divided by its number of n-grams. Nothing is resampled: a
 document stays if it passes two plain rules and its score reaches a threshold.
 
-Fitting and judging split the corpus into tokens once each, and no text is shuffled.
+Fitting reads the corpus twice, to find near copies and to count n-grams, and judging reads it once.
+Only hashes are shuffled, never text.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,13 +18,15 @@ from pyspark.sql import functions as F
 
 from daybook.llm.columns import constant_array, indexes, let, whole_text, words_of
 from daybook.llm.documents import keyed_texts
+from daybook.session import step_tables
 
 # Runs of punctuation are tokens of their own and case is kept, since both give junk away.
 _TOKEN = r"\p{Punct}+|[^\s\p{Punct}]+"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 5
 _PSEUDO_COUNT = 3
-_FREQUENT_ONE_IN = 100_000
+# The windows that one changed word makes can never be the majority of a sketch of this size.
+_SKETCH_SIZE = 2 * _REPEAT_WINDOW + 1
 # Log ratios are whole numbers of this fraction, so that their sums are exact.
 _LOG_UNITS = 1000
 
@@ -73,8 +77,10 @@ def fit_quality_model(
 
     Of the trusted ids, the `max_trusted` with the lowest hashes are used, which bounds their
     broadcast. Repeated, null and unknown trusted ids add nothing. Without any trusted document
-    every ratio is 1, so the score rejects nothing. A text that makes up a noticeable share of the
-    rows is counted once, or its copies alone would make it look unlike the trusted texts.
+    every ratio is 1, so the score rejects nothing.
+
+    Every row is counted, with a weight of 1 over its number of exact and near copies, or these
+    alone would make a text look unlike the trusted ones.
     """
     sample = (
         trusted_ids.select("doc_id", F.lit(True).alias("trusted"))
@@ -82,26 +88,19 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_trusted)
     )
-    token, following = F.col("token"), F.col("following")
-    single = _bucket(bucket_bits, token)
-    partner = F.when(following.isNotNull(), _bucket(bucket_bits, following))
-    ngrams = F.array(single, _bucket(bucket_bits, single, partner))
-    counts = (
-        _without_frequent_copies(keyed_texts(docs))
+    texts = (
+        keyed_texts(docs)
         .withColumn("doc_id", F.col("document.doc_id"))
         .join(F.broadcast(sample), "doc_id", "left")
-        .select("trusted", _tokens(F.col("text")).alias("token"))
-        .select("trusted", F.inline(F.arrays_zip(token, _after(token, 1).alias("following"))))
-        .select("trusted", F.explode(ngrams).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     )
     # The raw counts are scaled to the trusted total before both get the pseudo-count. Then the two
     # multinomials are smoothed alike, and an n-gram that is too rare to tell has a ratio near 1.
     everywhere = Window.partitionBy()
     scale = F.sum("target").over(everywhere) / F.sum("raw").over(everywhere)
     log_ratio = F.log((F.col("target") + _PSEUDO_COUNT) / (F.col("raw") * scale + _PSEUDO_COUNT))
-    found = dict(counts.select("bucket", F.round(log_ratio * _LOG_UNITS).cast("int")).collect())
+    with step_tables(docs.sparkSession) as store:
+        counts = _weighted_counts(texts, _near_copies(texts, store), bucket_bits)
+        found = dict(counts.select("bucket", F.round(log_ratio * _LOG_UNITS).cast("int")).collect())
     return QualityModel(tuple(found.get(bucket, 0) for bucket in range(2**bucket_bits)))
 
 
@@ -126,16 +125,50 @@ def keep_good_documents(
     return _verdicts(docs, F.struct("*"), model, rules).where("verdict.kept").select("row.*")
 
 
-def _without_frequent_copies(texts: DataFrame) -> DataFrame:
-    """Keep only the first document of each frequent text; fewer than `_FREQUENT_ONE_IN` exist."""
-    version = F.col("document.version").alias("version")
-    frequent = (
-        texts.groupBy(version)
-        .agg(F.count("*").alias("copies"), F.min("document.doc_id").alias("first_id"))
-        .where(F.col("copies") > max(texts.count() // _FREQUENT_ONE_IN, 1))
+def _near_copies(texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For every `document` that is not alone, its number of `copies`, itself included.
+
+    A text's sketch is the smallest hashes of its five-word windows, and `copies` is the median
+    number of rows whose sketch has one of them. With the smallest hash alone, a fixed share of all
+    one-word variants would pass for new texts, and texts that share only a line for copies.
+    """
+    windows = _with_windows(texts.withColumn("words", words_of(F.col("text"))))
+    sketch = F.slice(F.sort_array(F.array_distinct("runs")), 1, _SKETCH_SIZE)
+    sketches = store(windows.groupBy("document", sketch.alias("sketch")).count())
+    middle = ((F.size("sketch") - 1) / 2).cast("int").alias("middle")
+    entries = sketches.select("*", middle, F.explode("sketch").alias("hash"))
+    shared = entries.groupBy("hash").agg(F.sum("count").alias("copies"))
+
+    # The hashes that no other row has would sort last, and so need not be joined.
+    def median(name: str) -> Column:
+        return F.get(F.sort_array(F.collect_list(name), asc=False), F.col("middle")).alias(name)
+
+    return store(
+        entries.join(store(shared.where("copies > 1")), "hash")
+        .groupBy("document", "middle")
+        .agg(median("copies"))
+        .where("copies is not null")
+        .drop("middle")
+    )
+
+
+def _weighted_counts(texts: DataFrame, copies: DataFrame, bits: int) -> DataFrame:
+    """For every `bucket`, the weight of its n-grams in all texts (`raw`) and in the `target`."""
+    token, following = F.col("token"), F.col("following")
+    buckets = F.transform(_tokens(F.col("text")), lambda part: _bucket(bits, part))
+    raw = 1 / F.coalesce("copies", F.lit(1))
+    target = F.when(F.col("trusted"), raw)
+    pairs = F.arrays_zip(token, _after(token, 1).alias("following"))
+    ngrams = F.array(token, _bucket(bits, token, following))
+    return (
+        texts.select("document", "trusted", buckets.alias("token"))
+        .join(copies, "document", "left")
+        .select(raw.alias("raw"), target.alias("target"), "token")
+        .select("raw", "target", F.inline(pairs))
+        .select("raw", "target", F.explode(ngrams).alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.sum("raw").alias("raw"), F.coalesce(F.sum("target"), F.lit(0)).alias("target"))
     )
-    marked = texts.select("*", version).join(F.broadcast(frequent), "version", "left")
-    return marked.where("copies is null or document.doc_id <=> first_id")
 
 
 def _verdicts(
@@ -169,17 +202,26 @@ def _verdicts(
     return _with_repeated_words(measured).select("row", settled.alias("verdict"))
 
 
-def _with_repeated_words(rows: DataFrame) -> DataFrame:
-    """Turn `words` into `n_repeat_words`.
+def _with_windows(rows: DataFrame) -> DataFrame:
+    """Turn `words` into `runs`, the hash of the window at each word; the last ones are shorter.
 
-    Runs of words are hashed to 64 bits, and doubled in length until they are whole windows. These
-    are sorted only in texts that repeat one, which puts the equal ones side by side.
+    Runs of words are hashed to 64 bits, and doubled in length until they are whole windows.
     """
-    runs, in_order, starts = F.col("runs"), F.col("in_order"), F.col("starts")
+    runs = F.col("runs")
     rows, width = rows.withColumnRenamed("words", "runs"), 1
     while step := min(width, _REPEAT_WINDOW - width):
         longer = F.zip_with(runs, _after(runs, step), lambda left, right: F.xxhash64(left, right))
         rows, width = rows.withColumn("runs", longer), width + step
+    return rows
+
+
+def _with_repeated_words(rows: DataFrame) -> DataFrame:
+    """Turn `words` into `n_repeat_words`.
+
+    Whole windows are sorted only in texts that repeat one, which puts the equal ones side by side.
+    """
+    runs, in_order, starts = F.col("runs"), F.col("in_order"), F.col("starts")
+    rows, width = _with_windows(rows), _REPEAT_WINDOW
     rows = rows.withColumn("runs", F.slice(runs, 1, F.greatest(F.size(runs) - width + 1, F.lit(0))))
 
     def twins(one: Column, other: Column) -> Column:

@@ -56,5 +56,17 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path, clean):
     )
 
 
+def test_one_of_many_unlabelled_near_copies_stays(spark, tmp_path):
+    random = Random(0)
+    originals = [(n, prose(random, 150)) for n in range(200)]
+    # Made up for the test: variants of the last text, with other white space or one word more.
+    variants = [(n, originals[-1][1] + (f" v{n}" if n % 2 else " " * n)) for n in range(200, 300)]
+    data = data_folder(spark, tmp_path, originals + variants, range(80))
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, data).localCheckpoint()
+    assert sorted(min(n, 199) for (n,) in bag(docs, "doc_id").elements()) == list(range(200))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).isEmpty()

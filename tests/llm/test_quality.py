@@ -79,6 +79,21 @@ def test_good_text_is_kept_however_often_it_is_copied(spark):
     assert keep_good_documents(docs, fit_quality_model(docs, docs.limit(80))).count() == 300
 
 
+@pytest.mark.parametrize("length", [10, 40, 150])
+@pytest.mark.parametrize("original_id", [0, 999], ids=["trusted", "unlabelled"])
+def test_good_text_is_kept_when_its_variants_are_a_third_of_the_rows(spark, length, original_id):
+    random = Random(0)
+    rows = [(n, prose(random, length if n == original_id else 150)) for n in range(1000)]
+    # Made up for the test: each variant has other white space, another word or one word more.
+    for n in range(1000, 1500):
+        words, place = rows[original_id][1].split(), random.randrange(length)
+        words[place] = [words[place] + " " * (n - 999), f"v{n}", f"{words[place]} v{n}"][n % 3]
+        rows.append((n, " ".join(words)))
+    docs = documents(spark, rows).localCheckpoint()
+    model = fit_quality_model(docs, docs.where("doc_id < 400"))
+    assert keep_good_documents(docs, model).count() == 1500
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert judge_quality(docs, fit_quality_model(docs, docs)).isEmpty()
