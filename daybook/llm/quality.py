@@ -80,7 +80,8 @@ def fit_quality_model(
     every ratio is 1, so the score rejects nothing.
 
     Every row is counted, with a weight of 1 over its number of exact and near copies, or these
-    alone would make a text look unlike the trusted ones.
+    alone would make a text look unlike the trusted ones. Among the trusted rows only trusted copies
+    share the weight, so a text counts as trusted in full if any of its copies is.
     """
     sample = (
         trusted_ids.select("doc_id", F.lit(True).alias("trusted"))
@@ -126,7 +127,7 @@ def keep_good_documents(
 
 
 def _near_copies(texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """For every `document` that is not alone, its number of `copies`, itself included.
+    """For every `document` that is not alone, its `copies` and `trusted_copies`, itself included.
 
     A text's sketch is the smallest hashes of its five-word windows, and `copies` is the median
     number of rows whose sketch has one of them. With the smallest hash alone, a fixed share of all
@@ -134,10 +135,13 @@ def _near_copies(texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> D
     """
     windows = _with_windows(texts.withColumn("words", words_of(F.col("text"))))
     sketch = F.slice(F.sort_array(F.array_distinct("runs")), 1, _SKETCH_SIZE)
-    sketches = store(windows.groupBy("document", sketch.alias("sketch")).count())
+    sketches = store(windows.groupBy("document", "trusted", sketch.alias("sketch")).count())
     middle = ((F.size("sketch") - 1) / 2).cast("int").alias("middle")
     entries = sketches.select("*", middle, F.explode("sketch").alias("hash"))
-    shared = entries.groupBy("hash").agg(F.sum("count").alias("copies"))
+    shared = entries.groupBy("hash").agg(
+        F.sum("count").alias("copies"),
+        F.sum(F.when(F.col("trusted"), F.col("count"))).alias("trusted_copies"),
+    )
 
     # The hashes that no other row has would sort last, and so need not be joined.
     def median(name: str) -> Column:
@@ -146,7 +150,7 @@ def _near_copies(texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> D
     return store(
         entries.join(store(shared.where("copies > 1")), "hash")
         .groupBy("document", "middle")
-        .agg(median("copies"))
+        .agg(median("copies"), median("trusted_copies"))
         .where("copies is not null")
         .drop("middle")
     )
@@ -157,7 +161,7 @@ def _weighted_counts(texts: DataFrame, copies: DataFrame, bits: int) -> DataFram
     token, following = F.col("token"), F.col("following")
     buckets = F.transform(_tokens(F.col("text")), lambda part: _bucket(bits, part))
     raw = 1 / F.coalesce("copies", F.lit(1))
-    target = F.when(F.col("trusted"), raw)
+    target = F.when(F.col("trusted"), 1 / F.coalesce("trusted_copies", F.lit(1)))
     pairs = F.arrays_zip(token, _after(token, 1).alias("following"))
     ngrams = F.array(token, _bucket(bits, token, following))
     return (

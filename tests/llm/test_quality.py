@@ -94,6 +94,19 @@ def test_good_text_is_kept_when_its_variants_are_a_third_of_the_rows(spark, leng
     assert keep_good_documents(docs, model).count() == 1500
 
 
+@pytest.mark.parametrize("trusted_copies", [[0], [22], [21, 22]])
+def test_a_text_counts_once_as_trusted_whichever_of_its_copies_are(spark, trusted_copies):
+    def fitted(rows, ids):
+        trusted = documents(spark, [(n, "") for n in [*range(1, 10), *ids]])
+        return fit_quality_model(documents(spark, rows), trusted).log_ratios
+
+    random = Random(0)
+    rows = [(n, prose(random, 150)) for n in range(20)]
+    copies = [(n, rows[0][1]) for n in (21, 22, 22)]
+    ratios = zip(fitted(rows + copies, trusted_copies), fitted(rows, [0]), strict=True)
+    assert sum(with_copies != without for with_copies, without in ratios) == 0
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert judge_quality(docs, fit_quality_model(docs, docs)).isEmpty()
