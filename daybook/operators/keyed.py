@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 250_000
+
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key. Rows that tie in `order` must be copies of each other.
@@ -34,6 +36,17 @@ def join_back(
     return rows.select("*", packed).join(lookup, "_key", how).drop("_key")
 
 
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among those of `others`, which is counted and should be a scan.
+
+    Keys compress so well that Spark, going by the size of their files, would broadcast millions.
+    """
+    keys = others.select(*key)
+    if keys.count() > MAX_BROADCAST_KEYS:
+        keys = keys.hint("merge")
+    return rows.join(keys, list(key), "left_anti")
+
+
 def update_by_key(
     base: DataFrame, changes: DataFrame, key: Sequence[str], *, only_changed: bool = False
 ) -> DataFrame:

@@ -89,9 +89,11 @@ def _merge_prices(history: Table, prices: DataFrame) -> str:
     quotes = prices.select("feed_id", "symbol", "price_usd", F.col("created_at").alias("run_ts"))
     times = F.array_distinct(F.array("created_at", hour_start(hour_number(F.col("created_at")))))
     stored = history.read_periods_of(prices).drop("price_usd")
-    offers = stored.withColumn("run_ts", F.explode(times)).join(quotes, slot)
+    # Both sides grow with the history. Spark sizes them as compressed and not yet exploded, and
+    # without the hints would gather millions of rows in one process to broadcast them.
+    offers = stored.withColumn("run_ts", F.explode(times)).join(quotes.hint("merge"), slot)
     # A row's exact time is never before the start of its hour, so the later offer wins.
     corrected = materialize(last_by(offers, ["id"], ["run_ts"]))
-    unmatched = quotes.join(corrected.select(*slot).distinct(), slot, "left_anti")
+    unmatched = quotes.join(corrected.select(*slot).distinct().hint("merge"), slot, "left_anti")
     new = unmatched.withColumnRenamed("run_ts", "created_at")
     return history.merge(corrected.drop("run_ts"), new, ["created_at", "feed_id", "symbol"])

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.operators.keyed import last_by, update_by_key
+from daybook.operators.keyed import last_by, update_by_key, without_keys
 from daybook.operators.numbering import assign_ids
 from daybook.session import materialize
 from daybook.sources.files import Folder
@@ -264,7 +264,7 @@ class Table:
             repeated = upserts[0].commit != upserts[-1].commit
             latest = last_by(changed, self.key, ["batch"]) if repeated else changed
             standing = latest.where(F.col("_withdrawn").isNull())
-            rows = rows.join(changed, self.key, "left_anti").unionByName(standing)
+            rows = without_keys(rows, changed, self.key).unionByName(standing)
         return rows.select(*self.schema.names, "batch")
 
     def _live_pieces(self, live: list[_Commit], periods: Iterable[Period] | None) -> list[_Piece]:

@@ -198,6 +198,16 @@ def test_merging_twice_or_after_a_stop_gives_the_same_history(spark, store):
     assert tuples(store.rejected_prices.read(), "symbol") == [("eleven-char",)]
 
 
+def test_a_merge_broadcasts_neither_the_history_nor_the_quotes(spark, tmp_path):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    store = PriceStore(strict, str(tmp_path))
+    store.crypto.append(frame(strict, schemas.CRYPTO_PRICE, [(1, 1, "a", None, at(TEN))]))
+    response = payload(1, "crypto", '{"a": {"usd": 2}, "b": {"usd": 3}}')
+    label = repair.merge_coin_responses(store, frame(strict, schemas.PAYLOADS, [response]))
+    assert tuples(store.crypto.written(label)) == [(1, 1, "a", 2, at(TEN)), (2, 1, "b", 3, at(TEN))]
+
+
 def test_a_quote_for_the_exact_time_beats_one_for_the_hour(spark, store):
     half_past = "2025-03-03 10:30"
     store.crypto.append(frame(spark, schemas.CRYPTO_PRICE, [(1, 1, "a", None, at(half_past))]))

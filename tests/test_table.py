@@ -167,3 +167,14 @@ def test_writes_stay_unread_until_a_reader_gets_through(spark, open_table, rows,
         read(stop=True)
     table.compact()
     assert (read(), read()) == ([(2,)], [])
+
+
+@pytest.mark.parametrize(("changed", "broadcast"), [(10, True), (300_000, False)])
+def test_upserted_keys_are_broadcast_only_while_few(spark, tmp_path, capsys, changed, broadcast):
+    table = Table(spark, str(tmp_path), "id bigint, version int", key=["id"])
+    table.append(spark.range(changed + 5).withColumn("version", F.lit(1)))
+    table.upsert(spark.range(changed).withColumn("version", F.lit(2)))
+    current = table.read()
+    current.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+    assert tuples(current.groupBy("version").count()) == [(1, 5), (2, changed)]
