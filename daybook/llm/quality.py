@@ -6,8 +6,8 @@ the buckets describes trusted documents and another the raw corpus. A document's
 of the ratio of its two likelihoods, divided by its number of n-grams. Nothing is resampled: a
 document stays if it passes two plain rules and its score reaches a threshold.
 
-Fitting reads the corpus twice, to find near copies and to count n-grams, and judging reads it once.
-Only hashes are shuffled, never text.
+Fitting reads the corpus three times: to find near copies, and to count the n-grams of the texts
+with copies and of those without. Judging reads it once. Only hashes are shuffled, never text.
 """
 
 from collections.abc import Callable
@@ -27,6 +27,8 @@ _REPEAT_WINDOW = 5
 _PSEUDO_COUNT = 3
 # The windows that one changed word makes can never be the majority of a sketch of this size.
 _SKETCH_SIZE = 2 * _REPEAT_WINDOW + 1
+# The bitmap of documents with copies has at most this many words of 64 bits, for any corpus.
+_BITMAP_WORDS = 2**18
 # Log ratios are whole numbers of this fraction, so that their sums are exact.
 _LOG_UNITS = 1000
 
@@ -156,17 +158,37 @@ def _near_copies(texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> D
     )
 
 
+def _with_suspects(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Add `suspect`: true for every document in `copies`, and for others that hash to its bit."""
+    place = F.xxhash64("document")
+    word = F.pmod(F.shiftright(place, 6), _BITMAP_WORDS).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, 64).cast("int"))
+    bitmap = copies.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return (
+        texts.select("*", word)
+        .join(F.broadcast(bitmap), "word", "left")
+        .withColumn("suspect", F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0)
+        .drop("word", "bits")
+    )
+
+
 def _weighted_counts(texts: DataFrame, copies: DataFrame, bits: int) -> DataFrame:
-    """For every `bucket`, the weight of its n-grams in all texts (`raw`) and in the `target`."""
+    """For every `bucket`, the weight of its n-grams in all texts (`raw`) and in the `target`.
+
+    A text's buckets take about as much room as the text. Only those of suspects are shuffled to
+    meet their exact weights; the other texts weigh 1, and are counted where they are read.
+    """
     token, following = F.col("token"), F.col("following")
     buckets = F.transform(_tokens(F.col("text")), lambda part: _bucket(bits, part))
     raw = 1 / F.coalesce("copies", F.lit(1))
     target = F.when(F.col("trusted"), 1 / F.coalesce("trusted_copies", F.lit(1)))
     pairs = F.arrays_zip(token, _after(token, 1).alias("following"))
     ngrams = F.array(token, _bucket(bits, token, following))
+    rows = _with_suspects(texts, copies).withColumn("token", buckets).drop("text")
     return (
-        texts.select("document", "trusted", buckets.alias("token"))
-        .join(copies, "document", "left")
+        rows.where("suspect")
+        .join(copies.hint("merge"), "document", "left")
+        .unionByName(rows.where("not suspect"), allowMissingColumns=True)
         .select(raw.alias("raw"), target.alias("target"), "token")
         .select("raw", "target", F.inline(pairs))
         .select("raw", "target", F.explode(ngrams).alias("bucket"))

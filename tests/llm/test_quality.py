@@ -6,8 +6,10 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from daybook.llm import queries
+from daybook.llm import quality, queries
+from daybook.llm.documents import keyed_texts
 from daybook.llm.quality import fit_quality_model, judge_quality, keep_good_documents
 from tests.llm.helpers import ODD_ROWS, WORD, bag, documents, physical_plan, prose, stored_rows
 
@@ -107,6 +109,29 @@ def test_a_text_counts_once_as_trusted_whichever_of_its_copies_are(spark, truste
     assert sum(with_copies != without for with_copies, without in ratios) == 0
 
 
+def test_texts_without_copies_are_counted_without_a_shuffle(spark, capsys):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = plain.range(300).selectExpr("id AS doc_id", "repeat(concat(id, ' '), 2000) AS text")
+    texts = keyed_texts(docs).withColumn("trusted", F.lit(True))
+    copies = texts.where("document.doc_id < 2")
+    copies = copies.selectExpr("document", "2 AS copies", "2 AS trusted_copies")
+    counts = quality._weighted_counts(texts, copies, 4)
+    assert sum(row.raw for row in counts.collect()) == 299 * 2 * 2000
+    counts.explain("formatted")
+    units = re.findall(r"ShuffleQueryStage.*sizeInBytes=\S+ (\w+)", capsys.readouterr().out)
+    assert units and set(units) <= {"B", "KiB"}
+
+
+def test_a_crowded_bitmap_gives_the_same_model(spark, monkeypatch):
+    random = Random(0)
+    texts = [prose(random, 40) for _ in range(100)]
+    docs = documents(spark, list(enumerate(texts + texts[:30])))
+    roomy = fit_quality_model(docs, docs.where("doc_id < 50"))
+    monkeypatch.setattr(quality, "_BITMAP_WORDS", 1)
+    assert fit_quality_model(docs, docs.where("doc_id < 50")) == roomy
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert judge_quality(docs, fit_quality_model(docs, docs)).isEmpty()
