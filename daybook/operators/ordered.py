@@ -7,6 +7,7 @@ comes from a one-row summary per slice. The rows are read twice and shuffled onc
 is that of the plain window: the sample only decides where the cuts fall.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -16,8 +17,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.daybook.minSliceRows"
+TASK_ROWS_SETTING = "spark.daybook.taskRows"
 
 _DEFAULT_MIN_SLICE_ROWS = 10_000
+_DEFAULT_TASK_ROWS = 500_000
 _SLICES_PER_PARTITION = 8
 # A series is cut only if it fills this many slices, which is at least half a shuffle partition.
 _LONG_SERIES_SLICES = 4
@@ -133,6 +136,19 @@ def has_long_series(rows: DataFrame, keys: Sequence[str], weight: str | None = N
     return _slice_size(rows, keys, weight) is not None
 
 
+def gather_series(rows: DataFrame, keys: Sequence[str | Column], row_count: int) -> DataFrame:
+    """Bring the rows of each key together, in tasks that do not grow with the number of keys.
+
+    Spark chooses the tasks while `row_count` rows give no core more than `spark.daybook.taskRows`.
+    Beyond that it would merge them by their compressed size, so their number follows the rows.
+    """
+    settings, cores = rows.sparkSession.conf, rows.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(row_count / int(settings.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    if tasks <= min(cores, int(settings.get("spark.sql.shuffle.partitions"))):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def whole(window: WindowSpec) -> WindowSpec:
     """An ordered window widened to all its rows, so that it shares its sort with the original."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.clock import day_of, hour_number
 from daybook.functions.money import log_return
-from daybook.operators.ordered import has_long_series
+from daybook.operators.ordered import gather_series, has_long_series
 
 FEED_COIN = ["feed_id", "symbol"]
 TIME_ORDER = ["created_at", "id"]
@@ -39,10 +39,12 @@ def feed_closes(prices: DataFrame, keys: Sequence[str] = tuple(FEED_COIN)) -> Da
 
     A feed has about one price per hour, so aggregating first shrinks only a series that is far
     too dense. If there is none, one shuffle by series serves the closes and all later windows.
+    Either way a larger history makes more tasks for those windows, not larger ones.
     """
-    if not has_long_series(prices, keys):
-        prices = prices.repartition(*keys)
-    return hourly_closes(prices, keys)
+    row_count = prices.count()
+    if has_long_series(prices, keys):
+        return gather_series(hourly_closes(prices, keys), keys, row_count)
+    return hourly_closes(gather_series(prices, keys, row_count), keys)
 
 
 def daily_closes(prices: DataFrame) -> DataFrame:

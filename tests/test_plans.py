@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.keyed import join_back
+from daybook.operators.ordered import TASK_ROWS_SETTING
 from daybook.plans.attendance import queries as attendance
 from daybook.plans.feeds import queries as feeds
 from daybook.plans.market import queries as market
+from daybook.plans.market.trends import smooth_closes
 from daybook.plans.prices import queries as prices
 from daybook.plans.registry import queries as registry
 from daybook.session import scratch_folder, shared_folder, step_tables
@@ -80,6 +82,23 @@ def test_a_hot_key_is_split_without_the_recommended_settings(spark, capsys):
     assert "skew=true" in final_plan(join_back(rows, rows.groupBy("key").count(), ["key"]), capsys)
 
 
+@pytest.mark.parametrize("dense_rows", [0, 20_000], ids=["even", "one dense series"])
+def test_more_series_are_smoothed_in_more_tasks_not_in_larger_ones(spark, dense_rows):
+    scaled = spark.newSession()
+    scaled.conf.set(TASK_ROWS_SETTING, "1000")
+    history = scaled.range(-dense_rows, 30_000).selectExpr(
+        "id",
+        "greatest(id, 0) DIV 10 AS feed_id",
+        "if(id < 15000, 'a', 'b') AS symbol",
+        "1.0 AS price_usd",
+        "make_timestamp_ntz(2025, 1, 6, int(pmod(id, 10)), 0, 0) AS created_at",
+    )
+    smoothed = smooth_closes(history).withColumn("task", F.spark_partition_id())
+    sizes = [size for _, size in smoothed.groupBy("task").sum("smoothed_usd").collect()]
+    assert sum(sizes) == pytest.approx(30_000)
+    assert max(sizes) < 2000
+
+
 def test_step_tables_remove_their_own_folder_and_nothing_else(spark):
     shared = Path(shared_folder(spark))
     before = set(shared.iterdir())
