@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import html
 from daybook.functions.clock import day_label, day_of, midnight, timestamp
+from daybook.operators.keyed import MAX_BROADCAST_KEYS
 from daybook.operators.numbering import newest_first
 from daybook.operators.ordered import has_long_series
 from daybook.session import materialize
@@ -70,8 +71,10 @@ class ReportFolder:
     ) -> None:
         """Write the distinct `pages` anew from all their rows. Other pages are left untouched."""
         pages = materialize(pages.select(*PAGE))
-        listed = [_dated(prices).join(pages, PAGE, "left_semi") for prices in (gold, crypto)]
-        self._write(*listed, pages, label)
+        marked = pages.withColumn("wanted", F.lit(True))
+        sizes = materialize(pages_of(gold, crypto).join(marked, PAGE, "left").fillna(False))
+        skewed = has_long_series(sizes.where("wanted"), PAGE, "report_rows")
+        self._write(*_on_wanted_pages(sizes, gold, crypto), pages, label, skewed)
 
     def refresh(
         self, gold: DataFrame, crypto: DataFrame, since: datetime, label: str | None = None
@@ -107,7 +110,7 @@ class ReportFolder:
         crypto: DataFrame,
         pages: DataFrame,
         label: str | None,
-        skewed: bool | None = None,
+        skewed: bool,
     ) -> None:
         envelope = report_envelope(F.col("report_date"))
         folders = [F.concat(F.lit(f"{name}="), name) for name in ("report_date", "feed_id")]
@@ -133,6 +136,21 @@ def pages_of(*prices: DataFrame) -> DataFrame:
     return rows.groupBy(*PAGE).agg(F.count("*").alias("report_rows"))
 
 
+def _on_wanted_pages(pages: DataFrame, *prices: DataFrame) -> list[DataFrame]:
+    """Of each frame of prices, the rows whose page is `wanted`; `pages` holds all their pages.
+
+    Mostly either few pages are wanted or nearly all. Broadcasting the fewer of the two kinds then
+    saves shuffling every price.
+    """
+    counts = dict(pages.groupBy("wanted").count().collect())
+    by_wanted = counts.get(True, 0) <= counts.get(False, 0)
+    fewer = pages.where(F.col("wanted") == by_wanted).select(*PAGE)
+    if counts.get(by_wanted, 0) <= MAX_BROADCAST_KEYS:
+        fewer = F.broadcast(fewer)
+    how = "left_semi" if by_wanted else "left_anti"
+    return [_dated(part).dropna(subset=PAGE).join(fewer, PAGE, how) for part in prices]
+
+
 def _report_lines(gold: DataFrame, crypto: DataFrame, pages: DataFrame) -> DataFrame:
     """The lines of each page, to be ordered by `section` and within it newest first.
 

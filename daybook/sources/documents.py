@@ -23,6 +23,7 @@ from daybook.operators.ordered import along, has_long_series, rows_before
 from daybook.sources.files import Folder
 
 _LINES_PER_BLOCK = 1000
+_READ_TASKS_PER_CORE = 4
 
 
 def write_documents(
@@ -70,15 +71,18 @@ def read_documents(spark: SparkSession, folder: str, whole_up_to: int | None = N
     """One row per document below `folder`, with its full `path` and its `text`.
 
     A document of more than `whole_up_to` bytes gives one row per line instead, read in parallel.
+    Spark would start a task for every few dozen files, however small, so their splits are merged.
     """
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores * _READ_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     text = F.col("content").cast("string").alias("text")
     if whole_up_to is None:
-        return files.select("path", text)
+        return files.select("path", text).coalesce(tasks)
     lines = spark.read.text(folder, recursiveFileLookup=True)
     large = lines.where(F.col("_metadata.file_size") > whole_up_to)
-    small = files.where(F.col("length") <= whole_up_to)
-    return small.select("path", text).union(large.select("_metadata.file_path", "value"))
+    small = files.where(F.col("length") <= whole_up_to).select("path", text)
+    return small.coalesce(tasks).union(large.select("_metadata.file_path", "value").coalesce(tasks))
 
 
 def _reach(folder: Folder, system: FileSystem | None) -> tuple[FileSystem, str]:

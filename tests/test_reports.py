@@ -2,6 +2,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from html.parser import HTMLParser
+from unittest import mock
 
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
@@ -10,6 +11,7 @@ from daybook import schemas
 from daybook.plans.prices import queries
 from daybook.plans.prices.reports import ReportFolder, pages_of
 from daybook.plans.prices.sql import ALL_PRICES
+from daybook.sources.documents import read_documents
 from daybook.streaming.queries import stream_daily_report
 from tests.helpers import at, frame, run_sql, tuples
 
@@ -112,6 +114,31 @@ def test_refresh_replaces_touched_pages_and_leaves_other_files_alone(spark, tmp_
     assert attachments == sorted(root.glob("pages/*/*/*"))
 
 
+@pytest.mark.parametrize("touched", [1, 4, 5])
+def test_the_rows_of_touched_pages_are_picked_without_a_shuffle(spark, tmp_path, capsys, touched):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(feed, feed, Decimal(1), at("2025-01-06")) for feed in range(5)]
+    gold, crypto = frame(plain, schemas.GOLD_PRICE, rows), frame(plain, schemas.CRYPTO_PRICE, [])
+    pages = pages_of(gold.where(gold.feed_id < touched))
+    with mock.patch("daybook.plans.prices.reports.write_documents") as write:
+        ReportFolder(plain, str(tmp_path)).publish(gold, crypto, pages)
+    lines = write.call_args.args[0]
+    lines.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert tuples(lines.where("section = 1"), "feed_id") == [(feed,) for feed in range(touched)]
+
+
+@pytest.mark.parametrize("whole_up_to", [None, 2])
+def test_many_small_documents_are_read_in_few_tasks(spark, tmp_path, whole_up_to):
+    texts = [str(number) for number in range(1000)]
+    for text in texts:
+        (tmp_path / f"{text}.html").write_text(text)
+    documents = read_documents(spark, str(tmp_path), whole_up_to)
+    assert documents.rdd.getNumPartitions() <= 16
+    assert tuples(documents, "text") == [(text,) for text in sorted(texts)]
+
+
 def test_a_page_longer_than_one_transfer_batch_is_written_whole(spark, tmp_path):
     gold = spark.range(25_000).selectExpr(
         "id", "1L AS feed_id", "id AS price_usd", "TIMESTAMP_NTZ '2025-01-06' AS created_at"
