fetch_payloads: shuffle whole requests once, then move only their ids

Symptom: Fetching 353,867 requests from 0.03 GB of input wrote 539 MB of shuffle and read 607 MB.
Evidence: All request rows went through four shuffles of 68 to 72 MB each: to number the first tries, to deal them to the calling tasks, and twice more to pick the few retries. The ids of failed calls were broadcast. Building the input takes another 201 MB.
Fix: Store the requests once, partitioned and sorted by id. Each wave picks and numbers bare ids and merges them with that copy, and the calls take its partitions without a shuffle. Failed ids are no longer broadcast. Payload ids and the bound on open calls are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1387 -> 1175 s, shuffle 5.57 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.07 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5963 -> 4632 s, shuffle 33.78 -> 20.60 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 6.65 GB, longest task 144 -> 96 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1353 -> 1586 s, shuffle 4.84 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.94 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,15 +1,16 @@
 """Calling providers, with retries, and landing every response before anything reads it."""
 
+import math
 import time
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import timestamp
 from daybook.operators.keyed import last_by
 from daybook.plans.feeds.validation import check_responses
-from daybook.session import materialize
+from daybook.session import materialize, materialize_partitioned
 from daybook.sources.http import LANDED_PAYLOADS, Transport, call_requests, http_get
 from daybook.sources.table import Partitioning, Table
 
@@ -22,6 +23,8 @@ QUOTE_HOUR = 23
 
 BY_LANDING_DAY = Partitioning("received_at")
 
+_REQUESTS_PER_PARTITION = 25_000
+
 
 def landing_table(spark: SparkSession, path: str) -> Table:
     """The table of raw responses, partitioned by the day on which they landed."""
@@ -52,16 +55,21 @@ def fetch_payloads(
         return landing.written(*waves.values()) if label else landing.read()
 
     finished = set(landing.labels())
+    stored = None
     for attempt, wave in waves.items():
         if wave in finished:
             continue
-        due = materialize(_due_for(attempt, requests, landed()))
+        due = materialize(_due_for(attempt, requests.select("request_id"), landed()))
         if due.isEmpty():
             continue
         if attempt > 1:
             time.sleep(retry_delay.total_seconds())
-        tries = landing.with_new_ids(due, ["request_id"]).withColumn("attempt", F.lit(attempt))
-        responses = call_requests(tries, transport, tasks=tasks, calls_per_task=calls_per_task)
+        stored = stored or _StoredRequests(requests, tasks)
+        numbered = landing.with_new_ids(due, ["request_id"])
+        tries = stored.look_up(numbered).withColumn("attempt", F.lit(attempt))
+        responses = call_requests(
+            tries, transport, tasks=tasks, calls_per_task=calls_per_task, regroup=False
+        )
         # With no shuffle after the calls, a lost executor repeats only its unfinished tasks.
         landing.append(responses, wave, regroup=False)
 
@@ -105,6 +113,32 @@ def poll_feeds(
     return due.join(outcomes, "request_id").select("feed_id", "source", "run_ts", *outcomes.columns)
 
 
+class _StoredRequests:
+    """Whole requests, shuffled once by id, so that a wave of tries has to move only ids.
+
+    The number of partitions follows that of the requests, and divides evenly among the `tasks`.
+    """
+
+    def __init__(self, requests: DataFrame, tasks: int):
+        self._columns = requests.columns
+        self._partitions = tasks * math.ceil(requests.count() / (tasks * _REQUESTS_PER_PARTITION))
+        self._requests = self._by_id(requests, "request_id")
+
+    def look_up(self, numbered: DataFrame) -> DataFrame:
+        """The requests in `numbered`, which has consecutive `payload_id`s for copies of an id."""
+        firsts = self._by_id(numbered, "payload_id").where(F.col("_copy") == 0)
+        found = self._requests.join(firsts.select("_key", "payload_id").hint("merge"), "_key")
+        payload_id = (F.col("payload_id") + F.col("_copy")).alias("payload_id")
+        return found.select(payload_id, *self._columns)
+
+    def _by_id(self, rows: DataFrame, order: str) -> DataFrame:
+        """Store rows sorted by a `_key` that also matches null ids; `_copy` counts its rows."""
+        keyed = rows.withColumn("_key", F.struct("request_id"))
+        gathered = keyed.repartition(self._partitions, "_key")
+        copy = F.row_number().over(Window.partitionBy("_key").orderBy(order)) - 1
+        return materialize_partitioned(gathered.withColumn("_copy", copy))
+
+
 def _due_for(attempt: int, requests: DataFrame, landed: DataFrame) -> DataFrame:
     """The requests whose previous try failed and for which this one has not been made."""
     due = requests.join(landed.where(F.col("attempt") == attempt), "request_id", "left_anti")
@@ -112,4 +146,5 @@ def _due_for(attempt: int, requests: DataFrame, landed: DataFrame) -> DataFrame:
         return due
     before = check_responses(landed.where(F.col("attempt") == attempt - 1))
     failed = before.where(F.col("failure").isNotNull() & ~F.col("source").isin(SINGLE_TRY_SOURCES))
-    return due.join(failed, "request_id", "left_semi")
+    # Spark takes the failures for few and would broadcast them, but in an outage all calls fail.
+    return due.join(failed.hint("merge"), "request_id", "left_semi")

@@ -15,6 +15,7 @@ from daybook.sources.files import temporary_folder
 
 LAST_JSON_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -66,6 +67,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_partitioned(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but later joins can build on the partitioning and order of `rows`.
+
+    A checkpoint records these only if it is planned without adaptive execution, which is therefore
+    off for this one step.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ADAPTIVE) == "false":
+        return materialize(rows)
+    settings.set(_ADAPTIVE, "false")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_ADAPTIVE, "true")
+
+
 @contextmanager
 def step_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that stores a frame as a Parquet table, which lasts until the block ends.

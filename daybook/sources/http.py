@@ -70,11 +70,14 @@ def call_requests(
     tasks: int,
     calls_per_task: int,
     timeout: float = TIMEOUT_SECONDS,
+    regroup: bool = True,
 ) -> DataFrame:
     """Turn requests that have a `payload_id` and an `attempt` into payload rows.
 
     At most `tasks * calls_per_task` calls are open at once. An exception in the transport becomes
     the row's `error`. Every evaluation of the result calls again, so write it out exactly once.
+    If the requests lie evenly in a multiple of `tasks` partitions, turn `regroup` off to save a
+    shuffle.
     """
     schema = StructType.fromDDL(LANDED_PAYLOADS)
     arrow_schema = to_arrow_schema(schema)
@@ -95,7 +98,8 @@ def call_requests(
                 answers = list(each(answer, batch.to_pylist()))
                 yield from pa.Table.from_pylist(answers, arrow_schema).to_batches()
 
-    return requests.repartition(tasks, "request_id").mapInArrow(answer_all, schema)
+    shares = requests.repartition(tasks, "request_id") if regroup else requests.coalesce(tasks)
+    return shares.mapInArrow(answer_all, schema)
 
 
 def _pairs(entries: list[dict[str, str] | None] | None) -> list[tuple[str, str]]:

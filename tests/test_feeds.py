@@ -5,6 +5,7 @@ All bodies, addresses and credentials are made up for these tests, and no call l
 
 import io
 import json
+import re
 import urllib.error
 import urllib.request
 import urllib.response
@@ -13,6 +14,7 @@ from email.message import Message
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from daybook import schemas
 from daybook.plans.feeds import loads, polling, queries
@@ -130,6 +132,60 @@ def test_requests_are_retried_and_every_try_is_landed_once(spark, tmp_path):
     assert log.read_text().splitlines() == [json.dumps([[["coins", "a&b"]], [], 10])] * 8
 
 
+def test_whole_requests_are_shuffled_once_for_all_tries(spark, tmp_path, capsys, monkeypatch):
+    rows = [request(number, "gold", "busy,busy,ok") for number in range(3)]
+    requests = frame(spark, schemas.FEED_REQUESTS, rows)
+    landing = polling.landing_table(spark, str(tmp_path / "landing"))
+
+    def explained(step):
+        def run(rows, *args, **options):
+            rows.explain("formatted")
+            return step(rows, *args, **options)
+
+        return run
+
+    monkeypatch.setattr(type(requests), "checkpoint", explained(type(requests).checkpoint))
+    monkeypatch.setattr(landing, "append", explained(landing.append))
+    transport = scripted_transport(tmp_path / "calls")
+    polling.fetch_payloads(requests, transport, landing, retry_delay=timedelta(0))
+    moved = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("url#" in columns for columns in moved) == 1
+    assert landing.read().count() == 9
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_repeated_and_null_request_ids_each_get_their_own_try(spark, tmp_path):
+    rows = [
+        request(7, "gold", "busy,ok"),
+        request(7, "gold", "ok,ok"),
+        request(0, "gold", "ok"),
+        *[request(None, "gold", "busy,ok")] * 2,
+    ]
+    requests, log = frame(spark, schemas.FEED_REQUESTS, rows), tmp_path / "calls"
+    landing = polling.landing_table(spark, str(tmp_path / "landing"))
+    outcomes = polling.fetch_payloads(
+        requests, scripted_transport(log), landing, retry_delay=timedelta(0)
+    )
+    assert tuples(outcomes, "request_id", "tries", "succeeded") == [(0, 1, True), (7, 2, True)]
+    tries = [(None, 1), (None, 1), (0, 1), (7, 1), (7, 1), (7, 2), (7, 2)]
+    landed = tuples(landing.read(), "payload_id", "request_id", "attempt")
+    assert landed == [(number, *made) for number, made in enumerate(tries, start=1)]
+
+
+@pytest.mark.parametrize("per_partition", [10, 1000])
+def test_calls_are_shared_among_as_many_tasks_as_asked(spark, tmp_path, monkeypatch, per_partition):
+    def name_the_task(call):
+        return Response(200, str(TaskContext.get().partitionId()))
+
+    monkeypatch.setattr(polling, "_REQUESTS_PER_PARTITION", per_partition)
+    rows = [request(number, "gold", "") for number in range(1, 201)]
+    landing = polling.landing_table(spark, str(tmp_path / "landing"))
+    requests = frame(spark, schemas.FEED_REQUESTS, rows)
+    polling.fetch_payloads(requests, name_the_task, landing, tasks=3)
+    assert set(tuples(landing.read(), "body")) == {("0",), ("1",), ("2",)}
+    assert tuples(landing.read(), "payload_id", "request_id") == [(n, n) for n in range(1, 201)]
+
+
 def test_polling_makes_the_standing_requests_once_an_hour(spark, tmp_path):
     rows = [
         request(1, "gold", "busy,busy,busy", "2025-03-03 09:00"),
