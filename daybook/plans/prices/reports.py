@@ -67,12 +67,24 @@ class ReportFolder:
         self._write(gold, crypto, pages, None, has_long_series(sizes, PAGE, "report_rows"))
 
     def publish(
-        self, gold: DataFrame, crypto: DataFrame, pages: DataFrame, label: str | None = None
+        self,
+        gold: DataFrame,
+        crypto: DataFrame,
+        pages: DataFrame | Column,
+        label: str | None = None,
     ) -> None:
-        """Write the distinct `pages` anew from all their rows. Other pages are left untouched."""
-        pages = materialize(pages.select(*PAGE))
-        marked = pages.withColumn("wanted", F.lit(True))
-        sizes = materialize(pages_of(gold, crypto).join(marked, PAGE, "left").fillna(False))
+        """Write the distinct `pages` anew from all their rows. Other pages are left untouched.
+
+        A condition on the prices stands for the pages on which some price meets it. These are
+        found in the scan that sizes the pages, so they cost no scan of their own.
+        """
+        if isinstance(pages, Column):
+            sizes = materialize(pages_of(gold, crypto, wanted=pages))
+            pages = sizes.where("wanted").select(*PAGE)
+        else:
+            pages = materialize(pages.select(*PAGE))
+            marked = pages.withColumn("wanted", F.lit(True))
+            sizes = materialize(pages_of(gold, crypto).join(marked, PAGE, "left").fillna(False))
         skewed = has_long_series(sizes.where("wanted"), PAGE, "report_rows")
         self._write(*_on_wanted_pages(sizes, gold, crypto), pages, label, skewed)
 
@@ -130,10 +142,15 @@ def report_envelope(day: Column) -> dict[str, Column]:
     return {name: F.replace(F.lit(text), F.lit("{day}"), label) for name, text in wording.items()}
 
 
-def pages_of(*prices: DataFrame) -> DataFrame:
-    """The pages that some price rows belong on, each with its number of `report_rows`."""
-    rows = reduce(DataFrame.unionByName, [_dated(part).select(*PAGE) for part in prices])
-    return rows.groupBy(*PAGE).agg(F.count("*").alias("report_rows"))
+def pages_of(*prices: DataFrame, **conditions: Column) -> DataFrame:
+    """The pages that some price rows belong on, each with its number of `report_rows`.
+
+    Each of the `conditions` adds a column that tells whether any row of the page meets it.
+    """
+    met = [F.coalesce(test, F.lit(False)).alias(name) for name, test in conditions.items()]
+    rows = reduce(DataFrame.unionByName, [_dated(part).select(*PAGE, *met) for part in prices])
+    any_met = [F.bool_or(name).alias(name) for name in conditions]
+    return rows.groupBy(*PAGE).agg(F.count("*").alias("report_rows"), *any_met)
 
 
 def _on_wanted_pages(pages: DataFrame, *prices: DataFrame) -> list[DataFrame]:

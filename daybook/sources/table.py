@@ -158,9 +158,20 @@ class Table:
         """The periods that `rows` belong to; the calendar bounds the list."""
         return [name for (name,) in rows.select(self.partitioning.period()).distinct().collect()]
 
-    def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
-        """The current rows, optionally only those of the given periods."""
-        return self._current(self._commits(), periods).drop("batch")
+    def read(
+        self, periods: Iterable[Period] | None = None, *, new_from: str | None = None
+    ) -> DataFrame:
+        """The current rows, optionally only those of the given periods.
+
+        With the label of a finished write as `new_from`, a column `is_new` marks the rows that
+        this write or a later one stored. A compaction counts as storing its rows again.
+        """
+        commits = self._commits()
+        rows = self._current(commits, periods)
+        if new_from:
+            numbers = {commit.label: commit.number for commit in commits}
+            rows = rows.withColumn("is_new", F.col("batch") >= numbers[new_from])
+        return rows.drop("batch")
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those periods that `rows` would be written to."""

@@ -1,6 +1,7 @@
 """Streams that keep a price store current. Streams that run together each need their own store."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.plans.feeds.conversion import CONVERSION_SOURCES
@@ -11,7 +12,6 @@ from daybook.plans.prices.ingest import (
     convert_completed_runs,
     store_accepted_prices,
 )
-from daybook.plans.prices.reports import pages_of
 from daybook.plans.prices.store import PriceStore
 from daybook.session import run_together
 from daybook.sources.inputs import spread
@@ -54,8 +54,9 @@ def stream_reports(
             lambda: store.crypto.append(new_coins, label),
         )
         days = {*store.gold.periods(label), *store.crypto.periods(label)}
-        pages = pages_of(new_gold, new_coins)
-        store.reports.publish(store.gold.read(days), store.crypto.read(days), pages, label)
+        # Any use of a micro-batch reads both streams whole, so the stored rows tell what is new.
+        stored = [history.read(days, new_from=label) for history in (store.gold, store.crypto)]
+        store.reports.publish(*stored, F.col("is_new"), label)
 
     checkpoint = f"{store.folder}/checkpoints/reports"
     return start_stream([gold, crypto], checkpoint, process, every)

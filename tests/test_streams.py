@@ -96,6 +96,40 @@ def test_reports_follow_late_rows_and_leave_other_days_alone(spark, tmp_path, la
     assert other_day.stat().st_mtime_ns == written_at
 
 
+def test_arriving_prices_are_read_only_to_store_them(spark, tmp_path, land):
+    store = PriceStore(spark, str(tmp_path / "store"))
+    gold = land("gold_price", (1, 1, Decimal(1), at("2025-01-06 10:00")))
+    coins = land("crypto_price", *[coin(number, 1) for number in range(9)])
+    stream = prices.stream_reports(gold, coins, store)
+    stream.awaitTermination()
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 2 * 10
+    assert tuples(store.reports.read(), "gold_rows", "crypto_rows") == [(0, 9), (1, 0)]
+
+
+def test_repeated_and_null_prices_touch_only_their_own_page(spark, tmp_path, land):
+    store, monday = PriceStore(spark, str(tmp_path / "store")), at("2025-01-06 10:00")
+    gold = land("gold_price", *[(feed, feed, Decimal(1), monday) for feed in (1, 2)])
+    prices.stream_reports(gold, land("crypto_price"), store).awaitTermination()
+
+    land("gold_price", (1, 1, Decimal(1), monday))
+    coins = land("crypto_price", *[(None, 1, None, None, monday)] * 2, (3, 2, "a", None, None))
+    prices.stream_reports(gold, coins, store).awaitTermination()
+    pages = tuples(store.reports.read(), "feed_id", "gold_rows", "crypto_rows")
+    assert pages == [(1, 2, 2), (2, 1, 0)]
+    covers = store.reports.covers
+    assert tuples(covers.written(covers.labels()[-1]), "feed_id") == [(1,)]
+
+
+def test_prices_compacted_during_a_stop_still_reach_their_page(spark, tmp_path, land):
+    store = PriceStore(spark, str(tmp_path / "store"))
+    streams = land("gold_price", (1, 1, Decimal(1), at("2025-01-06 10:00"))), land("crypto_price")
+    with stop_before_finishing("crypto_price", StreamingQueryException):
+        prices.stream_reports(*streams, store).awaitTermination()
+    store.gold.compact()
+    prices.stream_reports(*streams, store).awaitTermination()
+    assert tuples(store.reports.read(), "feed_id", "gold_rows") == [(1, 1)]
+
+
 def test_a_late_event_revises_its_day_and_month(spark, tmp_path, land):
     store = AttendanceStore(spark, str(tmp_path / "store"))
     early, late, evening = (at(f"2025-06-09 {hour}:00") for hour in ("08", "10", "18"))
