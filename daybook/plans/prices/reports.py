@@ -4,7 +4,7 @@ from datetime import datetime
 from functools import reduce
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import html
@@ -60,11 +60,8 @@ class ReportFolder:
 
     def publish_calendar(self, gold: DataFrame, crypto: DataFrame) -> None:
         """Write a page for every day from each feed's first price to its last, even if empty."""
-        sizes = materialize(pages_of(gold, crypto))
-        days = F.sequence(F.min("report_date"), F.max("report_date")).alias("days")
-        spans = sizes.groupBy("feed_id").agg(days)
-        pages = spans.select("feed_id", F.explode("days").alias("report_date"))
-        self._write(gold, crypto, pages, None, has_long_series(sizes, PAGE, "report_rows"))
+        pages = materialize(_with_empty_days(pages_of(gold, crypto)))
+        self._write(gold, crypto, pages, None, has_long_series(pages, PAGE, "report_rows"))
 
     def publish(
         self,
@@ -153,6 +150,16 @@ def pages_of(*prices: DataFrame, **conditions: Column) -> DataFrame:
     return rows.groupBy(*PAGE).agg(F.count("*").alias("report_rows"), *any_met)
 
 
+def _with_empty_days(pages: DataFrame) -> DataFrame:
+    """Add a page without `report_rows` for every day between two pages of a feed."""
+    day = F.col("report_date")
+    next_page = F.lead(day).over(Window.partitionBy("feed_id").orderBy(day))
+    spans = pages.withColumn("days", F.sequence(day, F.coalesce(F.date_sub(next_page, 1), day)))
+    days = spans.select("feed_id", F.posexplode("days").alias("gap", "report_date"), "report_rows")
+    rows = F.when(F.col("gap") == 0, F.col("report_rows")).otherwise(0)
+    return days.select(*PAGE, rows.alias("report_rows"))
+
+
 def _on_wanted_pages(pages: DataFrame, *prices: DataFrame) -> list[DataFrame]:
     """Of each frame of prices, the rows whose page is `wanted`; `pages` holds all their pages.
 

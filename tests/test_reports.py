@@ -84,6 +84,37 @@ def test_every_day_of_a_feed_gets_a_page_with_all_its_rows(spark, data_dir):
         assert report["cover"] == f"Daily price report for {day} is attached."
 
 
+def test_the_calendar_is_not_worked_out_again_for_pages_or_covers(spark, tmp_path, capsys):
+    rows = [(day, 1, Decimal(1), at(f"2025-01-0{day}")) for day in (6, 9)]
+    gold, crypto = frame(spark, schemas.GOLD_PRICE, rows), frame(spark, schemas.CRYPTO_PRICE, [])
+    folder = ReportFolder(spark, str(tmp_path))
+    with (
+        mock.patch("daybook.plans.prices.reports.write_documents") as write_pages,
+        mock.patch.object(folder.covers, "upsert") as write_covers,
+    ):
+        folder.publish_calendar(gold, crypto)
+    for write in (write_pages, write_covers):
+        write.call_args.args[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_the_calendar_spans_gaps_repeats_and_nulls(spark, tmp_path):
+    first, last = at("2025-03-08 23:59"), at("2025-03-11 00:00")
+    gold = [(1, 1, None, first), (1, 1, None, first), (2, 2, None, None), (3, None, None, first)]
+    coins = [(None, 1, None, None, last), (4, 3, "a", None, last)]
+    folder = ReportFolder(spark, str(tmp_path))
+    folder.publish_calendar(
+        frame(spark, schemas.GOLD_PRICE, gold), frame(spark, schemas.CRYPTO_PRICE, coins)
+    )
+    covers = tuples(folder.covers.read(), "feed_id", "report_date", "attachment")
+    listed = {
+        (feed, day.day): (tmp_path / "pages" / name).read_text().count("<tr><td>")
+        for feed, day, name in covers
+    }
+    assert listed == {(1, 8): 2, (1, 9): 0, (1, 10): 0, (1, 11): 1, (3, 11): 1, (None, 8): 1}
+    assert len(covers) == len(listed)
+
+
 def test_streamed_pages_end_up_listing_all_rows(spark, awkward_dir):
     cells = expected_cells(awkward_dir)
     reports = stream_daily_report(spark, awkward_dir).toArrow()
